@@ -1,19 +1,22 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
-from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.files import Location
 
 EPOCH = datetime(1970, 1, 1)
 # The hour from 02:00 on this day does not exist in New York, the zone of the test session.
@@ -24,7 +27,6 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for every table of a folder."""
     connection = duckdb.connect()
@@ -70,6 +72,12 @@ def records_of(result: DataFrame | pa.Table) -> list[dict]:
     return [dict(zip(result.schema.names, row)) for row in rows_of(result)]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_rows(actual, expected, tolerance: float = 0.0) -> None:
     """Check that two results hold the same rows, with doubles within a relative `tolerance`."""
     actual, expected = (
@@ -83,11 +91,29 @@ def assert_rows(actual, expected, tolerance: float = 0.0) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    expected = database(folder).sql(statement).to_arrow_table()
+    with database(folder) as connection:
+        expected = connection.sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
     assert_rows(result, expected, tolerance=1e-9)
 
 
+@contextmanager
+def stopping_before_commit(after: int = 0) -> Iterator[None]:
+    """Expect the block to fail, as a table's commit is made to after `after` successful ones."""
+    move_to, commits = Location.move_to, []
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if target.parent.name == "commits":
+            commits.append(target)
+            if len(commits) > after:
+                raise OSError("stopped for the test")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     doubles = [(math.isnan(v), 0.0 if math.isnan(v) else v) for v in row if isinstance(v, float)]

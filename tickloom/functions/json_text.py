@@ -9,22 +9,30 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Va
 
 from tickloom.functions.columns import ColumnOrName
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = uuid4().hex[:16]
+# Keys that no input can know.
+_MARK = uuid4().hex[:12]
+_DAMAGE = uuid4().hex[:12]
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 
 
 def json_object(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Read top-level values as text into a struct; null unless `text` is exactly one object.
 
-    `from_json` ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array whose second element is a mark that no input can know: the mark
-    comes out second only if the text was one complete value. Of repeated keys the last counts.
+    `from_json` ignores whatever follows the first value. The text is therefore parsed as the first
+    element of an array whose second element is a mark, which comes out second only if the text was
+    one complete value. Of repeated keys the last counts.
     """
-    schema = StructType([StructField(key, StringType()) for key in (*keys, _END_MARK)])
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
-    values = F.from_json(wrapped, ArrayType(schema), _STANDARD_JSON)
-    complete = (F.array_size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-    return F.when(complete, F.get(values, 0))
+    element = StructType([StructField(key, StringType()) for key in (*keys, _MARK)])
+    schema = StructType().add(_MARK, ArrayType(element)).add(_DAMAGE, StringType())
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    parsed = F.from_json(wrapped, schema, _STANDARD_JSON)
+    is_complete = parsed[_DAMAGE].isNull() & F.get(parsed[_MARK], 1)[_MARK].isNotNull()
+    return F.when(is_complete, F.get(parsed[_MARK], 0))
 
 
 def has_keys(text: ColumnOrName, keys: Sequence[str]) -> Column:

@@ -113,7 +113,8 @@ def parse_time(text: ColumnOrName, pattern: str, zone: str = "UTC") -> Column:
 
     A time that a clock change in `zone` skips or repeats takes the offset before the change.
     """
-    return F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))
+    as_if_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone)
 
 
 def parse_tick_time(text: ColumnOrName, zone: str = "UTC") -> Column:

@@ -17,8 +17,13 @@ from tickloom.sources.parsing import invalid_lines, parse_ticks
 
 
 def with_rejection(parsed: DataFrame) -> DataFrame:
-    """Add `rejection`, a struct that describes an invalid line and is null for a valid one."""
-    details = F.struct("block", "line_id", "reason", "line_text")
+    """Add `rejection`, a struct that describes an invalid line and is null for a valid one.
+
+    Undecodable lines lose their position, so that a binary file is reported once.
+    """
+    has_text = F.col("line_text").isNotNull()
+    position = [F.when(has_text, F.col(name)).alias(name) for name in ("block", "line_id")]
+    details = F.struct(*position, "reason", "line_text")
     return parsed.withColumn("rejection", F.when(F.col("reason").isNotNull(), details))
 
 

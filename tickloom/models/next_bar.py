@@ -1,6 +1,7 @@
 """Forecasts of a symbol's next bar from the bars up to now."""
 
 import math
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
@@ -12,6 +13,10 @@ from tickloom.functions.numbers import median_of_sorted
 from tickloom.models.holdout import feature_vector, fit_and_score, split_last_days
 from tickloom.plans.pieces import bar_pieces
 
+_MOMENTUM_BARS = 3
+_FADE = 1 / 3
+_TYPICAL_MOVE = 0.001
+
 _HISTORY_BARS = 24
 # Added to a range before taking its logarithm, because a bar with one price has range 0.
 _RANGE_FLOOR = 0.001
@@ -22,31 +27,28 @@ def forecast_direction(
 ) -> DataFrame:
     """Learn the chance `p_up` that the next close is higher, and score the last days with it.
 
-    Examples are the bars with a bar just before and just after. The features are the last two
-    returns in units of the symbol's recent typical move, squashed so that a spike weighs no more
-    than a large move.
+    Examples are the bars with a bar just before and just after. A logistic regression learns whether,
+    and how strongly, momentum carries on. Momentum is a fading sum of the last few returns, each
+    squashed so that a spike weighs little more than an ordinary large move.
     """
 
     def context(series: WindowSpec) -> dict:
-        recent = series.rowsBetween(-_HISTORY_BARS, 0)
+        levels = [F.lag(F.log("close"), age).over(series) for age in range(_MOMENTUM_BARS + 1)]
+        moves = [F.coalesce(new - old, F.lit(0.0)) for new, old in pairwise(levels)]
+        faded = (F.atan(move / _TYPICAL_MOVE) * _FADE**age for age, move in enumerate(moves))
         return {
-            "levels": F.reverse(F.collect_list(F.log("close")).over(recent)),
+            "momentum": sum(faded),
             "previous_close": _adjacent(F.col("close"), -1, series, window_seconds),
             "next_close": _adjacent(F.col("close"), 1, series, window_seconds),
         }
 
-    rows = bar_pieces(bars, window_seconds).with_neighbours(context, _HISTORY_BARS, after=1)
-    rows = rows.dropna(subset=["previous_close", "next_close"])
-    steps = F.zip_with("levels", F.slice("levels", 2, _HISTORY_BARS), lambda new, old: new - old)
-    rows = rows.withColumn("moves", F.array_compact(steps))
-    rows = rows.withColumn("sizes", F.sort_array(F.transform("moves", lambda move: F.abs(move))))
-    typical = median_of_sorted("sizes") + 1e-9
-    examples = rows.select(
+    rows = bar_pieces(bars, window_seconds).with_neighbours(context, _MOMENTUM_BARS, after=1)
+    examples = rows.dropna(subset=["previous_close", "next_close"]).select(
         "timestamp",
         "symbol",
         times.utc_date("timestamp").alias("day"),
         (F.col("next_close") > F.col("close")).cast("double").alias("label"),
-        feature_vector(*(F.tanh(F.get("moves", age) / (3 * typical)) for age in range(2))),
+        feature_vector(F.col("momentum")),
     )
     estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
     training, held_out = split_last_days(examples, held_out_days)

@@ -31,7 +31,9 @@ def cluster_bars(
 
     scaling = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(rows)
     scaled = scaling.transform(rows).select("scaled")
-    kmeans = KMeans(featuresCol="scaled", predictionCol="regime", k=regimes, maxIter=50, tol=0.01)
+    kmeans = KMeans(
+        featuresCol="scaled", predictionCol="regime", k=regimes, maxIter=50, tol=0.01, solver="row"
+    )
     fits = [kmeans.fit(scaled, {kmeans.seed: seed}) for seed in range(attempts)]
     centres = min(fits, key=lambda fit: fit.summary.trainingCost)
     model = store_model(PipelineModel([scaling, centres]), model_folder, rows)

@@ -40,8 +40,9 @@ def audit_bars(parsed: DataFrame) -> DataFrame:
     A line is superseded if a later one, in any file, has its symbol and time, and revised if the
     last such line has other numbers. Equal lines of a file are collapsed before anything is joined.
     """
-    bar = F.when(F.col("reason").isNull(), F.struct("timestamp", "symbol")).alias("bar")
-    numbers = F.struct(*OHLCV).alias("numbers")
+    is_valid = F.col("reason").isNull()
+    bar = F.when(is_valid, F.struct("timestamp", "symbol")).alias("bar")
+    numbers = F.when(is_valid, F.struct(*OHLCV)).alias("numbers")
     versions = checkpoint(
         parsed.groupBy("file_name", bar, numbers).agg(
             F.count("*").alias("lines"), F.max(F.struct(*LINE_ORDER)).alias("place")

@@ -15,6 +15,7 @@ ENCODINGS = ("json", "csv", "parquet", "literal")
 
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

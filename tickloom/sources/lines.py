@@ -17,6 +17,9 @@ LINE_ORDER = ("file_name", "block", "line_id")
 LINE_ORDER_SCHEMA = "file_name string, block bigint, line_id bigint"
 COMPRESSIONS = ("auto", "uncompressed", *CODEC_BY_EXTENSION.values())
 
+# Extensions that Spark's text source cannot be told to read as they are.
+_DECOMPRESSED_BY_SPARK = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+
 
 def check_compression(compression: str | None) -> str:
     """Return the name of a known compression, where None means "auto"."""
@@ -39,25 +42,22 @@ def read_lines(
     """
     compression, pattern = check_compression(compression), str(pattern)
     file_name = _relative_name(spark, pattern)
-    codecs = F.create_map(*(F.lit(word) for pair in CODEC_BY_EXTENSION.items() for word in pair))
-    by_name = F.try_element_at(codecs, F.regexp_extract("_metadata.file_name", r"\.(\w+)\z", 1))
-
-    def plain(files: DataFrame) -> DataFrame:
-        return number_lines(_text_lines(files, file_name))
+    extension = F.substring_index("_metadata.file_name", ".", -1)
+    codec = F.lit(compression)
+    if compression == "auto":
+        matches = (F.when(extension == ending, name) for ending, name in CODEC_BY_EXTENSION.items())
+        codec = F.coalesce(*matches, F.lit("uncompressed"))
 
-    def decoded(codec: Column, condition: Column) -> DataFrame:
-        files = spark.read.format("binaryFile").load(pattern).where(condition)
+    def decompressed(files: DataFrame) -> DataFrame:
         files = files.select("*", file_name, codec.alias("codec"))
         return table_lines(decompress_lines(files, in_memory_bytes))
 
+    archives = spark.read.format("binaryFile").load(pattern)
     if compression not in ("auto", "uncompressed"):
-        return decoded(F.lit(compression), F.lit(True))
-    named_as_archive = F.greatest(
-        *(F.col("_metadata.file_name").endswith(f".{ending}") for ending in CODEC_BY_EXTENSION)
-    )
-    texts = plain(spark.read.text(pattern, lineSep="\n").where(~named_as_archive))
-    codec = by_name if compression == "auto" else F.lit(compression)
-    return texts.unionByName(decoded(codec, named_as_archive))
+        return decompressed(archives)
+    has_codec_name = F.lower(extension).isin(*_DECOMPRESSED_BY_SPARK)
+    texts = _text_lines(spark.read.text(pattern, lineSep="\n").where(~has_codec_name), file_name)
+    return number_lines(texts).unionByName(decompressed(archives.where(has_codec_name)))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

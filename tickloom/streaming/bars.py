@@ -99,6 +99,10 @@ class LiveBars(StreamingJob):
         keys = ["symbol"] if self._instrument_field else []
         return with_open_and_close(self._bars.read()).select(*BAR_FIELDS, *keys)
 
+    def quarantined(self) -> DataFrame:
+        """Return the invalid lines of all batches so far."""
+        return self._spark.read.parquet(f"{self._folder}/quarantine/[0-9]*")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)
 
