@@ -39,6 +39,13 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def has_subfolders(self) -> bool:
+        return self._fs.getContentSummary(self._path).getDirectoryCount() > 1
+
+    def has_matches(self) -> bool:
+        """Tell whether anything matches this path as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def children(self) -> list[str]:
         """Return the sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -57,9 +57,8 @@ def round_half_up(value: Column) -> Column:
     return whole + (value - whole >= 0.5).cast("long")
 
 
-def median_of_sorted(values: ColumnOrName) -> Column:
-    """Return the middle of a sorted array, or the mean of the middle two."""
-    size = F.array_size(values)
+def median_of_sorted(values: ColumnOrName, size: Column) -> Column:
+    """Return the middle of an array's first `size` elements, or the mean of the middle two."""
     return midpoint(F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1)))
 
 

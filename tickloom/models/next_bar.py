@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.functions.numbers import median_of_sorted
 from tickloom.models.holdout import feature_vector, fit_and_score, split_last_days
 from tickloom.plans.pieces import bar_pieces
 

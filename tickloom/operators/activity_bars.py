@@ -15,7 +15,7 @@ from tickloom.operators.resample import ohlcv_by
 from tickloom.operators.series import daily_series, tick_series
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.pieces import BARS_PER_PIECE, Pieces, bar_pieces
-from tickloom.plans.segments import Band, with_segments
+from tickloom.plans.segments import Band, cut_segments
 from tickloom.schemas import OHLCV
 
 _SPAN = ("open_ts", "close_ts", *OHLCV)
@@ -93,11 +93,17 @@ def by_price_range(
     that is not `complete`. Copies count once.
     """
     _require_positive(ratio - 1)
-    cut = with_segments(daily_series(ticks, piece_rows), "ask", _RangeRule(ratio))
-    numbered = cut.withColumns({"day": times.utc_date("ts"), "bar_no": F.col("segment")})
-    keys = ["symbol", "day", "bar_no"]
-    bars = ohlcv_by(numbered, keys, totals={"cuts": F.col("is_cut").cast("int")})
-    return bars.select(*keys, *_SPAN, (F.col("cuts") > 0).alias("complete"))
+    segments = cut_segments(daily_series(ticks, piece_rows), _RangeRule(ratio))
+    return segments.groupBy("symbol", "day", F.col("segment").alias("bar_no")).agg(
+        F.min("open_ts").alias("open_ts"),
+        F.max("close_ts").alias("close_ts"),
+        F.min_by("open", "part").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", F.struct("close_ts", -F.col("part"))).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.bool_or("is_cut").alias("complete"),
+    )
 
 
 @dataclass(frozen=True)

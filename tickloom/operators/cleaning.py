@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import median_of_sorted
@@ -52,12 +52,19 @@ def with_price_level(
     """Give each distinct priced tick a `level`: the median ask within `reach` ticks of it."""
 
     def nearby(series: WindowSpec) -> dict:
-        return {"nearby": F.collect_list("ask").over(series.rowsBetween(-reach, reach))}
+        others = (F.lag("ask", step).over(series) for step in range(-reach, reach + 1) if step)
+        return {"nearby": F.sort_array(F.array("ask", *others), asc=False)}
 
     series = tick_series(priced_ticks(ticks), ["ask", *keep], distinct=True, piece_rows=piece_rows)
     rows = series.with_neighbours(nearby, before=reach, after=reach)
-    rows = rows.withColumn("nearby", F.sort_array("nearby"))
-    return rows.withColumn("level", median_of_sorted("nearby")).drop("nearby")
+    # The neighbours that are missing at the ends of a series are nulls, which have sorted last.
+    level = median_of_sorted("nearby", _present("nearby", 2 * reach + 1))
+    return rows.withColumn("level", level).drop("nearby")
+
+
+def _present(values: str, length: int) -> Column:
+    """Count an array's non-null elements without a lambda, which would turn off code generation."""
+    return sum(F.get(values, place).isNotNull().cast("int") for place in range(length))
 
 
 def bars_without_spikes(

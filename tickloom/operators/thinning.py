@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tickloom.operators.series import daily_series
-from tickloom.plans.segments import Band, with_segments
+from tickloom.plans.segments import Band, cut_segments
 
 
 def thin(ticks: DataFrame, tolerance: float = 0.001, piece_rows: int | None = None) -> DataFrame:
@@ -16,8 +16,9 @@ def thin(ticks: DataFrame, tolerance: float = 0.001, piece_rows: int | None = No
     """
     if not 0 <= tolerance < 1:
         raise ValueError(f"The tolerance must be at least 0 and below 1: {tolerance!r}")
-    cut = with_segments(daily_series(ticks, piece_rows), "ask", _DeadBandRule(tolerance))
-    return cut.where("is_cut OR is_last").select("seq", "symbol", "ts", "ask")
+    segments = cut_segments(daily_series(ticks, piece_rows), _DeadBandRule(tolerance))
+    kept = segments.where("is_cut OR is_last")
+    return kept.selectExpr("end_seq AS seq", "symbol", "close_ts AS ts", "end_ask AS ask")
 
 
 @dataclass(frozen=True)

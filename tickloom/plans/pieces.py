@@ -9,6 +9,8 @@ is the same as that of the plain window.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,16 +29,30 @@ _UNSPLIT = -1
 
 @dataclass(frozen=True)
 class Pieces:
-    """Rows labelled with a `piece` column, a struct of `series`, `slot` and `part`.
-
-    Within a series, the pieces sort in the same order as their rows do by `order`.
-    `split_rows` holds the rows of the slots that were cut into parts, if there were any.
+    """Series that have been cut into pieces.
+
+    Attributes:
+        labelled: The rows with a `piece` column, a struct of `series`, `slot` and `part`. Within a
+            series, the pieces sort in the same order as their rows.
+        order: The columns that order a series.
+        distinct: Whether rows that are equal in `order` are copies that count once.
+        split_rows: The labelled rows of the slots that were cut into parts, if there were any.
     """
 
-    rows: DataFrame
+    labelled: DataFrame
     order: Sequence[str]
+    distinct: bool = False
     split_rows: DataFrame | None = None
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The labelled rows that count. Copies are dropped in the sort that windows need anyway."""
+        if not self.distinct:
+            return self.labelled
+        repeats = [F.lag(name).over(self._inside()).eqNullSafe(F.col(name)) for name in self.order]
+        marked = self.labelled.withColumn("_is_copy", reduce(and_, repeats))
+        return marked.where("NOT _is_copy").drop("_is_copy")
+
     def with_neighbours(
         self,
         columns: Callable[[WindowSpec], Mapping[str, Column]],
@@ -121,7 +137,7 @@ def balanced_pieces(
     A first pass counts the rows of each series and `slot`, a coarse label that never decreases
     along `order`, such as the day. Slots within `piece_rows` become one piece each. Only the
     crowded ones pay for being range-partitioned. `piece_rows` defaults to a few pieces per shuffle
-    task. With `distinct`, copies of a row are dropped in the shuffle that gathers the pieces.
+    task.
     """
     rows = rows.withColumn("piece", _piece(series, F.lit(0) if slot is None else slot))
     census = checkpoint(rows.groupBy("piece").count())
@@ -136,7 +152,7 @@ def balanced_pieces(
         light = lookup_join(rows, crowded.select("piece"), ["piece"], "left_anti")
         split_rows = _split(heavy.distinct() if distinct else heavy, order, parts)
         rows = light.unionByName(split_rows)
-    return Pieces(rows.repartition("piece").distinct() if distinct else rows, order, split_rows)
+    return Pieces(rows, order, distinct, split_rows)
 
 
 def _piece(series: Sequence[str], slot: Column) -> Column:

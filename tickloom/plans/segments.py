@@ -17,13 +17,22 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_divide
 from tickloom.plans.pieces import Pieces
 
 Band = tuple[float, float]
 
+_TICKS_PER_PACK = 16_384
+_INSTANT = pa.timestamp("us", "UTC")
+_SEGMENT = (
+    "segment bigint, open_ts timestamp, close_ts timestamp, open double, high double, low double,"
+    " close double, volume bigint, end_seq bigint, end_ask double, is_cut boolean, is_last boolean"
+)
+
 
 class BandRule(Protocol):
     """Decides where a series is cut, from the lowest and highest price of a stretch of ticks."""
@@ -43,40 +52,78 @@ class BandRule(Protocol):
         """Tell which stretches are so wide that they hold a cut whatever the band."""
 
 
-def with_segments(pieces: Pieces, price: str, rule: BandRule) -> DataFrame:
-    """Add `is_cut`, `segment` (the series' cuts before the row) and `is_last` (of its series).
+def cut_segments(pieces: Pieces, rule: BandRule) -> DataFrame:
+    """Cut series of `ts`, `seq` and `ask`, counting copies once. Each series has a single slot.
+
+    A segment runs up to and including a cut, or to the end of its series.
 
-    Each series must have a single slot.
+    Returns:
+        One row per piece and `segment` (numbered from 0 per series) with the series' columns, the
+        piece's `part`, a bar of its ticks with `open_ts` and `close_ts`, the `end_seq` and
+        `end_ask` of its last tick, and whether that tick `is_cut` or `is_last` in the series.
     """
-    rows, order = pieces.rows, [(name, "ascending") for name in pieces.order]
-    kept = rows.drop("piece")
-    names = kept.columns
-    if pieces.split_rows is not None:
-        summaries = _summarise(pieces.split_rows, order, price, rule)
-        rows = rows.join(_inheritances(summaries, rule), "piece", "left")
-
-    def walk(ticks: pa.Table) -> pa.Table:
-        inherited = ticks["inherited"][0].as_py() if "inherited" in ticks.column_names else None
+    packs = _packed(pieces.labelled)
+    if pieces.split_rows is None:
+        packs = packs.withColumn("inherited", F.lit(None).cast("int"))
+    else:
+        packs = packs.join(_inheritances(_summarise(pieces.split_rows, rule), rule), "piece", "left")
+
+    def walk(piece: pa.Table) -> pa.Table:
+        inherited = piece["inherited"][0].as_py()
         inherited = inherited or {"band": rule.initial, "cuts": 0, "is_final": True}
-        ticks = ticks.select(names).sort_by(order)
-        path = _PricePath(ticks[price].to_numpy(), rule)
-        is_cut, is_last = np.zeros((2, len(ticks)), dtype=bool)
+        micros, numbers, asks = _unpacked(piece)
+        path, cuts = _PricePath(asks, rule), []
         cut, band = path.next_cut(0, tuple(inherited["band"]))
         while cut is not None:
-            is_cut[cut] = True
+            cuts.append(cut)
             cut, band = path.next_cut(cut + 1, band)
-        is_last[-1] = inherited["is_final"]
-        segment = inherited["cuts"] + np.cumsum(is_cut) - is_cut
-        columns = [*map(_in_utc, ticks.columns), is_cut, segment, is_last]
-        return pa.table(columns, names=[*names, "is_cut", "segment", "is_last"])
 
-    schema = f"{kept.schema.toNullable().toDDL()}, is_cut boolean, segment bigint, is_last boolean"
-    return rows.groupBy("piece").applyInArrow(walk, schema)
+        ends = np.unique([*cuts, len(asks) - 1])
+        starts, places = np.append(0, ends[:-1] + 1), np.arange(len(ends))
+        closing = np.maximum(starts, np.searchsorted(micros, micros[ends]))
+        segments = {
+            "piece": piece["piece"].take(np.zeros_like(places)),
+            "segment": inherited["cuts"] + places,
+            "open_ts": pa.array(micros[starts], _INSTANT),
+            "close_ts": pa.array(micros[ends], _INSTANT),
+            "open": asks[starts],
+            "high": np.maximum.reduceat(asks, starts),
+            "low": np.minimum.reduceat(asks, starts),
+            "close": asks[closing],
+            "volume": ends - starts + 1,
+            "end_seq": numbers[ends],
+            "end_ask": asks[ends],
+            "is_cut": places < len(cuts),
+            "is_last": (places == places[-1]) & inherited["is_final"],
+        }
+        return pa.table(segments)
+
+    segments = packs.groupBy("piece").applyInArrow(walk, f"{_piece_schema(packs)}, {_SEGMENT}")
+    return segments.select("piece.series.*", "piece.part", "*").drop("piece")
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Gather each piece's ticks into short arrays, which reach Python far faster than rows do."""
+    pack = floor_divide(F.col("_row"), _TICKS_PER_PACK).alias("pack")
+    gathered = rows.repartition("piece").withColumn("_row", F.monotonically_increasing_id())
+    return gathered.groupBy("piece", pack).agg(
+        F.collect_list(F.unix_micros("ts")).alias("micros"),
+        F.collect_list("seq").alias("seq"),
+        F.collect_list("ask").alias("ask"),
+    )
+
+
+def _unpacked(piece: pa.Table) -> list[np.ndarray]:
+    """Return the times, sequence numbers and asks of a piece in order and without copies."""
+    columns = [pc.list_flatten(piece[name]).to_numpy() for name in ("micros", "seq", "ask")]
+    order = np.lexsort(columns[1::-1])
+    numbers = columns[1][order]
+    order = order[np.append(True, numbers[1:] != numbers[:-1])]
+    return [values[order] for values in columns]
 
 
-def _in_utc(values: pa.ChunkedArray) -> pa.ChunkedArray:
-    """Spark labels the instants it hands over with the session's zone, but wants them back in UTC."""
-    return values.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(values.type) else values
+def _piece_schema(rows: DataFrame) -> str:
+    return rows.select("piece").schema.toDDL()
 
 
 class _PricePath:
@@ -138,17 +185,16 @@ def _possible_endings(prices: np.ndarray, rule: BandRule) -> dict[str, list]:
     }
 
 
-def _summarise(rows: DataFrame, order: list, price: str, rule: BandRule) -> DataFrame:
-    def summarise(ticks: pa.Table) -> pa.Table:
-        prices = ticks.drop_columns("piece").sort_by(order)[price].to_numpy()
-        endings = {name: [values] for name, values in _possible_endings(prices, rule).items()}
-        return pa.table({"piece": ticks["piece"][:1], **endings})
+def _summarise(rows: DataFrame, rule: BandRule) -> DataFrame:
+    def summarise(piece: pa.Table) -> pa.Table:
+        endings = _possible_endings(_unpacked(piece)[-1], rule)
+        return pa.table({"piece": piece["piece"][:1]} | {k: [v] for k, v in endings.items()})
 
     schema = (
-        f"{rows.select('piece').schema.toDDL()}, lows array<double>, highs array<double>,"
+        f"{_piece_schema(rows)}, lows array<double>, highs array<double>,"
         " bands array<array<double>>, cuts array<bigint>"
     )
-    return rows.groupBy("piece").applyInArrow(summarise, schema)
+    return _packed(rows).groupBy("piece").applyInArrow(summarise, schema)
 
 
 def _ending(band: Band, summary: dict, rule: BandRule) -> tuple[Band, int]:
@@ -177,7 +223,7 @@ def _inheritances(summaries: DataFrame, rule: BandRule) -> DataFrame:
                 cuts += added
             yield pa.record_batch({"piece": batch["piece"], "band": bands, "cuts": counts})
 
-    schema = f"{summaries.select('piece').schema.toDDL()}, band array<double>, cuts bigint"
+    schema = f"{_piece_schema(summaries)}, band array<double>, cuts bigint"
     in_order = summaries.repartition(F.col("piece.series")).sortWithinPartitions("piece")
     is_final = F.col("piece") == F.max("piece").over(Window.partitionBy("piece.series"))
     inherited = F.struct("band", "cuts", is_final.alias("is_final"))

@@ -19,6 +19,7 @@ COMPRESSIONS = ("auto", "uncompressed", *CODEC_BY_EXTENSION.values())
 
 # Extensions that Spark's text source cannot be told to read as they are.
 _DECOMPRESSED_BY_SPARK = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_WILDCARD = re.compile(r"[*?\[{]")
 
 
 def check_compression(compression: str | None) -> str:
@@ -52,12 +53,14 @@ def read_lines(
         files = files.select("*", file_name, codec.alias("codec"))
         return table_lines(decompress_lines(files, in_memory_bytes))
 
-    archives = spark.read.format("binaryFile").load(pattern)
+    listing = _listing_options(spark, pattern)
+    archives = spark.read.load(format="binaryFile", **listing)
     if compression not in ("auto", "uncompressed"):
         return decompressed(archives)
     has_codec_name = F.lower(extension).isin(*_DECOMPRESSED_BY_SPARK)
-    texts = _text_lines(spark.read.text(pattern, lineSep="\n").where(~has_codec_name), file_name)
-    return number_lines(texts).unionByName(decompressed(archives.where(has_codec_name)))
+    texts = spark.read.load(format="text", lineSep="\n", **listing).where(~has_codec_name)
+    plain = number_lines(_text_lines(texts, file_name))
+    return plain.unionByName(decompressed(archives.where(has_codec_name)))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -89,9 +92,19 @@ def _text_lines(files: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
+def _listing_options(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Turn a pattern within one flat folder into a filter: Spark lists every match on its own."""
+    folder, _, name = pattern.rpartition("/")
+    is_filter = folder and _WILDCARD.search(name) and not _WILDCARD.search(folder)
+    if is_filter and Location(spark, pattern).has_matches():
+        if not Location(spark, folder).has_subfolders():
+            return {"path": folder, "pathGlobFilter": name}
+    return {"path": pattern}
+
+
 def _relative_name(spark: SparkSession, pattern: str) -> Column:
     """Name each file by its path below the deepest folder of `pattern` that has no wildcard."""
-    fixed, *wild = re.split(r"[*?\[{]", pattern, maxsplit=1)
+    fixed, *wild = _WILDCARD.split(pattern, maxsplit=1)
     root = Location(spark, fixed + "_" if wild else fixed)
     if wild or not root.is_folder():
         root = root.parent

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
+from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.json_text import has_keys, is_json_string, json_object
 from tickloom.functions.numbers import parse_count, parse_decimal
 from tickloom.schemas import PRICES, TICK_FIELDS
@@ -51,7 +52,7 @@ def split_fields(
         has_null = F.greatest(F.lit(False), *(F.col("fields")[name].isNull() for name in required))
         reason = reason.when(F.col("fields").isNull(), "not_object")
         reason = reason.when(has_null & ~has_keys(text, required), "missing_key")
-    return split.withColumns({"fields": F.struct(*values), "reason": reason})
+    return _computed_once(split, F.struct(*values).alias("fields"), reason.alias("reason"))
 
 
 def parse_ticks(
@@ -129,7 +130,14 @@ def _typed(
         values["symbol"] = fields[instrument_field]
     values |= {name: fields[name] for name in optional}
     faults = [F.when(F.col(name).isNull(), f"bad_{name}") for name in parsers]
-    judged = F.struct(*values, F.coalesce("reason", *faults).alias("reason"))
-    # A filter would be pushed below a plain projection and parse the line again for each
-    # condition. It cannot pass a generator.
-    return split.withColumns(values).select(*_LINE, F.inline(F.array(judged)))
+    reason = F.coalesce("reason", *faults).alias("reason")
+    return _computed_once(split.withColumns(values), *values, reason)
+
+
+def _computed_once(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Keep the lines with `columns`, passed through a generator.
+
+    A later filter would be pushed below a plain projection, and parse the line again for each of
+    its conditions. It cannot pass a generator.
+    """
+    return lines.select(*_LINE, F.inline(F.array(F.struct(*columns))))

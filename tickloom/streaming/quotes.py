@@ -42,9 +42,10 @@ class QuoteArchive(StreamingJob):
         quotes = usable_ticks(ticks).select(*QUOTE_IDENTITY)
         quotes = quotes.withColumns({**cleaned, "day": utc_date("ts")})
         known = self._archive.read(self._archive.partitions_of(quotes))
-        fresh = quotes.distinct()
-        is_same = [fresh[name].eqNullSafe(known[name]) for name in QUOTE_IDENTITY]
-        self._archive.append(fresh.join(known, is_same, "left_anti"))
+        marked = quotes.withColumn("is_known", F.lit(False))
+        marked = marked.unionByName(known.withColumn("is_known", F.lit(True)))
+        sightings = marked.groupBy(*quotes.columns).agg(F.bool_or("is_known").alias("is_known"))
+        self._archive.append(sightings.where("NOT is_known"))
         self._archive.compact(self._most_appends_per_day)
 
 
