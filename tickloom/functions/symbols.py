@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName
+from tickloom.functions.columns import ColumnOrName, column
 
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
-_SEPARATORS = " /"
+_ALREADY_CLEAN = r"\A[A-Z0-9]*+\z"
 
 
 def canonical_symbol(symbol: ColumnOrName) -> Column:
@@ -15,5 +15,6 @@ def canonical_symbol(symbol: ColumnOrName) -> Column:
 
     Other letters keep their case, so `upper` and its Unicode rules are avoided.
     """
+    symbol = column(symbol)
     folded = F.translate(symbol, _ASCII + _FULL_WIDTH, _ASCII.upper() * 2)
-    return F.translate(folded, _SEPARATORS, "")
+    return F.when(symbol.rlike(_ALREADY_CLEAN), symbol).otherwise(F.translate(folded, " /", ""))

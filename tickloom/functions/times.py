@@ -6,7 +6,9 @@ their zone, so that a job gives the same bars in any session.
 
 import math
 from decimal import Decimal
+from functools import cache
 from numbers import Real
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +86,20 @@ def utc_hour(time: ColumnOrName) -> Column:
     return F.pmod(bucket_key(time, HOUR), F.lit(24)).cast("int")
 
 
+@cache
+def zone_names() -> frozenset[str]:
+    """Return the IANA zone names, without the files of the zone database that are not zones."""
+    return frozenset(available_timezones() - {"Factory", "localtime", "posixrules"})
+
+
+def zone_or_utc(name: ColumnOrName) -> Column:
+    """Keep a name that is exactly an IANA zone name, and replace any other with "UTC"."""
+    name = column(name)
+    is_zone = F.array_contains(F.split(F.lit(" ".join(sorted(zone_names()))), " "), name)
+    # "ROC" is the one IANA name that Java lacks.
+    return F.when(name == "ROC", "Asia/Taipei").when(is_zone, name).otherwise("UTC")
+
+
 def wall_clock(time: ColumnOrName, zone: Column | None = None) -> Column:
     """Return what clocks in `zone` (UTC if none) show at an instant, as a zoneless timestamp."""
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr(_EPOCH_WALL_CLOCK))

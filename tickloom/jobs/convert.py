@@ -13,6 +13,7 @@ from tickloom.functions.times import FIVE_MINUTES, bar_time_pattern
 from tickloom.jobs.quarantine import set_aside, with_rejection
 from tickloom.operators.ohlcv import merge_bars, partial_bars
 from tickloom.operators.resample import instrument_keys, present_bars, resample
+from tickloom.plans.workspace import checkpoint
 from tickloom.schemas import BAR_FIELDS
 from tickloom.sinks.bar_files import check_encoding, publish_bars
 from tickloom.sources.parsing import require_valid
@@ -100,7 +101,7 @@ def convert_deliveries(
         partials = partial_bars(
             with_rejection(parsed), window_seconds, [*keys, *file, "rejection"], columns
         )
-        accepted = set_aside(partials, quarantine, file).where("volume > 0")
+        accepted = set_aside(checkpoint(partials), quarantine, file).where("volume > 0")
         bars = merge_bars(accepted, ["timestamp", *keys]).select(*BAR_FIELDS, *keys)
     presented = present_bars(bars, time_pattern).toDF(*BAR_FIELDS, *names)
     return publish_bars(presented, output, encoding)

@@ -45,10 +45,7 @@ class IncrementalBars:
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: float = FIVE_MINUTES):
-        schema = (
-            f"timestamp timestamp, symbol string, {partial_schema()},"
-            " first_load date, last_load date, day date"
-        )
+        schema = f"{partial_schema()}, first_load date, last_load date, day date"
         self._table = StoredTable(spark, folder, schema, settings={"window": window_seconds})
         self._window_seconds = window_seconds
 

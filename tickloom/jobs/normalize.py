@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.files import Location
 from tickloom.functions.times import utc_date
-from tickloom.plans.workspace import checkpoint
-from tickloom.sinks.publish import publish_table
+from tickloom.sinks.publish import publish_table, publishing
 from tickloom.sources.parsing import invalid_lines, parse_ticks, require_valid, valid_lines
 
 
@@ -21,15 +21,23 @@ def normalize_tick_lines(
 ) -> DataFrame:
     """Publish the typed ticks of `lines` as a Parquet table divided by UTC `day`, and return it.
 
-    Invalid lines go to the `quarantine` folder, or fail the run if there is none. Nothing is
-    shuffled: a delivered file covers few days, so each task writes few files.
+    Invalid lines go to the `quarantine` folder, or fail the run if there is none. The text is read
+    once and nothing is shuffled: a delivered file covers few days, so each task writes few files.
     """
+    spark, day = lines.sparkSession, utc_date("timestamp")
     parsed = parse_ticks(lines, file_type, instrument_field, optional)
     if quarantine is None:
-        ticks = require_valid(parsed)
-    else:
-        bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        parsed = checkpoint(parsed.withColumn("line_text", bad_text))
-        publish_table(invalid_lines(parsed).hint("rebalance"), quarantine)
-        ticks = valid_lines(parsed)
-    return publish_table(ticks.withColumn("day", utc_date("timestamp")), output, ["day"])
+        return publish_table(require_valid(parsed).withColumn("day", day), output, ["day"])
+
+    # Invalid lines are written along with the ticks, as the rows without a day. Their folder is
+    # then given a name that readers skip.
+    is_valid = F.col("reason").isNull()
+    bad_text = F.when(~is_valid, F.col("line_text"))
+    rows = parsed.withColumns({"day": F.when(is_valid, day), "line_text": bad_text})
+    with publishing(spark, output) as draft:
+        rows.write.partitionBy("day").parquet(draft)
+        undated = spark.read.schema(rows.schema).parquet(draft).where(F.col("day").isNull())
+        publish_table(invalid_lines(undated), quarantine)
+        if (folder := Location(spark, draft) / "day=__HIVE_DEFAULT_PARTITION__").exists():
+            folder.move_to(folder.parent / "_invalid")
+    return spark.read.schema(valid_lines(rows).schema).parquet(str(output))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.plans.joins import lookup_join
-from tickloom.plans.workspace import checkpoint
 from tickloom.sinks.publish import publish_table
 from tickloom.sources.parsing import invalid_lines, parse_ticks
 
@@ -30,10 +29,9 @@ def with_rejection(parsed: DataFrame) -> DataFrame:
 def set_aside(rows: DataFrame, quarantine: str, file: Sequence[str] = ("file_name",)) -> DataFrame:
     """Publish the rows with a `rejection` to the quarantine, and return the others.
 
-    A file that is not UTF-8 throughout contributes nothing. `file` names the columns that identify
-    one.
+    `rows` are read twice, so checkpoint or cache them. A file that is not UTF-8 throughout
+    contributes nothing; `file` names the columns that identify one.
     """
-    rows = checkpoint(rows)
     rejected = rows.where(F.col("rejection").isNotNull()).select(*file, "rejection.*")
     listed = publish_table(rejected.hint("rebalance"), quarantine)
     damaged = listed.where(F.col("reason") == "undecodable").select(*file)

@@ -7,6 +7,7 @@ from tickloom.jobs.quarantine import set_aside, with_rejection
 from tickloom.operators.resample import instrument_keys, present_bars
 from tickloom.operators.rollups import rebucket, require_multiple
 from tickloom.operators.suppliers import latest_revisions
+from tickloom.plans.workspace import checkpoint
 from tickloom.schemas import BAR_FIELDS
 from tickloom.sinks.bar_files import check_encoding, publish_bars
 from tickloom.sources.lines import read_lines
@@ -44,9 +45,8 @@ def rebucket_bar_files(
     if quarantine is None:
         accepted = require_valid(parsed)
     else:
-        tagged = with_rejection(parsed).withColumn("file", parsed["file_name"])
-        per_file = latest_revisions(tagged, [*keys, "file", "rejection"])
-        accepted = set_aside(per_file.drop("file"), quarantine)
+        per_file = latest_revisions(with_rejection(parsed), [*keys, "file_name", "rejection"])
+        accepted = set_aside(checkpoint(per_file), quarantine)
     bars = rebucket(latest_revisions(accepted, keys), from_seconds, to_seconds, keys)
     presented = present_bars(bars, bar_time_pattern(to_seconds)).toDF(*BAR_FIELDS, *names)
     return publish_bars(presented, output, encoding)

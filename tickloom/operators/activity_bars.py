@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.functions.numbers import floor_divide, round_half_up
-from tickloom.operators.ohlcv import merge_bars, partial_bars, with_open_and_close
+from tickloom.operators.ohlcv import merge_bars, partial_bars
 from tickloom.operators.resample import ohlcv_by
 from tickloom.operators.series import daily_series, tick_series
 from tickloom.operators.ticks import usable_ticks
@@ -33,8 +33,9 @@ def by_burst(
     """
     silence = times.window_micros(silence_seconds)
     partials = partial_bars(usable_ticks(ticks), silence_seconds, ["symbol"])
-    slots = bar_pieces(with_open_and_close(partials), silence_seconds, bars_per_piece).rows
-    bursts = _join_bursts(slots, ["symbol", "piece"], silence)
+    bars = merge_bars(partials, ["timestamp", "symbol"])
+    pieces = bar_pieces(bars, silence_seconds, bars_per_piece)
+    bursts = _join_bursts(pieces.rows, ["symbol", "piece"], silence)
     last = F.max("burst").over(Window.partitionBy("symbol", "piece"))
     bursts = bursts.withColumn("is_inner", F.col("burst").between(1, last - 1))
     outer = _join_bursts(bursts.where("NOT is_inner"), ["symbol"], silence)

@@ -32,8 +32,9 @@ def bars_by_listed_symbol(
 ) -> DataFrame:
     """Build bars per listed symbol, however the feeds spelled it, counting `respelled` ticks."""
     partials = partial_bars(usable_ticks(ticks), window_seconds, ["symbol"])
-    cleaned = partials.withColumns({"spelling": F.col("symbol"), "symbol": canonical_symbol("symbol")})
-    listed = cleaned.join(instruments.select("symbol"), "symbol")
+    spelled = partials.withColumnRenamed("symbol", "spelling")
+    cleaned = spelled.withColumn("symbol", canonical_symbol("spelling"))
+    listed = lookup_join(cleaned, instruments.select("symbol"), ["symbol"])
     respelled = F.sum(F.when(F.col("spelling") != F.col("symbol"), F.col("volume")).otherwise(0))
     bars = merge_bars(listed, ["timestamp", "symbol"], respelled.alias("respelled"))
     return bars.select(*BAR_FIELDS, "symbol", "respelled")

@@ -42,9 +42,12 @@ CAPTURED = TickColumns()
 
 
 def partial_schema(ties: str = "seq bigint") -> str:
-    """Return the DDL of a stored partial bar, given that of its tie-break and sequence columns."""
+    """Return the DDL of stored partial bars, given that of the tie-break and sequence columns."""
     tick = f"struct<rank bigint, {ties}, price double>"
-    return f"first_tick {tick}, last_tick {tick}, high double, low double, volume bigint"
+    return (
+        f"timestamp timestamp, symbol string, first_tick {tick}, last_tick {tick},"
+        " high double, low double, volume bigint"
+    )
 
 
 def single_tick_bar(columns: TickColumns = CAPTURED) -> list[Column]:

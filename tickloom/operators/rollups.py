@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import cache
-from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from tickloom.functions import times
 from tickloom.operators.ohlcv import merge_bars, partial_bars
 from tickloom.operators.resample import Instrument, instrument_keys
 from tickloom.operators.ticks import usable_ticks
+from tickloom.plans.joins import lookup_join
 from tickloom.schemas import BAR_FIELDS, OHLCV, PRICES
 
 LADDER_SECONDS = (60, 300, 900, 3_600, 86_400, 604_800)
@@ -19,8 +18,6 @@ LADDER_SECONDS = (60, 300, 900, 3_600, 86_400, 604_800)
 _MINUTES_PER_DAY = 1_440
 # 1973-01-01 in epoch seconds. Since then every zone has been whole minutes away from UTC.
 _WHOLE_MINUTE_OFFSETS_SINCE = 94_694_400
-# Files in a time zone database that are not zones.
-_NOT_ZONES = {"Factory", "localtime", "posixrules"}
 
 
 def require_multiple(from_seconds: float, to_seconds: float) -> None:
@@ -101,14 +98,13 @@ def trading_days(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     usable = usable_ticks(ticks).withColumn("early_second", early_second)
     minutes = partial_bars(usable, times.MINUTE, ["symbol", "early_second"])
 
-    is_zone = F.array_contains(F.split(F.lit(_zone_names()), " "), F.col("tz_name"))
     markets = instruments.select(
         "symbol",
-        F.when(is_zone, F.col("tz_name")).otherwise("UTC").alias("zone"),
+        times.zone_or_utc("tz_name").alias("zone"),
         F.coalesce("day_end_minute", F.lit(_MINUTES_PER_DAY)).alias("day_end"),
     )
     local = times.wall_clock(F.timestamp_micros("first_tick.rank"), F.col("zone"))
-    placed = minutes.join(markets, "symbol").withColumn("local", local)
+    placed = lookup_join(minutes, markets, ["symbol"]).withColumn("local", local)
     is_after_end = F.hour("local") * 60 + F.minute("local") >= F.col("day_end")
     day = F.date_add(F.col("local").cast("date"), is_after_end.cast("int"))
     bars = merge_bars(placed, [day.alias("trading_day"), "symbol"])
@@ -133,8 +129,3 @@ def fill_gaps(bars: DataFrame, window_seconds: float, instrument: Instrument = N
         *keys,
         filled.alias("filled"),
     )
-
-
-@cache
-def _zone_names() -> str:
-    return " ".join(sorted(available_timezones() - _NOT_ZONES))

@@ -12,7 +12,8 @@ from tickloom.sources.lines import LINE_ORDER
 
 def latest_revisions(bar_lines: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Keep, of the valid lines for one bar, the last by file name and position."""
-    last = F.max(F.struct(*LINE_ORDER, *OHLCV)).alias("last")
+    order = [name for name in LINE_ORDER if name not in keys]
+    last = F.max(F.struct(*order, *OHLCV)).alias("last")
     return bar_lines.groupBy("timestamp", *keys).agg(last).select("timestamp", *keys, "last.*")
 
 

@@ -1,6 +1,8 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a `with` block; lost parts are computed again.
+
+    Unlike a checkpoint this leaves no files behind, which matters once per batch of a stream.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path inside the cluster's shared folder."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"

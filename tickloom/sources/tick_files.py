@@ -1,10 +1,10 @@
 """Tick files as a DataFrame of typed ticks."""
 
 from dataclasses import dataclass
-from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.times import zone_names
 from tickloom.operators.ohlcv import TickColumns
 from tickloom.sources.lines import check_compression, read_lines
 from tickloom.sources.parsing import check_file_type, parse_ticks, require_valid
@@ -32,10 +32,8 @@ class TickFiles:
     def __post_init__(self) -> None:
         check_file_type(self.file_type)
         check_compression(self.compression)
-        try:
-            ZoneInfo(self.source_zone)
-        except ZoneInfoNotFoundError:
-            raise ValueError(f"Unknown time zone: {self.source_zone!r}") from None
+        if self.source_zone not in zone_names():
+            raise ValueError(f"Unknown time zone: {self.source_zone!r}")
 
     def parse(self, spark: SparkSession, instrument_field: str | None = None) -> DataFrame:
         """Return every line with its typed fields and, if it is invalid, the `reason`."""

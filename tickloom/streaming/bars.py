@@ -11,14 +11,14 @@ from tickloom.operators.resample import resample_windows
 from tickloom.operators.rollups import rebucket, require_multiple
 from tickloom.operators.suppliers import latest_revisions
 from tickloom.operators.ticks import usable_ticks
-from tickloom.plans.workspace import checkpoint
+from tickloom.plans.workspace import cached
 from tickloom.schemas import BAR_FIELDS, BARS
 from tickloom.session import session_settings
 from tickloom.sinks.table import StoredTable
 from tickloom.sources.lines import LINE_ORDER_SCHEMA, number_lines
-from tickloom.sources.parsing import check_file_type, parse_bars, parse_ticks, valid_lines
+from tickloom.sources.parsing import check_file_type, parse_bars, parse_ticks
 from tickloom.sources.tick_files import FILE_TICKS
-from tickloom.streaming.job import StreamingJob, has_batch
+from tickloom.streaming.job import MergingJob, StreamingJob
 
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
 
@@ -27,7 +27,7 @@ def merge_batch(table: StoredTable, partials: DataFrame, batch_id: int) -> list[
     """Merge a batch's partial bars into their days of `table`, once, and return those days."""
     partials = partials.withColumn("day", times.utc_date("timestamp"))
     days = table.partitions_of(partials)
-    if days and not has_batch(table, batch_id):
+    if days and batch_id > table.progress.get("batch", -1):
         stored = table.read(days)
         together = stored.union(partials.select(*stored.columns))
         table.replace(days, merge_bars(together, ["timestamp", "symbol", "day"]), batch=batch_id)
@@ -73,11 +73,19 @@ class ClosedBars(StreamingJob):
         return bars.writeStream.format("parquet").option("path", f"{self._folder}/bars")
 
 
-class LiveBars(StreamingJob):
-    """Keeps a bar table up to date from a stream of tick lines, open and late bars included.
+class LineJob(MergingJob):
+    """A job on a stream of lines, which sets the invalid ones aside batch by batch."""
 
-    Invalid lines go to `quarantine/<batch number>` inside the job's folder.
-    """
+    def quarantined(self) -> DataFrame:
+        """Return the invalid lines of all batches so far."""
+        return self._spark.read.parquet(f"{self._folder}/quarantine/[0-9]*")
+
+    def _set_aside(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return set_aside(rows, f"{self._folder}/quarantine/{batch_id}")
+
+
+class LiveBars(LineJob):
+    """Keeps a bar table up to date from a stream of tick lines, open and late bars included."""
 
     def __init__(
         self,
@@ -87,37 +95,27 @@ class LiveBars(StreamingJob):
         instrument_field: str | None = "symbol",
         window_seconds: float = times.FIVE_MINUTES,
     ):
-        super().__init__(spark, folder)
         check_file_type(file_type)
-        times.window_micros(window_seconds)
+        super().__init__(spark, folder, window=times.window_micros(window_seconds))
         self._file_type, self._instrument_field = file_type, instrument_field
         self._window_seconds = window_seconds
-        schema = f"timestamp timestamp, symbol string, {partial_schema(LINE_ORDER_SCHEMA)}, day date"
-        self._bars = StoredTable(spark, f"{folder}/bars", schema, settings={"window": window_seconds})
+        self._bars = self._table("bars", partial_schema(LINE_ORDER_SCHEMA))
 
     def read(self) -> DataFrame:
         keys = ["symbol"] if self._instrument_field else []
         return with_open_and_close(self._bars.read()).select(*BAR_FIELDS, *keys)
 
-    def quarantined(self) -> DataFrame:
-        """Return the invalid lines of all batches so far."""
-        return self._spark.read.parquet(f"{self._folder}/quarantine/[0-9]*")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge one batch of lines."""
-        parsed = parse_ticks(number_lines(lines), self._file_type, self._instrument_field)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_ticks(number_lines(batch), self._file_type, self._instrument_field)
         if not self._instrument_field:
             parsed = parsed.withColumn("symbol", F.lit(None).cast("string"))
         keys = ["symbol", "file_name", "rejection"]
         partials = partial_bars(with_rejection(parsed), self._window_seconds, keys, FILE_TICKS)
-        accepted = set_aside(partials, f"{self._folder}/quarantine/{batch_id}")
-        merge_batch(self._bars, accepted, batch_id)
+        with cached(partials):
+            merge_batch(self._bars, self._set_aside(partials, batch_id), batch_id)
 
 
-class RebucketedBars(StreamingJob):
+class RebucketedBars(LineJob):
     """Keeps coarse bars current from a stream of fine bar lines that may revise earlier ones.
 
     A revision can lower a high, so the standing fine bars are stored too, each with its place in
@@ -132,32 +130,27 @@ class RebucketedBars(StreamingJob):
         from_seconds: float = times.MINUTE,
         to_seconds: float = times.HOUR,
     ):
-        super().__init__(spark, folder)
         check_file_type(file_type)
         require_multiple(from_seconds, to_seconds)
+        super().__init__(spark, folder, from_seconds=from_seconds, to_seconds=to_seconds)
         self._file_type, self._from_seconds, self._to_seconds = file_type, from_seconds, to_seconds
-        settings = {"from": from_seconds, "to": to_seconds}
-        fine, coarse = f"{BARS}, {LINE_ORDER_SCHEMA}, day date", f"{BARS}, bars bigint, day date"
-        self._fine = StoredTable(spark, f"{folder}/fine", fine, settings=settings)
-        self._coarse = StoredTable(spark, f"{folder}/coarse", coarse, settings=settings)
+        self._fine = self._table("fine", f"{BARS}, {LINE_ORDER_SCHEMA}")
+        self._coarse = self._table("coarse", f"{BARS}, bars bigint")
 
     def read(self) -> DataFrame:
         """Return the coarse bars, each with the number of fine `bars` in it."""
         return self._coarse.read().drop("day")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge one batch of lines. Doing so twice changes nothing."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_bars(number_lines(batch), self._file_type, self._from_seconds)
+        per_file = latest_revisions(with_rejection(parsed), ["symbol", "file_name", "rejection"])
         day = times.utc_date(times.window_start("timestamp", self._to_seconds))
-        parsed = parse_bars(number_lines(lines), self._file_type, self._from_seconds)
-        arrived = checkpoint(latest_revisions(valid_lines(parsed)).withColumn("day", day))
-        if not (days := self._fine.partitions_of(arrived)):
-            return
-        together = self._fine.read(days).unionByName(arrived)
-        self._fine.replace(days, latest_revisions(together, ["symbol", "day"]))
+        keys = ["symbol", "day"]
+        with cached(per_file):
+            arrived = self._set_aside(per_file, batch_id).withColumn("day", day)
+            days = self._fine.partitions_of(arrived)
+            together = self._fine.read(days).unionByName(arrived)
+            self._fine.replace(days, latest_revisions(together, keys))
         counted = [F.count("*").alias("bars")]
-        sizes = self._from_seconds, self._to_seconds
-        coarse = rebucket(self._fine.read(days), *sizes, ["symbol", "day"], counted)
+        coarse = rebucket(self._fine.read(days), self._from_seconds, self._to_seconds, keys, counted)
         self._coarse.replace(days, coarse)

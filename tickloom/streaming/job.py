@@ -17,11 +17,6 @@ def watch_ticks(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(str(folder))
 
 
-def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Tell whether a batch is already in `table`, as happens when Spark replays it after a stop."""
-    return table.progress.get("batch", -1) >= batch_id
-
-
 class StreamingJob(ABC):
     """A stream's result and checkpoint, kept in one folder so that they cannot drift apart."""
 
@@ -41,3 +36,28 @@ class StreamingJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """Describe how the stream is transformed and written."""
+
+
+class MergingJob(StreamingJob):
+    """A job whose state is tables divided by day, which each batch is merged into.
+
+    The tables remember the job's `settings` and refuse to be continued with others.
+    """
+
+    # The stream's columns that the job needs. Spark cannot prune them once a batch is handed over.
+    _COLUMNS: tuple[str, ...] = ("*",)
+
+    def __init__(self, spark: SparkSession, folder: str, **settings: float):
+        super().__init__(spark, folder)
+        self._settings = settings
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch. Spark repeats the last batch after a stop, which must change nothing."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.select(*self._COLUMNS).writeStream.foreachBatch(self.apply)
+
+    def _table(self, name: str, schema: str) -> StoredTable:
+        root = f"{self._folder}/{name}"
+        return StoredTable(self._spark, root, f"{schema}, day date", settings=self._settings)

@@ -4,22 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions import times
 from tickloom.operators.indicators import breakouts
 from tickloom.operators.ohlcv import partial_bars, partial_schema, with_open_and_close
 from tickloom.operators.ticks import priced_ticks, usable_ticks
-from tickloom.plans.workspace import checkpoint
+from tickloom.plans.workspace import cached
 from tickloom.sinks.table import StoredTable
 from tickloom.streaming.bars import merge_batch
-from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.job import MergingJob
 
 # Epoch microseconds that stand for the open ends of the time line.
 _ALWAYS, _FOR_EVER = -(2**61), 2**61
+_ALERT = "timestamp timestamp, symbol string, direction string, close double, level double"
 
 
-class QuoteGaps(StreamingJob):
+class QuoteGaps(MergingJob):
     """Tracks the stretches of more than `longest_silence_seconds` between a symbol's ticks.
 
     The gaps are their own state. The silences before a symbol's first tick and after its last are
@@ -27,39 +27,35 @@ class QuoteGaps(StreamingJob):
     Silences are filed under the day they end, so a batch leaves alone all days before its first.
     """
 
+    _COLUMNS = ("symbol", "ts", "ask")
+
     def __init__(self, spark: SparkSession, folder: str, longest_silence_seconds: float = 1_800):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, silence=times.window_micros(longest_silence_seconds))
         self._seconds = longest_silence_seconds
-        schema = "symbol string, since bigint, until bigint, day date"
-        settings = {"silence": longest_silence_seconds}
-        self._silences = StoredTable(spark, f"{folder}/gaps", schema, settings=settings)
+        self._silences = self._table("gaps", "symbol string, since bigint, until bigint")
 
     def read(self) -> DataFrame:
         is_between_ticks = (F.col("since") > _ALWAYS) & (F.col("until") < _FOR_EVER)
-        return self._silences.read().where(is_between_ticks).select(
+        gaps = self._silences.read().where(is_between_ticks)
+        return gaps.select(
             "symbol",
             F.timestamp_micros("since").alias("gap_start"),
             F.timestamp_micros("until").alias("gap_end"),
             (F.col("until") - F.col("since")).alias("gap_micros"),
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("symbol", "ts", "ask").writeStream.foreachBatch(self.apply)
-
-    def apply(self, ticks: DataFrame, batch_id: int) -> None:
-        """Split the silences that one batch of ticks falls into. Doing so twice changes nothing."""
-        named = usable_ticks(ticks).where(F.col("symbol").isNotNull())
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        named = usable_ticks(batch).where(F.col("symbol").isNotNull())
         # No gap fits inside a window as long as the longest silence, so its two ends are enough.
         heard = named.groupBy("symbol", times.window_start("ts", self._seconds)).agg(
             F.unix_micros(F.min("ts")).alias("first"),
             F.unix_micros(F.max("ts")).alias("last"),
             times.utc_date(F.min("ts")).alias("day"),
         )
-        heard = checkpoint(heard.select("symbol", "first", "last", "day"))
-        if not (touched := self._silences.partitions_of(heard)):
-            return
-        days = [day for day in self._silences.partitions if day >= touched[0]]
-        self._silences.replace(days, self._split(self._silences.read(days), heard.drop("day")))
+        with cached(heard):
+            if touched := self._silences.partitions_of(heard):
+                days = [day for day in self._silences.partitions if day >= touched[0]]
+                self._silences.replace(days, self._split(self._silences.read(days), heard))
 
     def _split(self, silences: DataFrame, heard: DataFrame) -> DataFrame:
         """Add the stretches between stored silences to the new ones, and find what stays silent.
@@ -68,7 +64,7 @@ class QuoteGaps(StreamingJob):
         """
         earlier_end = F.lag("until", 1, _ALWAYS).over(Window.partitionBy("symbol").orderBy("since"))
         known = silences.select("symbol", earlier_end.alias("first"), F.col("since").alias("last"))
-        stretches = known.union(heard)
+        stretches = known.union(heard.select(*known.columns))
         ends = stretches.select("symbol", F.explode(F.lit([_ALWAYS, _FOR_EVER])).alias("end"))
         stretches = stretches.union(ends.distinct().select("symbol", "end", "end"))
 
@@ -80,13 +76,15 @@ class QuoteGaps(StreamingJob):
         return pauses.where(is_long).withColumn("day", day)
 
 
-class BreakoutAlerts(StreamingJob):
+class BreakoutAlerts(MergingJob):
     """Keeps a table of the bars that close outside their symbol's range of the time before.
 
     After each batch, the alerts of every day that a changed bar lies in or looks into are derived
     afresh from the stored bars, which also withdraws those that no longer hold.
     """
 
+    _COLUMNS = ("seq", "symbol", "ts", "ask")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -94,28 +92,20 @@ class BreakoutAlerts(StreamingJob):
         window_seconds: float = times.FIVE_MINUTES,
         lookback_seconds: float = times.HOUR,
     ):
-        super().__init__(spark, folder)
-        if not window_seconds <= lookback_seconds <= times.DAY:
+        if not 0 < window_seconds <= lookback_seconds <= times.DAY:
             raise ValueError("The lookback must be between one window and one day")
+        super().__init__(spark, folder, window=window_seconds, lookback=lookback_seconds)
         self._window_seconds, self._lookback_seconds = window_seconds, lookback_seconds
-        settings = {"window": window_seconds, "lookback": lookback_seconds}
-        key = "timestamp timestamp, symbol string"
-        bars = f"{key}, {partial_schema()}, day date"
-        alerts = f"{key}, direction string, close double, level double, day date"
-        self._bars = StoredTable(spark, f"{folder}/bars", bars, settings=settings)
-        self._alerts = StoredTable(spark, f"{folder}/alerts", alerts, settings=settings)
+        self._bars = self._table("bars", partial_schema())
+        self._alerts = self._table("alerts", _ALERT)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("day")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("seq", "symbol", "ts", "ask").writeStream.foreachBatch(self.apply)
-
-    def apply(self, ticks: DataFrame, batch_id: int) -> None:
-        """Merge one batch of ticks and bring the alerts in line."""
-        partials = checkpoint(partial_bars(priced_ticks(ticks), self._window_seconds, ["symbol"]))
-        if not (changed := merge_batch(self._bars, partials, batch_id)):
-            return
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        partials = partial_bars(priced_ticks(batch), self._window_seconds, ["symbol"])
+        with cached(partials):
+            changed = merge_batch(self._bars, partials, batch_id)
         days = _with_adjacent(changed, 1)
         bars = with_open_and_close(self._bars.read(_with_adjacent(days, -1)))
         alerts = breakouts(bars, self._window_seconds, self._lookback_seconds)

@@ -10,7 +10,7 @@ from tickloom.operators.cleaning import QUOTE_IDENTITY
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.workspace import checkpoint
 from tickloom.sinks.table import StoredTable
-from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.job import MergingJob, StreamingJob
 
 _QUOTE = "symbol string, feed string, ts timestamp, ask double, bid double, volume double"
 _LATEST = (
@@ -19,27 +19,25 @@ _LATEST = (
 )
 
 
-class QuoteArchive(StreamingJob):
+class QuoteArchive(MergingJob):
     """Archives each quote exactly once, however late it comes and however often it is re-sent.
 
     A batch is checked against the archived days it touches, and only new quotes are appended.
     """
 
+    _COLUMNS = QUOTE_IDENTITY
+
     def __init__(self, spark: SparkSession, folder: str, most_appends_per_day: int = 64):
         super().__init__(spark, folder)
-        self._archive = StoredTable(spark, f"{folder}/quotes", f"{_QUOTE}, day date")
+        self._archive = self._table("quotes", _QUOTE)
         self._most_appends_per_day = most_appends_per_day
 
     def read(self) -> DataFrame:
         return self._archive.read().drop("day")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*QUOTE_IDENTITY).writeStream.foreachBatch(self.apply)
-
-    def apply(self, ticks: DataFrame, batch_id: int) -> None:
-        """Archive one batch of ticks. Doing so twice changes nothing."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = {"bid": finite_or_null("bid"), "volume": finite_or_null("volume")}
-        quotes = usable_ticks(ticks).select(*QUOTE_IDENTITY)
+        quotes = usable_ticks(batch).select(*QUOTE_IDENTITY)
         quotes = quotes.withColumns({**cleaned, "day": utc_date("ts")})
         known = self._archive.read(self._archive.partitions_of(quotes))
         marked = quotes.withColumn("is_known", F.lit(False))
@@ -81,4 +79,5 @@ class LatestQuotes(StreamingJob):
         shards = self._quotes.partitions_of(changed)
         stored = self._quotes.read(shards)
         is_same = [stored[name].eqNullSafe(changed[name]) for name in ("symbol", "feed")]
-        self._quotes.replace(shards, stored.join(changed, is_same, "left_anti").unionByName(changed))
+        unchanged = stored.join(changed, is_same, "left_anti")
+        self._quotes.replace(shards, unchanged.unionByName(changed))
