@@ -121,7 +121,9 @@ def smoothed_indicators(ticks: Iterable[dict]) -> list[tuple]:
         ranges = [max(high, c) - min(low, c) for high, low, c in zip(highs, lows, earlier)]
         rises = smoothed((max(new - old, 0.0) for old, new in pairwise(closes)), 1 / 14)
         falls = smoothed((max(old - new, 0.0) for old, new in pairwise(closes)), 1 / 14)
-        strengths = [100 * up / (up + down) if up + down else None for up, down in zip(rises, falls)]
+        strengths = [
+            100 * up / (up + down) if up + down else None for up, down in zip(rises, falls)
+        ]
         averages = smoothed(closes, 2 / 13), smoothed(closes, 2 / 27), smoothed(ranges, 1 / 14)
         result += zip(starts, symbols, *averages, [None, *strengths])
     return result

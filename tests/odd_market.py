@@ -1,4 +1,4 @@
-"""A small market full of awkward rows. All of it, the damaged text too, is made up for the tests."""
+"""A small market full of awkward rows. All of it, damaged text too, is made up for the tests."""
 
 import bz2
 import gzip
@@ -16,7 +16,8 @@ from tickloom import schemas
 
 _EVENTS = "event_id bigint, ts timestamp_ntz, value double"
 _BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
-_ODD_SYMBOLS = (None, "", " AORV", "aorv", "A/ORV", "ＡＯＲＶ", "ßORV", "it's \"a\", \\N", "None", "😀")
+_MISSPELLED = (None, "", " AORV", "aorv", "A/ORV", "ＡＯＲＶ")
+_ODD_SYMBOLS = (*_MISSPELLED, "ßORV", "it's \"a\", \\N", "None", "😀")
 _TO_EPOCH = (EPOCH - MIDNIGHT).total_seconds()
 
 INSTRUMENTS = [
@@ -111,13 +112,14 @@ def _corrections(rng: random.Random, ticks: list[dict]) -> list[tuple]:
 
 def _tick_fields(rng: random.Random, with_symbol: bool = True) -> list[dict]:
     hours = ["20240310 01", "20240310 02", "20240310 03", "20241103 01", "19691231 23"]
+    offsets = ["00000", "0000000", "0459999999", "05005", "5959123"]
     rows = []
     for _ in range(400):
-        time = rng.choice(hours) + rng.choice(["00000", "0000000", "0459999999", "05005", "5959123"])
+        time = rng.choice(hours) + rng.choice(offsets)
         row = {"timestamp": time, "ask": rng.randrange(1, 99) / 8, "bid": " +1.5e0 ", "volume": 0}
         if rng.random() < 0.1:
             row[rng.choice(list(row))] = rng.choice(["", "nan", "1e999", "20240230 0000000", "0x1"])
-        rows.append(row | {"symbol": rng.choice(_ODD_SYMBOLS[:6])} if with_symbol else row)
+        rows.append(row | {"symbol": rng.choice(_MISSPELLED)} if with_symbol else row)
     return rows
 
 
@@ -135,7 +137,7 @@ def _bar_fields(rng: random.Random) -> list[dict]:
 
 
 def _csv(rng: random.Random, rows: list[dict]) -> list[str]:
-    lines = [",".join("" if value is None else str(value) for value in row.values()) for row in rows]
+    lines = [",".join("" if cell is None else str(cell) for cell in row.values()) for row in rows]
     return lines + rng.sample(lines, 20) + ["", ",".join(rows[0]), lines[0] + ",", "1,2"]
 
 

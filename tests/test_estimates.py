@@ -104,7 +104,8 @@ def test_direction_examples_are_the_last_three_days(spark, market):
 
 def test_direction_model_keeps_up_with_momentum(spark, sample):
     bars = hourly_bars(sample)
-    starts, symbols, went_up, p_up = zip(*rows_of(estimates.next_bar_direction_model(spark, sample)))
+    rows = rows_of(estimates.next_bar_direction_model(spark, sample))
+    starts, symbols, went_up, p_up = zip(*rows)
     momentum = [
         bars[start, symbol]["close"] / bars[start - HOUR, symbol]["close"]
         for start, symbol in zip(starts, symbols)
@@ -127,7 +128,8 @@ def test_range_examples_are_the_last_three_days(spark, market):
 
 def test_range_forecast_beats_repeating_the_last_range(spark, sample):
     bars = hourly_bars(sample)
-    starts, symbols, actual, forecast = zip(*rows_of(estimates.next_bar_range_forecast(spark, sample)))
+    rows = rows_of(estimates.next_bar_range_forecast(spark, sample))
+    starts, symbols, actual, forecast = zip(*rows)
     repeated = [math.log(bars[key]["high"] / bars[key]["low"]) for key in zip(starts, symbols)]
 
     def error(guesses) -> float:
@@ -153,9 +155,9 @@ def test_bad_tick_examples_are_the_last_five_loads(spark, market):
     ticks = brute_force.priced(brute_force.table(market, "ticks"))
     loads = sorted({row["load_date"] for row in ticks})[-5:]
     noticed = {row["seq"] for row in brute_force.table(market, "tick_corrections")}
-    held_out = {(r["seq"], r["symbol"], r["seq"] in noticed) for r in ticks if r["load_date"] in loads}
+    held_out = {(row["seq"], row["symbol"]) for row in ticks if row["load_date"] in loads}
     rows = rows_of(estimates.bad_tick_model(spark, market))
-    assert_rows([row[:3] for row in rows], list(held_out))
+    assert_rows([row[:3] for row in rows], [(*key, key[0] in noticed) for key in held_out])
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
@@ -248,7 +250,7 @@ def test_volatility_fit_is_consistent_and_beats_a_coarse_grid(spark, market, bar
         symbol: [100 * math.log(new[4] / old[4]) for old, new in pairwise(series)]
         for symbol, series in brute_force.bar_series(brute_force.table(market, "ticks")).items()
     }
-    returns = {symbol: moves for symbol, moves in returns.items() if len(moves) >= 50 and any(moves)}
+    returns = {name: moves for name, moves in returns.items() if len(moves) >= 50 and any(moves)}
     grid = np.array([(a, b) for a in range(20) for b in range(20 - a)]).T / 20
     fits = fit_volatility(price_bars(read_ticks(spark, market)), bars_per_block=bars_per_block)
     rows = fits.collect()

@@ -87,7 +87,7 @@ def test_times_can_have_any_pattern(spark):
 
 def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     time = datetime(2024, 3, 10, 2, 30, 0, 500_001)
-    printed = times.format_utc("x", "dd MMM, \"HH:mm:ss.SSS\" XXX")
+    printed = times.format_utc("x", 'dd MMM, "HH:mm:ss.SSS" XXX')
     assert evaluate(spark, times.format_utc("x"), time, "timestamp") == "2024-03-10 02:30:00"
     assert evaluate(spark, printed, time, "timestamp") == '10 Mar, "02:30:00.500" Z'
     assert evaluate(spark, times.format_utc("x"), None, "timestamp") is None
@@ -109,7 +109,8 @@ def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     ],
 )
 def test_epoch_seconds_round_to_the_nearest_microsecond(spark, seconds, micros):
-    assert evaluate(spark, F.unix_micros(times.from_epoch_seconds("x")), seconds, "double") == micros
+    converted = F.unix_micros(times.from_epoch_seconds("x"))
+    assert evaluate(spark, converted, seconds, "double") == micros
 
 
 def test_decimals_follow_the_plain_grammar(spark):

@@ -26,7 +26,9 @@ def texts_by_file(lines) -> dict:
 
 @pytest.mark.parametrize("compression", ["auto", "gzip"])
 @pytest.mark.parametrize("in_memory_bytes", [IN_MEMORY_BYTES, 0])
-def test_files_decode_whole_or_are_marked(spark, odd_market, tmp_path, compression, in_memory_bytes):
+def test_files_decode_whole_or_are_marked(
+    spark, odd_market, tmp_path, compression, in_memory_bytes
+):
     files = brute_force.table(odd_market, "tick_archives")
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["payload"])
@@ -56,7 +58,8 @@ def test_a_long_archive_is_whole_or_gives_nothing(spark, tmp_path, compression):
 
 
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
-    expected = {name: [f"{name} {n}" for n in range(size)] for name, size in (("a", 3_000), ("b", 90))}
+    sizes = {"a": 3_000, "b": 90}
+    expected = {name: [f"{name} {n}" for n in range(size)] for name, size in sizes.items()}
     for name, texts in expected.items():
         (tmp_path / name).write_text("\r\n".join(texts))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

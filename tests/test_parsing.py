@@ -11,7 +11,9 @@ from tickloom.sources.lines import table_lines
 from tickloom.sources.parsing import parse_bars, parse_ticks, require_valid
 
 CSV = "20240310 023000065,1.1216,+1.1214e0, 0,EURUSD"
-JSON = '{"timestamp": "20240310 0230005", "ask": 1.5, "bid": "1e0", "volume": 0, "symbol": "A\\u00e9"}'
+JSON = (
+    '{"timestamp": "20240310 0230005", "ask": 1.5, "bid": "1e0", "volume": 0, "symbol": "A\\u00e9"}'
+)
 BAR = '{"timestamp": "2024-03-10 02:30:00", "open": 1, "high": 1, "low": 1, "close": 1, %s}'
 
 

@@ -54,7 +54,8 @@ def test_partial_bars_merge_in_any_grouping(spark, odd_market):
 
 def test_rebucketed_bars_equal_direct_ones(spark, odd_market):
     ticks, keys = read_ticks(spark, odd_market), ["symbol", "feed"]
-    assert_rows(rebucket(resample(ticks, 300, keys), 300, 3_600, keys), resample(ticks, 3_600, keys))
+    fine = resample(ticks, 300, keys)
+    assert_rows(rebucket(fine, 300, 3_600, keys), resample(ticks, 3_600, keys))
 
 
 def test_without_an_order_the_lowest_price_wins_a_tie(spark):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -127,7 +128,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
     lookup = spark.range(0, 60, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined, expected = lookup_join(rows, lookup, ["key"], how, 0), rows.join(lookup, "key", how)
     assert "SPARK_PARTITION_ID" in plan_of(joined)
-    assert_rows(joined.groupBy(*joined.columns).count(), expected.groupBy(*expected.columns).count())
+    assert_rows(*(result.groupBy(*result.columns).count() for result in (joined, expected)))
 
 
 @pytest.mark.parametrize("symbols_per_block, windows_per_slab", [(128, 8_192), (3, 7), (1, 1_000)])
@@ -154,14 +155,14 @@ def test_long_chains_and_cliques_become_one_component_each(spark):
     rng = random.Random(8)
     nodes = rng.sample(range(1_000), 330)
     chain, clique = nodes[:300], nodes[300:]
-    edges = [*zip(chain, chain[1:]), *((one, other) for one in clique for other in clique)]
+    edges = [*pairwise(chain), *((one, other) for one in clique for other in clique)]
     expected = [(node, min(part)) for part in (chain, clique) for node in part if node > min(part)]
     assert_rows(connected_components(frame(spark, edges, "one int, other int")), expected)
 
 
 def test_currency_chains_may_be_long(spark):
     currencies = ["ORV", *(f"C{hop}" for hop in range(1, 13))]
-    pairs = [(base, "minor", base, quote, None, None) for quote, base in zip(currencies, currencies[1:])]
+    pairs = [(base, "minor", base, quote, None, None) for quote, base in pairwise(currencies)]
     ticks = frame(spark, [tick(seq, 0, 2.0, pair[0]) for seq, pair in enumerate(pairs)])
     values = home_values(price_bars(ticks, 86_400), frame(spark, pairs, INSTRUMENTS), "ORV")
     assert_rows(values.select("hops", "home_value"), [(hop, 2.0**hop) for hop in range(13)])

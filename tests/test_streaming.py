@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime
 from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,12 +47,9 @@ def finite(value):
 
 
 def archived(ticks):
-    return list(
-        {
-            (row["symbol"], row["feed"], row["ts"], row["ask"], *map(finite, (row["bid"], row["volume"])))
-            for row in brute_force.usable(ticks)
-        }
-    )
+    identity = itemgetter("symbol", "feed", "ts", "ask")
+    usable = brute_force.usable(ticks)
+    return list({(*identity(row), finite(row["bid"]), finite(row["volume"])) for row in usable})
 
 
 def latest(ticks):

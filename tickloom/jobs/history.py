@@ -50,10 +50,13 @@ class BarHistory:
         )
         self._table.replace(days, _dated(rebuilt))
         changed = rebuilt.where("late_ticks > 0").select("*", _bar_key()).join(old, "bar", "left")
-        return changed.select(*BAR_FIELDS, "symbol", "old_close", "old_volume").fillna(0, "old_volume")
+        return changed.drop("bar", "late_ticks").fillna(0, "old_volume")
 
     def restate(self, ticks: DataFrame, corrections: DataFrame) -> None:
-        """Update, insert or delete the bars whose ticks have notices. Pass all notices so far."""
+        """Update, insert or delete the bars whose ticks have notices.
+
+        `ticks` must cover whole bars, and `corrections` must hold all notices so far about them.
+        """
         ticks = ticks.where(F.col("ts").isNotNull()).select("seq", "ts", "ask", "symbol")
         partials = partial_bars(
             with_corrections(ticks, corrections),

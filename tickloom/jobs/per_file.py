@@ -69,6 +69,7 @@ def convert_each_file(
 def _line_numbers(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     """Number each file's first invalid line by counting up to it, which needs no sort."""
     place = F.struct("rejection.block", "rejection.line_id").alias("place")
-    marked = lookup_join(lines.select(*LINE_ORDER), rejected.select("file_name", place), ["file_name"])
+    places = rejected.select("file_name", place)
+    marked = lookup_join(lines.select(*LINE_ORDER), places, ["file_name"])
     is_reached = F.struct("block", "line_id") <= F.col("place")
     return marked.groupBy("file_name").agg(F.count_if(is_reached).alias("first_invalid"))

@@ -20,6 +20,7 @@ from tickloom.functions.times import FIVE_MINUTES
 from tickloom.operators.indicators import with_previous
 from tickloom.plans.recurrences import bar_blocks, with_incoming_state
 from tickloom.plans.workspace import checkpoint
+from tickloom.session import shuffle_partitions
 
 BARS_PER_BLOCK = 2_048
 
@@ -27,6 +28,10 @@ BARS_PER_BLOCK = 2_048
 _ALPHAS = (*range(25), *range(25, 100, 5))
 _BETAS = (*range(0, 70, 5), *range(70, 100))
 _CANDIDATES = [(alpha, beta) for beta in _BETAS for alpha in _ALPHAS if alpha + beta < 100]
+_SCORES = (
+    "symbol string, return_count bigint, mean_square double, before bigint,"
+    " alpha double, beta double, loss double, next_variance double"
+)
 
 
 def fit_volatility(
@@ -44,27 +49,27 @@ def fit_volatility(
     returns = with_previous(bars, window_seconds, earlier=F.col("close")).dropna(subset=["earlier"])
     squares = returns.select("timestamp", "symbol", (move * move).alias("square"))
     blocks = bar_blocks(squares, window_seconds, bars_per_block)
-    blocks = checkpoint(blocks.select("piece", "piece.series.symbol", F.col("bars.square").alias("squares")))
+    blocks = checkpoint(blocks.selectExpr("piece", "piece.series.symbol", "bars.square AS squares"))
 
     count = F.sum(F.size("squares"))
     symbols = blocks.groupBy("symbol").agg(
         count.alias("return_count"), (F.sum(_faded_sum(F.lit(1.0))) / count).alias("mean_square")
     )
     symbols = symbols.where((F.col("return_count") >= fewest_returns) & (F.col("mean_square") > 0))
-    ready = _with_memory(blocks).join(symbols, "symbol")
-    ready = ready.select("symbol", "return_count", "mean_square", "incoming.*", "squares")
-    schema = (
-        "symbol string, return_count bigint, mean_square double, before bigint,"
-        " alpha double, beta double, loss double, next_variance double"
+    scores = (
+        _with_memory(blocks)
+        .join(symbols, "symbol")
+        # A block is few bytes but much arithmetic, so its tasks must not be merged by size.
+        .repartition(shuffle_partitions(bars.sparkSession), "piece")
+        .select(*symbols.columns, "incoming.*", "squares")
+        .mapInPandas(_score_blocks, _SCORES)
     )
-    candidates = (
-        ready.mapInPandas(_score_blocks, schema)
-        .groupBy(*symbols.columns, "alpha", "beta")
-        .agg(F.sum("loss").alias("loss"), F.max_by("next_variance", "before").alias("next_variance"))
+    candidates = scores.groupBy(*symbols.columns, "alpha", "beta").agg(
+        F.sum("loss").alias("loss"), F.max_by("next_variance", "before").alias("next_variance")
     )
-    best = F.min(F.struct("loss", "alpha", "beta", "next_variance")).alias("best")
-    fits = candidates.groupBy(*symbols.columns).agg(best)
-    return fits.select(*symbols.columns, "best.alpha", "best.beta", "best.loss", "best.next_variance")
+    fit = F.struct("alpha", "beta", "loss", "next_variance")
+    best = F.min_by(fit, F.struct("loss", "alpha", "beta")).alias("best")
+    return candidates.groupBy(*symbols.columns).agg(best).select(*symbols.columns, "best.*")
 
 
 def _faded_sum(beta: Column) -> Column:
@@ -72,7 +77,7 @@ def _faded_sum(beta: Column) -> Column:
 
 
 def _with_memory(blocks: DataFrame) -> DataFrame:
-    """Add `incoming`: the number of returns `before` the block and their `memory` for every beta."""
+    """Add `incoming`: the number of returns `before` the block and their `memory` per beta."""
     betas = F.lit([beta / 100 for beta in _BETAS])
 
     def state(before: Column, memory: Column) -> Column:

@@ -1,8 +1,8 @@
 """Fitting a model on the past and scoring the most recent days with its stored copy."""
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans.workspace import checkpoint
@@ -24,9 +24,9 @@ def split_last_days(examples: DataFrame, days: int) -> tuple[DataFrame, DataFram
     return examples.where(~is_held_out), examples.where(is_held_out)
 
 
-def store_model(model, folder: str, rows: DataFrame):
-    """Publish a fitted Spark ML model to `folder` and return the copy loaded from there."""
-    with publishing(rows.sparkSession, folder) as draft:
+def store_model(spark: SparkSession, model: Model, folder: str) -> Model:
+    """Publish a fitted model to `folder` and return the copy loaded from there."""
+    with publishing(spark, folder) as draft:
         model.save(draft)
     return type(model).load(str(folder))
 
@@ -40,7 +40,8 @@ def fit_and_score(
     """
     if training.isEmpty():
         return held_out.withColumn("score", fallback)
-    scored = store_model(estimator.fit(training), folder, training).transform(held_out)
+    model = store_model(training.sparkSession, estimator.fit(training), folder)
+    scored = model.transform(held_out)
     if "probability" in scored.columns:
         return scored.withColumn("score", vector_to_array("probability")[1])
     return scored.withColumnRenamed("prediction", "score")

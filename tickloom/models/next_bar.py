@@ -26,9 +26,9 @@ def forecast_direction(
 ) -> DataFrame:
     """Learn the chance `p_up` that the next close is higher, and score the last days with it.
 
-    Examples are the bars with a bar just before and just after. A logistic regression learns whether,
-    and how strongly, momentum carries on. Momentum is a fading sum of the last few returns, each
-    squashed so that a spike weighs little more than an ordinary large move.
+    Examples are the bars with a bar just before and just after. A logistic regression learns
+    whether, and how strongly, momentum carries on. Momentum is a fading sum of the last few
+    returns, each squashed so that a spike weighs little more than an ordinary large move.
     """
 
     def context(series: WindowSpec) -> dict:
@@ -104,7 +104,7 @@ def forecast_range(
 
 
 def _adjacent(value: Column, step: int, series: WindowSpec, window_seconds: float) -> Column:
-    """Return `value` on the bar of the window just before (-1) or after (1); null if it is empty."""
+    """Return `value` in the window just before (-1) or after (1); null if that has no bar."""
     expected = times.add_seconds("timestamp", step * window_seconds)
     is_adjacent = F.lead("timestamp", step).over(series) == expected
     return F.when(is_adjacent, F.lead(value, step).over(series))

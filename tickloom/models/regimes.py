@@ -11,7 +11,7 @@ from tickloom.plans.workspace import checkpoint
 
 
 def cluster_bars(
-    bars: DataFrame, model_folder: str, regimes: int = 4, attempts: int = 2
+    bars: DataFrame, model_folder: str, regimes: int = 4, attempts: int = 3
 ) -> DataFrame:
     """Give each bar whose price moved a `regime`, by k-means on its width, activity and trend.
 
@@ -36,5 +36,5 @@ def cluster_bars(
     )
     fits = [kmeans.fit(scaled, {kmeans.seed: seed}) for seed in range(attempts)]
     centres = min(fits, key=lambda fit: fit.summary.trainingCost)
-    model = store_model(PipelineModel([scaling, centres]), model_folder, rows)
+    model = store_model(bars.sparkSession, PipelineModel([scaling, centres]), model_folder)
     return model.transform(rows).drop("features", "scaled")

@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
@@ -43,7 +43,7 @@ def pair_correlations(
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
     windows_per_slab: int = WINDOWS_PER_SLAB,
 ) -> DataFrame:
-    """Give the Pearson `correlation` of each pair over the `common` windows where both have returns.
+    """Give the Pearson `correlation` of each pair's returns over their `common` windows.
 
     `symbol_a` sorts before `symbol_b`. The correlation is null if either is constant there.
     """
@@ -57,8 +57,8 @@ def pair_correlations(
     pair, n = Window.partitionBy("symbol_a", "symbol_b"), F.col("n")
     slabs = slabs.withColumns({m: F.col(m) - F.min(m).over(pair) for m in ("mean_a", "mean_b")})
 
-    def pooled(within: str, one: str, other: str):
-        one, other = F.col(one), F.col(other)
+    def pooled(within: str, one_mean: str, other_mean: str) -> Column:
+        one, other = F.col(one_mean), F.col(other_mean)
         between = F.sum(n * one * other) - F.sum(n * one) * F.sum(n * other) / F.sum(n)
         return (F.sum(within) + between).alias(within)
 

@@ -32,14 +32,15 @@ def cross_rates(
     """
     quotes = priced_ticks(ticks).select("symbol", "ts", "seq", "ask")
     rows = lookup_join(quotes, checkpoint(_leg_roles(instruments, home)), ["symbol"])
-    order = ["ts", "is_cross", "seq"]
-    series = balanced_pieces(rows, ["leg_symbol"], order, times.utc_date("ts"), piece_rows=piece_rows)
+    order, day = ["ts", "is_cross", "seq"], times.utc_date("ts")
+    series = balanced_pieces(rows, ["leg_symbol"], order, day, piece_rows=piece_rows)
     own_rate = F.struct("ts", F.bitwise_not("seq").alias("seen_first"), "ask")
     rated = series.with_running_max("rate", F.when(~F.col("is_cross"), own_rate))
 
     is_fresh = times.micros_between("rate.ts", "ts") <= times.window_micros(valid_seconds)
+    convertible = rated.where(F.col("is_cross") & is_fresh)
     keys, columns = ["symbol", "leg_symbol"], TickColumns(price=F.col("ask") * F.col("rate.ask"))
-    partials = partial_bars(rated.where(F.col("is_cross") & is_fresh), window_seconds, keys, columns)
+    partials = partial_bars(convertible, window_seconds, keys, columns)
     return merge_bars(partials, ["timestamp", *keys]).select(*BAR_FIELDS, *keys)
 
 
@@ -49,7 +50,7 @@ def _leg_roles(instruments: DataFrame, home: str) -> DataFrame:
     legs = instruments.where(is_direct).groupBy(F.col("base_ccy").alias("quote_ccy"))
     legs = legs.agg(F.min("symbol").alias("leg_symbol"))
     crosses = instruments.where(~is_direct).join(legs, "quote_ccy")
-    members = crosses.select(F.explode(F.array("symbol", "leg_symbol")).alias("symbol"), "leg_symbol")
+    members = crosses.selectExpr("explode(array(symbol, leg_symbol)) AS symbol", "leg_symbol")
     return members.distinct().withColumn("is_cross", F.col("symbol") != F.col("leg_symbol"))
 
 
@@ -64,7 +65,8 @@ def home_values(daily_bars: DataFrame, instruments: DataFrame, home: str) -> Dat
     links = checkpoint(
         closes.selectExpr("day", "symbol", "close", f"{directions} AS (source, currency, is_base)")
     )
-    frontier = links.select("day").distinct().withColumns(
+    days = links.select("day").distinct()
+    frontier = days.withColumns(
         {
             "currency": F.lit(home),
             "home_value": F.lit(1.0),

@@ -1,6 +1,6 @@
 """Counting what is wrong with captured ticks and with delivered files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, is_positive
@@ -50,13 +50,13 @@ def audit_bars(parsed: DataFrame) -> DataFrame:
     )
     final = F.max(F.struct("place", "numbers")).alias("final")
     finals = checkpoint(versions.where("bar IS NOT NULL").groupBy("bar").agg(final))
-    judged = lookup_join(versions, finals, ["bar"], "left").select("*", "numbers.*")
+    compared = lookup_join(versions, finals, ["bar"], "left").select("*", "numbers.*")
 
-    def lines_where(condition: str):
+    def lines_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("lines")).otherwise(0))
 
     final_lines = F.count_if(F.col("place") == F.col("final.place"))
-    return judged.groupBy("file_name").agg(
+    return compared.groupBy("file_name").agg(
         F.sum("lines").alias("line_count"),
         lines_where("bar IS NULL").alias("invalid"),
         lines_where("least(open, close) < low OR greatest(open, close) > high").alias("incoherent"),

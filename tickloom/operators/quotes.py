@@ -30,9 +30,10 @@ def with_last_closed_bar(
 
     bars = bar_pieces(price_bars(ticks, window_seconds), window_seconds)
     closed = bars.with_neighbours(previous, before=1).select("timestamp", "symbol", *sources)
-    rows = priced_ticks(ticks).select("seq", "symbol", "ts", "ask").distinct()
-    placed = rows.withColumn("timestamp", times.window_start("ts", window_seconds))
-    joined = lookup_join(placed, checkpoint(closed), ["timestamp", "symbol"], "left")
+    rows = priced_ticks(ticks).select("seq", "symbol", "ts", "ask")
+    start = times.window_start("ts", window_seconds).alias("timestamp")
+    placed, probe = rows.distinct().select("*", start), rows.select("symbol", start)
+    joined = lookup_join(placed, checkpoint(closed), ["timestamp", "symbol"], "left", probe=probe)
     return joined.select(*rows.columns, *sources)
 
 

@@ -38,12 +38,13 @@ def distinct_prices(ticks: DataFrame, log2_registers: int = 14) -> DataFrame:
     The overall figure is the union of the daily HyperLogLog sketches, so ticks are read once. The
     default size has a standard error below 1%.
     """
-    day = times.utc_date("ts").alias("day")
-    days = priced_ticks(ticks).groupBy("symbol", day).agg(
+    dated = priced_ticks(ticks).withColumn("day", times.utc_date("ts"))
+    days = dated.groupBy("symbol", "day").agg(
         F.count("*").alias("tick_count"),
         F.hll_sketch_agg(F.xxhash64("ask"), log2_registers).alias("sketch"),
     )
-    periods = days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+    labels = F.array(F.col("day").cast("string"), F.lit("all"))
+    periods = days.withColumn("period", F.explode(labels))
     return periods.groupBy("symbol", "period").agg(
         F.sum("tick_count").alias("tick_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_asks"),

@@ -36,7 +36,9 @@ def reconcile(own: DataFrame, supplied: DataFrame, tolerance: float = 0.001) ->
     return left.join(right, keys, "full").withColumn("status", status)
 
 
-def splice(own: DataFrame, supplied: DataFrame, from_seconds: float, to_seconds: float) -> DataFrame:
+def splice(
+    own: DataFrame, supplied: DataFrame, from_seconds: float, to_seconds: float
+) -> DataFrame:
     """Patch the windows without an own bar with the supplier's, and roll the result up.
 
     `own_bars` and `supplier_bars` count what each source contributed.

@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from tickloom.functions import times
 from tickloom.functions.columns import column
-from tickloom.functions.numbers import is_finite, is_positive
+from tickloom.functions.numbers import is_finite, is_positive, parse_decimal
 from tickloom.operators.ohlcv import CAPTURED, TickColumns
 
 
@@ -46,6 +46,24 @@ def select_columns(rows: DataFrame, names: Sequence[str], absent_type: str = "st
     return rows.withColumns(absent).select(*names)
 
 
+def with_doubles(rows: DataFrame, *names: str) -> DataFrame:
+    """Read the named text columns as finite doubles, in place; null where one is malformed."""
+    return rows.withColumns({name: parse_decimal(name) for name in names})
+
+
+def with_parsed_time(
+    rows: DataFrame,
+    text_column: str,
+    pattern: str,
+    time_column: str | None = None,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Read a text column as an instant, in place or renamed to `time_column`; null if malformed."""
+    time_column = time_column or text_column
+    timed = rows.withColumn(time_column, times.parse_time(text_column, pattern, zone))
+    return timed if time_column == text_column else timed.drop(text_column)
+
+
 def with_event_time(
     rows: DataFrame, epoch_column: str, time_column: str = "ts", drop_source: bool = False
 ) -> DataFrame:

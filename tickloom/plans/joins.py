@@ -20,6 +20,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key.
 
@@ -27,13 +28,14 @@ def lookup_join(
     `broadcast_bytes` it is broadcast. Beyond that both sides are shuffled, and the rows of each
     hot key are dealt out to many tasks that each get a copy of that key's lookup row.
 
-    `how` is "inner", "left", "left_semi" or "left_anti".
+    `how` is "inner", "left", "left_semi" or "left_anti". Hot keys are looked for in `rows`, or in
+    `probe` if a table with the same keys is cheaper to compute.
     """
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
 
     key = F.xxhash64(*on)
-    is_hot = key.isin(_hot_values(rows, key))
+    is_hot = key.isin(_hot_values(rows if probe is None else probe, key))
     salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     # A hot key fills many input partitions, and unlike a random number their ids survive a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -102,7 +102,7 @@ class Pieces:
     def _with_carried(
         self, aggregate: Callable[[Column], Column], value: Column, columns: dict[str, Column]
     ) -> DataFrame:
-        """Add `columns` that use the aggregate over the `_earlier` pieces or the `_whole` series."""
+        """Add `columns` that use the aggregate of the `_earlier` pieces or `_whole` series."""
         series = Window.partitionBy("piece.series").orderBy("piece")
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
         totals = self.rows.groupBy("piece").agg(aggregate(value).alias("total"))

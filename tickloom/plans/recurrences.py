@@ -22,7 +22,8 @@ def bar_blocks(bars: DataFrame, window_seconds: float, bars_per_block: int) -> D
     """Gather bars into rows of `piece` and `bars`, an array in time order of bounded length."""
     fields = ["timestamp", *(name for name in bars.columns if name != "timestamp")]
     pieces = bar_pieces(bars, window_seconds, bars_per_block).rows
-    return pieces.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("bars"))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return pieces.groupBy("piece").agg(in_order.alias("bars"))
 
 
 def with_incoming_state(

@@ -66,7 +66,8 @@ def cut_segments(pieces: Pieces, rule: BandRule) -> DataFrame:
     if pieces.split_rows is None:
         packs = packs.withColumn("inherited", F.lit(None).cast("int"))
     else:
-        packs = packs.join(_inheritances(_summarise(pieces.split_rows, rule), rule), "piece", "left")
+        summaries = _summarise(pieces.split_rows, rule)
+        packs = packs.join(_inheritances(summaries, rule), "piece", "left")
 
     def walk(piece: pa.Table) -> pa.Table:
         inherited = piece["inherited"][0].as_py()
@@ -134,11 +135,12 @@ class _PricePath:
 
     def __init__(self, prices: np.ndarray, rule: BandRule):
         self._rule = rule
-        self._levels = [(prices, prices)]
-        while len(self._levels[-1][0]) > 1:
-            lows, highs = self._levels[-1]
+        lows = highs = prices
+        self._levels = [(lows, highs)]
+        while len(lows) > 1:
             pairs = np.arange(0, len(lows), 2)
-            self._levels.append((np.minimum.reduceat(lows, pairs), np.maximum.reduceat(highs, pairs)))
+            lows, highs = np.minimum.reduceat(lows, pairs), np.maximum.reduceat(highs, pairs)
+            self._levels.append((lows, highs))
 
     def next_cut(self, position: int, band: Band) -> tuple[int | None, Band]:
         """Return the first cut from `position` on, or None, and the band after it."""

@@ -105,7 +105,8 @@ def bars_by_price_side(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BARS_BY_PRICE_SIDE_SQL = f"""
     WITH sides AS (
-        SELECT *, unnest(['ask', 'bid', 'mid']) AS side, unnest([ask, bid, (ask + bid) / 2]) AS price
+        SELECT *, unnest(['ask', 'bid', 'mid']) AS side,
+            unnest([ask, bid, (ask + bid) / 2]) AS price
         FROM {sql.TIMED}),
     finite AS (SELECT * FROM sides WHERE isfinite(price))
     SELECT side, * EXCLUDE (side) FROM {sql.bars("finite", more="symbol, side", price="price")}"""

@@ -76,4 +76,5 @@ SPIKE_FILTERED_BARS_SQL = f"""
         FROM flagged GROUP BY ALL)
     SELECT "timestamp", "open", high, low, "close", coalesce(volume, 0) AS volume, symbol, spikes
     FROM counted
-    LEFT JOIN {sql.bars("(SELECT * FROM flagged WHERE NOT is_spike)")} USING ("timestamp", symbol)"""
+    LEFT JOIN {sql.bars("(SELECT * FROM flagged WHERE NOT is_spike)")}
+    USING ("timestamp", symbol)"""

@@ -39,11 +39,12 @@ def minute_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 MINUTE_NUMBERS_SQL = f"""
-    SELECT seq, epoch_us({sql.start(60, "epoch_us(ts)")}) // 60000000 AS time_group_key FROM ticks"""
+    SELECT seq, epoch_us({sql.start(60, "epoch_us(ts)")}) // 60000000 AS time_group_key
+    FROM ticks"""
 
 
 def seven_day_starts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every tick with the start of its seven-day bucket, a Thursday, taken from the bucket number."""
+    """Every tick with the number of its seven-day bucket turned back into the bucket's start."""
     start = times.bucket_start(times.bucket_key("ts", _WEEK), _WEEK)
     return read_ticks(spark, sf_dir).select("seq", start.alias("timestamp"))
 

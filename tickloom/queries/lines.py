@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import parse_decimal
-from tickloom.functions.times import FIVE_MINUTES, parse_tick_time
+from tickloom.functions.times import FIVE_MINUTES, TICK_TIME_PATTERN
 from tickloom.jobs.normalize import normalize_tick_lines
 from tickloom.jobs.per_file import convert_each_file
 from tickloom.jobs.quarantine import diagnose_tick_lines
 from tickloom.operators.resample import present_bars, resample
+from tickloom.operators.ticks import with_doubles, with_parsed_time
 from tickloom.plans.workspace import new_work_folder
 from tickloom.queries import sql
 from tickloom.schemas import TICK_FIELDS
@@ -16,8 +16,8 @@ from tickloom.sources.parsing import parse_ticks, split_fields, valid_lines
 from tickloom.sources.tables import read_line_table
 from tickloom.sources.tick_files import FILE_TICKS
 
+_NUMBERS = ("ask", "bid", "volume")
 _CSV_FIELDS = sql.fields("tick_csv_lines", "csv")
-_JSON_FIELDS = sql.fields("tick_json_lines", "json")
 _TYPED = 'line_id, make_timestamp(us) AS "timestamp", ask, bid, volume'
 
 
@@ -37,8 +37,7 @@ def csv_tick_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_tick_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The time text, numbers and symbol of every line that is a JSON object with all five keys."""
-    numbers = {name: parse_decimal(name) for name in ("ask", "bid", "volume")}
-    return _text_fields(spark, sf_dir, "json").withColumns(numbers)
+    return with_doubles(_text_fields(spark, sf_dir, "json"), *_NUMBERS)
 
 
 CSV_TICK_FIELDS_SQL = f"""
@@ -51,9 +50,8 @@ JSON_TICK_FIELDS_SQL = f"""
 
 def field_count_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each CSV file, how many of its lines do not have exactly five fields."""
-    return _split(spark, sf_dir, "csv").groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.count("reason").alias("wrong_field_count")
-    )
+    files = _split(spark, sf_dir, "csv").groupBy("file_name")
+    return files.agg(F.count("*").alias("line_count"), F.count("reason").alias("wrong_field_count"))
 
 
 FIELD_COUNT_FAULTS_SQL = f"""
@@ -63,8 +61,7 @@ FIELD_COUNT_FAULTS_SQL = f"""
 
 def csv_tick_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three numbers of every five-field CSV line as doubles, null where one is malformed."""
-    numbers = [parse_decimal(name).alias(name) for name in ("ask", "bid", "volume")]
-    return csv_tick_fields(spark, sf_dir).select("line_id", *numbers)
+    return with_doubles(csv_tick_fields(spark, sf_dir), *_NUMBERS).select("line_id", *_NUMBERS)
 
 
 CSV_TICK_NUMBERS_SQL = f"""
@@ -74,8 +71,8 @@ CSV_TICK_NUMBERS_SQL = f"""
 
 def csv_tick_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The time of every five-field CSV line as an instant, null where it is malformed."""
-    time = parse_tick_time("timestamp").alias("timestamp")
-    return csv_tick_fields(spark, sf_dir).select("line_id", time)
+    texts = csv_tick_fields(spark, sf_dir).select("line_id", "timestamp")
+    return with_parsed_time(texts, "timestamp", TICK_TIME_PATTERN)
 
 
 CSV_TICK_TIMES_SQL = f"""

@@ -36,7 +36,8 @@ BEST_QUOTE_SNAPSHOTS_SQL = f"""
             AND us - epoch_us("timestamp") BETWEEN -240000000 AND 59999999
         QUALIFY row_number() OVER (
             PARTITION BY "timestamp", minutes.symbol, feed ORDER BY us DESC, seq) = 1)
-    SELECT "timestamp", symbol, max(bid) AS best_bid, first(feed ORDER BY bid DESC, feed) AS bid_feed,
+    SELECT "timestamp", symbol,
+        max(bid) AS best_bid, first(feed ORDER BY bid DESC, feed) AS bid_feed,
         min(ask) AS best_ask, first(feed ORDER BY ask, feed) AS ask_feed, count(*) AS feeds
     FROM standing GROUP BY ALL"""
 

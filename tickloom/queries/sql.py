@@ -1,4 +1,4 @@
-"""Fragments of DuckDB SQL that the queries' reference statements share.
+"""Fragments of DuckDB SQL that the statements beside the queries share.
 
 `us` is always a tick's time in epoch microseconds.
 """
@@ -70,7 +70,7 @@ def decimal(text: str) -> str:
     """A finite decimal read from text, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def fields(lines: str, file_type: str, keys: Sequence[str] = _TICK_KEYS) -> str:

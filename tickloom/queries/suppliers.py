@@ -23,7 +23,7 @@ def audit_bar_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 AUDIT_BAR_FILES_SQL = f"""
-    WITH judged AS (
+    WITH compared AS (
         SELECT *, ["open", high, low, "close", volume] AS numbers,
             row_number() OVER latest_first > 1 AS has_successor,
             first(["open", high, low, "close", volume]) OVER latest_first AS final_numbers
@@ -36,7 +36,7 @@ AUDIT_BAR_FILES_SQL = f"""
         count(*) FILTER ("valid" AND volume = 0) AS zero_volume,
         count(*) FILTER ("valid" AND has_successor) AS superseded,
         count(*) FILTER ("valid" AND numbers <> final_numbers) AS revised
-    FROM judged GROUP BY ALL"""
+    FROM compared GROUP BY ALL"""
 
 
 def reconcile_supplier_bars(spark: SparkSession, sf_dir: str) -> DataFrame:

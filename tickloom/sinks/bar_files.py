@@ -62,7 +62,7 @@ def read_published_bars(
 
 
 def _dictionary_literal(schema: StructType) -> Column:
-    entries = [F.concat(_quoted(F.lit(field.name)), F.lit(": "), _literal(field)) for field in schema]
+    entries = [F.concat_ws(": ", _quoted(F.lit(field.name)), _literal(field)) for field in schema]
     return F.concat(F.lit("{"), F.concat_ws(", ", *entries), F.lit("}"))
 
 

@@ -88,8 +88,12 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """List replaced and abandoned data, which may be removed while no job uses the table."""
         in_use = {folder for folders in self._folders.values() for folder in folders}
-        written = (name for update in self._data.children() for name in self._written(update).values())
-        return [f"{self._data}/{name}" for name in written if name not in in_use]
+        return [
+            f"{self._data}/{folder}"
+            for update in self._data.children()
+            for folder in self._written(update).values()
+            if folder not in in_use
+        ]
 
     def _update(self, folders: dict[str, list[str]], rows: DataFrame, progress: dict) -> None:
         update = f"update=u{uuid4().hex[:12]}"

@@ -50,7 +50,8 @@ def decompress_lines(files: DataFrame, in_memory_bytes: int = IN_MEMORY_BYTES) -
 def open_file_system(path: str) -> tuple[FileSystem, str]:
     """Resolve one of Spark's qualified paths inside a task, where Hadoop is out of reach."""
     scheme, host, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
-    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, root = FileSystem.from_uri(f"{scheme}://{host or ''}/")
     return file_system, root.rstrip("/") + rest
 
 

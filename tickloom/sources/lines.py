@@ -1,8 +1,8 @@
 """Text files as a table of lines that remembers their order.
 
 Lines have the columns `file_name` (relative to the folder that was asked for), `block`, `line_id`
-and `line_text`. Sorting by the first three gives file order. The text is null where a file could not
-be decoded.
+and `line_text`. Sorting by the first three gives file order. The text is null where a file could
+not be decoded.
 """
 
 import re

@@ -1,8 +1,8 @@
 """Lines of CSV or JSON as typed ticks and bars.
 
-Spark's own CSV and JSON sources skip blank lines and stop checking the columns that a query does not
-use. Here every field of every line is checked. Parsing keeps all lines and adds a `reason`, null for
-a valid line, so that callers choose between failing and setting bad lines aside.
+Spark's own CSV and JSON sources skip blank lines and stop checking the columns that a query does
+not use. Here every field of every line is checked. Parsing keeps all lines and adds a `reason`,
+null for a valid line, so that callers choose between failing and setting bad lines aside.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -92,8 +92,8 @@ def parse_bars(
     split = split_fields(lines, file_type, [*parsers, *filter(None, [instrument_field])])
     if file_type == "json" and instrument_field:
         is_suspect = F.col("fields")[instrument_field].rlike(_MAYBE_NOT_A_STRING)
-        bad_symbol = F.when(is_suspect & ~is_json_string("line_text", instrument_field), "bad_symbol")
-        split = split.withColumn("reason", F.coalesce("reason", bad_symbol))
+        is_bad = is_suspect & ~is_json_string("line_text", instrument_field)
+        split = split.withColumn("reason", F.coalesce("reason", F.when(is_bad, "bad_symbol")))
     return _typed(split, parsers, instrument_field)
 
 

@@ -52,7 +52,7 @@ class ClosedBars(StreamingJob):
         self._window_seconds, self._wait_seconds = window_seconds, wait_seconds
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # To allow chains of stateful steps, Spark judges lateness by a watermark one batch old,
+        # To allow chains of stateful steps, Spark gauges lateness by a watermark one batch old,
         # so whether a tick counts would depend on idle batches. There is only one such step here.
         single_step = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
         with session_settings(stream.sparkSession, single_step):
@@ -151,6 +151,6 @@ class RebucketedBars(LineJob):
             days = self._fine.partitions_of(arrived)
             together = self._fine.read(days).unionByName(arrived)
             self._fine.replace(days, latest_revisions(together, keys))
-        counted = [F.count("*").alias("bars")]
-        coarse = rebucket(self._fine.read(days), self._from_seconds, self._to_seconds, keys, counted)
+        fine, counted = self._fine.read(days), [F.count("*").alias("bars")]
+        coarse = rebucket(fine, self._from_seconds, self._to_seconds, keys, counted)
         self._coarse.replace(days, coarse)

@@ -10,7 +10,6 @@ from tickloom.operators.indicators import breakouts
 from tickloom.operators.ohlcv import partial_bars, partial_schema, with_open_and_close
 from tickloom.operators.ticks import priced_ticks, usable_ticks
 from tickloom.plans.workspace import cached
-from tickloom.sinks.table import StoredTable
 from tickloom.streaming.bars import merge_batch
 from tickloom.streaming.job import MergingJob
 
@@ -23,8 +22,9 @@ class QuoteGaps(MergingJob):
     """Tracks the stretches of more than `longest_silence_seconds` between a symbol's ticks.
 
     The gaps are their own state. The silences before a symbol's first tick and after its last are
-    stored too, so any new tick either falls into a stored silence and splits it, or changes nothing.
-    Silences are filed under the day they end, so a batch leaves alone all days before its first.
+    stored too, so any new tick either falls into a stored silence and splits it, or changes
+    nothing. Silences are filed under the day they end, so a batch leaves alone all days before its
+    first.
     """
 
     _COLUMNS = ("symbol", "ts", "ask")

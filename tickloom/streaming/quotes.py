@@ -50,8 +50,8 @@ class QuoteArchive(MergingJob):
 class LatestQuotes(StreamingJob):
     """Keeps the current quote and the tick count of every symbol on every feed.
 
-    A streaming aggregate holds one row per pair, so a late tick cannot set a quote back. Its changed
-    rows replace their stored versions.
+    A streaming aggregate holds one row per pair, so a late tick cannot set a quote back. Its
+    changed rows replace their stored versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shards: int = 4):
