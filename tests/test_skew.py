@@ -89,13 +89,15 @@ def test_sequential_cuts_are_exact_across_pieces(spark, piece_rows):
 @pytest.mark.parametrize("crowd", ["one instant", "one row"])
 def test_no_piece_holds_a_crowd(spark, crowd):
     seq = F.col("id") if crowd == "one instant" else F.lit(7)
-    ticks = spark.range(60_000, numPartitions=30).select(
+    ticks = spark.range(60_000, numPartitions=1).select(
         F.lit("A").alias("symbol"), F.timestamp_seconds(F.lit(0)).alias("ts"), seq.alias("seq")
     )
     pieces = tick_series(ticks, [], piece_rows=4_000).rows
     sizes = [row["count"] for row in pieces.groupBy("piece").count().collect()]
     assert sum(sizes) == 60_000
-    assert max(sizes) <= 8_000
+    assert max(sizes) <= 4_000
+    tasks = pieces.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) <= 60_000 / 4
 
 
 @pytest.mark.parametrize("before, after", [(1, 0), (0, 1), (5, 5), (19, 2)])

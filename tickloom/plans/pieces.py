@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_divide
 from tickloom.functions.times import bucket_key
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.workspace import checkpoint
@@ -24,7 +25,6 @@ BARS_PER_PIECE = 8_192
 
 _FEWEST_PIECE_ROWS = 100_000
 _MOST_PIECE_ROWS = 4_000_000
-_UNSPLIT = -1
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ def bar_pieces(
     bars: DataFrame, window_seconds: float, bars_per_piece: int = BARS_PER_PIECE
 ) -> Pieces:
     """Cut each symbol's bars by the clock: with one bar per window, that bounds every piece."""
-    slot = F.floor(bucket_key("timestamp", window_seconds) / bars_per_piece)
+    slot = floor_divide(bucket_key("timestamp", window_seconds), bars_per_piece)
     return Pieces(bars.withColumn("piece", _piece(["symbol"], slot)), ["timestamp"])
 
 
@@ -136,28 +136,27 @@ def balanced_pieces(
 
     A first pass counts the rows of each series and `slot`, a coarse label that never decreases
     along `order`, such as the day. Slots within `piece_rows` become one piece each. Only the
-    crowded ones pay for being range-partitioned. `piece_rows` defaults to a few pieces per shuffle
-    task.
+    crowded ones pay for being sorted and split. `piece_rows` defaults to half of what a shuffle
+    task gets on average, within fixed bounds.
     """
     rows = rows.withColumn("piece", _piece(series, F.lit(0) if slot is None else slot))
     census = checkpoint(rows.groupBy("piece").count())
     total, largest = census.agg(F.sum("count"), F.max("count")).first()
     limit = piece_rows or _default_piece_rows(total or 0, shuffle_partitions(rows.sparkSession))
+    if (largest or 0) <= limit:
+        return Pieces(rows, order, distinct)
 
-    split_rows = None
-    if largest and largest > limit:
-        crowded = census.where(F.col("count") > limit)
-        parts = math.ceil(crowded.agg(F.sum("count")).first()[0] / limit)
-        heavy = lookup_join(rows, crowded.select("piece"), ["piece"], "left_semi")
-        light = lookup_join(rows, crowded.select("piece"), ["piece"], "left_anti")
-        split_rows = _split(heavy.distinct() if distinct else heavy, order, parts)
-        rows = light.unionByName(split_rows)
-    return Pieces(rows, order, distinct, split_rows)
+    crowded = census.where(F.col("count") > limit).select("piece")
+    heavy = lookup_join(rows, crowded, ["piece"], "left_semi")
+    light = lookup_join(rows, crowded, ["piece"], "left_anti")
+    # Parts are dealt to tasks by hash, which evens out only if each task gets several.
+    split_rows = _split(heavy, order, distinct, part_rows=math.ceil(limit / 4))
+    return Pieces(light.unionByName(split_rows), order, distinct, split_rows)
 
 
 def _piece(series: Sequence[str], slot: Column) -> Column:
     return F.struct(
-        F.struct(*series).alias("series"), slot.alias("slot"), F.lit(_UNSPLIT).alias("part")
+        F.struct(*series).alias("series"), slot.alias("slot"), F.lit(0).cast("long").alias("part")
     )
 
 
@@ -165,12 +164,21 @@ def _default_piece_rows(total_rows: int, tasks: int) -> int:
     return min(max(total_rows // (2 * tasks), _FEWEST_PIECE_ROWS), _MOST_PIECE_ROWS)
 
 
-def _split(rows: DataFrame, order: Sequence[str], parts: int) -> DataFrame:
-    """Number consecutive ranges of rows, and store them because the bounds come from a sample.
+def _split(rows: DataFrame, order: Sequence[str], distinct: bool, part_rows: int) -> DataFrame:
+    """Sort rows across the cluster and number them in parts of at most `part_rows`.
 
-    The input partition is the last sort key, so that even copies of one row can be told apart.
+    The result is stored, because the sort's bounds come from a sample and may differ next time.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = ranged.repartitionByRange(parts, "piece", *order, "_origin").drop("_origin")
-    numbered = F.col("piece").withField("part", F.spark_partition_id())
-    return checkpoint(ranged.withColumn("piece", numbered))
+    keys = ["piece", *order]
+    if distinct:
+        rows = rows.distinct()
+    else:
+        # Copies of one row get numbers so that they too can be split. Sorting first makes a retried
+        # task hand out the same numbers.
+        rows = rows.sortWithinPartitions(*order, "piece")
+        rows, keys = rows.withColumn("_copy", F.monotonically_increasing_id()), [*keys, "_copy"]
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys).drop("_copy")
+    numbered = ranges.sortWithinPartitions("piece", *order)
+    numbered = numbered.withColumn("_row", F.monotonically_increasing_id())
+    piece = F.col("piece").withField("part", floor_divide("_row", part_rows))
+    return checkpoint(numbered.withColumn("piece", piece).drop("_row"))
