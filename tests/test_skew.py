@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 from itertools import pairwise
 
 import pandas as pd
@@ -14,6 +15,7 @@ from tests.helpers import assert_rows, at, frame, plan_of, tick
 from tickloom.operators import activity_bars, cleaning, quotes, reports
 from tickloom.operators.correlations import pair_correlations
 from tickloom.operators.currencies import cross_rates, home_values
+from tickloom.operators.lateness import closing_losses
 from tickloom.operators.resample import price_bars
 from tickloom.operators.series import tick_series
 from tickloom.operators.thinning import thin
@@ -42,6 +44,8 @@ PRICE_PATHS = {
         thin,
         cleaning.bars_without_spikes,
         quotes.weighted_prices,
+        quotes.tick_directions,
+        partial(closing_losses, waits=[0, 3_600, 200_000]),
     ],
 )
 def test_split_days_give_the_same_result(spark, odd_market, operator):

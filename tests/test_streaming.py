@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import arrow_table, assert_rows, at, frame, stopping_before_commit, tick
-from tickloom import schemas
+from tickloom import TickColumns, schemas
 from tickloom.sources.lines import watch_lines
 from tickloom.streaming.bars import ClosedBars, LiveBars, RebucketedBars
 from tickloom.streaming.job import watch_ticks
@@ -126,6 +126,12 @@ def test_bars_are_emitted_once_when_they_close(spark, tmp_path):
     assert_rows(feed.ticks(tick(5, 120, 9.0), tick(6, 1_800, 5.0)), [first, second])
 
 
+def test_closed_bars_may_pool_instruments_and_use_another_price(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ClosedBars, instrument=None, columns=TickColumns(price="bid"))
+    rows = [tick(1, 0, None, "A", bid=2.0), tick(2, 1, 9.0, "B", bid=3.0), tick(3, 360, 9.0)]
+    assert_rows(feed.ticks(*rows), [(at(0), 2.0, 3.0, 2.0, 3.0, 2)])
+
+
 def test_a_bar_closes_exactly_at_the_watermark_also_before_the_epoch(spark, tmp_path):
     epoch = (datetime(1970, 1, 1) - at(0)).total_seconds()
     batches = [

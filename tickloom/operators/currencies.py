@@ -44,12 +44,33 @@ def cross_rates(
     return merge_bars(partials, ["timestamp", *keys]).select(*BAR_FIELDS, *keys)
 
 
+def triangle_gaps(bars: DataFrame, instruments: DataFrame, home: str) -> DataFrame:
+    """Compare each cross pair's close with the rate `implied` by its two legs in the same window.
+
+    `gap` is their ratio minus one. Traders keep it near 0, so a large one points to a bad price.
+    """
+    closes = checkpoint(bars.select("timestamp", "symbol", "close"))
+    rates = closes.join(_legs(instruments, home), F.col("symbol") == F.col("leg_symbol"))
+    rows = closes.join(instruments.where(F.col("quote_ccy") != home), "symbol")
+    for side in ("base", "quote"):
+        rate = rates.selectExpr("timestamp", f"currency AS {side}_ccy", f"close AS {side}_rate")
+        rows = rows.join(rate, ["timestamp", f"{side}_ccy"])
+    implied = F.col("base_rate") / F.col("quote_rate")
+    gap = F.try_divide("close", implied) - 1
+    return rows.select(*closes.columns, implied.alias("implied"), gap.alias("gap"))
+
+
+def _legs(instruments: DataFrame, home: str) -> DataFrame:
+    """Map each `currency` to the least `leg_symbol` that quotes it in the home currency."""
+    direct = instruments.where(F.col("quote_ccy") == home)
+    currencies = direct.groupBy(F.col("base_ccy").alias("currency"))
+    return currencies.agg(F.min("symbol").alias("leg_symbol"))
+
+
 def _leg_roles(instruments: DataFrame, home: str) -> DataFrame:
     """Map legs to themselves and the instruments that need them, marked `is_cross`, to them."""
-    is_direct = F.col("quote_ccy") == home
-    legs = instruments.where(is_direct).groupBy(F.col("base_ccy").alias("quote_ccy"))
-    legs = legs.agg(F.min("symbol").alias("leg_symbol"))
-    crosses = instruments.where(~is_direct).join(legs, "quote_ccy")
+    legs = _legs(instruments, home).withColumnRenamed("currency", "quote_ccy")
+    crosses = instruments.where(F.col("quote_ccy") != home).join(legs, "quote_ccy")
     members = crosses.selectExpr("explode(array(symbol, leg_symbol)) AS symbol", "leg_symbol")
     return members.distinct().withColumn("is_cross", F.col("symbol") != F.col("leg_symbol"))
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName, column
 from tickloom.functions.times import window_micros, window_start
 
-PARTIAL_FIELDS = ("first_tick", "last_tick", "high", "low", "volume")
+# The fields of a partial bar, each with the aggregate that merges it.
+PARTIAL_FIELDS = {
+    "first_tick": F.min,
+    "last_tick": F.min,
+    "high": F.max,
+    "low": F.min,
+    "volume": F.sum,
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,15 +138,8 @@ def merge_bars(partials: DataFrame, keys: Sequence[ColumnOrName], *measures: Col
 
     The result has `open`, `close`, `open_ts` and `close_ts`, and can itself be merged again.
     """
-    merged = partials.groupBy(*keys).agg(
-        F.min("first_tick").alias("first_tick"),
-        F.min("last_tick").alias("last_tick"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        *measures,
-    )
-    return with_open_and_close(merged)
+    fields = [merge(name).alias(name) for name, merge in PARTIAL_FIELDS.items()]
+    return with_open_and_close(partials.groupBy(*keys).agg(*fields, *measures))
 
 
 def with_open_and_close(partials: DataFrame) -> DataFrame:

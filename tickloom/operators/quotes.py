@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.functions.numbers import is_positive, midpoint
-from tickloom.operators.resample import price_bars
+from tickloom.operators.resample import price_bars, resample
 from tickloom.operators.rollups import require_multiple
+from tickloom.operators.series import tick_series
 from tickloom.operators.ticks import priced_ticks
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.pieces import balanced_pieces, bar_pieces
@@ -104,6 +105,20 @@ def weighted_prices(
     )
 
 
+def tick_directions(
+    ticks: DataFrame, window_seconds: float = times.FIVE_MINUTES, piece_rows: int | None = None
+) -> DataFrame:
+    """Build bars per symbol with `upticks` and `downticks`, a stand-in for buying and selling.
+
+    Each ask is compared with the symbol's previous one, across bars. Copies count once.
+    """
+    series = tick_series(priced_ticks(ticks), ["ask"], distinct=True, piece_rows=piece_rows)
+    rows = series.with_neighbours(lambda order: {"earlier": F.lag("ask").over(order)}, before=1)
+    move = F.col("ask") - F.coalesce("earlier", "ask")
+    totals = {"upticks": (move > 0).cast("int"), "downticks": (move < 0).cast("int")}
+    return resample(rows, window_seconds, "symbol", totals=totals)
+
+
 def spreads(
     ticks: DataFrame, window_seconds: float = times.HOUR, piece_rows: int | None = None
 ) -> DataFrame:

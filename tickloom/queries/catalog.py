@@ -13,6 +13,7 @@ from tickloom.queries import (
     estimates,
     indicators,
     labels,
+    lateness,
     lines,
     markets,
     quotes,
@@ -26,6 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     bars,
     labels,
+    lateness,
     lines,
     stored,
     rollups,

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.times import DAY, HOUR
 from tickloom.models.factors import principal_factors
 from tickloom.operators.correlations import correlated_groups, log_returns, pair_correlations
-from tickloom.operators.currencies import cross_rates, home_values
+from tickloom.operators.currencies import cross_rates, home_values, triangle_gaps
 from tickloom.operators.resample import price_bars
 from tickloom.queries import sql
 from tickloom.sources.tables import read_instruments, read_ticks
 
 HOME_CURRENCY = "ORV"
 
+_LEGS = f"""(
+    SELECT base_ccy AS currency, min(symbol) AS leg_symbol
+    FROM instruments WHERE quote_ccy = '{HOME_CURRENCY}' GROUP BY ALL)"""
+
 
 def cross_rate_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-minute bars in the home currency, each tick converted at the rate then standing."""
@@ -19,14 +23,12 @@ def cross_rate_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CROSS_RATE_BARS_SQL = f"""
-    WITH legs AS (
-        SELECT base_ccy AS quote_ccy, min(symbol) AS leg_symbol
-        FROM instruments WHERE instruments.quote_ccy = '{HOME_CURRENCY}' GROUP BY base_ccy),
+    WITH legs AS {_LEGS},
     rates AS (
         SELECT symbol AS leg, us AS quoted, first(ask ORDER BY seq) AS rate
         FROM {sql.PRICED} GROUP BY ALL),
     crosses AS (
-        SELECT * FROM {sql.LISTED} JOIN legs USING (quote_ccy)
+        SELECT * FROM {sql.LISTED} JOIN legs ON currency = quote_ccy
         WHERE quote_ccy <> '{HOME_CURRENCY}'),
     converted AS MATERIALIZED (
         SELECT *, ask * rate AS price
@@ -35,6 +37,23 @@ CROSS_RATE_BARS_SQL = f"""
     SELECT * FROM {sql.bars("fresh", more="symbol, leg_symbol", price="price")}"""
 
 
+def triangular_rate_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cross pair's five-minute close against the rate its legs imply, to find bad prices."""
+    bars = price_bars(read_ticks(spark, sf_dir))
+    return triangle_gaps(bars, read_instruments(spark, sf_dir), HOME_CURRENCY)
+
+
+TRIANGULAR_RATE_GAPS_SQL = f"""
+    WITH closes AS {sql.bars(sql.PRICED)},
+    rates AS (SELECT * FROM closes JOIN {_LEGS} ON symbol = leg_symbol)
+    SELECT own."timestamp", own.symbol, own."close", base."close" / quote."close" AS implied,
+        own."close" / implied - 1 AS gap
+    FROM closes AS own JOIN instruments USING (symbol)
+    JOIN rates AS base ON base."timestamp" = own."timestamp" AND base.currency = base_ccy
+    JOIN rates AS quote ON quote."timestamp" = own."timestamp" AND quote.currency = quote_ccy
+    WHERE quote_ccy <> '{HOME_CURRENCY}'"""
+
+
 def home_currency_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every currency's daily value in the home currency, through the shortest chain of pairs."""
     daily_bars = price_bars(read_ticks(spark, sf_dir), DAY)

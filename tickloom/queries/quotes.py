@@ -63,6 +63,20 @@ WEIGHTED_PRICE_BARS_SQL = f"""
     FROM holdings GROUP BY ALL"""
 
 
+def tick_direction_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five-minute bars with their volume split into upticks and downticks."""
+    return quotes.tick_directions(read_ticks(spark, sf_dir))
+
+
+TICK_DIRECTION_BARS_SQL = f"""
+    WITH moves AS (
+        SELECT *, lag(ask) OVER (PARTITION BY symbol ORDER BY us, seq) AS earlier
+        FROM (SELECT DISTINCT symbol, us, seq, ask FROM {sql.PRICED}))
+    SELECT {sql.start(300)} AS "timestamp", {sql.ohlcv()}, symbol,
+        count(*) FILTER (ask > earlier) AS upticks, count(*) FILTER (ask < earlier) AS downticks
+    FROM moves GROUP BY ALL"""
+
+
 def spread_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly bid-ask spread statistics per instrument and feed."""
     return quotes.spreads(read_ticks(spark, sf_dir))

@@ -20,9 +20,9 @@ INSTRUMENTS = (
     "symbol string, asset_class string, base_ccy string, quote_ccy string, tz_name string,"
     " day_end_minute int"
 )
-BARS = (
-    "timestamp timestamp, open double, high double, low double, close double, volume bigint,"
-    " symbol string"
+SERIES_BARS = (
+    "timestamp timestamp, open double, high double, low double, close double, volume bigint"
 )
+BARS = f"{SERIES_BARS}, symbol string"
 LINES = "line_id bigint, file_name string, line_text string"
 ARCHIVES = "file_name string, payload binary"

@@ -6,13 +6,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions import times
 from tickloom.jobs.quarantine import set_aside, with_rejection
-from tickloom.operators.ohlcv import merge_bars, partial_bars, partial_schema, with_open_and_close
-from tickloom.operators.resample import resample_windows
+from tickloom.operators.ohlcv import (
+    CAPTURED,
+    TickColumns,
+    merge_bars,
+    partial_bars,
+    partial_schema,
+    with_open_and_close,
+)
+from tickloom.operators.resample import Instrument, instrument_keys, resample_windows
 from tickloom.operators.rollups import rebucket, require_multiple
 from tickloom.operators.suppliers import latest_revisions
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.workspace import cached
-from tickloom.schemas import BAR_FIELDS, BARS
+from tickloom.schemas import BAR_FIELDS, BARS, SERIES_BARS
 from tickloom.session import session_settings
 from tickloom.sinks.table import StoredTable
 from tickloom.sources.lines import LINE_ORDER_SCHEMA, number_lines
@@ -38,7 +45,8 @@ class ClosedBars(StreamingJob):
     """Appends each bar of a tick stream exactly once, when its window has closed.
 
     A window closes when the newest tick of the batches so far is `wait_seconds` past its end. Ticks
-    that come for it afterwards are dropped. State is one row per open window and symbol.
+    that come for it afterwards are dropped. State is one row per open window and instrument.
+    Instrument columns are written as text.
     """
 
     def __init__(
@@ -47,9 +55,12 @@ class ClosedBars(StreamingJob):
         folder: str,
         window_seconds: float = times.FIVE_MINUTES,
         wait_seconds: float = times.MINUTE,
+        instrument: Instrument = "symbol",
+        columns: TickColumns = CAPTURED,
     ):
         super().__init__(spark, folder)
         self._window_seconds, self._wait_seconds = window_seconds, wait_seconds
+        self._keys, self._columns = instrument_keys(instrument), columns
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # To allow chains of stateful steps, Spark gauges lateness by a watermark one batch old,
@@ -59,16 +70,21 @@ class ClosedBars(StreamingJob):
             return super().start(stream, every)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(BARS).parquet(f"{self._folder}/bars")
+        schema = ", ".join([SERIES_BARS, *(f"{key} string" for key in self._keys)])
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/bars")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # Spark's watermark starts at the epoch, which would make all earlier ticks late. Times are
         # moved past it by whole windows, and back afterwards.
         width = times.window_micros(self._window_seconds)
         shift = (_SECONDS_FROM_YEAR_ONE_TO_EPOCH * times.MICROS_PER_SECOND // width + 1) * width
-        ticks = usable_ticks(stream).withColumn("ts", times.add_micros("ts", shift))
-        ticks = ticks.withWatermark("ts", f"{self._wait_seconds} seconds")
-        bars = resample_windows(ticks, self._window_seconds, "symbol")
+        time, keys = self._columns.time, {key: F.col(key).cast("string") for key in self._keys}
+        ticks = (
+            usable_ticks(stream, self._columns)
+            .withColumns({**keys, time: times.add_micros(time, shift)})
+            .withWatermark(time, f"{self._wait_seconds} seconds")
+        )
+        bars = resample_windows(ticks, self._window_seconds, self._keys, self._columns)
         bars = bars.withColumn("timestamp", times.add_micros("timestamp", -shift))
         return bars.writeStream.format("parquet").option("path", f"{self._folder}/bars")
 
