@@ -142,7 +142,7 @@ def test_a_bar_closes_exactly_at_the_watermark_also_before_the_epoch(spark, tmp_
     for number, rows in enumerate(batches):
         pq.write_table(arrow_table(rows, schemas.TICKS), tmp_path / f"{number}.parquet")
         os.utime(tmp_path / f"{number}.parquet", (number + 1, number + 1))
-    job = ClosedBars(spark, tmp_path / "_job")
+    job = ClosedBars(spark, tmp_path / "_job", from_year_one=True)
     job.start(watch_ticks(spark, tmp_path, files_per_batch=1)).awaitTermination()
     assert_rows(job.read(), [(datetime(1969, 12, 31, 23, 45), 1.0, 4.0, 1.0, 4.0, 2, "A")])
 
@@ -174,6 +174,14 @@ def test_live_bars_take_files_in_any_order_and_quarantine_bad_lines(spark, tmp_p
     assert_rows(quarantined, [("a", "blank"), ("b", "field_count")])
 
 
+def test_a_file_counts_however_old_its_modification_time(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv")
+    feed.lines("new", "20240310 0000000,2,1,0,A")
+    (tmp_path / "inbox" / "old").write_text("20240310 0000000,2,1,0,A")
+    os.utime(tmp_path / "inbox" / "old", (1, 1))
+    assert feed.resume().first().volume == 2
+
+
 def test_a_replayed_batch_of_lines_is_not_counted_twice(spark, tmp_path):
     row = ("a", 0, "20240310 0000000,2,1,0,A")
     lines = frame(spark, [row], "file_name string, block bigint, line_text string")

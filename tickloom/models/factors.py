@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.workspace import checkpoint
 
-MOST_SYMBOLS = 100_000
+MOST_SYMBOLS = 50_000
 
 _DIRECTIONS_PER_PASS = 48
 _TOLERANCE = 1e-7

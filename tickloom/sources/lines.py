@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.files import Location
 from tickloom.sources.archives import CODEC_BY_EXTENSION, IN_MEMORY_BYTES, decompress_lines
@@ -63,12 +64,16 @@ def read_lines(
     return plain.unionByName(decompressed(archives.where(has_codec_name)))
 
 
+def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a stream reader that, unlike Spark's default, also takes files over a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the files that appear in a folder. Pass each batch to `number_lines`."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _text_lines(reader.text(str(folder), lineSep="\n"), _relative_name(spark, str(folder)))
+    files = folder_watcher(spark, files_per_batch).text(str(folder), lineSep="\n")
+    return _text_lines(files, _relative_name(spark, str(folder)))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tickloom.sources.parsing import check_file_type, parse_bars, parse_ticks
 from tickloom.sources.tick_files import FILE_TICKS
 from tickloom.streaming.job import MergingJob, StreamingJob
 
-_SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
+_MICROS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800 * times.MICROS_PER_SECOND
 
 
 def merge_batch(table: StoredTable, partials: DataFrame, batch_id: int) -> list[str]:
@@ -47,6 +47,10 @@ class ClosedBars(StreamingJob):
     A window closes when the newest tick of the batches so far is `wait_seconds` past its end. Ticks
     that come for it afterwards are dropped. State is one row per open window and instrument.
     Instrument columns are written as text.
+
+    Spark's watermark starts at 1970, which makes all earlier ticks late. With `from_year_one`,
+    times are moved on by whole windows while they pass through it; progress reports then show them
+    so.
     """
 
     def __init__(
@@ -57,10 +61,13 @@ class ClosedBars(StreamingJob):
         wait_seconds: float = times.MINUTE,
         instrument: Instrument = "symbol",
         columns: TickColumns = CAPTURED,
+        from_year_one: bool = False,
     ):
         super().__init__(spark, folder)
         self._window_seconds, self._wait_seconds = window_seconds, wait_seconds
         self._keys, self._columns = instrument_keys(instrument), columns
+        width = times.window_micros(window_seconds)
+        self._shift = (_MICROS_FROM_YEAR_ONE_TO_EPOCH // width + 1) * width if from_year_one else 0
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # To allow chains of stateful steps, Spark gauges lateness by a watermark one batch old,
@@ -74,18 +81,14 @@ class ClosedBars(StreamingJob):
         return self._spark.read.schema(schema).parquet(f"{self._folder}/bars")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Spark's watermark starts at the epoch, which would make all earlier ticks late. Times are
-        # moved past it by whole windows, and back afterwards.
-        width = times.window_micros(self._window_seconds)
-        shift = (_SECONDS_FROM_YEAR_ONE_TO_EPOCH * times.MICROS_PER_SECOND // width + 1) * width
         time, keys = self._columns.time, {key: F.col(key).cast("string") for key in self._keys}
         ticks = (
             usable_ticks(stream, self._columns)
-            .withColumns({**keys, time: times.add_micros(time, shift)})
+            .withColumns({**keys, time: times.add_micros(time, self._shift)})
             .withWatermark(time, f"{self._wait_seconds} seconds")
         )
         bars = resample_windows(ticks, self._window_seconds, self._keys, self._columns)
-        bars = bars.withColumn("timestamp", times.add_micros("timestamp", -shift))
+        bars = bars.withColumn("timestamp", times.add_micros("timestamp", -self._shift))
         return bars.writeStream.format("parquet").option("path", f"{self._folder}/bars")
 
 

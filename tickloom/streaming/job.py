@@ -7,14 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom import schemas
 from tickloom.sinks.table import StoredTable
+from tickloom.sources.lines import folder_watcher
 
 
 def watch_ticks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of typed ticks that appear anywhere below `folder`."""
-    reader = spark.readStream.schema(schemas.TICKS).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    reader = folder_watcher(spark, files_per_batch).schema(schemas.TICKS)
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 class StreamingJob(ABC):
