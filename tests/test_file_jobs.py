@@ -255,10 +255,18 @@ def test_the_command_line_converts_rebuckets_and_watches(spark, inbox, output, t
     sizes = ["--from-seconds", "60", "--to-seconds", "300"]
     main(["rebucket", "-i", str(output), "-o", str(tmp_path / "coarse"), "-ic", "symbol", *sizes])
     assert_rows([tuple(bar.values()) for bar in written_json(tmp_path / "coarse")], TWO_PAIRS_BARS)
-    main(["watch", "-i", str(inbox), "-o", str(tmp_path / "live"), "-ic", "symbol"])
+    export = ["--export", str(output)]
+    main(["watch", "-i", str(inbox), "-o", str(tmp_path / "live"), "-ic", "symbol", *export])
+    assert_rows([tuple(bar.values()) for bar in written_json(output)], TWO_PAIRS_BARS)
     assert_rows(present_bars(LiveBars(spark, tmp_path / "live").read()), TWO_PAIRS_BARS)
 
 
+def test_the_command_line_names_the_bad_line(spark, inbox, output):
+    (inbox / "ticks").write_text("oops")
+    with pytest.raises(SystemExit, match=r"Invalid line \(not_object\) in ticks: oops"):
+        main(["bars", "-i", str(inbox), "-o", str(output)])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, output, capsys):
     main(["list"])
     assert "calendar_bars: Weekly and monthly" in capsys.readouterr().out

@@ -1,17 +1,20 @@
 """The command line: `python -m tickloom <command> --help`."""
 
 import argparse
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import FIVE_MINUTES
+from tickloom.functions.times import FIVE_MINUTES, bar_time_pattern
 from tickloom.jobs.convert import convert_tick_files
 from tickloom.jobs.rebucket import rebucket_bar_files
+from tickloom.operators.resample import present_bars
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
-from tickloom.sinks.bar_files import ENCODINGS
+from tickloom.sinks.bar_files import ENCODINGS, publish_bars
 from tickloom.sinks.publish import publish_table
 from tickloom.sources.lines import COMPRESSIONS, watch_lines
 from tickloom.sources.parsing import FILE_TYPES
@@ -22,10 +25,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
-    else:
+        sys.stdout.write("".join(f"{name}: {run.__doc__}\n" for name, run in all_queries().items()))
+        return
+    try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (AnalysisException, FileExistsError, SparkRuntimeException, ValueError) as error:
+        sys.exit(f"tickloom: {error}")
 
 
 def _bars(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,6 +69,9 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
         spark, options.output, options.file_type, options.instrument_column, options.window_seconds
     )
     job.start(watch_lines(spark, options.input), options.every).awaitTermination()
+    if options.export:
+        bars = present_bars(job.read(), bar_time_pattern(options.window_seconds))
+        publish_bars(bars, options.export)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     rebucket.set_defaults(run=_rebucket)
 
     watch = commands.add_parser("watch", parents=[files, window], help="keep a bar table current")
-    watch.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    mode = watch.add_mutually_exclusive_group()
+    mode.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    mode.add_argument("--export", help="folder for the bars as JSON lines, once caught up")
     watch.set_defaults(run=_watch)
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")

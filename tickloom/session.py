@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark weighs opening a file like reading 4 MiB. Text is so much slower to parse than Parquet that
+# this would spread small files too thinly and leave the large ones to a few tasks.
+TEXT_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 _DEFAULTS = {
+    **TEXT_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -39,7 +39,7 @@ def decompress_lines(files: DataFrame, in_memory_bytes: int = IN_MEMORY_BYTES) -
     A file above `in_memory_bytes` is streamed from storage instead of being loaded. Only one task
     can decompress it, so its lines are then shared out for the far costlier parsing.
     """
-    is_small = F.col("length") <= in_memory_bytes
+    is_small = F.col("_metadata.file_size") <= in_memory_bytes
     small = files.where(is_small).select("file_name", "codec", F.col("content").alias("source"))
     large = files.where(~is_small).select("file_name", "codec", F.col("path").alias("source"))
     share = F.floor(F.col("line_id") / _LINES_PER_SHARE)
