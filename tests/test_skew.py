@@ -128,15 +128,26 @@ def test_smoothing_carries_across_blocks(spark, bars_per_block):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
+@pytest.mark.parametrize("limit, marker", [(10_000, "Broadcast"), (100, "SPARK_PARTITION_ID")])
+def test_a_lookup_is_broadcast_if_small_and_else_salted(spark, how, limit, marker):
     key = F.when(F.col("id") % 3 == 0, 4).otherwise(F.nullif(F.col("id") % 50, F.lit(1)))
     rows = spark.range(150_000).select(key.alias("key"))
-    lookup = spark.range(0, 60, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined, expected = lookup_join(rows, lookup, ["key"], how, 0), rows.join(lookup, "key", how)
-    assert "SPARK_PARTITION_ID" in plan_of(joined)
+    lookup = spark.range(0, 60, 2).selectExpr("nullif(id, 6) AS key", "-id AS value")
+    joined, expected = lookup_join(rows, lookup, ["key"], how, limit), rows.join(lookup, "key", how)
+    assert marker in plan_of(joined)
     assert_rows(*(result.groupBy(*result.columns).count() for result in (joined, expected)))
 
 
+def test_keys_with_equal_hashes_do_not_match(spark):
+    schema = "one string, other string"
+    rows, lookup = (
+        frame(spark, [key], schema).select(F.struct("*").alias("key"))
+        for key in (("A", None), (None, "A"))
+    )
+    assert_rows(rows.select(F.xxhash64("key")), lookup.select(F.xxhash64("key")))
+    assert lookup_join(rows, lookup, ["key"]).isEmpty()
+
+
 @pytest.mark.parametrize("symbols_per_block, windows_per_slab", [(128, 8_192), (3, 7), (1, 1_000)])
 def test_tiles_give_the_pairwise_correlations(spark, symbols_per_block, windows_per_slab):
     rng = random.Random(6)

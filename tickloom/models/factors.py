@@ -59,8 +59,9 @@ def _scales(returns: DataFrame, windows: int) -> DataFrame:
     count, mean = F.count("*"), F.avg("move")
     share = count / windows
     squares = count * (F.var_pop("move") + mean * mean * (1 - share))
+    varies = (F.min("move") < F.max("move")) | ((count < windows) & (F.max("move") != 0))
     scales = returns.groupBy("symbol").agg(
-        (mean * share).alias("mean"), F.sqrt(squares).alias("norm")
+        (mean * share).alias("mean"), F.when(varies, F.sqrt(squares)).alias("norm")
     )
     return scales.where(F.col("norm") > 0)
 

@@ -31,11 +31,30 @@ def lookup_join(
     `how` is "inner", "left", "left_semi" or "left_anti". Hot keys are looked for in `rows`, or in
     `probe` if a table with the same keys is cheaper to compute.
     """
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides")
     if _size_in_bytes(lookup) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return _broadcast_join(rows, lookup, on, how)
+    hot_hashes = _hot_values(rows if probe is None else probe, F.xxhash64(*on))
+    return _salted_join(rows, lookup, on, how, hot_hashes)
 
-    key = F.xxhash64(*on)
-    is_hot = key.isin(_hot_values(rows if probe is None else probe, key))
+
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Look rows up by the hash of their key, as Spark probes longs many times faster than text.
+
+    The keys are then compared exactly, with `between` so that they stay out of the hash table.
+    """
+    theirs = {name: f"_their_{name}" for name in on}
+    conditions = [F.xxhash64(*on) == F.xxhash64(*theirs.values())]
+    conditions += [F.col(name).between(F.col(key), F.col(key)) for name, key in theirs.items()]
+    renamed = F.broadcast(lookup.withColumnsRenamed(theirs))
+    return rows.join(renamed, conditions, how).drop(*theirs.values())
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot_hashes: list[int]
+) -> DataFrame:
+    is_hot = F.xxhash64(*on).isin(hot_hashes)
     salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     # A hot key fills many input partitions, and unlike a random number their ids survive a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
