@@ -25,13 +25,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_market(tmp_path_factory) -> str:
+def odd_market(spark, tmp_path_factory) -> str:
     """A small folder of tables that is full of awkward rows."""
     return write_market(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_market(tmp_path_factory) -> str:
+def empty_market(spark, tmp_path_factory) -> str:
     """The same tables without any rows."""
     return write_market(tmp_path_factory.mktemp("empty"), most_rows=0)
 

@@ -1,6 +1,8 @@
 """The physical plans keep the shapes that make them fast on large input."""
 
 import re
+import tempfile
+from unittest.mock import Mock
 
 import pytest
 
@@ -39,7 +41,23 @@ def test_no_query_funnels_or_multiplies_its_rows(spark, folder, name):
     assert bool(re.search("InArrow|InPandas", plan)) == (name in WITH_PYTHON_TASKS)
 
 
-def test_work_folders_lie_in_the_shared_folder(spark):
-    first, second = new_work_folder(spark, "test"), new_work_folder(spark, "test")
+def session_stub(master: str, shared_folder: str | None) -> Mock:
+    spark = Mock()
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.conf.get.return_value = shared_folder
+    return spark
+
+
+def test_work_folders_are_fresh_and_lie_in_the_shared_folder():
+    spark = session_stub("yarn", "hdfs://cluster/shared/")
+    first, second = new_work_folder(spark, "bars"), new_work_folder(spark, "bars")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
+    assert first.startswith("hdfs://cluster/shared/bars-")
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert new_work_folder(session_stub("local[2]", None), "bars").startswith(str(tmp_path))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_work_folder(session_stub("yarn", None), "bars")
