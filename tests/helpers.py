@@ -8,7 +8,6 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +26,6 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """Open DuckDB with a view for every table of a folder."""
-    connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
-    return connection
-
-
 def at(seconds: float) -> datetime:
     """Return the UTC time some seconds after `MIDNIGHT`."""
     return MIDNIGHT + timedelta(seconds=seconds)
@@ -90,13 +81,6 @@ def assert_rows(actual, expected, tolerance: float = 0.0) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    with database(folder) as connection:
-        expected = connection.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, expected, tolerance=1e-9)
-
-
 @contextmanager
 def stopping_before_commit(after: int = 0) -> Iterator[None]:
     """Expect the block to fail, as a table's commit is made to after `after` successful ones."""

@@ -3,7 +3,8 @@
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.duck import assert_matches_sql
+from tests.helpers import assert_rows
 from tickloom.queries import activity, indicators, markets
 from tickloom.queries.catalog import all_queries, sql_for
 
