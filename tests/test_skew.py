@@ -165,7 +165,10 @@ def test_tiles_give_the_pairwise_correlations(spark, symbols_per_block, windows_
                 correlation = float(shared[one].corr(shared[other])) if varies else None
                 expected.append((one, other, len(shared), correlation))
     rows = frame(spark, returns, "symbol string, slot bigint, move double")
-    assert_rows(pair_correlations(rows, 3, symbols_per_block, windows_per_slab), expected, 1e-9)
+    tiling = symbols_per_block, windows_per_slab
+    assert_rows(pair_correlations(rows, 3, None, *tiling), expected, 1e-9)
+    strong = [pair for pair in expected if (pair[3] or 0) >= 0.2]
+    assert_rows(pair_correlations(rows, 3, 0.2, *tiling), strong, 1e-9)
 
 
 def test_long_chains_and_cliques_become_one_component_each(spark):

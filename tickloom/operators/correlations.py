@@ -1,16 +1,19 @@
 """How the returns of listed instruments move together.
 
 A self-join on the hour would make a row for every pair of symbols in every hour. Instead the
-returns form a matrix of symbols by hours that is cut both ways. Each task takes two blocks of
-symbols over one slab of time and reduces them to one row of moments per pair.
+symbols are dealt into blocks. A task takes two blocks, a *tile*, and works through their returns
+one slab of time after another. Only the pairs that were asked for ever become rows.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
@@ -21,9 +24,10 @@ from tickloom.plans.workspace import checkpoint
 from tickloom.session import shuffle_partitions
 
 SYMBOLS_PER_BLOCK = 128
-WINDOWS_PER_SLAB = 8_192
+WINDOWS_PER_SLAB = 2_048
 
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+_PAIRS = "symbol_a string, symbol_b string, common bigint, correlation double"
 
 
 def log_returns(bars: DataFrame, window_seconds: float = times.HOUR) -> DataFrame:
@@ -40,39 +44,33 @@ def log_returns(bars: DataFrame, window_seconds: float = times.HOUR) -> DataFram
 def pair_correlations(
     returns: DataFrame,
     fewest_common: int = 3,
+    at_least: float | None = None,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
     windows_per_slab: int = WINDOWS_PER_SLAB,
 ) -> DataFrame:
     """Give the Pearson `correlation` of each pair's returns over their `common` windows.
 
-    `symbol_a` sorts before `symbol_b`. The correlation is null if either is constant there.
+    `symbol_a` sorts before `symbol_b`. The correlation is null if either is constant there. With
+    `at_least`, only the pairs that reach it, when rounded to six decimals, are returned.
     """
+
+    def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = (vector for batch in batches for vector in batch.itertuples())
+        for _, tile in groupby(vectors, attrgetter("tile")):
+            slabs = (_slab_moments(slab) for _, slab in groupby(tile, attrgetter("slab")))
+            moments = reduce(_pooled, slabs)
+            scale = np.sqrt(moments.squares_a) * np.sqrt(moments.squares_b)
+            correlation = (moments.products / scale.where(scale > 0)).clip(-1, 1)
+            wanted = moments.n >= fewest_common
+            if at_least is not None:
+                wanted &= correlation.round(6) >= at_least
+            pairs = pd.DataFrame({"common": moments.n.astype("int64"), "correlation": correlation})
+            yield pairs[wanted].reset_index()
+
     tiles = _tiles(returns, symbols_per_block, windows_per_slab)
-    schema = "symbol_a string, symbol_b string, " + ", ".join(f"{m} double" for m in _MOMENTS)
     # A tile is few bytes but much arithmetic, so its tasks must not be merged by size.
     tiles = tiles.repartition(shuffle_partitions(returns.sparkSession), "tile")
-    slabs = tiles.groupBy("tile").applyInArrow(_tile_moments, schema)
-
-    # Slab means are measured from the least of them, so that a constant series gives exactly 0.
-    pair, n = Window.partitionBy("symbol_a", "symbol_b"), F.col("n")
-    slabs = slabs.withColumns({m: F.col(m) - F.min(m).over(pair) for m in ("mean_a", "mean_b")})
-
-    def pooled(within: str, one_mean: str, other_mean: str) -> Column:
-        one, other = F.col(one_mean), F.col(other_mean)
-        between = F.sum(n * one * other) - F.sum(n * one) * F.sum(n * other) / F.sum(n)
-        return (F.sum(within) + between).alias(within)
-
-    pairs = slabs.groupBy("symbol_a", "symbol_b").agg(
-        F.sum(n).cast("long").alias("common"),
-        pooled("squares_a", "mean_a", "mean_a"),
-        pooled("squares_b", "mean_b", "mean_b"),
-        pooled("products", "mean_a", "mean_b"),
-    )
-    scale = F.sqrt("squares_a") * F.sqrt("squares_b")
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("products") / scale))
-    return pairs.where(F.col("common") >= fewest_common).select(
-        "symbol_a", "symbol_b", "common", F.when(scale > 0, bounded).alias("correlation")
-    )
+    return tiles.sortWithinPartitions("tile", "slab").mapInPandas(correlate, _PAIRS)
 
 
 def correlated_groups(
@@ -86,50 +84,47 @@ def correlated_groups(
     Every symbol with a bar gets a row; a group is named after its least symbol.
     """
     closes = checkpoint(bars.select("timestamp", "symbol", "close"))
-    pairs = pair_correlations(log_returns(closes, window_seconds), fewest_common)
-    links = pairs.where(F.round("correlation", 6) >= threshold).select("symbol_a", "symbol_b")
-    roots = connected_components(checkpoint(links)).withColumnRenamed("node", "symbol")
-    members = closes.select("symbol").distinct().join(roots, "symbol", "left")
+    links = pair_correlations(log_returns(closes, window_seconds), fewest_common, threshold)
+    roots = connected_components(checkpoint(links.select("symbol_a", "symbol_b")))
+    symbols = closes.select("symbol").distinct()
+    members = symbols.join(roots, F.col("symbol") == F.col("node"), "left")
     members = members.select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 
 def _tiles(returns: DataFrame, symbols_per_block: int, windows_per_slab: int) -> DataFrame:
-    """Pack each symbol's returns per slab and send them to every `tile` of the symbol's block."""
-    slab = floor_divide("slot", windows_per_slab).alias("slab")
-    moves = F.collect_list(F.struct("slot", "move")).alias("moves")
-    vectors = checkpoint(returns.groupBy("symbol", slab).agg(moves))
+    """Pack each symbol's returns per slab and send them to every `tile` of the symbol's `block`."""
+    slabs = returns.groupBy("symbol", floor_divide("slot", windows_per_slab).alias("slab"))
+    vectors = checkpoint(slabs.agg(F.collect_list(F.struct("slot", "move")).alias("moves")))
     symbols = vectors.agg(F.approx_count_distinct("symbol")).first()[0]
     blocks = max(1, math.ceil(symbols / symbols_per_block))
-    paired = vectors.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
+    paired = vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tile = F.struct("slab", F.least("block", "other"), F.greatest("block", "other"))
-    return paired.select(tile.alias("tile"), "block", "other", "symbol", "moves")
-
-
-def _tile_moments(tile: pa.Table) -> pa.Table:
-    """Reduce one tile to the moments of those of its pairs that share a window."""
-    tile = tile.sort_by("symbol")
-    moves = tile["moves"].combine_chunks()
-    slots, values = (field.to_numpy() for field in moves.flatten().flatten())
-    present, columns = np.unique(slots, return_inverse=True)
-    matrix = np.full((len(tile), len(present)), np.nan)
-    matrix[pc.list_parent_indices(moves).to_numpy(), columns] = values
-
-    blocks, others = tile["block"].to_numpy(), tile["other"].to_numpy()
-    firsts, seconds = np.nonzero(np.triu(others[:, None] == blocks, k=1))
-    moments = np.hstack(
-        [_moments(matrix[row], matrix[seconds[firsts == row]]) for row in range(len(tile))]
-    )
-    columns = [tile["symbol"].take(firsts), tile["symbol"].take(seconds), *moments]
-    return pa.table(columns, names=["symbol_a", "symbol_b", *_MOMENTS]).filter(moments[0] > 0)
+    tile = (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("tile")
+    return paired.select(tile, "slab", "block", "other", "symbol", "moves.slot", "moves.move")
+
+
+def _slab_moments(vectors: Iterable[tuple]) -> pd.DataFrame:
+    """Reduce one slab of a tile to the `_MOMENTS` of those of its pairs that share a window."""
+    slab = pd.DataFrame(vectors).sort_values("symbol")
+    slots, columns = np.unique(np.concatenate(slab.slot.tolist()), return_inverse=True)
+    rows = np.repeat(np.arange(len(slab)), slab.slot.map(len))
+    matrix = np.full((len(slab), len(slots)), np.nan)
+    matrix[rows, columns] = np.concatenate(slab.move.tolist())
+
+    is_pair = np.triu(slab.other.to_numpy()[:, None] == slab.block.to_numpy(), k=1)
+    pairs = pd.MultiIndex([slab.symbol] * 2, np.nonzero(is_pair), names=["symbol_a", "symbol_b"])
+    values = np.vstack([_moments(own, matrix[partners]) for own, partners in zip(matrix, is_pair)])
+    moments = pd.DataFrame(values, pairs, _MOMENTS)
+    return moments[moments.n > 0]
 
 
 def _moments(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """Return the `_MOMENTS` of one row against each partner row, over their shared columns.
 
-    Values are measured from the pair's first shared one, which keeps the sums from cancelling.
+    Values are measured from the pair's first shared one. That keeps the sums from cancelling, and
+    makes the squares of a constant series exactly 0.
     """
     shared = ~np.isnan(own + partners)
     first, n = shared.argmax(axis=1), shared.sum(axis=1)
@@ -137,7 +132,7 @@ def _moments(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
     a = np.where(shared, own - origin_a[:, None], 0.0)
     b = np.where(shared, partners - origin_b[:, None], 0.0)
     mean_a, mean_b = a.sum(axis=1) / np.maximum(n, 1), b.sum(axis=1) / np.maximum(n, 1)
-    return np.array(
+    return np.column_stack(
         [
             n,
             origin_a + mean_a,
@@ -147,3 +142,17 @@ def _moments(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
             np.einsum("ij,ij->i", a, b) - n * mean_a * mean_b,
         ]
     )
+
+
+def _pooled(earlier: pd.DataFrame, later: pd.DataFrame) -> pd.DataFrame:
+    """Merge the moments of two stretches of time (Chan, Golub and LeVeque, 1979)."""
+    earlier, later = earlier.align(later, axis=0, fill_value=0.0)
+    pooled, step = earlier + later, later - earlier
+    share = later.n / pooled.n
+    return pooled.assign(
+        mean_a=earlier.mean_a + step.mean_a * share,
+        mean_b=earlier.mean_b + step.mean_b * share,
+        squares_a=pooled.squares_a + step.mean_a * step.mean_a * earlier.n * share,
+        squares_b=pooled.squares_b + step.mean_b * step.mean_b * earlier.n * share,
+        products=pooled.products + step.mean_a * step.mean_b * earlier.n * share,
+    )

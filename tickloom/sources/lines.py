@@ -71,8 +71,9 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of the files that appear in a folder. Pass each batch to `number_lines`."""
-    files = folder_watcher(spark, files_per_batch).text(str(folder), lineSep="\n")
+    """Stream the lines of the files that appear below a folder. Pass batches to `number_lines`."""
+    reader = folder_watcher(spark, files_per_batch)
+    files = reader.text(str(folder), lineSep="\n", recursiveFileLookup=True)
     return _text_lines(files, _relative_name(spark, str(folder)))
 
 
