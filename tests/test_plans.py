@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import data_folder, plan_of
 from tickloom.plans.workspace import new_work_folder
-from tickloom.queries import bars, labels, lines
+from tickloom.queries import activity, bars, cleaning, labels, lines
 from tickloom.queries.catalog import all_queries
 
 WITH_PYTHON_TASKS = {"range_bars", "thin_ticks", "return_correlations", "garch_volatility_fit"}
@@ -26,6 +26,13 @@ def test_ticks_are_pruned_filtered_and_hash_aggregated_before_any_shuffle(spark,
     assert "ReadSchema: struct<seq:bigint,ts:timestamp,ask:double,symbol:string>" in first_stage
 
 
+@pytest.mark.parametrize("query", [activity.quoted_size_bars, cleaning.spike_filtered_bars])
+def test_both_passes_over_ordered_ticks_share_one_shuffle(spark, folder, query):
+    result = query(spark, folder)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_labelling_ticks_needs_no_shuffle(spark, folder):
     assert "Exchange" not in plan_of(labels.assign_tick_windows(spark, folder))
 

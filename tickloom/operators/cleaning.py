@@ -1,8 +1,9 @@
 """Bars that repeats, misspelled symbols, price spikes and withdrawn ticks do not distort."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import median_of_sorted
@@ -51,21 +52,19 @@ def with_price_level(
     ticks: DataFrame, reach: int = 5, keep: Sequence[str] = (), piece_rows: int | None = None
 ) -> DataFrame:
     """Give each distinct priced tick a `level`: the median ask within `reach` ticks of it."""
+    # Neighbours beyond the ends of a series count as infinite. They sort last, and without nulls
+    # Spark sorts plain doubles instead of objects.
+    missing = F.lit(math.inf)
 
     def nearby(series: WindowSpec) -> dict:
-        others = (F.lag("ask", step).over(series) for step in range(-reach, reach + 1) if step)
-        return {"nearby": F.sort_array(F.array("ask", *others), asc=False)}
+        asks = ["ask", *(F.lag("ask", k).over(series) for k in range(-reach, reach + 1) if k)]
+        return {"nearby": F.sort_array(F.array(*(F.coalesce(ask, missing) for ask in asks)))}
 
     series = tick_series(priced_ticks(ticks), ["ask", *keep], distinct=True, piece_rows=piece_rows)
     rows = series.with_neighbours(nearby, before=reach, after=reach)
-    # The neighbours that are missing at the ends of a series are nulls, which have sorted last.
-    level = median_of_sorted("nearby", _present("nearby", 2 * reach + 1))
-    return rows.withColumn("level", level).drop("nearby")
-
-
-def _present(values: str, length: int) -> Column:
-    """Count an array's non-null elements without a lambda, which would turn off code generation."""
-    return sum(F.get(values, place).isNotNull().cast("int") for place in range(length))
+    first_missing = F.array_position("nearby", math.inf).cast("int")
+    present = F.when(first_missing > 0, first_missing - 1).otherwise(2 * reach + 1)
+    return rows.withColumn("level", median_of_sorted("nearby", present)).drop("nearby")
 
 
 def bars_without_spikes(

@@ -35,7 +35,7 @@ class Pieces:
         labelled: The rows with a `piece` column, a struct of `series`, `slot` and `part`. Within a
             series, the pieces sort in the same order as their rows.
         order: The columns that order a series.
-        distinct: Whether rows that are equal in `order` are copies that count once.
+        distinct: Whether copies count once. Only copies may then be equal in `order`.
         split_rows: The labelled rows of the slots that were cut into parts, if there were any.
     """
 
@@ -46,10 +46,14 @@ class Pieces:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The labelled rows that count. Copies are dropped in the sort that windows need anyway."""
+        """The labelled rows that count. Copies are dropped in the sort that windows need anyway.
+
+        As all columns are compared, every use of these rows can share one shuffle.
+        """
         if not self.distinct:
             return self.labelled
-        repeats = [F.lag(name).over(self._inside()).eqNullSafe(F.col(name)) for name in self.order]
+        inside, names = self._inside(), self.labelled.drop("piece").columns
+        repeats = [F.lag(name).over(inside).eqNullSafe(F.col(name)) for name in names]
         marked = self.labelled.withColumn("_is_copy", reduce(and_, repeats))
         return marked.where("NOT _is_copy").drop("_is_copy")
 
