@@ -178,4 +178,5 @@ def _archives(rng: random.Random) -> list[tuple]:
         ("n.csv.gz", text()),
         ("o.csv.bz2", gzip.compress(text())),
         ("p.csv", text() + b"\rmore\n"),
+        ("q.csv", text() + b"\xe2\r\n"),
     ]

@@ -224,6 +224,18 @@ def test_written_bars_rebucket_to_the_direct_ones(spark, inbox, tmp_path, file_t
     assert_rows(rebucket_bar_files(spark, fine, coarse, file_type, seconds, 900), QUARTER_HOUR_BARS)
 
 
+def test_rebucketing_takes_the_last_valid_revision(spark, inbox, output, tmp_path):
+    (inbox / "day").write_text("2020-01-01 17:00:00,1,9,1,2,50,A\n2020-01-01 17:01:00,2,3,2,3,1,A")
+    (inbox / "redone").write_text("2020-01-01 17:00:00,1,4,1,2,5,A\n2020-01-01 17:01:00,7,7,7,7,,A")
+    quarantine = str(tmp_path / "quarantine")
+    arguments = spark, inbox, output, "csv", 60, 900
+    bars = rebucket_bar_files(*arguments, instrument_column="pair", quarantine=quarantine)
+    assert_rows(bars, [("2020-01-01 17:00:00", 1.0, 4.0, 1.0, 3.0, 6, "A")])
+    assert spark.read.parquet(quarantine).first().reason == "bad_volume"
+    with pytest.raises(Exception, match=r"\(bad_volume\) in redone"):
+        rebucket_bar_files(*arguments, instrument_column="pair")
+
+
 def test_rebucketing_needs_a_multiple(spark, output):
     with pytest.raises(ValueError, match="multiple"):
         rebucket_bar_files(spark, "nowhere", output, "csv", 300, 420)

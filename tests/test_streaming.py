@@ -118,6 +118,13 @@ def test_a_replayed_batch_changes_nothing(spark, odd_market, tmp_path, job_type,
         assert_rows(job.read(), expected(ticks))
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, tmp_path):
+    ticks = frame(spark, [tick(1, 0, 1.0)])
+    BreakoutAlerts(spark, tmp_path).apply(ticks, batch_id=5)
+    with pytest.raises(ValueError, match="progress has been lost"):
+        BreakoutAlerts(spark, tmp_path).apply(ticks, batch_id=0)
+
+
 def test_bars_are_emitted_once_when_they_close(spark, tmp_path):
     feed = Feed(spark, tmp_path, ClosedBars)
     first, second = (at(0), 3.0, 3.0, 1.0, 1.0, 2, "A"), (at(300), 2.0, 4.0, 2.0, 4.0, 2, "A")

@@ -94,7 +94,7 @@ def _text_lines(files: DataFrame, file_name: Column) -> DataFrame:
     return files.select(
         file_name,
         F.col("_metadata.file_block_start").alias("block"),
-        F.try_validate_utf8(bare).alias("line_text"),
+        F.when(F.is_valid_utf8(text), bare).alias("line_text"),
     )
 
 

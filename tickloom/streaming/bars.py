@@ -32,9 +32,12 @@ _MICROS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800 * times.MICROS_PER_SECOND
 
 def merge_batch(table: StoredTable, partials: DataFrame, batch_id: int) -> list[str]:
     """Merge a batch's partial bars into their days of `table`, once, and return those days."""
+    merged_id = table.progress.get("batch", -1)
+    if batch_id < merged_id:
+        raise ValueError(f"The table is at batch {merged_id}: the stream's progress has been lost")
     partials = partials.withColumn("day", times.utc_date("timestamp"))
     days = table.partitions_of(partials)
-    if days and batch_id > table.progress.get("batch", -1):
+    if days and batch_id > merged_id:
         stored = table.read(days)
         together = stored.union(partials.select(*stored.columns))
         table.replace(days, merge_bars(together, ["timestamp", "symbol", "day"]), batch=batch_id)
