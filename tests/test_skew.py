@@ -104,14 +104,23 @@ def test_no_piece_holds_a_crowd(spark, crowd):
     assert max(row["count"] for row in tasks) <= 60_000 / 4
 
 
+def test_a_dense_day_with_a_burst_is_cut_by_time_alone(spark):
+    micros = F.when(F.col("id") % 3 == 0, F.col("id") * 5_000).otherwise(F.col("id") * 1_000_000)
+    rows = spark.range(60_000).withColumns({"key": F.lit("A"), "ts": F.timestamp_micros(micros)})
+    pieces = balanced_pieces(rows, ["key"], ["ts"], piece_rows=6_000).rows
+    assert "Union" not in plan_of(pieces)
+    assert pieces.groupBy("piece").count().agg(F.max("count")).first()[0] <= 6_000
+
+
 @pytest.mark.parametrize("before, after", [(1, 0), (0, 1), (5, 5), (19, 2)])
 def test_neighbours_are_found_across_pieces_of_any_size(spark, before, after):
-    rows = spark.range(900).select("id", F.nullif(F.col("id") % 2, F.lit(0)).alias("key"))
+    day = F.timestamp_seconds(F.floor(F.cbrt("id") * 2) * 86_400).alias("ts")
+    rows = spark.range(900).select("id", day, F.nullif(F.col("id") % 2, F.lit(0)).alias("key"))
 
     def nearby(series):
         return {"nearby": F.collect_list("id").over(series.rowsBetween(-before, after))}
 
-    pieces = balanced_pieces(rows, ["key"], ["id"], slot=F.floor(F.cbrt("id") * 2))
+    pieces = balanced_pieces(rows, ["key"], ["ts", "id"])
     expected = rows.withColumns(nearby(Window.partitionBy("key").orderBy("id")))
     assert_rows(pieces.with_neighbours(nearby, before, after), expected)
 

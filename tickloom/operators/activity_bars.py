@@ -98,10 +98,10 @@ def by_price_range(
     return segments.groupBy("symbol", "day", F.col("segment").alias("bar_no")).agg(
         F.min("open_ts").alias("open_ts"),
         F.max("close_ts").alias("close_ts"),
-        F.min_by("open", "part").alias("open"),
+        F.min_by("open", "piece").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", F.struct("close_ts", -F.col("part"))).alias("close"),
+        F.min_by("close", F.struct(-F.unix_micros("close_ts"), "piece")).alias("close"),
         F.sum("volume").alias("volume"),
         F.bool_or("is_cut").alias("complete"),
     )

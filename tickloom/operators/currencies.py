@@ -32,8 +32,7 @@ def cross_rates(
     """
     quotes = priced_ticks(ticks).select("symbol", "ts", "seq", "ask")
     rows = lookup_join(quotes, checkpoint(_leg_roles(instruments, home)), ["symbol"])
-    order, day = ["ts", "is_cross", "seq"], times.utc_date("ts")
-    series = balanced_pieces(rows, ["leg_symbol"], order, day, piece_rows=piece_rows)
+    series = balanced_pieces(rows, ["leg_symbol"], ["ts", "is_cross", "seq"], piece_rows=piece_rows)
     own_rate = F.struct("ts", F.bitwise_not("seq").alias("seen_first"), "ask")
     rated = series.with_running_max("rate", F.when(~F.col("is_cross"), own_rate))
 

@@ -90,9 +90,7 @@ def weighted_prices(
         "ask",
         F.when(is_positive("volume"), F.col("volume")).otherwise(0.0).alias("size"),
     )
-    series = balanced_pieces(
-        rows, ["symbol"], ["ts", "seen_first"], times.utc_date("ts"), piece_rows=piece_rows
-    )
+    series = balanced_pieces(rows, ["symbol"], ["ts", "seen_first"], piece_rows=piece_rows)
     followed = series.with_neighbours(lambda order: {"until": F.lead("ts").over(order)}, after=1)
 
     start = times.window_start("ts", window_seconds)

@@ -16,7 +16,7 @@ def tick_series(
 ) -> Pieces:
     """Order each symbol's ticks by `ts` and `seq` over all time, keeping the columns `values`."""
     rows = ticks.select("symbol", *_ORDER, *values)
-    return balanced_pieces(rows, ["symbol"], _ORDER, utc_date("ts"), distinct, piece_rows)
+    return balanced_pieces(rows, ["symbol"], _ORDER, distinct, piece_rows)
 
 
 def daily_series(ticks: DataFrame, piece_rows: int | None = None) -> Pieces:

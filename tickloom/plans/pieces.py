@@ -14,9 +14,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tickloom.functions.numbers import floor_divide
-from tickloom.functions.times import bucket_key
+from tickloom.functions.times import DAY, bucket_key, window_start
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.workspace import checkpoint
 from tickloom.session import shuffle_partitions
@@ -25,6 +26,16 @@ BARS_PER_PIECE = 8_192
 
 _FEWEST_PIECE_ROWS = 100_000
 _MOST_PIECE_ROWS = 4_000_000
+# Crowded pieces are cut this many times finer than the limit: pieces are dealt to tasks by hash,
+# which evens out only if each task gets several.
+_OVERCUT = 4
+# Cutting by time is given up after this many cuts that failed to halve the largest piece.
+_MOST_SETBACKS = 2
+_SLOTS_FOR_A_BURST = 256
+_FEWEST_SLOT_ROWS = 4_000
+# A shuffle of all rows costs far more than a large broadcast.
+_CENSUS_BROADCAST_BYTES = 256 * 1024 * 1024
+_NEVER_CROWDED = -1
 
 
 @dataclass(frozen=True)
@@ -36,7 +47,7 @@ class Pieces:
             series, the pieces sort in the same order as their rows.
         order: The columns that order a series.
         distinct: Whether copies count once. Only copies may then be equal in `order`.
-        split_rows: The labelled rows of the slots that were cut into parts, if there were any.
+        split_rows: The labelled rows of the days that had to be cut further, if there were any.
     """
 
     labelled: DataFrame
@@ -132,36 +143,76 @@ def balanced_pieces(
     rows: DataFrame,
     series: Sequence[str],
     order: Sequence[str],
-    slot: Column | None = None,
     distinct: bool = False,
     piece_rows: int | None = None,
 ) -> Pieces:
-    """Cut series whose rows may crowd anywhere, even on a single instant or a single value.
+    """Cut series whose rows may crowd anywhere into pieces of at most `piece_rows`.
 
-    A first pass counts the rows of each series and `slot`, a coarse label that never decreases
-    along `order`, such as the day. Slots within `piece_rows` become one piece each. Only the
-    crowded ones pay for being sorted and split. `piece_rows` defaults to half of what a shuffle
-    task gets on average, within fixed bounds.
-    """
-    rows = rows.withColumn("piece", _piece(series, F.lit(0) if slot is None else slot))
-    census = checkpoint(rows.groupBy("piece").count())
-    total, largest = census.agg(F.sum("count"), F.max("count")).first()
-    limit = piece_rows or _default_piece_rows(total or 0, shuffle_partitions(rows.sparkSession))
-    if (largest or 0) <= limit:
-        return Pieces(rows, order, distinct)
+    The cheapest means that suffices is used, with a counting pass after each:
+
+    1. A series ordered by time is cut into UTC days; any other is left whole.
+    2. Crowded days are cut into shorter slots of time, and so on for as long as that helps.
+    3. What is still crowded, such as a single instant, is sorted across the cluster.
 
-    crowded = census.where(F.col("count") > limit).select("piece")
-    heavy = lookup_join(rows, crowded, ["piece"], "left_semi")
-    light = lookup_join(rows, crowded, ["piece"], "left_anti")
-    # Parts are dealt to tasks by hash, which evens out only if each task gets several.
-    split_rows = _split(heavy, order, distinct, part_rows=math.ceil(limit / 4))
-    return Pieces(light.unionByName(split_rows), order, distinct, split_rows)
+    `piece_rows` defaults to half of what a shuffle task gets on average, within fixed bounds.
+    """
+    is_timed = isinstance(rows.schema[order[0]].dataType, TimestampType)
+    time = F.col(order[0]) if is_timed else F.timestamp_seconds(F.lit(0))
+    rows = rows.withColumn("piece", _piece(series, F.unix_micros(window_start(time, DAY))))
+    census, total, largest = _census(rows, time)
+    limit = piece_rows or _default_piece_rows(total, shuffle_partitions(rows.sparkSession))
+    has_crowds, is_crowded = largest > limit, F.col("size") > limit
+
+    setbacks = 0
+    while is_timed and largest > limit and setbacks < _MOST_SETBACKS:
+        rows, before = _narrow(rows, census.where(is_crowded), time, limit), largest
+        census, _, largest = _census(rows.where(_was_crowded()), time)
+        setbacks += largest > before / 2
+
+    if largest > limit:
+        crowded = census.where(is_crowded).select("piece")
+        light, heavy = (
+            lookup_join(rows, crowded, ["piece"], how, _CENSUS_BROADCAST_BYTES)
+            for how in ("left_anti", "left_semi")
+        )
+        rows = light.unionByName(_split(heavy, order, distinct, math.ceil(limit / _OVERCUT)))
+    return Pieces(rows, order, distinct, rows.where(_was_crowded()) if has_crowds else None)
 
 
 def _piece(series: Sequence[str], slot: Column) -> Column:
-    return F.struct(
-        F.struct(*series).alias("series"), slot.alias("slot"), F.lit(0).cast("long").alias("part")
-    )
+    part = F.lit(_NEVER_CROWDED).cast("long")
+    return F.struct(F.struct(*series).alias("series"), slot.alias("slot"), part.alias("part"))
+
+
+def _was_crowded() -> Column:
+    return F.col("piece.part") != _NEVER_CROWDED
+
+
+def _census(rows: DataFrame, time: Column) -> tuple[DataFrame, int, int]:
+    """Return each piece's `size`, `start` and `length` in time, and the total and largest size."""
+    first, last = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+    measures = F.count("*").alias("size"), first.alias("start"), (last - first + 1).alias("length")
+    census = checkpoint(rows.groupBy("piece").agg(*measures))
+    total, largest = census.agg(F.sum("size"), F.max("size")).first()
+    return census, total or 0, largest or 0
+
+
+def _narrow(rows: DataFrame, crowded: DataFrame, time: Column, limit: int) -> DataFrame:
+    """Cut the time that each crowded piece covers into equal slots.
+
+    A large piece gets more slots than an even spread would need, in case it is one short burst.
+    """
+    size = F.col("size")
+    for_a_burst = F.least(size / _FEWEST_SLOT_ROWS, F.lit(_SLOTS_FOR_A_BURST))
+    slots = F.greatest(size * _OVERCUT / limit, for_a_burst)
+    grid = F.struct("start", F.ceil(F.col("length") / slots).alias("width")).alias("_grid")
+    grids = crowded.select("piece", grid)
+    rows = lookup_join(rows, grids, ["piece"], "left", _CENSUS_BROADCAST_BYTES)
+    micros = F.unix_micros(time)
+    slot = micros - (micros - F.col("_grid.start")) % F.col("_grid.width")
+    narrowed = F.col("piece").withField("slot", slot).withField("part", F.lit(0).cast("long"))
+    piece = F.when(F.col("_grid").isNull(), F.col("piece")).otherwise(narrowed)
+    return rows.withColumn("piece", piece).drop("_grid")
 
 
 def _default_piece_rows(total_rows: int, tasks: int) -> int:

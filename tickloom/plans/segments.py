@@ -53,14 +53,14 @@ class BandRule(Protocol):
 
 
 def cut_segments(pieces: Pieces, rule: BandRule) -> DataFrame:
-    """Cut series of `ts`, `seq` and `ask`, counting copies once. Each series has a single slot.
+    """Cut series of `ts`, `seq` and `ask`, counting copies once. No series may span two days.
 
     A segment runs up to and including a cut, or to the end of its series.
 
     Returns:
-        One row per piece and `segment` (numbered from 0 per series) with the series' columns, the
-        piece's `part`, a bar of its ticks with `open_ts` and `close_ts`, the `end_seq` and
-        `end_ask` of its last tick, and whether that tick `is_cut` or `is_last` in the series.
+        One row per `piece` and `segment` (numbered from 0 per series) with the series' columns, a
+        bar of its ticks with `open_ts` and `close_ts`, the `end_seq` and `end_ask` of its last
+        tick, and whether that tick `is_cut` or `is_last` in the series.
     """
     packs = _packed(pieces.labelled)
     if pieces.split_rows is None:
@@ -100,7 +100,7 @@ def cut_segments(pieces: Pieces, rule: BandRule) -> DataFrame:
         return pa.table(segments)
 
     segments = packs.groupBy("piece").applyInArrow(walk, f"{_piece_schema(packs)}, {_SEGMENT}")
-    return segments.select("piece.series.*", "piece.part", "*").drop("piece")
+    return segments.select("piece.series.*", "*")
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -199,13 +199,13 @@ def _summarise(rows: DataFrame, rule: BandRule) -> DataFrame:
     return _packed(rows).groupBy("piece").applyInArrow(summarise, schema)
 
 
-def _ending(band: Band, summary: dict, rule: BandRule) -> tuple[Band, int]:
+def _ending(band: Band, summary: pa.StructScalar, rule: BandRule) -> tuple[Band, int]:
     """Look up the final band and the cut count of a piece that inherits `band`."""
-    extremes = list(zip(summary["lows"], summary["highs"]))
+    extremes = np.column_stack([summary["lows"].values, summary["highs"].values])
     first = bisect_left(extremes, True, key=lambda reached: rule.breaks(band, *reached))
     if first == len(extremes):
         return rule.absorb(band, *extremes[-1]), 0
-    return tuple(summary["bands"][first]), summary["cuts"][first]
+    return tuple(summary["bands"][first].as_py()), summary["cuts"][first].as_py()
 
 
 def _inheritances(summaries: DataFrame, rule: BandRule) -> DataFrame:
@@ -215,8 +215,7 @@ def _inheritances(summaries: DataFrame, rule: BandRule) -> DataFrame:
         series, band, cuts = None, rule.initial, 0
         for batch in batches:
             bands, counts = [], []
-            for row in range(len(batch)):
-                (summary,) = batch.slice(row, 1).to_pylist()
+            for summary in batch.to_struct_array():
                 if summary["piece"]["series"] != series:
                     series, band, cuts = summary["piece"]["series"], rule.initial, 0
                 bands.append(band)
