@@ -19,9 +19,9 @@ from tickloom.operators.lateness import closing_losses
 from tickloom.operators.resample import price_bars
 from tickloom.operators.series import tick_series
 from tickloom.operators.thinning import thin
+from tickloom.plans.balancing import balanced_pieces
 from tickloom.plans.components import connected_components
 from tickloom.plans.joins import lookup_join
-from tickloom.plans.pieces import balanced_pieces
 from tickloom.plans.recurrences import smooth
 from tickloom.schemas import INSTRUMENTS
 from tickloom.sources.tables import read_instruments, read_ticks

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.operators.ohlcv import TickColumns, merge_bars, partial_bars
 from tickloom.operators.ticks import priced_ticks
+from tickloom.plans.balancing import balanced_pieces
 from tickloom.plans.joins import lookup_join
-from tickloom.plans.pieces import balanced_pieces
 from tickloom.plans.workspace import checkpoint
 from tickloom.schemas import BAR_FIELDS
 

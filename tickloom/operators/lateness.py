@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.operators.ohlcv import PARTIAL_FIELDS, merge_bars, partial_bars, with_open_and_close
 from tickloom.operators.ticks import usable_ticks
-from tickloom.plans.pieces import balanced_pieces
+from tickloom.plans.balancing import balanced_pieces
 from tickloom.schemas import BAR_FIELDS
 
 

@@ -11,8 +11,9 @@ from tickloom.operators.resample import price_bars, resample
 from tickloom.operators.rollups import require_multiple
 from tickloom.operators.series import tick_series
 from tickloom.operators.ticks import priced_ticks
+from tickloom.plans.balancing import balanced_pieces
 from tickloom.plans.joins import lookup_join
-from tickloom.plans.pieces import balanced_pieces, bar_pieces
+from tickloom.plans.pieces import bar_pieces
 from tickloom.plans.workspace import checkpoint
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.ticks import priced_ticks
-from tickloom.plans.pieces import Pieces, balanced_pieces
+from tickloom.plans.balancing import balanced_pieces
+from tickloom.plans.pieces import Pieces
 
 _ORDER = ("ts", "seq")
 

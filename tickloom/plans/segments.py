@@ -70,39 +70,44 @@ def cut_segments(pieces: Pieces, rule: BandRule) -> DataFrame:
         packs = packs.join(_inheritances(summaries, rule), "piece", "left")
 
     def walk(piece: pa.Table) -> pa.Table:
-        inherited = piece["inherited"][0].as_py()
-        inherited = inherited or {"band": rule.initial, "cuts": 0, "is_final": True}
-        micros, numbers, asks = _unpacked(piece)
-        path, cuts = _PricePath(asks, rule), []
-        cut, band = path.next_cut(0, tuple(inherited["band"]))
-        while cut is not None:
-            cuts.append(cut)
-            cut, band = path.next_cut(cut + 1, band)
-
-        ends = np.unique([*cuts, len(asks) - 1])
-        starts, places = np.append(0, ends[:-1] + 1), np.arange(len(ends))
-        closing = np.maximum(starts, np.searchsorted(micros, micros[ends]))
-        segments = {
-            "piece": piece["piece"].take(np.zeros_like(places)),
-            "segment": inherited["cuts"] + places,
-            "open_ts": pa.array(micros[starts], _INSTANT),
-            "close_ts": pa.array(micros[ends], _INSTANT),
-            "open": asks[starts],
-            "high": np.maximum.reduceat(asks, starts),
-            "low": np.minimum.reduceat(asks, starts),
-            "close": asks[closing],
-            "volume": ends - starts + 1,
-            "end_seq": numbers[ends],
-            "end_ask": asks[ends],
-            "is_cut": places < len(cuts),
-            "is_last": (places == places[-1]) & inherited["is_final"],
-        }
-        return pa.table(segments)
+        return _segments_of(piece, rule)
 
     segments = packs.groupBy("piece").applyInArrow(walk, f"{_piece_schema(packs)}, {_SEGMENT}")
     return segments.select("piece.series.*", "*")
 
 
+def _segments_of(piece: pa.Table, rule: BandRule) -> pa.Table:
+    """Walk one piece from the band that it has inherited."""
+    inherited = piece["inherited"][0].as_py()
+    inherited = inherited or {"band": rule.initial, "cuts": 0, "is_final": True}
+    micros, numbers, asks = _unpacked(piece)
+    path, cuts = _PricePath(asks, rule), []
+    cut, band = path.next_cut(0, tuple(inherited["band"]))
+    while cut is not None:
+        cuts.append(cut)
+        cut, band = path.next_cut(cut + 1, band)
+
+    ends = np.unique([*cuts, len(asks) - 1])
+    starts, places = np.append(0, ends[:-1] + 1), np.arange(len(ends))
+    closing = np.maximum(starts, np.searchsorted(micros, micros[ends]))
+    segments = {
+        "piece": piece["piece"].take(np.zeros_like(places)),
+        "segment": inherited["cuts"] + places,
+        "open_ts": pa.array(micros[starts], _INSTANT),
+        "close_ts": pa.array(micros[ends], _INSTANT),
+        "open": asks[starts],
+        "high": np.maximum.reduceat(asks, starts),
+        "low": np.minimum.reduceat(asks, starts),
+        "close": asks[closing],
+        "volume": ends - starts + 1,
+        "end_seq": numbers[ends],
+        "end_ask": asks[ends],
+        "is_cut": places < len(cuts),
+        "is_last": (places == places[-1]) & inherited["is_final"],
+    }
+    return pa.table(segments)
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """Gather each piece's ticks into short arrays, which reach Python far faster than rows do."""
     pack = floor_divide(F.col("_row"), _TICKS_PER_PACK).alias("pack")
