@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import EPOCH, assert_rows, data_folder, frame, records_of, rows_of, tick
 from tickloom import schemas
-from tickloom.models.bad_ticks import score_ticks
+from tickloom.models.bad_ticks import score_last_loads
 from tickloom.models.factors import principal_factors
 from tickloom.models.garch import fit_volatility
 from tickloom.models.next_bar import forecast_direction, forecast_range
@@ -203,7 +203,7 @@ def test_models_cope_with_few_and_uniform_examples(spark, tmp_path, hours):
     assert chances == {0.5} if hours == 3 else all(0 <= chance < 0.5 for chance in chances)
     for row in forecast_range(bars, tmp_path / "range").collect():
         assert row.forecast == pytest.approx(math.log(2), rel=0.01)
-    scored = score_ticks(ticks, frame(spark, [], schemas.CORRECTIONS), tmp_path / "ticks")
+    scored = score_last_loads(ticks, frame(spark, [], schemas.CORRECTIONS), tmp_path / "ticks")
     assert scored.where("score BETWEEN 0 AND 1").count() == 2 * hours
     assert [row.regime for row in cluster_bars(bars, tmp_path / "regimes").collect()] == [0] * hours
 

@@ -1,12 +1,17 @@
-"""Learning from past correction notices which fresh ticks are likely wrong."""
+"""Learning from past correction notices which fresh ticks are likely wrong.
 
-from pyspark.ml.classification import LogisticRegression
+A tick is graded by its distance from its neighbours' median and by its spread, which may be
+crossed.
+"""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_positive
-from tickloom.models.holdout import feature_vector, fit_and_score, split_last_days
+from tickloom.models.holdout import feature_vector, fit_and_store, split_last_days, with_score
 from tickloom.operators.cleaning import with_price_level
+from tickloom.operators.ticks import priced_ticks
 from tickloom.plans.workspace import checkpoint
 
 # Steps on which the ask's distance from its level, and the spread, are graded as shares of a price.
@@ -14,43 +19,63 @@ _DEVIATION_STEPS = (0.002, 0.005, 0.008, 0.012, 0.05, 0.2)
 _SPREAD_STEPS = (0.0, 0.003, 0.006, 0.012, 0.2)
 
 
-def score_ticks(
+def train(
+    ticks: DataFrame, corrections: DataFrame, model_folder: str
+) -> LogisticRegressionModel | None:
+    """Fit, store and return a model of which ticks get a notice; None if there are no ticks.
+
+    There are few pairs of grades, so the model is fitted on their counts: the ticks are passed over
+    once, however many iterations the fit takes.
+    """
+    labelled = _with_corrected(_graded(ticks), corrections)
+    counts = checkpoint(labelled.groupBy("deviation", "spread", "corrected").count())
+    examples = counts.select(_features(), F.col("corrected").cast("double").alias("label"), "count")
+    estimator = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-5
+    )
+    return fit_and_store(estimator, examples, model_folder)
+
+
+def score_ticks(ticks: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Give each distinct priced tick's `seq`, `symbol` and `score`, its chance of a notice."""
+    examples = _graded(ticks).select("seq", "symbol", _features())
+    return with_score(examples, model, fallback=F.lit(0.5)).select("seq", "symbol", "score")
+
+
+def score_last_loads(
     ticks: DataFrame, corrections: DataFrame, model_folder: str, held_out_loads: int = 5
 ) -> DataFrame:
-    """Learn from the earlier loads which ticks get `corrected`, and `score` those of the last ones.
+    """Train on the earlier loads, and set the last ones' `score` beside whether `corrected`."""
+    training, held_out = split_last_days(priced_ticks(ticks), held_out_loads, "load_date")
+    scored = score_ticks(held_out, train(training, corrections, model_folder))
+    return _with_corrected(scored, corrections).select("seq", "symbol", "corrected", "score")
 
-    A tick is graded by its distance from its neighbours' median and by its spread, which may be
-    crossed. There are few pairs of grades, so the model is fitted on their counts: the ticks are
-    passed over once, however many iterations the fit takes.
-    """
-    levelled = with_price_level(ticks, keep=["bid", "load_date"])
-    noticed = corrections.select("seq").distinct().withColumn("noticed", F.lit(True))
+
+def _with_corrected(ticks: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Both sides have each `seq` once, so no key is hot."""
+    noticed = corrections.select("seq", F.lit(True).alias("corrected")).distinct()
+    return ticks.join(noticed, "seq", "left").fillna(False, "corrected")
+
+
+def _graded(ticks: DataFrame) -> DataFrame:
+    deviation = F.abs(F.try_divide("ask", "level") - 1)
     spread = F.when(is_positive("bid"), 1 - F.col("bid") / F.col("ask"))
-    examples = levelled.join(noticed, "seq", "left").select(
+    return with_price_level(ticks, keep=["bid"]).select(
         "seq",
         "symbol",
-        F.col("load_date").alias("day"),
-        F.col("noticed").isNotNull().alias("corrected"),
-        _grade(F.abs(F.col("ask") / F.col("level") - 1), _DEVIATION_STEPS).alias("deviation"),
+        _grade(deviation, _DEVIATION_STEPS).alias("deviation"),
         _grade(spread, _SPREAD_STEPS).alias("spread"),
     )
-    training, held_out = split_last_days(examples, held_out_loads)
-
-    features = feature_vector(
-        *(F.col("deviation") > grade for grade in range(len(_DEVIATION_STEPS))),
-        F.col("spread") == 0,
-        *(F.col("spread") > grade for grade in range(1, len(_SPREAD_STEPS))),
-    )
-    counts = training.groupBy("deviation", "spread", "corrected").count()
-    counts = counts.select(features, F.col("corrected").cast("double").alias("label"), "count")
-    estimator = LogisticRegression(
-        family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-5
-    )
-    held_out = held_out.select("seq", "symbol", "corrected", features)
-    scored = fit_and_score(estimator, checkpoint(counts), held_out, model_folder, F.lit(0.5))
-    return scored.select("seq", "symbol", "corrected", "score")
 
 
 def _grade(value: Column, steps: tuple[float, ...]) -> Column:
     """Count the steps that `value` lies above; null if it is null."""
     return sum((value > step).cast("int") for step in steps)
+
+
+def _features() -> Column:
+    return feature_vector(
+        *(F.col("deviation") > grade for grade in range(len(_DEVIATION_STEPS))),
+        F.col("spread") == 0,
+        *(F.col("spread") > grade for grade in range(1, len(_SPREAD_STEPS))),
+    )

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.workspace import checkpoint
 from tickloom.sinks.publish import publishing
 
 
@@ -15,13 +14,12 @@ def feature_vector(*features: Column) -> Column:
     return array_to_vector(F.array(*values)).alias("features")
 
 
-def split_last_days(examples: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """Return the examples before the last `days` values of their `day` column, and the rest."""
-    examples = checkpoint(examples)
-    latest = examples.select("day").distinct().orderBy(F.desc("day")).limit(days)
-    first_held_out = latest.agg(F.unix_date(F.min("day"))).first()[0] or 0
-    is_held_out = F.unix_date("day") >= first_held_out
-    return examples.where(~is_held_out), examples.where(is_held_out)
+def split_last_days(rows: DataFrame, days: int, day: str = "day") -> tuple[DataFrame, DataFrame]:
+    """Return the rows before the last `days` values of the date column `day`, and the rest."""
+    latest = rows.select(day).distinct().orderBy(F.desc(day)).limit(days)
+    first_held_out = latest.agg(F.min(day).cast("string")).first()[0]
+    is_held_out = F.col(day) >= F.lit(first_held_out).cast("date")
+    return rows.where(~is_held_out), rows.where(is_held_out)
 
 
 def store_model(spark: SparkSession, model: Model, folder: str) -> Model:
@@ -31,17 +29,18 @@ def store_model(spark: SparkSession, model: Model, folder: str) -> Model:
     return type(model).load(str(folder))
 
 
-def fit_and_score(
-    estimator: Estimator, training: DataFrame, held_out: DataFrame, folder: str, fallback: Column
-) -> DataFrame:
-    """Add `score` to `held_out`: the chance of label 1 or the prediction of the stored model.
+def fit_and_store(estimator: Estimator, examples: DataFrame, folder: str) -> Model | None:
+    """Fit a model and return its stored copy; None if there are no examples."""
+    if examples.isEmpty():
+        return None
+    return store_model(examples.sparkSession, estimator.fit(examples), folder)
 
-    Without training examples there is no model, and the score is `fallback`.
-    """
-    if training.isEmpty():
-        return held_out.withColumn("score", fallback)
-    model = store_model(training.sparkSession, estimator.fit(training), folder)
-    scored = model.transform(held_out)
+
+def with_score(examples: DataFrame, model: Model | None, fallback: Column) -> DataFrame:
+    """Add `score`: the chance of label 1, the prediction, or without a model the `fallback`."""
+    if model is None:
+        return examples.withColumn("score", fallback)
+    scored = model.transform(examples)
     if "probability" in scored.columns:
         return scored.withColumn("score", vector_to_array("probability")[1])
     return scored.withColumnRenamed("prediction", "score")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.models.holdout import feature_vector, fit_and_score, split_last_days
+from tickloom.models.holdout import feature_vector, fit_and_store, split_last_days, with_score
 from tickloom.plans.pieces import bar_pieces
+from tickloom.plans.workspace import checkpoint
 
 _MOMENTUM_BARS = 3
 _FADE = 1 / 3
@@ -50,8 +51,9 @@ def forecast_direction(
         feature_vector(F.col("momentum")),
     )
     estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
-    training, held_out = split_last_days(examples, held_out_days)
-    scored = fit_and_score(estimator, training, held_out, model_folder, fallback=F.lit(0.5))
+    training, held_out = split_last_days(checkpoint(examples), held_out_days)
+    model = fit_and_store(estimator, training, model_folder)
+    scored = with_score(held_out, model, fallback=F.lit(0.5))
     went_up = (F.col("label") == 1).alias("went_up")
     return scored.select("timestamp", "symbol", went_up, F.col("score").alias("p_up"))
 
@@ -97,8 +99,9 @@ def forecast_range(
         features,
     )
     estimator = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=40, tol=1e-4)
-    training, held_out = split_last_days(examples, held_out_days)
-    scored = fit_and_score(estimator, training, held_out, model_folder, F.col("usual_scale"))
+    training, held_out = split_last_days(checkpoint(examples), held_out_days)
+    model = fit_and_store(estimator, training, model_folder)
+    scored = with_score(held_out, model, fallback=F.col("usual_scale"))
     forecast = F.greatest(F.exp(F.least("score", F.lit(10.0))) - _RANGE_FLOOR, F.lit(0.0))
     return scored.select("timestamp", "symbol", "next_range", forecast.alias("forecast"))
 

@@ -43,6 +43,7 @@ def balanced_pieces(
     3. What is still crowded, such as a single instant, is sorted across the cluster.
 
     `piece_rows` defaults to half of what a shuffle task gets on average, within fixed bounds.
+    `rows` are read more than once, so checkpoint them if they are costly or random.
     """
     is_timed = isinstance(rows.schema[order[0]].dataType, TimestampType)
     time = F.col(order[0]) if is_timed else F.timestamp_seconds(F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import HOUR
-from tickloom.models.bad_ticks import score_ticks
+from tickloom.models.bad_ticks import score_last_loads
 from tickloom.models.garch import fit_volatility
 from tickloom.models.next_bar import forecast_direction, forecast_range
 from tickloom.models.regimes import cluster_bars
@@ -41,7 +41,7 @@ def next_bar_range_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bad_tick_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For the ticks of the last five loads, the learned chance that a notice will correct them."""
     corrections = read_corrections(spark, sf_dir)
-    return score_ticks(read_ticks(spark, sf_dir), corrections, _model_folder(spark))
+    return score_last_loads(read_ticks(spark, sf_dir), corrections, _model_folder(spark))
 
 
 def bar_regime_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
