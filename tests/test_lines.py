@@ -63,7 +63,7 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     for name, texts in expected.items():
         (tmp_path / name).write_text("\r\n".join(texts))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_lines(spark, tmp_path)
+        lines = read_lines(spark, tmp_path, in_memory_bytes=1_000)
         assert lines.select("block").distinct().count() > 10
         assert texts_by_file(lines) == expected
 
@@ -86,6 +86,14 @@ def test_files_are_named_relative_to_the_pattern(spark, tmp_path, pattern, names
     assert list(texts_by_file(read_lines(spark, f"{root}/{pattern}"))) == names
 
 
+def test_short_plain_files_are_read_exactly_like_archives(spark, tmp_path):
+    content = "\ufeffa\r\n\nb\r\r\nc\r".encode()
+    (tmp_path / "ticks").write_bytes(content)
+    (tmp_path / "ticks.gz").write_bytes(gzip.compress(content))
+    lines = read_lines(spark, tmp_path).orderBy(*LINE_ORDER).select("line_id", "line_text")
+    assert lines.collect() == [(1, "\ufeffa"), (2, ""), (3, "b\r"), (4, "c\r")] * 2
+
+
 def test_an_unknown_codec_is_refused(spark):
     with pytest.raises(ValueError, match="compression"):
         read_lines(spark, "nowhere", "rar")

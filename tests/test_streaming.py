@@ -181,6 +181,14 @@ def test_live_bars_take_files_in_any_order_and_quarantine_bad_lines(spark, tmp_p
     assert_rows(quarantined, [("a", "blank"), ("b", "field_count")])
 
 
+def test_one_undecodable_line_rejects_its_whole_file(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv")
+    # The corrupt byte is made up for the test.
+    (tmp_path / "inbox" / "bad").write_bytes(b"20240310 0000000,9,1,0,A\n\xe2\r\n")
+    assert feed.lines("good", "20240310 0000000,2,1,0,A").first().high == 2
+    assert_rows(feed.job().quarantined().select("file_name", "reason"), [("bad", "undecodable")])
+
+
 def test_a_file_counts_however_old_its_modification_time(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv")
     feed.lines("new", "20240310 0000000,2,1,0,A")

@@ -25,8 +25,8 @@ def principal_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
     then constant are left out.
 
     Neither the returns nor the matrix are ever gathered. The cluster multiplies the matrix with a
-    few vectors per pass, so only a few numbers per symbol are collected and broadcast. That is as
-    large as the model itself, and is refused beyond `MOST_SYMBOLS`.
+    block of vectors per pass, so what is collected and broadcast is a fixed count of numbers per
+    symbol, however long the history. More than `MOST_SYMBOLS` are refused.
     """
     spark, returns = returns.sparkSession, checkpoint(returns)
     windows = returns.select("slot").distinct().count()

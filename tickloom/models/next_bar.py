@@ -66,8 +66,8 @@ def forecast_range(
     Examples are the bars with a bar just after. The logarithm of the range is regressed on its
     recent quartiles, which spikes hardly move, on the bar itself and on the time of day.
     """
-    width = F.log("high") - F.log("low")
-    shapes = bars.withColumns({"range": width, "scale": F.log(width + _RANGE_FLOOR)})
+    scale = F.log(F.log("high") - F.log("low") + _RANGE_FLOOR)
+    shapes = bars.withColumns({"range": F.log(F.col("high") / F.col("low")), "scale": scale})
 
     def context(series: WindowSpec) -> dict:
         recent = series.rowsBetween(-_HISTORY_BARS, 0)
@@ -75,6 +75,7 @@ def forecast_range(
             "scales": F.sort_array(F.collect_list("scale").over(recent)),
             "usual_activity": F.avg(F.log("volume")).over(recent),
             "next_range": _adjacent(F.col("range"), 1, series, window_seconds),
+            "label": F.lead("scale").over(series),
         }
 
     def quartile(which: int) -> Column:
@@ -95,7 +96,7 @@ def forecast_range(
         "next_range",
         quartile(2).alias("usual_scale"),
         times.utc_date("timestamp").alias("day"),
-        F.log(F.col("next_range") + _RANGE_FLOOR).alias("label"),
+        "label",
         features,
     )
     estimator = LinearRegression(loss="huber", epsilon=1.1, regParam=1e-4, maxIter=40, tol=1e-4)

@@ -20,6 +20,7 @@ COMPRESSIONS = ("auto", "uncompressed", *CODEC_BY_EXTENSION.values())
 
 # Extensions that Spark's text source cannot be told to read as they are.
 _DECOMPRESSED_BY_SPARK = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_SHORT_FILE_BYTES = 16 * 1024 * 1024
 _WILDCARD = re.compile(r"[*?\[{]")
 
 
@@ -39,8 +40,8 @@ def read_lines(
     """Read the lines of a file, a folder or all files that match a glob pattern.
 
     With "auto", files ending in .gz, .bz2 or .deflate are decompressed and the others are plain.
-    Any other compression holds for all files, whatever they are called. Plain files are split
-    between tasks.
+    Any other compression holds for all files, whatever they are called. Long plain files are split
+    between tasks; in all other files `line_id` is the line's number.
     """
     compression, pattern = check_compression(compression), str(pattern)
     file_name = _relative_name(spark, pattern)
@@ -50,18 +51,20 @@ def read_lines(
         matches = (F.when(extension == ending, name) for ending, name in CODEC_BY_EXTENSION.items())
         codec = F.coalesce(*matches, F.lit("uncompressed"))
 
-    def decompressed(files: DataFrame) -> DataFrame:
-        files = files.select("*", file_name, codec.alias("codec"))
-        return table_lines(decompress_lines(files, in_memory_bytes))
+    def decompressed(archives: DataFrame) -> DataFrame:
+        archives = archives.select("*", file_name, codec.alias("codec"))
+        return table_lines(decompress_lines(archives, in_memory_bytes))
 
     listing = _listing_options(spark, pattern)
-    archives = spark.read.load(format="binaryFile", **listing)
+    files = spark.read.load(format="binaryFile", **listing)
     if compression not in ("auto", "uncompressed"):
-        return decompressed(archives)
+        return decompressed(files)
     has_codec_name = F.lower(extension).isin(*_DECOMPRESSED_BY_SPARK)
-    texts = spark.read.load(format="text", lineSep="\n", **listing).where(~has_codec_name)
-    plain = number_lines(_text_lines(texts, file_name))
-    return plain.unionByName(decompressed(archives.where(has_codec_name)))
+    is_short = F.col("_metadata.file_size") <= min(in_memory_bytes, _SHORT_FILE_BYTES)
+    texts = spark.read.load(format="text", lineSep="\n", **listing)
+    long_lines = number_lines(_text_lines(texts.where(~has_codec_name & ~is_short), file_name))
+    short_lines = _whole_file_lines(files.where(~has_codec_name & is_short), file_name)
+    return long_lines.union(short_lines).union(decompressed(files.where(has_codec_name)))
 
 
 def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -88,6 +91,15 @@ def table_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.lit(0).cast("long")).select(*LINE_ORDER, "line_text")
 
 
+def _whole_file_lines(files: DataFrame, file_name: Column) -> DataFrame:
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    parts = F.split(F.regexp_replace(text, "\r\n", "\n"), "\n").alias("parts")
+    count = F.array_size("parts") - (F.element_at("parts", -1) == "").cast("int")
+    numbered = F.posexplode_outer(F.slice("parts", 1, count)).alias("place", "line_text")
+    lines = files.select(file_name, parts).select("file_name", numbered)
+    return table_lines(lines.withColumn("line_id", F.coalesce("place", F.lit(0)).cast("long") + 1))
+
+
 def _text_lines(files: DataFrame, file_name: Column) -> DataFrame:
     text = F.col("value")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
