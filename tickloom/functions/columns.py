@@ -13,6 +13,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute `value` once per row and pass it to `body`.
+
+    Spark computes an expression anew wherever it stands, even for each element inside a lambda.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def scan(items: ColumnOrName, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold an array from the left and return every state, starting with `initial`."""
     return F.aggregate(

@@ -1,9 +1,10 @@
-"""Joining ticks to a lookup table when one key may hold a large share of the ticks."""
+"""Joining rows to a lookup table when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tickloom.session import shuffle_partitions
 
@@ -22,7 +23,7 @@ def lookup_join(
     broadcast_bytes: int = BROADCAST_BYTES,
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has at most one row per key.
+    """Join `rows` to a `lookup` that has one row, or a few, per key.
 
     The lookup is measured first, so checkpoint one that is costly to compute. Up to
     `broadcast_bytes` it is broadcast. Beyond that both sides are shuffled, and the rows of each
@@ -64,8 +65,24 @@ def _salted_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """Measure a table by the length of its rows as JSON, which errs on the large side."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """Measure a table as Spark holds it: eight bytes a value, plus text and nested values."""
+    return rows.agg(F.sum(_width(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            contents = F.octet_length(value)
+        case StructType():
+            contents = sum(_width(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            widths = F.transform(value, lambda item: _width(item, kind.elementType))
+            contents = F.aggregate(widths, F.lit(0).cast("long"), lambda total, one: total + one)
+        case MapType():
+            contents = F.octet_length(F.to_json(value))
+        case _:
+            contents = F.lit(0)
+    return F.coalesce(contents, F.lit(0)).cast("long") + 8
 
 
 def _hot_values(rows: DataFrame, key: Column) -> list[int]:

@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import session_settings
+
+# Otherwise shuffle files stay on the executors until the plan that made them is garbage collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the cluster's shared folder and return the stored copy."""
@@ -14,6 +19,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` as a table in the cluster's shared folder and return the stored copy.
+
+    Unlike a checkpoint the copy is compressed and can be read column by column, which suits large
+    results. It outlives the session.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, purpose)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a `with` block; lost parts are computed again.
