@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.joins import skew_join
 from tickloom.plans.workspace import checkpoint
 
 
@@ -33,8 +34,8 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to the least node that its lesser end links to."""
     onward = _with_least_neighbour(links).withColumnRenamed("node", "to")
-    moved = links.join(onward, "to", "left").select("node", F.coalesce("least", "to").alias("to"))
-    return moved.distinct()
+    moved = skew_join(links, onward, ["to"], "left")
+    return moved.select("node", F.coalesce("least", "to").alias("to")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

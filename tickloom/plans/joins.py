@@ -40,6 +40,21 @@ def lookup_join(
     return _salted_join(rows, lookup, on, how, hot_hashes)
 
 
+def skew_join(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to an aggregate by the same keys, such that Spark can split a hot key's rows.
+
+    Adaptive execution does that only if both sides come straight from a shuffle. Comparing the
+    keys' hashes too keeps the join from sharing a shuffle with an aggregate before or after it.
+    Unlike `lookup_join` this reads neither side twice.
+    """
+    theirs = {name: f"_their_{name}" for name in on}
+    conditions = [F.col(name) == F.col(key) for name, key in theirs.items()]
+    conditions.append(F.hash(*on) == F.hash(*theirs.values()))
+    return rows.join(summary.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
 def _broadcast_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Look rows up by the hash of their key, as Spark probes longs many times faster than text.
 
