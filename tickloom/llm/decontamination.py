@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.documents import KEY, doc_id, key_columns, whole_row, whole_text
 from tickloom.llm.templates import NAME, is_placeholder, tokens_and_template
-from tickloom.plans.joins import lookup_join
+from tickloom.plans.joins import lookup_join, skew_join
 from tickloom.plans.workspace import materialize
 
 # A window with fewer ordinary words than this says too little as a template and must match as is.
@@ -76,15 +76,11 @@ def flag_contamination(
         F.count("*").alias("n_items"),
         F.min_by(leak, F.struct(-F.col("coverage"), leak)).alias("best"),
     )
-    return (
-        docs.select(*key_columns(), doc_id())
-        .join(summaries, KEY, "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "best.*",
-        )
+    return skew_join(docs.select(*key_columns(), doc_id()), summaries, KEY, "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.*",
     )
 
 

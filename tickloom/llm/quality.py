@@ -19,7 +19,7 @@ from tickloom.llm.documents import (
     whole_text,
     words_of,
 )
-from tickloom.plans.joins import lookup_join
+from tickloom.plans.joins import lookup_join, skew_join
 from tickloom.plans.workspace import materialize
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -68,7 +68,7 @@ def judge_quality(
     measured = docs.select(
         *key_columns(site), doc_id(), whole_row(), F.inline_outer(F.array(measure(whole_text())))
     )
-    judged = measured.join(_boilerplate(docs, site, rules), KEY, "left")
+    judged = skew_join(measured, _boilerplate(docs, site, rules), KEY, "left")
     repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent
     base_failed = (F.col("n_words") < rules.min_words) | repeats
     depleted = F.coalesce("depleted", F.lit(False))
@@ -146,7 +146,9 @@ def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFram
     is_common = (documents >= rules.min_documents) & (
         documents > F.col("host_documents") * rules.max_host_share
     )
-    frequent = counts.join(sizes, "host").where(is_common | (documents > rules.max_documents))
+    repeated = counts.where(documents >= min(rules.min_documents, rules.max_documents))
+    frequent = skew_join(repeated, sizes, ["host"])
+    frequent = frequent.where(is_common | (documents > rules.max_documents))
     frequent = materialize(frequent.select("host", "line"), "frequent-lines")
 
     removed = lookup_join(lines.where("letters > 0"), frequent, ["host", "line"], "left_semi")

@@ -25,7 +25,7 @@ from tickloom.llm.documents import (
     words_of,
 )
 from tickloom.plans.components import connected_components
-from tickloom.plans.joins import lookup_join
+from tickloom.plans.joins import lookup_join, skew_join
 from tickloom.plans.workspace import materialize
 
 _SEGMENT_BITS = (32, 16, 8, 4, 2, 1)
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     if shingle_words < 1 or max_distance < 0 or bucket_limit < 2:
         raise ValueError("Expected shingle_words >= 1, max_distance >= 0 and bucket_limit >= 2")
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    links = _links(prints.select("fingerprint").distinct(), max_distance, bucket_limit)
+    links = link_fingerprints(prints.select("fingerprint").distinct(), max_distance, bucket_limit)
     roots = connected_components(links).toDF("fingerprint", "root")
     members = lookup_join(prints, roots, ["fingerprint"], "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -110,7 +110,7 @@ def _majority(paired_votes: Column, voters: Column) -> Column:
     )
 
 
-def _links(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     """Return enough links between distinct fingerprints to connect all that are near each other."""
     probes = distinct.select(
         "fingerprint",
@@ -122,7 +122,7 @@ def _links(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFra
     for width in _SEGMENT_BITS:
         entries = _enumerate_balls(probes.where("flipped = 0"), width, 0)
         table = _bucket_lists(entries, bucket_limit)
-        fetched = _enumerate_balls(probes, width, max_distance).join(table, "bucket")
+        fetched = skew_join(_enumerate_balls(probes, width, max_distance), table, ["bucket"])
         fetched = materialize(fetched.where("entries <> array(fingerprint)"), "candidates")
         candidates.append(fetched.where("size(entries) > 0").select("fingerprint", "entries"))
         probes = fetched.where("size(entries) = 0")
@@ -160,7 +160,8 @@ def _bucket_lists(entries: DataFrame, bucket_limit: int) -> DataFrame:
     """Return the fingerprints of each bucket as `entries`, an empty list for a crowded one."""
     crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_limit)
     listed = F.collect_list(F.when(F.col("count").isNull(), F.col("fingerprint")))
-    return entries.join(crowded, "bucket", "left").groupBy("bucket").agg(listed.alias("entries"))
+    marked = skew_join(entries, crowded, ["bucket"], "left")
+    return marked.groupBy("bucket").agg(listed.alias("entries"))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
