@@ -31,10 +31,11 @@ def test_toxic_texts_are_told_from_clean_ones_that_were_not_labelled(spark):
         rows.append((number, with_words(number, insults), language))
     labels = [(number, int(number % 5 == 0)) for number in range(100, 900)]
     labels += [(None, 1), (4, None), (100, 0), (1, 0), (5_000, 1)]
-    at_the_end = (1_300, f"{prose(1, 50_000)} dolt nitwit", "en")
+    at_the_end = (1_300, f"{prose(1, 50_000)} dolt nitwit", "unlabelled")
     docs = documents(spark, [*rows, at_the_end, *ODD_ROWS])
-    scored = records_of(flag_toxicity(docs, frame(spark, labels, LABELS), 0.5, 2, settings=QUICK))
-    assert len(scored) == docs.count() and len({row["threshold"] for row in scored}) > 1
+    scored = records_of(flag_toxicity(docs, frame(spark, labels, LABELS), 0.61, 2, settings=QUICK))
+    assert len(scored) == docs.count()
+    assert {row["lang"] for row in scored if row["threshold"] == 0.61} == {"unlabelled"}
     for row in scored:
         is_toxic = (row["doc_id"] or 0) >= 100 and row["doc_id"] % 5 == 0
         assert 0 <= row["score"] <= 1 and (row["score"] >= 0.7) == row["flagged"] == is_toxic

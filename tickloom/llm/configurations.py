@@ -18,8 +18,8 @@ type Configuration = tuple[tuple[int, int], ...]
 # The share of a length's pieces that one step may cover, how fast that lowers its price, and how
 # far below the best a configuration's value may be for it to be taken without pricing anew.
 _STEP = 0.2
-_PRICE_DECAY = 0.1
-_SLACK = 0.02
+_PRICE_DECAY = 0.03
+_SLACK = 0.006
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
@@ -64,7 +64,7 @@ def _best_configurations(
     prices: Mapping[int, float], histogram: Mapping[int, int], capacity: int
 ) -> list[Configuration]:
     """Solve the knapsack, and return the best configuration for each choice of shortest length."""
-    best, bundles, taken, starts = np.zeros(capacity + 1), [], [], []
+    best, bundles, taken = np.zeros(capacity + 1), [], []
     last = np.full(capacity + 1, -1, np.int32)
     for length in sorted(prices, reverse=True):
         most = min(histogram[length], capacity // length)

@@ -12,9 +12,11 @@ from tickloom.llm.batches import flat_bytes
 from tickloom.llm.optimizers import Adam, named_views, sigmoid, zero_vector
 
 # Odd 64-bit numbers that scramble the bytes of a word.
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_FACTORS = np.array(
+    [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64
+)
 _BYTE_MASKS = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 
 # The row of the embedding table that stands between texts. It stays zero.
 _GAP = 0
@@ -24,16 +26,21 @@ _WORDS_AT_A_TIME = 16_384
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The table has `2 ** hash_bits` embeddings, and there are `filters` filters of each width."""
+    """The table has `2 ** hash_bits` embeddings, and there are `filters` filters of each width.
+
+    In training, a share `word_dropout` of the words is known only by its first bytes, as a word
+    that is new to the classifier would be.
+    """
 
     hash_bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 1_000
+    steps: int = 800
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.1
+    word_dropout: float = 0.5
     seed: int = 0
 
 
@@ -73,16 +80,18 @@ class TextCnn:
             self._initialise(random, [texts.take(rows) for rows in classes])
             optimizer = Adam(self._vector)
             for step in range(settings.steps):
-                rows = np.concatenate([random.choice(c, settings.batch_size // 2) for c in classes])
+                batch = np.hstack([random.choice(own, settings.batch_size // 2) for own in classes])
+                rows, bounds = self._hash_words(texts.take(batch))
+                rows[:2] *= random.random(rows.shape[1]) >= settings.word_dropout
                 pace = 1 - step / settings.steps
-                gradient = self._learn(texts.take(rows), labels[rows], pace)
+                gradient = self._learn(rows, bounds, labels[batch], pace)
                 optimizer.step(gradient, settings.learning_rate * pace)
         weights.bias += np.log(odds)
 
     def _hash_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return three table rows for each word, with gaps after each text, and the texts' bounds.
+        """Return four table rows for each word, with gaps after each text, and the texts' bounds.
 
-        Two hashes of the word make a collision in one harmless. The third, of its first bytes, is
+        Two hashes of the word make a collision in one harmless. Two more, of its first bytes, are
         shared with its inflections.
         """
         data, offsets = flat_bytes(pc.utf8_lower(texts))
@@ -90,12 +99,14 @@ class TextCnn:
         edges = np.flatnonzero(np.diff(_is_in_word(data))) + 1
         starts, sizes = edges[::2], edges[1::2] - edges[::2]
         eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-        word = sizes.astype(np.uint64)
-        for skip, factor in zip((0, 8, 16), _FACTORS):
-            part = eights[starts + skip] & _BYTE_MASKS[np.clip(sizes - skip, 0, 8)]
-            word = (word ^ word >> 32 ^ part) * factor
-        stem = eights[starts] & _BYTE_MASKS[np.minimum(sizes, _STEM_BYTES)]
-        hashes = np.stack([word, word ^ word >> 29, stem]) * _FACTORS[:, None]
+        word, head = sizes.astype(np.uint64), eights[starts] & _BYTE_MASKS[np.minimum(sizes, 8)]
+        word = (word * _FACTORS[0] ^ head) * _FACTORS[1]
+        for skip in (8, 16):
+            longer = np.flatnonzero(sizes > skip)
+            part = eights[starts[longer] + skip] & _BYTE_MASKS[np.minimum(sizes[longer] - skip, 8)]
+            word[longer] = (word[longer] ^ word[longer] >> 32 ^ part) * _FACTORS[2]
+        stems = [head & _BYTE_MASKS[size] for size in _STEM_BYTES]
+        hashes = np.stack([word, word ^ word >> 29, *stems]) * _FACTORS[:, None]
         rows = (hashes >> (64 - self.settings.hash_bits)).astype(np.int32) + 1
         bounds = np.searchsorted(starts, offsets + np.arange(len(offsets)))
         rows = np.insert(rows, np.repeat(bounds[1:], self._span), _GAP, axis=1)
@@ -121,10 +132,11 @@ class TextCnn:
                 pooled[text] = np.maximum(highest, pooled[text])
         return pooled, places
 
-    def _learn(self, texts: pa.Array, labels: np.ndarray, pace: float) -> np.ndarray:
+    def _learn(
+        self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, pace: float
+    ) -> np.ndarray:
         """Update the embeddings of the pooled windows, and return the other weights' gradient."""
         weights, vector = named_views(self._shapes, self._vector), zero_vector(self._shapes)
-        rows, bounds = self._hash_words(texts)
         pooled, places = self._pool(rows, bounds, weights.kernels)
         hidden = np.maximum(pooled + weights.thresholds, 0)
         errors = (sigmoid(hidden @ weights.output + weights.bias) - labels) / len(labels)
@@ -150,7 +162,7 @@ class TextCnn:
         """
         weights = named_views(self._shapes, self._vector)
         self._embeddings[:] = 0.02 * random.standard_normal(self._embeddings.shape, np.float32)
-        self._embeddings[:, 0] += self._evidence(texts_by_label) / 3
+        self._embeddings[:, 0] += self._evidence(texts_by_label) / len(_FACTORS)
         self._embeddings[_GAP] = 0
         weights.kernels += 0.3 * random.standard_normal(weights.kernels.shape) * self._taps
         weights.kernels[:, :, 0] = np.abs(weights.kernels[:, :, 0])
