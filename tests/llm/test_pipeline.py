@@ -90,7 +90,7 @@ def test_digests_of_secrets(spark, sample):
 
 def test_toxicity_is_predicted_for_held_out_documents(spark):
     folder = data_folder("sf0.1")
-    labels = read_table(spark, folder, "labels")
-    rows = records_of(queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id"))
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    rows = records_of(held_out.join(read_table(spark, folder, "labels"), "doc_id"))
     hits = sum(row["predicted"] and row["toxic"] for row in rows)
     assert hits >= 0.9 * max(sum(row[name] for row in rows) for name in ("predicted", "toxic"))

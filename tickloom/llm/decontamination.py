@@ -175,7 +175,8 @@ def _leaks_among(hits: DataFrame, rules: LeakRules) -> DataFrame:
         "item_place",
         F.posexplode(F.arrays_zip("codes", "expected", "found")).alias("step", "token"),
     )
-    filling = F.when(is_placeholder(F.col("token.codes")), F.struct("token.expected", "token.found"))
+    is_slot = is_placeholder(F.col("token.codes"))
+    filling = F.when(is_slot, F.struct("token.expected", "token.found"))
     alignments = aligned.groupBy(*pair, "shift").agg(
         F.collect_set(F.col("item_place") + F.col("step")).alias("places"),
         F.collect_set(filling).alias("slots"),

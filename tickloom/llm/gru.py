@@ -70,7 +70,8 @@ class Gru:
         weights, order = self._named(self.vector), np.argsort(-lengths, kind="stable")
         starts, inputs = offsets_of(lengths)[order], np.roll(tokens, 1)
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        windows = np.flatnonzero(np.diff(offsets_of(running)[:-1] // _TOKENS_PER_WINDOW, prepend=-1))
+        window_of_step = offsets_of(running)[:-1] // _TOKENS_PER_WINDOW
+        windows = np.flatnonzero(np.diff(window_of_step, prepend=-1))
         state = np.zeros((self.settings.units, len(lengths)), self.vector.dtype)
         totals = np.zeros(len(lengths))
         for first, end in pairwise([*windows, len(running)]):
@@ -200,7 +201,8 @@ def _retreat(
     state, keep, reset, admitted, proposal, retained = memo
     passed = by_next * (1 - keep)
     by_proposal = passed * (1 - proposal * proposal)
-    by_gates = np.concatenate([passed * retained, by_proposal * admitted * (1 - reset), by_proposal])
+    by_reset = by_proposal * admitted * (1 - reset)
+    by_gates = np.concatenate([passed * retained, by_reset, by_proposal])
     by_recalled = by_gates.copy()
     by_recalled[2 * len(state) :] *= reset
     gradient.from_state += by_recalled @ state.T

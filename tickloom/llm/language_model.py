@@ -39,8 +39,8 @@ _CHUNK_BYTES = 8 * MEBIBYTE
 _WEIGHT_SLICES = 64
 
 _PARTIAL_SCORES = """
-    n_tokens long, n_known long, n_rare long, log_counts double, rare_log_counts double,
-    network double, others array<string>
+    doc_id long, n_tokens long, n_known long, n_rare long,
+    log_counts double, rare_log_counts double, network double, others array<string>
 """
 
 
@@ -107,7 +107,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             yield _score_chunk(chunk, *shared.value)
 
-    partial = docs.select(doc_id(), whole_text()).mapInArrow(score, f"doc_id long, {_PARTIAL_SCORES}")
+    partial = docs.select(doc_id(), whole_text()).mapInArrow(score, _PARTIAL_SCORES)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "likelihoods")
     others = partial.select("row", F.explode("others").alias("word"))
     joined = lookup_join(others, model.counts, ["word"]).groupBy("row")

@@ -10,7 +10,7 @@ import numpy as np
 def named_views(shapes: Mapping[str, tuple[int, ...]], vector: np.ndarray) -> SimpleNamespace:
     """Return consecutive parts of `vector` as arrays of the given shapes, sharing its memory."""
     parts = np.split(vector, np.cumsum([prod(shape) for shape in shapes.values()])[:-1])
-    return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+    return SimpleNamespace(**dict(zip(shapes, map(np.reshape, parts, shapes.values()))))
 
 
 def zero_vector(shapes: Mapping[str, tuple[int, ...]]) -> np.ndarray:

@@ -156,7 +156,8 @@ def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFram
         F.collect_set(F.struct("number", "letters")).alias("lines")
     )
     left = F.col("all_letters") - _total(F.col("lines.letters"))
-    depleted = (left < rules.min_kept_letters) | (left < F.col("all_letters") * rules.min_kept_share)
+    by_share = F.col("all_letters") * rules.min_kept_share
+    depleted = (left < rules.min_kept_letters) | (left < by_share)
     return losses.select(*KEY, F.col("lines.number").alias("removed"), depleted.alias("depleted"))
 
 

@@ -27,6 +27,7 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 2_048
+SEQUENCE_END_ID = 0
 
 URL_RULES = [
     ("com", "/", ALLOW),
@@ -135,14 +136,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents with the production tokenizer, keeping checksums in place of the ids."""
-    return pack_documents(
-        docs, default_tokenizer(), end_id=0, capacity=SEQUENCE_TOKENS, keep_ids=False
-    )
+    docs, tokenizer = read_table(spark, sf_dir, "documents"), default_tokenizer()
+    return pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS, keep_ids=False)
 
 
 def _in_fold(remainder: int, of: int) -> Column:

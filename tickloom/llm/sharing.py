@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a value with the code of its classes, so that executors need not have the package."""
+    """Broadcast a value with the code of its classes, so executors need not have the package."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

@@ -90,7 +90,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         F.when(F.size(words) > 0, starts),
         lambda start: F.xxhash64(F.array_join(F.slice(words, start, shingle_words), " ")),
     )
-    texts = docs.select(*key_columns(), doc_id(), words_of(ascii_lower(whole_text())).alias("words"))
+    lowered = ascii_lower(whole_text())
+    texts = docs.select(*key_columns(), doc_id(), words_of(lowered).alias("words"))
     shingles = texts.select(*KEY, "doc_id", F.explode_outer(hashes).alias("hash"))
     # Each sum counts two bits, 32 places apart.
     sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**32 + 1)) for bit in range(32)]

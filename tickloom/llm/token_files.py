@@ -61,8 +61,9 @@ def write_token_files(
             offset += len(ids)
 
     # Where a row came from divides a flood of identical rows between tasks.
-    texts = docs.select(*key_columns(), doc_id(), whole_text(), F.spark_partition_id().alias("from"))
-    ordered = texts.repartitionByRange(*KEY, "from").sortWithinPartitions(*KEY)
+    salt = F.spark_partition_id().alias("salt")
+    texts = docs.select(*key_columns(), doc_id(), whole_text(), salt)
+    ordered = texts.repartitionByRange(*KEY, "salt").sortWithinPartitions(*KEY)
     parts = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
     parts.mapInArrow(compress, BLOCKS).write.options(**_WRITER_OPTIONS).parquet(folder)
 

@@ -11,7 +11,7 @@ from tickloom.llm.batches import MEBIBYTE, chunks
 from tickloom.llm.documents import doc_id, whole_text
 from tickloom.llm.sharing import share
 from tickloom.llm.text_cnn import CnnSettings, TextCnn
-from tickloom.plans.joins import lookup_join
+from tickloom.plans.joins import lookup_join, skew_join
 from tickloom.plans.workspace import materialize
 
 # One in so many labelled texts is never fitted on, so that thresholds are set on unseen ones.
@@ -43,7 +43,7 @@ def flag_toxicity(
     texts = docs.select(doc_id(), F.col("lang").cast("string"), whole_text())
     texts = texts.withColumn("content", F.xxhash64("text"))
     sizes = texts.select("doc_id", "content", F.octet_length("text").alias("size"))
-    sample, odds = _draw_sample(sizes.join(verdicts, "doc_id"), most_examples, most_bytes)
+    sample, odds = _draw_sample(skew_join(sizes, verdicts, ["doc_id"]), most_examples, most_bytes)
 
     examples = texts.select("content", "text").join(F.broadcast(sample), "content")
     examples = examples.dropDuplicates(["content"]).toArrow().sort_by("content")
@@ -52,7 +52,8 @@ def flag_toxicity(
 
     scores = materialize(score_texts(texts, classifier), "toxicity")
     scores = scores.withColumn("language", F.xxhash64("lang"))
-    unseen = scores.join(F.broadcast(sample), "content", "left_anti").join(verdicts, "doc_id")
+    unseen = scores.join(F.broadcast(sample), "content", "left_anti")
+    unseen = skew_join(unseen, verdicts, ["doc_id"])
     thresholds = materialize(calibrate_thresholds(unseen, "language", min_examples), "thresholds")
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     return lookup_join(scores, thresholds, ["language"], "left").select(
