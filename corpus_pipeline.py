@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.credentials import redact_secrets
 from tickloom.llm.decontamination import drop_contaminated
+from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import keep_quality
-from tickloom.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_plan
+from tickloom.llm.queries import (
+    MAX_BIT_DISTANCE,
+    SEQUENCE_END_ID,
+    SEQUENCE_TOKENS,
+    SHINGLE_WORDS,
+    default_tokenizer,
+)
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.plans.workspace import materialize
 from tickloom.sources.tables import read_table
@@ -36,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the place of every piece of every document in a training sequence."""
-    return packing_plan(docs)
+    """Return the token ids of every piece of every document, and its place in a sequence."""
+    return pack_documents(docs, default_tokenizer(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
 
 
 STAGES = [
