@@ -162,6 +162,8 @@ def file_lines(name: str, payload: bytes, compression: str = "auto") -> list[str
     """Decode a file into lines, or None if it is damaged."""
     decoders = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}
     extension = "gz" if compression == "gzip" else name.rpartition(".")[2]
+    if extension in decoders and not payload:
+        return None
     try:
         lines = re.split("\r?\n", decoders.get(extension, bytes)(payload).decode())
     except (EOFError, OSError, ValueError, zlib.error):

@@ -3,6 +3,7 @@ import pytest
 from tests.helpers import data_folder
 from tests.odd_market import write_market
 from tickloom import build_session
+from tickloom.session import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,10 @@ def empty_market(spark, tmp_path_factory) -> str:
 def market(request, odd_market) -> str:
     """In turn the sample tables and the awkward ones."""
     return data_folder("sf0.01") if request.param == "sample" else odd_market
+
+
+@pytest.fixture(params=["128m", "1000"], ids=["whole", "split"])
+def split_size(request, spark):
+    """In turn let files be read whole, and have all over 1,000 bytes split between tasks."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield

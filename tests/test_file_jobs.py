@@ -1,6 +1,9 @@
 """The file-to-file jobs on hand-worked cases. The malformed lines are made up for the tests."""
 
+import bz2
+import gzip
 import json
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +165,65 @@ def test_bad_lines_go_to_the_quarantine(spark, inbox, output, tmp_path):
     assert_rows(spark.read.parquet(quarantine).select("file_name", "reason", "line_text"), bad)
 
 
+def test_the_quarantine_gives_true_line_numbers(spark, inbox, output, tmp_path, split_size):
+    content = f"\ufeff{SERIES}early\n{SERIES * 40}last\r".encode()
+    (inbox / "ticks").write_bytes(content)
+    (inbox / "ticks.gz").write_bytes(gzip.compress(content[:999]) + gzip.compress(content[999:]))
+    quarantine = str(tmp_path / "quarantine")
+    bars = convert_tick_files(spark, inbox, output, "csv", quarantine=quarantine)
+    assert bars.agg(F.sum("volume")).first()[0] == 2 * 41 * 7
+    bad = [(8, "field_count", "early"), (289, "field_count", "last")]
+    expected = [(name, *line) for name in ("ticks", "ticks.gz") for line in bad]
+    assert_rows(spark.read.parquet(quarantine).drop("delivery"), expected)
+
+
+@pytest.mark.parametrize(
+    "name, payload, reason",
+    [
+        ("a b.deflate", zlib.compress(SERIES.encode()) + b"junk", "undecodable"),
+        ("a.bz2", bz2.compress(SERIES.encode()) + b"BZh9 spoilt", "undecodable"),
+        ("a.gz", b"", "undecodable"),
+        ("_x.csv", SERIES.encode(), "hidden_name"),
+    ],
+    ids=["junk", "second stream", "zero bytes", "hidden"],
+)
+def test_no_file_is_lost_silently(spark, inbox, output, tmp_path, name, payload, reason):
+    (inbox / "good").write_text(SERIES)
+    (inbox / name).write_bytes(payload)
+    with pytest.raises(Exception, match=rf"\({reason}\) in {name}"):
+        convert_tick_files(spark, f"{inbox}/*", output, "csv")
+    quarantine = str(tmp_path / "quarantine")
+    bars = convert_tick_files(spark, f"{inbox}/*", output, "csv", quarantine=quarantine)
+    assert_rows(bars, SERIES_BARS)
+    assert_rows(spark.read.parquet(quarantine).drop("delivery"), [(name, None, reason, None)])
+
+
+def test_tick_times_may_have_another_pattern(spark, inbox, output):
+    (inbox / "ticks").write_text("2020-01-01T18:02:30.5,2,1,0\n2020-01-01T18:00:00,3,1,0")
+    clock = ["--time-pattern", "yyyy-MM-dd'T'HH:mm:ss[.SSS]", "--source-zone", "Europe/Berlin"]
+    main(["bars", "-i", str(inbox), "-o", str(output), "-ft", "csv", *clock])
+    expected = [("2020-01-01 17:00:00", 3.0, 3.0, 2.0, 2.0, 2)]
+    assert [tuple(bar.values()) for bar in written_json(output)] == expected
+
+
+def test_csv_bars_keep_their_symbols_from_job_to_job(spark, inbox, tmp_path):
+    symbols = ["", 'A"B', '""', " a\\", "é\r"]
+    (inbox / "ticks").write_text("".join(f"20200101 1700000,1,1,0,{s}\r\n" for s in symbols))
+    fine, coarse, named = tmp_path / "fine", tmp_path / "coarse", {"instrument_column": "symbol"}
+    convert_tick_files(spark, inbox, fine, "csv", encoding="csv", **named)
+    rebucket_bar_files(spark, fine, coarse, "csv", 300, 900, **named)
+    hours = rebucket_bar_files(spark, coarse, tmp_path / "hours", "csv", 900, 3_600, **named)
+    assert_rows(hours.select("symbol"), [(symbol,) for symbol in symbols])
+
+
+@pytest.mark.parametrize("symbol", ["null", '"a,b"', '"a\\nb"'])
+def test_a_symbol_that_csv_cannot_hold_is_refused(spark, inbox, output, symbol):
+    (inbox / "ticks").write_text(TWO_PAIRS.replace('"EURUSD"', symbol))
+    with pytest.raises(Exception, match="CSV cannot hold"):
+        convert_tick_files(spark, inbox, output, instrument_column="symbol", encoding="csv")
+    assert not output.exists()
+
+
 @pytest.mark.parametrize("compression", ["auto", "gzip"])
 def test_damaged_files_contribute_nothing(spark, odd_market, inbox, output, tmp_path, compression):
     files = brute_force.table(odd_market, "tick_archives")

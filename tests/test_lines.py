@@ -2,14 +2,14 @@
 
 import bz2
 import gzip
+import random
 import zlib
 
 import pytest
 
 from tests import brute_force
 from tickloom.session import session_settings
-from tickloom.sources.archives import IN_MEMORY_BYTES
-from tickloom.sources.lines import LINE_ORDER, read_lines
+from tickloom.sources.lines import LINE_ORDER, number_lines, read_lines, whole_files
 
 COMPRESSORS = {
     "gzip": gzip.compress,
@@ -25,14 +25,11 @@ def texts_by_file(lines) -> dict:
 
 
 @pytest.mark.parametrize("compression", ["auto", "gzip"])
-@pytest.mark.parametrize("in_memory_bytes", [IN_MEMORY_BYTES, 0])
-def test_files_decode_whole_or_are_marked(
-    spark, odd_market, tmp_path, compression, in_memory_bytes
-):
+def test_files_decode_whole_or_are_marked(spark, odd_market, tmp_path, compression, split_size):
     files = brute_force.table(odd_market, "tick_archives")
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["payload"])
-    found = texts_by_file(read_lines(spark, f"{tmp_path}/*", compression, in_memory_bytes))
+    found = texts_by_file(read_lines(spark, f"{tmp_path}/*", compression))
     for file in files:
         expected = brute_force.file_lines(file["file_name"], file["payload"], compression)
         texts = found.get(file["file_name"], [])
@@ -53,7 +50,9 @@ def test_a_long_archive_is_whole_or_gives_nothing(spark, tmp_path, compression):
     packed = COMPRESSORS[compression](("é" * 500 + "x\r\n").encode() * 45_000)
     (tmp_path / "whole").write_bytes(packed)
     (tmp_path / "cut").write_bytes(packed[:-3])
-    counts = read_lines(spark, tmp_path, compression).groupBy("file_name", "line_text").count()
+    lines = whole_files(read_lines(spark, tmp_path, compression))
+    assert lines.select("block").distinct().count() > 10
+    counts = lines.groupBy("file_name", "line_text").count()
     assert sorted(counts.collect()) == [("cut", None, 1), ("whole", "é" * 500 + "x", 45_000)]
 
 
@@ -63,7 +62,7 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     for name, texts in expected.items():
         (tmp_path / name).write_text("\r\n".join(texts))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_lines(spark, tmp_path, in_memory_bytes=1_000)
+        lines = read_lines(spark, tmp_path)
         assert lines.select("block").distinct().count() > 10
         assert texts_by_file(lines) == expected
 
@@ -86,12 +85,62 @@ def test_files_are_named_relative_to_the_pattern(spark, tmp_path, pattern, names
     assert list(texts_by_file(read_lines(spark, f"{root}/{pattern}"))) == names
 
 
-def test_short_plain_files_are_read_exactly_like_archives(spark, tmp_path):
-    content = "\ufeffa\r\n\nb\r\r\nc\r".encode()
-    (tmp_path / "ticks").write_bytes(content)
+@pytest.mark.parametrize("compression", ["auto", "gzip"])
+def test_the_same_bytes_give_the_same_lines_however_they_are_stored(
+    spark, tmp_path, compression, split_size
+):
+    middle = [random.Random(number).randbytes(20).hex() for number in range(300)]
+    content = "\ufeffa\r\n\n{}\n\ufeffb\r\r\nc\r".format("\n".join(middle)).encode()
+    (tmp_path / "ticks").write_bytes(content if compression == "auto" else gzip.compress(content))
     (tmp_path / "ticks.gz").write_bytes(gzip.compress(content))
-    lines = read_lines(spark, tmp_path).orderBy(*LINE_ORDER).select("line_id", "line_text")
-    assert lines.collect() == [(1, "\ufeffa"), (2, ""), (3, "b\r"), (4, "c\r")] * 2
+    lines = number_lines(read_lines(spark, tmp_path, compression)).orderBy(*LINE_ORDER)
+    expected = list(enumerate(["a", "", *middle, "\ufeffb\r", "c"], 1))
+    assert lines.select("line_id", "line_text").collect() == expected * 2
+
+
+@pytest.mark.parametrize("compression", ["gzip", "bzip2", "deflate"])
+def test_every_stream_of_an_archive_is_read_or_the_file_is_marked(spark, tmp_path, compression):
+    first, second = (COMPRESSORS[compression](part) for part in (b"a\nb", b"c\nd\n"))
+    damaged = {
+        "junk": first + b"junk",
+        "line feed": first + b"\n",
+        "marked": "\ufeff".encode() + first,
+        "second cut": first + second[:-2],
+        "second spoilt": first + second[:4] + bytes(len(second) - 4),
+        "zero bytes": b"",
+    }
+    for name, payload in {"two streams": first + second, **damaged}.items():
+        (tmp_path / name).write_bytes(payload)
+    found = texts_by_file(whole_files(read_lines(spark, tmp_path, compression)))
+    assert found == {"two streams": ["a", "bc", "d"], **dict.fromkeys(damaged, [None])}
+
+
+@pytest.mark.parametrize("pattern", ["", "*"])
+def test_hidden_files_are_marked_and_only_bookkeeping_is_skipped(spark, tmp_path, pattern):
+    hidden = [".y.csv", "_x.csv", "sub/_z.csv"]
+    for name in [*hidden, "a[1].csv", "sub/b.csv", "_SUCCESS", "_bars.draft-0a1b/c", "_more/d"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("line")
+    expected = {"a[1].csv": ["line"], "sub/b.csv": ["line"], "_more": [None]}
+    found = texts_by_file(read_lines(spark, f"{tmp_path}/{pattern}"))
+    assert found == expected | dict.fromkeys(hidden, [None])
+
+
+def test_a_pattern_for_files_does_not_reach_into_folders(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for name in ("a.csv", "old/b.csv"):
+        (tmp_path / name).write_text("line")
+    assert texts_by_file(read_lines(spark, f"{tmp_path}/*.csv")) == {"a.csv": ["line"]}
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, f"{tmp_path}/*.json")
+
+
+def test_archives_are_read_from_storage_that_only_hadoop_reaches(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"line"))
+    (tmp_path / "b.gz").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lines.link./box", tmp_path.as_uri())
+    found = texts_by_file(read_lines(spark, "viewfs://lines/box/*.gz"))
+    assert found == {"a.gz": ["line"], "b.gz": [None]}
 
 
 def test_an_unknown_codec_is_refused(spark):

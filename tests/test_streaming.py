@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts, replays and failures."""
 
+import gzip
 import os
 import random
 from datetime import datetime
@@ -12,7 +13,8 @@ import pytest
 from tests import brute_force
 from tests.helpers import arrow_table, assert_rows, at, frame, stopping_before_commit, tick
 from tickloom import TickColumns, schemas
-from tickloom.sources.lines import watch_lines
+from tickloom.sources.lines import LINE_ORDER_SCHEMA, watch_files
+from tickloom.streaming import changes
 from tickloom.streaming.bars import ClosedBars, LiveBars, RebucketedBars
 from tickloom.streaming.job import watch_ticks
 from tickloom.streaming.monitors import BreakoutAlerts, QuoteGaps
@@ -149,7 +151,7 @@ def test_a_bar_closes_exactly_at_the_watermark_also_before_the_epoch(spark, tmp_
     for number, rows in enumerate(batches):
         pq.write_table(arrow_table(rows, schemas.TICKS), tmp_path / f"{number}.parquet")
         os.utime(tmp_path / f"{number}.parquet", (number + 1, number + 1))
-    job = ClosedBars(spark, tmp_path / "_job", from_year_one=True)
+    job = ClosedBars(spark, tmp_path / "_job")
     job.start(watch_ticks(spark, tmp_path, files_per_batch=1)).awaitTermination()
     assert_rows(job.read(), [(datetime(1969, 12, 31, 23, 45), 1.0, 4.0, 1.0, 4.0, 2, "A")])
 
@@ -171,7 +173,7 @@ def test_a_late_tick_withdraws_an_alert_of_the_next_day(spark, tmp_path):
 
 
 def test_live_bars_take_files_in_any_order_and_quarantine_bad_lines(spark, tmp_path):
-    feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv", instrument_field=None)
+    feed = Feed(spark, tmp_path, LiveBars, watch_files, file_type="csv", instrument_field=None)
     bars = feed.lines("b", "20240310 0000000,2,1,0", "20240310 0000000,1,1,0", "oops")
     assert_rows(bars, [(at(0), 2.0, 2.0, 1.0, 2.0, 2)])
     with stopping_before_commit():
@@ -182,7 +184,7 @@ def test_live_bars_take_files_in_any_order_and_quarantine_bad_lines(spark, tmp_p
 
 
 def test_one_undecodable_line_rejects_its_whole_file(spark, tmp_path):
-    feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv")
+    feed = Feed(spark, tmp_path, LiveBars, watch_files, file_type="csv")
     # The corrupt byte is made up for the test.
     (tmp_path / "inbox" / "bad").write_bytes(b"20240310 0000000,9,1,0,A\n\xe2\r\n")
     assert feed.lines("good", "20240310 0000000,2,1,0,A").first().high == 2
@@ -190,24 +192,96 @@ def test_one_undecodable_line_rejects_its_whole_file(spark, tmp_path):
 
 
 def test_a_file_counts_however_old_its_modification_time(spark, tmp_path):
-    feed = Feed(spark, tmp_path, LiveBars, watch_lines, file_type="csv")
+    feed = Feed(spark, tmp_path, LiveBars, watch_files, file_type="csv")
     feed.lines("new", "20240310 0000000,2,1,0,A")
     (tmp_path / "inbox" / "old").write_text("20240310 0000000,2,1,0,A")
     os.utime(tmp_path / "inbox" / "old", (1, 1))
     assert feed.resume().first().volume == 2
 
 
+def test_a_cut_off_archive_is_quarantined_and_the_stream_goes_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveBars, watch_files, file_type="csv")
+    packed = gzip.compress(b"20240310 0000000,9,1,0,A\n")
+    # The cut is made up for the test.
+    (tmp_path / "inbox" / "cut.gz").write_bytes(packed[:-4])
+    (tmp_path / "inbox" / "whole [1].gz").write_bytes(packed)
+    assert feed.resume().first().volume == 1
+    assert feed.lines("more", "\ufeff20240310 0000000,2,1,0,A", "oops\r").first().volume == 2
+    expected = [("cut.gz", None, "undecodable", None), ("more", 2, "field_count", "oops")]
+    assert_rows(feed.job().quarantined(), expected)
+
+
+def line_frame(spark, name: str, texts: list[str]):
+    rows = [(name, 0, number, text) for number, text in enumerate(texts)]
+    return frame(spark, rows, f"{LINE_ORDER_SCHEMA}, line_text string")
+
+
 def test_a_replayed_batch_of_lines_is_not_counted_twice(spark, tmp_path):
-    row = ("a", 0, "20240310 0000000,2,1,0,A")
-    lines = frame(spark, [row], "file_name string, block bigint, line_text string")
+    lines = line_frame(spark, "a", ["20240310 0000000,2,1,0,A"])
     for _ in range(2):
         job = LiveBars(spark, tmp_path, "csv")
-        job.apply(lines, batch_id=0)
+        job.apply_lines(lines, batch_id=0)
         assert job.read().first().volume == 1
 
 
+def deliver(spark, job, batch_id: int, minutes, price: float) -> None:
+    """Give any job a quote or a bar of symbol A in each of some minutes of the day."""
+    layouts = {
+        LiveBars: "{0:%Y%m%d %H%M%S}0,{1},1,0,A",
+        RebucketedBars: "{0:%Y-%m-%d %H:%M:%S},{1},{1},{1},{1},1,A",
+    }
+    if layout := layouts.get(type(job)):
+        texts = [layout.format(at(60 * minute), price) for minute in minutes]
+        job.apply_lines(line_frame(spark, str(batch_id), texts), batch_id)
+    else:
+        rows = [tick(minute - 9_999 * batch_id, 60 * minute, price) for minute in minutes]
+        job.apply(frame(spark, rows), batch_id)
+
+
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/data/*/*/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "job_type, most_read, written",
+    [
+        (LiveBars, 0, 1),
+        (RebucketedBars, 62, 3),
+        (QuoteArchive, 5, 1),
+        (QuoteGaps, 11, 0),
+        (BreakoutAlerts, 26, 2),
+    ],
+)
+def test_one_tick_on_a_full_day_costs_a_few_rows(
+    spark, tmp_path, monkeypatch, job_type, most_read, written
+):
+    job = job_type(spark, tmp_path, "csv") if job_type is LiveBars else job_type(spark, tmp_path)
+    deliver(spark, job, 0, [*range(1_000), *range(1_000, 1_440, 40)], 1.0)
+    before, counts, current = stored_rows(tmp_path), [], changes.ChangeLog._folded
+
+    def counting(log, stored):
+        counts.append(stored.count())
+        return current(log, stored)
+
+    monkeypatch.setattr(changes.ChangeLog, "_folded", counting)
+    deliver(spark, job, 1, [604], 2.0)
+    assert sum(counts) <= most_read
+    assert stored_rows(tmp_path) - before == written
+
+
+def test_compaction_changes_no_row_and_merges_only_appends_of_one_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MOST_APPENDS", 1)
+    job = RebucketedBars(spark, tmp_path)
+    for batch_id in range(4):
+        deliver(spark, job, batch_id, [0, batch_id + 1], batch_id + 1.0)
+        price, bars = batch_id + 1.0, batch_id + 2
+        assert_rows(job.read(), [(at(0), price, price, 1.0, price, bars, "A", bars)])
+    ages = sorted(folder.name[-1] for folder in (tmp_path / "coarse" / "data").iterdir())
+    assert ages == list("0000112")
+
+
 def test_a_revision_counts_whenever_it_arrives(spark, tmp_path):
-    feed = Feed(spark, tmp_path, RebucketedBars, watch_lines)
+    feed = Feed(spark, tmp_path, RebucketedBars, watch_files)
     feed.lines("b", "2024-03-10 00:00:00,1,9,1,2,50,A", "2024-03-10 00:01:00,2,3,2,3,1,A")
     revised = [(at(0), 1.0, 4.0, 1.0, 3.0, 6, "A", 2)]
     with stopping_before_commit(after=1):

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import FIVE_MINUTES, bar_time_pattern
+from tickloom.functions.times import FIVE_MINUTES, TICK_TIME_PATTERN, bar_time_pattern
 from tickloom.jobs.convert import convert_tick_files
 from tickloom.jobs.rebucket import rebucket_bar_files
 from tickloom.operators.resample import present_bars
@@ -16,7 +16,7 @@ from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sinks.bar_files import ENCODINGS, publish_bars
 from tickloom.sinks.publish import publish_table
-from tickloom.sources.lines import COMPRESSIONS, watch_lines
+from tickloom.sources.lines import COMPRESSIONS, watch_files
 from tickloom.sources.parsing import FILE_TYPES
 from tickloom.streaming.bars import LiveBars
 
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (AnalysisException, FileExistsError, SparkRuntimeException, ValueError) as error:
+    except (AnalysisException, OSError, SparkRuntimeException, ValueError) as error:
         sys.exit(f"tickloom: {error}")
 
 
@@ -43,6 +43,7 @@ def _bars(spark: SparkSession, options: argparse.Namespace) -> None:
         options.instrument_column,
         options.window_seconds,
         source_zone=options.source_zone,
+        time_pattern=options.time_pattern,
         price=F.expr(options.price),
         encoding=options.encoding or "json",
         quarantine=options.quarantine,
@@ -68,7 +69,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job = LiveBars(
         spark, options.output, options.file_type, options.instrument_column, options.window_seconds
     )
-    job.start(watch_lines(spark, options.input), options.every).awaitTermination()
+    job.start(watch_files(spark, options.input), options.every).awaitTermination()
     if options.export:
         bars = present_bars(job.read(), bar_time_pattern(options.window_seconds))
         publish_bars(bars, options.export)
@@ -102,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     bars = commands.add_parser("bars", parents=[batch, window], help="turn tick files into bars")
     bars.add_argument("--source-zone", default="UTC", help="IANA zone of the tick times")
+    bars.add_argument("--time-pattern", default=TICK_TIME_PATTERN, help="Spark datetime pattern")
     bars.add_argument("--price", default="ask", help="SQL expression, e.g. '(ask + bid) / 2'")
     bars.set_defaults(run=_bars)
 

@@ -1,9 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any storage Spark can reach."""
 
-from typing import Self
+import re
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder. Mounted file systems print no path.
+_STATUS = re.compile(r"\{path=(\S+:/.*); isDirectory=(true|false)(?:; length=(\d+))?", re.DOTALL)
+
+
+class Entry(NamedTuple):
+    """One item of a listing."""
+
+    path: str
+    is_folder: bool
+    size: int
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop connectors. It cannot delete."""
@@ -39,18 +51,19 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def has_subfolders(self) -> bool:
-        return self._fs.getContentSummary(self._path).getDirectoryCount() > 1
+    def matches(self) -> list[Entry]:
+        """List what matches this path as a glob pattern."""
+        return self._entries(self._fs.globStatus(self._path))
 
-    def has_matches(self) -> bool:
-        """Tell whether anything matches this path as a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
+    def entries(self) -> list[Entry]:
+        """List this folder."""
+        return self._entries(self._fs.listStatus(self._path))
 
     def children(self) -> list[str]:
         """Return the sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(entry.path.rpartition("/")[2] for entry in self.entries())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -76,3 +89,16 @@ class Location:
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
+
+    def _entries(self, statuses) -> list[Entry]:
+        """Fetch a listing as one text: a call to the JVM for each item would take far longer."""
+        wrap = getattr(self._spark._jvm, "scala.Predef").genericWrapArray
+        printed = wrap(statuses).mkString("\0").split("\0") if statuses else []
+        entries = []
+        for place, match in enumerate(map(_STATUS.search, printed)):
+            if match:
+                entries.append(Entry(match[1], match[2] == "true", int(match[3] or 0)))
+            else:
+                item = statuses[place]
+                entries.append(Entry(item.getPath().toString(), item.isDirectory(), item.getLen()))
+        return entries

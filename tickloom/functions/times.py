@@ -30,8 +30,8 @@ _TICK_TIME_SHAPE = r"\A(?!0000)[0-9]{8} [0-9]{7,12}\z"
 BAR_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 _BAR_TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 
-# Epoch seconds beyond this (about 317 years) are taken for a wrong unit or a broken clock.
-_EPOCH_SECONDS_LIMIT = 1e10
+# The start of year 1 and the end of year 9999, between which Spark's timestamps lie.
+_EPOCH_SECONDS = -62_135_596_800, 253_402_300_799
 _EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -112,13 +112,14 @@ def from_utc_wall_clock(zoneless: ColumnOrName) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """Turn epoch seconds into the instant of the nearest microsecond; null if out of range.
+def from_epoch_seconds(seconds: ColumnOrName, limit: float = math.inf) -> Column:
+    """Turn epoch seconds into the instant of the nearest microsecond.
 
-    Only the fraction is scaled, because scaling the whole value would round twice.
+    The result is null outside the years 1 to 9999, or further than `limit` from the epoch. Only the
+    fraction is scaled, because scaling the whole value would round twice.
     """
     seconds = column(seconds).cast("double")
-    seconds = F.when(F.abs(seconds) <= _EPOCH_SECONDS_LIMIT, seconds)
+    seconds = F.when(seconds.between(*_EPOCH_SECONDS) & (F.abs(seconds) <= limit), seconds)
     whole = F.floor(seconds)
     fraction = round_half_up((seconds - whole) * MICROS_PER_SECOND)
     return F.timestamp_micros(whole * MICROS_PER_SECOND + fraction)
@@ -127,16 +128,18 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
 def parse_time(text: ColumnOrName, pattern: str, zone: str = "UTC") -> Column:
     """Read wall-clock text in a Spark datetime pattern as an instant; null if it is no real time.
 
-    A time that a clock change in `zone` skips or repeats takes the offset before the change.
+    A time that a clock change in `zone` skips or repeats takes the offset before the change. Text
+    in `TICK_TIME_PATTERN` must have exactly that shape: Spark alone would take a sign or year 0.
     """
+    text = column(text)
     as_if_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone)
+    time = as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone)
+    return F.when(text.rlike(_TICK_TIME_SHAPE), time) if pattern == TICK_TIME_PATTERN else time
 
 
 def parse_tick_time(text: ColumnOrName, zone: str = "UTC") -> Column:
     """Read the time of a tick line; null if it is malformed."""
-    text = column(text)
-    return F.when(text.rlike(_TICK_TIME_SHAPE), parse_time(text, TICK_TIME_PATTERN, zone))
+    return parse_time(text, TICK_TIME_PATTERN, zone)
 
 
 def parse_bar_time(text: ColumnOrName, window_seconds: float) -> Column:

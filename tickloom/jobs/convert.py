@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, column
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.times import FIVE_MINUTES, bar_time_pattern
+from tickloom.functions.times import FIVE_MINUTES, TICK_TIME_PATTERN, bar_time_pattern
 from tickloom.jobs.quarantine import set_aside, with_rejection
 from tickloom.operators.ohlcv import merge_bars, partial_bars
 from tickloom.operators.resample import instrument_keys, present_bars, resample
 from tickloom.plans.workspace import checkpoint
 from tickloom.schemas import BAR_FIELDS
 from tickloom.sinks.bar_files import check_encoding, publish_bars
+from tickloom.sources.lines import line_span
 from tickloom.sources.parsing import require_valid
 from tickloom.sources.tick_files import FILE_TICKS, TickFiles
 
@@ -30,6 +31,7 @@ def convert_tick_files(
     window_seconds: float = FIVE_MINUTES,
     *,
     source_zone: str = "UTC",
+    time_pattern: str = TICK_TIME_PATTERN,
     price: ColumnOrName = "ask",
     encoding: str = "json",
     quarantine: str | None = None,
@@ -47,12 +49,14 @@ def convert_tick_files(
             apart. Without one, all ticks form one series.
         window_seconds: The size of the epoch-aligned windows.
         source_zone: The zone whose wall clock the tick times are in. Bar times are UTC.
+        time_pattern: How the tick times are written, such as "yyyy-MM-dd'T'HH:mm:ss.SSS".
         price: "ask", "bid" or any expression over the tick fields.
-        encoding: "json", "csv", "parquet" or "literal".
+        encoding: "json", "csv", "parquet" or "literal". CSV is unquoted, like the input, so an
+            instrument that is null or has a comma or a line feed fails the run.
         quarantine: A folder for invalid lines and undecodable files. Without one they fail the run,
             even if only an unused field is wrong.
     """
-    files = TickFiles(input_pattern, file_type, compression, source_zone)
+    files = TickFiles(input_pattern, file_type, compression, source_zone, time_pattern)
     return convert_deliveries(
         spark,
         [files],
@@ -98,10 +102,9 @@ def convert_deliveries(
     else:
         file = ["delivery", "file_name"]
         columns = replace(columns, price=finite_or_null(column(price).cast("double")))
-        partials = partial_bars(
-            with_rejection(parsed), window_seconds, [*keys, *file, "rejection"], columns
-        )
+        lines, groups = with_rejection(parsed), [*keys, *file, "block", "rejection"]
+        partials = partial_bars(lines, window_seconds, groups, columns, measures=line_span())
         accepted = set_aside(checkpoint(partials), quarantine, file).where("volume > 0")
         bars = merge_bars(accepted, ["timestamp", *keys]).select(*BAR_FIELDS, *keys)
     presented = present_bars(bars, time_pattern).toDF(*BAR_FIELDS, *names)
-    return publish_bars(presented, output, encoding)
+    return publish_bars(presented, output, encoding, quoted=False)

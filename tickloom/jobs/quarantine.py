@@ -7,11 +7,12 @@ aggregate, which is far smaller than the text, is stored and then read for both
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.plans.joins import lookup_join
 from tickloom.sinks.publish import publish_table
+from tickloom.sources.lines import line_shift
 from tickloom.sources.parsing import invalid_lines, parse_ticks
 
 
@@ -29,16 +30,29 @@ def with_rejection(parsed: DataFrame) -> DataFrame:
 def set_aside(rows: DataFrame, quarantine: str, file: Sequence[str] = ("file_name",)) -> DataFrame:
     """Publish the rows with a `rejection` to the quarantine, and return the others.
 
-    `rows` are read twice, so checkpoint or cache them. A file that is not UTF-8 throughout
-    contributes nothing; `file` names the columns that identify one.
+    `rows` are groups of lines within a `block`, with their `line_span`, from which each bad line's
+    number in its file is worked out. They are read several times, so checkpoint or cache them. A
+    file that cannot be read whole is listed once and contributes nothing; `file` names the columns
+    that identify one.
     """
-    rejected = rows.where(F.col("rejection").isNotNull()).select(*file, "rejection.*")
-    listed = publish_table(rejected.hint("rebalance"), quarantine)
-    damaged = listed.where(F.col("reason") == "undecodable").select(*file)
+    is_damage = F.col("rejection").isNotNull() & F.col("rejection.line_text").isNull()
+    blocks = rows.groupBy(*file, "block").agg(
+        F.min("first_line").alias("first_line"),
+        F.max("last_line").alias("last_line"),
+        F.bool_or(is_damage).alias("is_damaged"),
+    )
+    is_damaged = F.bool_or("is_damaged").over(Window.partitionBy(*file)).alias("is_damaged")
+    blocks = blocks.select(*file, "block", line_shift(file).alias("shift"), is_damaged)
+    rejected = rows.where(F.col("rejection").isNotNull()).join(blocks, [*file, "block"])
+    number = (F.col("rejection.line_id") + F.col("shift")).alias("line_id")
+    rejected = rejected.where(is_damage | ~F.col("is_damaged"))
+    rejected = rejected.select(*file, number, "rejection.reason", "rejection.line_text")
+    listed = publish_table(rejected.distinct(), quarantine)
+    damaged = listed.where(F.col("line_text").isNull()).select(*file)
     accepted = rows.where(F.col("rejection").isNull()).drop("rejection")
     if damaged.isEmpty():
         return accepted
-    return lookup_join(accepted, damaged.distinct(), file, "left_anti")
+    return lookup_join(accepted, damaged, file, "left_anti")
 
 
 def diagnose_tick_lines(

@@ -10,7 +10,7 @@ from tickloom.operators.suppliers import latest_revisions
 from tickloom.plans.workspace import checkpoint
 from tickloom.schemas import BAR_FIELDS
 from tickloom.sinks.bar_files import check_encoding, publish_bars
-from tickloom.sources.lines import read_lines
+from tickloom.sources.lines import line_span, read_lines
 from tickloom.sources.parsing import check_file_type, parse_bars, require_valid
 
 
@@ -45,8 +45,9 @@ def rebucket_bar_files(
     if quarantine is None:
         accepted = require_valid(parsed)
     else:
-        per_file = latest_revisions(with_rejection(parsed), [*keys, "file_name", "rejection"])
-        accepted = set_aside(checkpoint(per_file), quarantine)
+        groups = [*keys, "file_name", "block", "rejection"]
+        per_block = latest_revisions(with_rejection(parsed), groups, line_span())
+        accepted = set_aside(checkpoint(per_block), quarantine)
     bars = rebucket(latest_revisions(accepted, keys), from_seconds, to_seconds, keys)
     presented = present_bars(bars, bar_time_pattern(to_seconds)).toDF(*BAR_FIELDS, *names)
-    return publish_bars(presented, output, encoding)
+    return publish_bars(presented, output, encoding, quoted=False)

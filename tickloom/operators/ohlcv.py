@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, column
 from tickloom.functions.times import window_micros, window_start
+from tickloom.plans.joins import lookup_join
+from tickloom.plans.workspace import checkpoint
 
 # The fields of a partial bar, each with the aggregate that merges it.
 PARTIAL_FIELDS = {
@@ -36,7 +38,7 @@ class TickColumns:
         price: A column or any expression, such as the mean of bid and ask.
         tie_break: Columns of any sortable type.
         sequence: A non-null integer column that, together with `tie_break`, differs between ticks
-            unless they are copies. None if there is no such column; aggregation then has to sort.
+            unless they are copies. None if there is no such column; ticks are then read twice.
     """
 
     time: str = "ts"
@@ -76,45 +78,48 @@ def partial_bars(
     keys: Sequence[str],
     columns: TickColumns = CAPTURED,
     totals: Mapping[str, Column] | None = None,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Reduce ticks to a few partial bars per `keys` and window, which starts at `timestamp`.
 
     A tick with a null price adds only to `totals`, further columns that are summed per bar.
+    `measures` are any other named aggregates.
 
     Spark sorts the input of an aggregate that holds structs. To keep this pass over the ticks a
     hash aggregate, a tick's offset in its window and the low bits of its sequence number are packed
     into one long. The high bits and the tie-break columns, which rarely vary inside a bar, join the
     grouping key instead, and `merge_bars` settles them.
     """
-    totals = totals or {}
+    price, micros = column(columns.price).cast("double"), F.unix_micros(columns.time)
+    summary = [
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.count(price).alias("volume"),
+        *(F.sum(amount).alias(name) for name, amount in (totals or {}).items()),
+        *measures,
+    ]
     if columns.sequence is None:
-        start = window_start(columns.time, window_seconds).alias("timestamp")
-        amounts = [amount.alias(name) for name, amount in totals.items()]
-        return ticks.select(start, *keys, *single_tick_bar(columns), *amounts)
+        return _summaries_and_edges(ticks, window_seconds, keys, columns, summary)
 
     width = window_micros(window_seconds)
     bits = 63 - width.bit_length()
     mask = F.lit((1 << bits) - 1)
-    price, micros = column(columns.price).cast("double"), F.unix_micros(columns.time)
     offset, sequence = F.pmod(micros, F.lit(width)), F.col(columns.sequence).cast("long")
     low_bits = sequence.bitwiseAND(mask)
     earliest = F.when(price.isNotNull(), F.shiftleft(offset, bits) + low_bits)
     latest = F.when(price.isNotNull(), F.shiftleft(-offset, bits) + low_bits)
 
+    ends = {
+        "_earliest": F.min(earliest),
+        "_latest": F.min(latest),
+        "_open": F.min_by(price, earliest),
+        "_close": F.min_by(price, latest),
+    }
     packed = ticks.groupBy(
         (micros - offset).alias("_start"),
         (sequence - low_bits).alias("_high_bits"),
         *dict.fromkeys([*keys, *columns.tie_break]),
-    ).agg(
-        F.min(earliest).alias("_earliest"),
-        F.min(latest).alias("_latest"),
-        F.min_by(price, earliest).alias("_open"),
-        F.min_by(price, latest).alias("_close"),
-        F.max(price).alias("high"),
-        F.min(price).alias("low"),
-        F.count(price).alias("volume"),
-        *(F.sum(amount).alias(name) for name, amount in totals.items()),
-    )
+    ).agg(*(end.alias(name) for name, end in ends.items()), *summary)
 
     def unpack(rank: str, origin: Column, winning_price: str) -> Column:
         number = (F.col("_high_bits") + F.col(rank).bitwiseAND(mask)).alias(columns.sequence)
@@ -126,13 +131,29 @@ def partial_bars(
         *keys,
         unpack("_earliest", F.col("_start"), "_open").alias("first_tick"),
         unpack("_latest", -F.col("_start"), "_close").alias("last_tick"),
-        "high",
-        "low",
-        "volume",
-        *totals,
+        *packed.columns[-len(summary) :],
     )
 
 
+def _summaries_and_edges(
+    ticks: DataFrame,
+    window_seconds: float,
+    keys: Sequence[str],
+    columns: TickColumns,
+    summary: Sequence[Column],
+) -> DataFrame:
+    """Hash-aggregate all but open and close, then fetch the ticks at each bar's two ends."""
+    start = window_start(columns.time, window_seconds).alias("timestamp")
+    time = F.when(column(columns.price).isNotNull(), F.col(columns.time))
+    ends = F.array(F.min(time), F.max(time)).alias("_ends")
+    bars = checkpoint(ticks.groupBy(start, *keys).agg(ends, *summary))
+    instants = bars.select(*keys, F.explode("_ends")).select(F.xxhash64("*").alias("_instant"))
+    marked = ticks.withColumn("_instant", F.xxhash64(*keys, columns.time))
+    edges = lookup_join(marked, instants, ["_instant"], "left_semi")
+    edges = edges.select(start, *keys, *single_tick_bar(columns)).drop("volume")
+    return edges.unionByName(bars.drop("_ends"), allowMissingColumns=True)
+
+
 def merge_bars(partials: DataFrame, keys: Sequence[ColumnOrName], *measures: Column) -> DataFrame:
     """Merge partial bars into one bar per `keys`, with any further aggregate `measures`.
 

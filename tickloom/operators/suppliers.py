@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.rollups import rebucket
@@ -10,11 +10,17 @@ from tickloom.schemas import BAR_FIELDS, OHLCV
 from tickloom.sources.lines import LINE_ORDER
 
 
-def latest_revisions(bar_lines: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Keep, of the valid lines for one bar, the last by file name and position."""
+def latest_revisions(
+    bar_lines: DataFrame, keys: Sequence[str] = ("symbol",), measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Keep, of the valid lines for one bar, the last by file name and position.
+
+    `measures` are further aggregates over all the bar's lines.
+    """
     order = [name for name in LINE_ORDER if name not in keys]
     last = F.max(F.struct(*order, *OHLCV)).alias("last")
-    return bar_lines.groupBy("timestamp", *keys).agg(last).select("timestamp", *keys, "last.*")
+    bars = bar_lines.groupBy("timestamp", *keys).agg(last, *measures)
+    return bars.select("*", "last.*").drop("last")
 
 
 def reconcile(own: DataFrame, supplied: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -1,5 +1,6 @@
 """Selecting, checking and labelling ticks, row by row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,12 @@ def select_columns(rows: DataFrame, names: Sequence[str], absent_type: str = "st
     return rows.withColumns(absent).select(*names)
 
 
-def with_doubles(rows: DataFrame, *names: str) -> DataFrame:
-    """Read the named text columns as finite doubles, in place; null where one is malformed."""
-    return rows.withColumns({name: parse_decimal(name) for name in names})
+def with_doubles(rows: DataFrame, *names: str, strict: bool = False) -> DataFrame:
+    """Read the named text columns as finite doubles, in place.
+
+    A malformed or missing value becomes null, or with `strict` fails the job.
+    """
+    return _converted(rows, {name: parse_decimal(name) for name in names}, strict)
 
 
 def with_parsed_time(
@@ -57,18 +61,35 @@ def with_parsed_time(
     pattern: str,
     time_column: str | None = None,
     zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
-    """Read a text column as an instant, in place or renamed to `time_column`; null if malformed."""
-    time_column = time_column or text_column
-    timed = rows.withColumn(time_column, times.parse_time(text_column, pattern, zone))
-    return timed if time_column == text_column else timed.drop(text_column)
+    """Read a text column as an instant, in place or renamed to `time_column`.
+
+    A malformed or missing time becomes null, or with `strict` fails the job.
+    """
+    timed = _converted(rows, {text_column: times.parse_time(text_column, pattern, zone)}, strict)
+    if time_column in (None, text_column):
+        return timed
+    return timed.withColumn(time_column, F.col(text_column)).drop(text_column)
+
+
+def _converted(rows: DataFrame, values: dict[str, Column], strict: bool) -> DataFrame:
+    """A strict check is a filter, so that it holds even if the column is never used."""
+    for name, value in values.items() if strict else ():
+        message = F.format_string("Malformed %s: %s", F.lit(name), name)
+        rows = rows.where(F.when(value.isNotNull(), True).otherwise(F.raise_error(message)))
+    return rows.withColumns(values)
 
 
 def with_event_time(
-    rows: DataFrame, epoch_column: str, time_column: str = "ts", drop_source: bool = False
+    rows: DataFrame,
+    epoch_column: str,
+    time_column: str = "ts",
+    drop_source: bool = False,
+    limit: float = math.inf,
 ) -> DataFrame:
-    """Set `time_column` from a column of epoch seconds, to the nearest microsecond."""
-    timed = rows.withColumn(time_column, times.from_epoch_seconds(epoch_column))
+    """Set `time_column` from epoch seconds, to the nearest microsecond; null beyond `limit`."""
+    timed = rows.withColumn(time_column, times.from_epoch_seconds(epoch_column, limit))
     return timed.drop(epoch_column) if drop_source and epoch_column != time_column else timed
 
 

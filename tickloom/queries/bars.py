@@ -70,12 +70,14 @@ RESAMPLE_EVENT_VALUES_SQL = f"""
 
 def arrival_time_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-minute bars as a live consumer saw them: by the time each tick arrived."""
-    arrivals = with_event_time(read_ticks(spark, sf_dir), "recv_epoch")
+    # An arrival over 300 years from 1970 comes from a wrong unit or a broken clock.
+    arrivals = with_event_time(read_ticks(spark, sf_dir), "recv_epoch", limit=1e10)
     return resample(arrivals, FIVE_MINUTES, "symbol")
 
 
 _ARRIVALS = f"""(
-    SELECT *, {sql.ARRIVAL_MICROS} AS us FROM ticks WHERE isfinite(ask) AND us IS NOT NULL)"""
+    SELECT *, {sql.ARRIVAL_MICROS} AS us
+    FROM ticks WHERE isfinite(ask) AND abs(recv_epoch) <= 1e10)"""
 ARRIVAL_TIME_BARS_SQL = f"SELECT * FROM {sql.bars(_ARRIVALS)}"
 
 

@@ -17,7 +17,7 @@ ROLLED_UP = (
     ' arg_max("close", "timestamp") AS "close", sum(volume)::BIGINT AS volume'
 )
 ARRIVAL_MICROS = """
-    CASE WHEN abs(recv_epoch) <= 1e10
+    CASE WHEN recv_epoch BETWEEN -62135596800 AND 253402300799
          THEN floor(recv_epoch)::BIGINT * 1000000
               + round((recv_epoch - floor(recv_epoch)) * 1e6)::BIGINT END"""
 FILE_ORDER = "file_name, line_id"

@@ -1,6 +1,7 @@
 """Bar files in four encodings, each of which reads back without loss.
 
 "literal" lines are Python dictionaries: {'timestamp': '2024-03-01 17:00:00', 'open': 1.5, ...}.
+CSV needs quotes to hold any text. Unquoted, it is the dialect that the file jobs read.
 """
 
 from uuid import uuid4
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from tickloom.sinks.publish import publishing
+from tickloom.sources.lines import read_lines
 
 ENCODINGS = ("json", "csv", "parquet", "literal")
 
@@ -29,26 +31,42 @@ def check_encoding(encoding: str) -> None:
         raise ValueError(f"The encoding must be one of {ENCODINGS}: {encoding!r}")
 
 
-def publish_bars(bars: DataFrame, folder: str, encoding: str = "json") -> DataFrame:
-    """Publish bars as a folder of files in their column order, and return what was written."""
+def publish_bars(
+    bars: DataFrame, folder: str, encoding: str = "json", quoted: bool = True
+) -> DataFrame:
+    """Publish bars as a folder of files in their column order, and return what was written.
+
+    CSV that is not `quoted` fails on a value that is null or has a comma or a line feed.
+    """
     check_encoding(encoding)
     with publishing(bars.sparkSession, folder) as draft:
         if encoding == "json":
             bars.write.json(draft, ignoreNullFields=False)
-        elif encoding == "csv":
+        elif encoding == "csv" and quoted:
             bars.write.options(**_CSV_DIALECT).csv(draft)
+        elif encoding == "csv":
+            bars.select(_unquoted_line(bars.schema)).write.text(draft)
         elif encoding == "parquet":
             bars.write.parquet(draft)
         else:
             bars.select(_dictionary_literal(bars.schema)).write.text(draft)
-    return read_published_bars(bars.sparkSession, folder, bars.schema, encoding)
+    return read_published_bars(bars.sparkSession, folder, bars.schema, encoding, quoted)
 
 
 def read_published_bars(
-    spark: SparkSession, folder: str, schema: StructType | str, encoding: str = "json"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    encoding: str = "json",
+    quoted: bool = True,
 ) -> DataFrame:
     """Read a folder written by `publish_bars`."""
     check_encoding(encoding)
+    if encoding == "csv" and not quoted:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        texts = F.split("line_text", ",")
+        values = (texts[n].cast(field.dataType).alias(field.name) for n, field in enumerate(fields))
+        return read_lines(spark, folder).select(*values)
     if encoding == "literal":
         as_json = F.regexp_replace("value", _BARE_NONE, "$1null")
         bar = F.from_json(as_json, schema, {"allowSingleQuotes": "true", "mode": "FAILFAST"})
@@ -61,13 +79,27 @@ def read_published_bars(
     return reader.load(str(folder))
 
 
+def _unquoted_line(schema: StructType) -> Column:
+    """Join the values by commas. A last CR is doubled, as one belongs to the line's end."""
+    line = F.concat_ws(",", *map(_text, schema))
+    texts = F.array(*map(_text, schema))
+    is_unfit = F.exists(texts, lambda text: text.isNull() | text.rlike("[,\n]"))
+    refusal = F.raise_error(F.format_string("Unquoted CSV cannot hold %s", F.to_json(texts)))
+    ending = F.when(line.endswith("\r"), "\r").otherwise("")
+    return F.when(is_unfit, refusal).otherwise(F.concat(line, ending))
+
+
+def _text(field: StructField) -> Column:
+    return F.col("`" + field.name.replace("`", "``") + "`").cast("string")
+
+
 def _dictionary_literal(schema: StructType) -> Column:
     entries = [F.concat_ws(": ", _quoted(F.lit(field.name)), _literal(field)) for field in schema]
     return F.concat(F.lit("{"), F.concat_ws(", ", *entries), F.lit("}"))
 
 
 def _literal(field: StructField) -> Column:
-    text = F.col("`" + field.name.replace("`", "``") + "`").cast("string")
+    text = _text(field)
     value = text if isinstance(field.dataType, NumericType) else _quoted(text)
     return F.when(text.isNull(), "None").otherwise(value)
 

@@ -5,14 +5,15 @@ partitions in place cannot promise that: a run may stop between two partitions,
 and the note that the load is done. So each update writes its partitions to a new folder, and then
 one small file that lists the current folders and the progress made:
 
-    data/update=<id>/<column>=<value>/*.parquet
+    data/update=<id>-<times compacted>/<column>=<value>/*.parquet
     commits/0000000007.json
 
 A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -26,7 +27,8 @@ from tickloom.files import Location
 class StoredTable:
     """A table under `root`, divided by one date or integer column of its `schema`.
 
-    `settings`, such as the window size, must be the same every time the table is opened.
+    `settings`, such as the window size, must be the same every time the table is opened. Files are
+    sorted by the columns `sorted_by`, so that filters on those can skip most of a file.
 
     Attributes:
         progress: Whatever the latest update recorded about the input applied so far.
@@ -39,8 +41,9 @@ class StoredTable:
         schema: str,
         divided_by: str = "day",
         settings: dict[str, Any] | None = None,
+        sorted_by: Sequence[str] = (),
     ):
-        self._spark, self._divided_by = spark, divided_by
+        self._spark, self._divided_by, self._sorted_by = spark, divided_by, sorted_by
         self._schema = StructType.fromDDL(schema)
         self._data = Location(spark, f"{root}/data")
         self._commits = Location(spark, f"{root}/commits")
@@ -65,11 +68,7 @@ class StoredTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current rows of some or all partitions. Later updates do not affect them."""
         wanted = self._folders if partitions is None else partitions
-        data = str(self._data)
-        paths = [f"{data}/{folder}" for value in wanted for folder in self._folders.get(value, [])]
-        reader = self._spark.read.schema(self._schema)
-        rows = reader.option("basePath", data).parquet(*paths) if paths else reader.parquet()
-        return rows.select(*self._schema.names)
+        return self._read([folder for value in wanted for folder in self._folders.get(value, [])])
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, **progress: Any) -> None:
         """Make `rows` the whole content of `partitions`, and record `progress` in the same step."""
@@ -80,10 +79,23 @@ class StoredTable:
         """Add `rows`, and record `progress` in the same step."""
         self._update(dict(self._folders), rows, progress)
 
-    def compact(self, most_folders: int) -> None:
-        """Rewrite the partitions that appends have spread over more than `most_folders`."""
-        if scattered := [k for k, folders in self._folders.items() if len(folders) > most_folders]:
-            self.replace(scattered, self.read(scattered))
+    def compact(
+        self, most_folders: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge, through `fold`, a partition's folders of one age if it has over `most_folders`.
+
+        New folders are merged only with each other, so a row is rewritten just a few times.
+        """
+        for age in count():
+            merged = set()
+            for folders in self._folders.values():
+                if len(peers := [name for name in folders if f"-{age}/" in name]) > most_folders:
+                    merged.update(peers)
+            if not merged:
+                return
+            kept = {k: [name for name in v if name not in merged] for k, v in self._folders.items()}
+            rows = fold(self._read(sorted(merged)))
+            self._update({k: v for k, v in kept.items() if v}, rows, {}, age + 1)
 
     def unused_folders(self) -> list[str]:
         """List replaced and abandoned data, which may be removed while no job uses the table."""
@@ -95,10 +107,19 @@ class StoredTable:
             if folder not in in_use
         ]
 
-    def _update(self, folders: dict[str, list[str]], rows: DataFrame, progress: dict) -> None:
-        update = f"update=u{uuid4().hex[:12]}"
+    def _read(self, folders: list[str]) -> DataFrame:
+        data, reader = str(self._data), self._spark.read.schema(self._schema)
+        paths = [f"{data}/{folder}" for folder in folders]
+        rows = reader.option("basePath", data).parquet(*paths) if paths else reader.parquet()
+        return rows.select(*self._schema.names)
+
+    def _update(
+        self, folders: dict[str, list[str]], rows: DataFrame, progress: dict, age: int = 0
+    ) -> None:
+        update = f"update=u{uuid4().hex[:12]}-{age}"
         balanced = rows.select(*self._schema.names).hint("rebalance", self._divided_by)
-        balanced.write.partitionBy(self._divided_by).parquet(str(self._data / update))
+        ordered = balanced.sortWithinPartitions(self._divided_by, *self._sorted_by)
+        ordered.write.partitionBy(self._divided_by).parquet(str(self._data / update))
         for value, folder in self._written(update).items():
             folders[value] = [*folders.get(value, []), folder]
 

@@ -1,126 +1,110 @@
 """Decompressing files on the executors.
 
 Spark's text source picks the codec from the file name alone, and can only fail on a damaged archive
-or keep the lines before the damage. Here the caller may name the codec, and a damaged file yields a
-single line with null text and nothing else.
+or keep the lines before the damage. Here it supplies the bytes as they are, so the caller may name
+the codec, and damage is marked by a last line with null text.
 """
 
 import bz2
-import gzip
-import io
-import re
+import codecs
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
-from typing import BinaryIO
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CODEC_BY_EXTENSION = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate"}
-IN_MEMORY_BYTES = 256 * 1024 * 1024
 
-_CHUNK_BYTES = 8 * 1024 * 1024
-_LINES_PER_SHARE = 100_000
-_LINES = "file_name string, line_id bigint, line_text string"
+_DECOMPRESSORS = {
+    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS + 16),
+    "bzip2": bz2.BZ2Decompressor,
+    "deflate": zlib.decompressobj,
+}
+_BLOCK_BYTES = 1024 * 1024
+_BLOCKS = pa.schema({"file_name": pa.string(), "block": pa.int64(), "text": pa.string()})
 
 
 class _DamagedFile(Exception):
-    """The bytes are not UTF-8 text in the expected codec. Storage errors are not this."""
+    """The bytes are not UTF-8 text in the expected codec."""
 
 
-def decompress_lines(files: DataFrame, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
-    """Turn `binaryFile` rows that have a `file_name` and a `codec` into lines numbered from 1.
+def decompress_lines(records: DataFrame) -> DataFrame:
+    """Turn archives into `file_name`, `block`, `line_id` and `line_text`.
 
-    A file above `in_memory_bytes` is streamed from storage instead of being loaded. Only one task
-    can decompress it, so its lines are then shared out for the far costlier parsing.
+    `records` has `file_name`, `codec`, `size` and each `record` of a file, its bytes up to the next
+    LF, in order and in one partition. No archive is ever held whole. Only one task can decompress
+    it, so its blocks of lines are then shared out for the far costlier parsing.
     """
-    is_small = F.col("_metadata.file_size") <= in_memory_bytes
-    small = files.where(is_small).select("file_name", "codec", F.col("content").alias("source"))
-    large = files.where(~is_small).select("file_name", "codec", F.col("path").alias("source"))
-    share = F.floor(F.col("line_id") / _LINES_PER_SHARE)
-    shared = large.mapInArrow(_decompress, _LINES).repartition("file_name", share)
-    return small.mapInArrow(_decompress, _LINES).union(shared)
-
-
-def open_file_system(path: str) -> tuple[FileSystem, str]:
-    """Resolve one of Spark's qualified paths inside a task, where Hadoop is out of reach."""
-    scheme, host, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
-    scheme = "s3" if scheme == "s3a" else scheme
-    file_system, root = FileSystem.from_uri(f"{scheme}://{host or ''}/")
-    return file_system, root.rstrip("/") + rest
+    blocks = records.mapInArrow(_decompress, "file_name string, block bigint, text string")
+    lines = F.posexplode_outer(F.split("text", "\n")).alias("line_id", "line_text")
+    shared = blocks.repartition("file_name", "block").select("file_name", "block", lines)
+    return shared.withColumn("line_id", F.coalesce("line_id", F.lit(0)).cast("long") + 1)
 
 
 def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ready, held = [], 0
+    for (name, codec, size), parts in groupby(_parts(batches), itemgetter(0)):
+        packed = _exact_bytes(map(itemgetter(1), parts), size)
+        for block, text in enumerate(_line_blocks(_unpack(packed, codec))):
+            ready.append({"file_name": name, "block": block, "text": text})
+            held += len(text or name)
+            if held >= _BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(ready, _BLOCKS)
+                ready, held = [], 0
+    yield pa.RecordBatch.from_pylist(ready, _BLOCKS)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Join runs of one file's records again, each followed by LF."""
     for batch in batches:
-        for file in batch.to_pylist():
-            first = 1
-            for lines in _all_or_nothing(partial(_read_lines, file["source"], file["codec"])):
-                yield pa.record_batch(
-                    {
-                        "file_name": pa.repeat(file["file_name"], len(lines)),
-                        "line_id": np.arange(first, first + len(lines)),
-                        "line_text": pa.array(lines, pa.string()),
-                    }
-                )
-                first += len(lines)
-
-
-def _all_or_nothing(read: Callable[[], Iterator[list[str]]]) -> Iterator[list[str | None]]:
-    """Check a file to its end before giving any of it. A long one is read twice, not held."""
-    chunks = read()
-    try:
-        head = list(islice(chunks, 4))
-        further = sum(1 for _ in chunks)
-    except _DamagedFile:
-        return iter([[None]])
-    return read() if further else iter(head)
-
-
-def _read_lines(source: bytes | str, codec: str) -> Iterator[list[str]]:
-    """Yield a file's lines chunk by chunk. A line ends in LF, CRLF or the end of the file."""
-    if isinstance(source, bytes):
-        stream = io.BytesIO(source)
-    else:
-        file_system, path = open_file_system(source)
-        stream = file_system.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES)
-    unfinished = b""
+        ends = pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            file = tuple(batch[name][start].as_py() for name in ("file_name", "codec", "size"))
+            yield file, b"\n".join([*batch["record"][start:end].to_numpy(False), b""])
+
+
+def _exact_bytes(parts: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Drop the last LF if the file did not have it, and check that no byte went missing."""
+    for part in parts:
+        yield part[:size]
+        size -= len(part)
+    if size not in (0, -1):
+        raise _DamagedFile
+
+
+def _unpack(packed: Iterable[bytes], codec: str) -> Iterator[bytes]:
+    """Decompress stream after stream. Nothing else may follow one, but for gzip's zero padding."""
+    stream, padding = None, b""
+    for data in packed:
+        while stream or (data := data.lstrip(padding)):
+            stream = stream or _DECOMPRESSORS[codec]()
+            try:
+                chunk = stream.decompress(data, _BLOCK_BYTES)
+            except (OSError, zlib.error) as error:
+                raise _DamagedFile from error
+            yield chunk
+            if stream.eof:
+                data, stream, padding = stream.unused_data, None, b"\0" * (codec == "gzip")
+            elif not ((data := getattr(stream, "unconsumed_tail", b"")) or chunk):
+                break
+    if stream:
+        raise _DamagedFile
+
+
+def _line_blocks(chunks: Iterable[bytes]) -> Iterator[str | None]:
+    """Yield runs of whole lines joined by LF, and then None if the file turns out to be damaged."""
+    decode, unfinished = codecs.getincrementaldecoder("utf-8-sig")().decode, b""
     try:
-        with stream:
-            for chunk in _decompressed_chunks(stream, codec):
-                finished, line_end, unfinished = (unfinished + chunk).rpartition(b"\n")
-                if line_end:
-                    yield (finished + line_end).decode().replace("\r\n", "\n").split("\n")[:-1]
-        if unfinished:
-            yield [unfinished.decode()]
-    except (EOFError, UnicodeDecodeError, gzip.BadGzipFile, zlib.error) as error:
-        raise _DamagedFile from error
-    except OSError as error:
-        # The bzip2 module has no error type of its own.
-        if error.args == ("Invalid data stream",):
-            raise _DamagedFile from error
-        raise
-
-
-def _decompressed_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
-    if codec == "deflate":
-        return _inflate(stream)
-    if codec == "gzip":
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    elif codec == "bzip2":
-        stream = bz2.BZ2File(stream)
-    return iter(partial(stream.read, _CHUNK_BYTES), b"")
-
-
-def _inflate(stream: BinaryIO) -> Iterator[bytes]:
-    inflater = zlib.decompressobj()
-    while not inflater.eof:
-        packed = inflater.unconsumed_tail or stream.read(_CHUNK_BYTES)
-        chunk = inflater.decompress(packed, _CHUNK_BYTES)
-        if not (packed or chunk):
-            raise EOFError("The compressed stream is cut off")
-        yield chunk
+        for chunk in chunks:
+            finished, line_end, unfinished = (unfinished + chunk).rpartition(b"\n")
+            if line_end:
+                yield decode(finished + b"\n").replace("\r\n", "\n")[:-1]
+        if (last := decode(unfinished + b"\n")) != "\n":
+            yield last.replace("\r\n", "\n")[:-1]
+    except (_DamagedFile, UnicodeDecodeError):
+        yield None

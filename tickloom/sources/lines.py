@@ -1,26 +1,43 @@
 """Text files as a table of lines that remembers their order.
 
 Lines have the columns `file_name` (relative to the folder that was asked for), `block`, `line_id`
-and `line_text`. Sorting by the first three gives file order. The text is null where a file could
-not be decoded.
+and `line_text`. Sorting by the first three gives file order, and `line_id` counts up by one within
+a block. A line ends in LF, CRLF, or the end of the file with or without CR. A byte order mark at
+the start of a file is not part of it.
+
+A line with null text says that its file cannot be read whole, whatever other lines it has given.
+Every byte comes through Spark's text source, so a file's size changes none of this.
 """
 
 import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tickloom.files import Location
-from tickloom.sources.archives import CODEC_BY_EXTENSION, IN_MEMORY_BYTES, decompress_lines
+from tickloom.files import Entry, Location
+from tickloom.plans.joins import lookup_join
+from tickloom.plans.workspace import checkpoint
+from tickloom.sources.archives import CODEC_BY_EXTENSION, decompress_lines
 
 LINE_ORDER = ("file_name", "block", "line_id")
 LINE_ORDER_SCHEMA = "file_name string, block bigint, line_id bigint"
 COMPRESSIONS = ("auto", "uncompressed", *CODEC_BY_EXTENSION.values())
 
-# Extensions that Spark's text source cannot be told to read as they are.
-_DECOMPRESSED_BY_SPARK = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
-_SHORT_FILE_BYTES = 16 * 1024 * 1024
+# Spark cannot read a file or folder whose name starts with an underscore or a dot.
+HIDDEN_NAME = r"(?:\A|/)[._][^/]*\Z"
+
+# What Spark, Hadoop and this library leave beside the data that they write.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_PUBLISHED|_temporary|_spark_metadata|\..*\.crc|_.*\.(draft|replaced)-[0-9a-f]+"
+)
+# Extensions that Spark's text source decompresses unless it is given a codec that does nothing.
+_CODEC_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _WILDCARD = re.compile(r"[*?\[{]")
 
 
@@ -31,40 +48,31 @@ def check_compression(compression: str | None) -> str:
     return compression or "auto"
 
 
-def read_lines(
-    spark: SparkSession,
-    pattern: str,
-    compression: str | None = "auto",
-    in_memory_bytes: int = IN_MEMORY_BYTES,
-) -> DataFrame:
-    """Read the lines of a file, a folder or all files that match a glob pattern.
+def read_lines(spark: SparkSession, pattern: str, compression: str | None = "auto") -> DataFrame:
+    """Read the lines of a file, of all below a folder, or of all that match a glob pattern.
 
     With "auto", files ending in .gz, .bz2 or .deflate are decompressed and the others are plain.
     Any other compression holds for all files, whatever they are called. Long plain files are split
-    between tasks; in all other files `line_id` is the line's number.
+    between tasks. An archive of no bytes, and anything with a `HIDDEN_NAME`, gives one null line.
     """
     compression, pattern = check_compression(compression), str(pattern)
-    file_name = _relative_name(spark, pattern)
-    extension = F.substring_index("_metadata.file_name", ".", -1)
-    codec = F.lit(compression)
-    if compression == "auto":
-        matches = (F.when(extension == ending, name) for ending, name in CODEC_BY_EXTENSION.items())
-        codec = F.coalesce(*matches, F.lit("uncompressed"))
-
-    def decompressed(archives: DataFrame) -> DataFrame:
-        archives = archives.select("*", file_name, codec.alias("codec"))
-        return table_lines(decompress_lines(archives, in_memory_bytes))
-
-    listing = _listing_options(spark, pattern)
-    files = spark.read.load(format="binaryFile", **listing)
-    if compression not in ("auto", "uncompressed"):
-        return decompressed(files)
-    has_codec_name = F.lower(extension).isin(*_DECOMPRESSED_BY_SPARK)
-    is_short = F.col("_metadata.file_size") <= min(in_memory_bytes, _SHORT_FILE_BYTES)
-    texts = spark.read.load(format="text", lineSep="\n", **listing)
-    long_lines = number_lines(_text_lines(texts.where(~has_codec_name & ~is_short), file_name))
-    short_lines = _whole_file_lines(files.where(~has_codec_name & is_short), file_name)
-    return long_lines.union(short_lines).union(decompressed(files.where(has_codec_name)))
+    matches = Location(spark, pattern).matches()
+    if not matches:
+        raise FileNotFoundError(f"Nothing matches {pattern}")
+    root = _root(spark, pattern)
+    if _WILDCARD.search(pattern) or not matches[0].is_folder:
+        files = list(_files_among(spark, matches))
+        source = _listing(pattern, matches)
+    else:
+        files, source = list(_files_among(spark, root.entries())), {"path": pattern}
+
+    def is_lost(file: Entry) -> bool:
+        is_archive = _codec(_ending(file.path), compression) != "uncompressed"
+        return _is_hidden(file) or (is_archive and not file.size)
+
+    endings = {_ending(file.path) for file in files if not is_lost(file)}
+    lost = [file.path.removeprefix(str(root)).lstrip("/") for file in files if is_lost(file)]
+    return _read(spark, source, root, endings, compression, lost)
 
 
 def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -73,17 +81,53 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of the files that appear below a folder. Pass batches to `number_lines`."""
-    reader = folder_watcher(spark, files_per_batch)
-    files = reader.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    return _text_lines(files, _relative_name(spark, str(folder)))
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the `path` of each file that appears below `folder`. Pass batches to `read_arrivals`.
+
+    Hidden names, under which uploads stay out of sight until they are complete, are passed over.
+    So are files of no bytes.
+    """
+    reader = folder_watcher(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
+    files = reader.load(str(folder), recursiveFileLookup=True)
+    return files.select("path", F.lit(str(folder)).alias("folder"))
+
+
+def read_arrivals(batch: DataFrame) -> DataFrame:
+    """Read one batch of `watch_files` just as `read_lines` would read those files."""
+    spark, files = batch.sparkSession, batch.collect()
+    if not files:
+        return _null_lines(spark, [])
+    source = {"path": [_escaped(file.path) for file in files]}
+    endings = {_ending(file.path) for file in files}
+    return _read(spark, source, _root(spark, files[0].folder), endings, "auto", [])
+
+
+def whole_files(lines: DataFrame) -> DataFrame:
+    """Reduce each file that cannot be read whole to a single null line."""
+    lines = checkpoint(lines)
+    marks = lines.where("line_text IS NULL").dropDuplicates(["file_name"])
+    others = lookup_join(lines, marks.select("file_name"), ["file_name"], "left_anti")
+    return others.unionByName(marks)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add a `line_id` that rises within each block, to lines that come straight from a scan."""
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return numbered.select(*LINE_ORDER, "line_text")
+    """Make `line_id` each line's number in its file, from 1, at the cost of storing the lines."""
+    lines = checkpoint(lines)
+    spans = lines.groupBy("file_name", "block").agg(*line_span())
+    shifts = spans.select("file_name", "block", line_shift(["file_name"]).alias("shift"))
+    shifted = lookup_join(lines, shifts, ["file_name", "block"])
+    return shifted.withColumn("line_id", F.col("line_id") + F.col("shift")).select(*lines.columns)
+
+
+def line_span() -> list[Column]:
+    """Return the aggregates that give a group's `first_line` and `last_line`."""
+    return [F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line")]
+
+
+def line_shift(file: Sequence[str]) -> Column:
+    """Over the `line_span` of each block, give what turns its `line_id` into a line number."""
+    so_far = Window.partitionBy(*file).orderBy("block")
+    return F.sum(F.col("last_line") - F.col("first_line") + 1).over(so_far) - F.col("last_line")
 
 
 def table_lines(rows: DataFrame) -> DataFrame:
@@ -91,43 +135,115 @@ def table_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.lit(0).cast("long")).select(*LINE_ORDER, "line_text")
 
 
-def _whole_file_lines(files: DataFrame, file_name: Column) -> DataFrame:
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    parts = F.split(F.regexp_replace(text, "\r\n", "\n"), "\n").alias("parts")
-    count = F.array_size("parts") - (F.element_at("parts", -1) == "").cast("int")
-    numbered = F.posexplode_outer(F.slice("parts", 1, count)).alias("place", "line_text")
-    lines = files.select(file_name, parts).select("file_name", numbered)
-    return table_lines(lines.withColumn("line_id", F.coalesce("place", F.lit(0)).cast("long") + 1))
+def _read(
+    spark: SparkSession,
+    source: dict,
+    root: Location,
+    endings: set[str],
+    compression: str,
+    lost: list[str],
+) -> DataFrame:
+    """Scan the files of each ending that occurs, since a scan can pass only one ending through."""
+    plain, packed = [], []
+    for ending in sorted(endings):
+        records, codec = _records(spark, source, root, ending), _codec(ending, compression)
+        if codec == "uncompressed":
+            plain.append(records.select(*LINE_ORDER, _line_text(F.col("value"))))
+            continue
+        if not ending:
+            # Spark takes these for plain files and may have split them.
+            records = records.repartition("file_name").sortWithinPartitions(*LINE_ORDER)
+        record = F.col("value").cast("binary").alias("record")
+        packed.append(records.select("file_name", F.lit(codec).alias("codec"), "size", record))
+    if packed:
+        plain.append(decompress_lines(reduce(DataFrame.union, packed)))
+    if lost or not plain:
+        plain.append(_null_lines(spark, lost))
+    return reduce(DataFrame.union, plain)
+
+
+def _records(spark: SparkSession, source: dict, root: Location, ending: str) -> DataFrame:
+    """Read the bytes between LFs, as `value`, from the files with one `_ending`."""
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    if ending:
+        # The name of this option differs between Hadoop's plain and shaded builds.
+        option = getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION
+        reader = reader.option("io.compression.codecs", _PASSTHROUGH).option(option, ending.lower())
+    file_name, own_name = _relative_name(root), F.col("_metadata.file_name")
+    extension = F.substring_index(own_name, ".", -1)
+    has_ending = F.lower(extension).isin(*_CODEC_ENDINGS) & own_name.contains(".")
+    is_wanted = own_name.endswith(f".{ending}") if ending else ~has_ending
+    if "pathGlobFilter" in source:
+        is_wanted &= ~file_name.contains("/")
+    return (
+        reader.load(format="text", **source)
+        .where(is_wanted)
+        .select(
+            file_name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_size").alias("size"),
+            "value",
+        )
+    )
 
 
-def _text_lines(files: DataFrame, file_name: Column) -> DataFrame:
-    text = F.col("value")
+def _line_text(text: Column) -> Column:
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return files.select(
-        file_name,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(F.is_valid_utf8(text), bare).alias("line_text"),
-    )
+    return F.when(F.is_valid_utf8(text), bare).alias("line_text")
+
+
+def _null_lines(spark: SparkSession, file_names: list[str]) -> DataFrame:
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(file_names, pa.string())}))
+    return table_lines(files.selectExpr("file_name", "1L AS line_id", "string(NULL) AS line_text"))
+
+
+def _ending(path: str) -> str:
+    """Return a file's extension if it names a codec, and else nothing."""
+    extension = path.rpartition(".")[2]
+    return extension if extension.lower() in _CODEC_ENDINGS else ""
+
+
+def _codec(ending: str, compression: str) -> str:
+    return CODEC_BY_EXTENSION.get(ending, "uncompressed") if compression == "auto" else compression
 
 
-def _listing_options(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """Turn a pattern within one flat folder into a filter: Spark lists every match on its own."""
+def _is_hidden(entry: Entry) -> bool:
+    return bool(re.search(HIDDEN_NAME, entry.path))
+
+
+def _files_among(spark: SparkSession, entries: list[Entry]) -> Iterator[Entry]:
+    """Yield the files among and below `entries`. A hidden folder stands for all that is in it."""
+    for entry in entries:
+        if entry.is_folder and not _is_hidden(entry):
+            yield from _files_among(spark, Location(spark, entry.path).entries())
+        elif not _BOOKKEEPING.fullmatch(entry.path.rpartition("/")[2]):
+            yield entry
+
+
+def _listing(pattern: str, matches: list[Entry]) -> dict:
+    """Turn a pattern for files of one folder into a filter: Spark lists every match on its own."""
     folder, _, name = pattern.rpartition("/")
     is_filter = folder and _WILDCARD.search(name) and not _WILDCARD.search(folder)
-    if is_filter and Location(spark, pattern).has_matches():
-        if not Location(spark, folder).has_subfolders():
-            return {"path": folder, "pathGlobFilter": name}
-    return {"path": pattern}
+    if is_filter and not any(match.is_folder for match in matches):
+        return {"path": folder, "pathGlobFilter": name}
+    return {"path": [_escaped(match.path) for match in matches if not _is_hidden(match)]}
 
 
-def _relative_name(spark: SparkSession, pattern: str) -> Column:
-    """Name each file by its path below the deepest folder of `pattern` that has no wildcard."""
+def _escaped(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def _root(spark: SparkSession, pattern: str) -> Location:
+    """Return the deepest folder of `pattern` that has no wildcard."""
     fixed, *wild = _WILDCARD.split(pattern, maxsplit=1)
     root = Location(spark, fixed + "_" if wild else fixed)
-    if wild or not root.is_folder():
-        root = root.parent
+    return root.parent if wild or not root.is_folder() else root
+
+
+def _relative_name(root: Location) -> Column:
     prefix = root.escaped_path.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     name = F.substr(path, F.instr(path, prefix) + len(prefix))
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains("%"), unescaped).otherwise(name).alias("file_name")
+    return F.when(path.contains("%"), unescaped).otherwise(name)

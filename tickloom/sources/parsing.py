@@ -16,7 +16,7 @@ from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.json_text import has_keys, is_json_string, json_object
 from tickloom.functions.numbers import parse_count, parse_decimal
 from tickloom.schemas import PRICES, TICK_FIELDS
-from tickloom.sources.lines import LINE_ORDER
+from tickloom.sources.lines import HIDDEN_NAME, LINE_ORDER
 
 FILE_TYPES = ("json", "csv")
 
@@ -39,7 +39,8 @@ def split_fields(
     """
     check_file_type(file_type)
     text = F.col("line_text")
-    reason = F.when(text.isNull(), "undecodable").when(text == "", "blank")
+    unread = F.when(F.col("file_name").rlike(HIDDEN_NAME), "hidden_name").otherwise("undecodable")
+    reason = F.when(text.isNull(), unread).when(text == "", "blank")
     if file_type == "csv":
         split = lines.withColumn("fields", F.split(text, ","))
         values = [F.get("fields", place).alias(name) for place, name in enumerate(required)]
@@ -61,14 +62,15 @@ def parse_ticks(
     instrument_field: str | None = None,
     optional: Sequence[str] = (),
     source_zone: str = "UTC",
+    time_pattern: str = times.TICK_TIME_PATTERN,
 ) -> DataFrame:
     """Add `timestamp`, `ask`, `bid`, `volume`, the `optional` text fields and `reason` to lines.
 
     With an `instrument_field`, a fifth CSV field or a JSON key, its verbatim value is `symbol`.
-    Times are wall-clock times in `source_zone`.
+    Times are wall-clock times in `source_zone`, written in a Spark `time_pattern`.
     """
     parsers = dict.fromkeys(TICK_FIELDS, parse_decimal)
-    parsers["timestamp"] = partial(times.parse_tick_time, zone=source_zone)
+    parsers["timestamp"] = partial(times.parse_time, pattern=time_pattern, zone=source_zone)
     required = [*parsers, *filter(None, [instrument_field])]
     split = split_fields(lines, file_type, required, optional)
     return _typed(split, parsers, instrument_field, optional)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.times import zone_names
+from tickloom.functions.times import TICK_TIME_PATTERN, zone_names
 from tickloom.operators.ohlcv import TickColumns
 from tickloom.sources.lines import check_compression, read_lines
 from tickloom.sources.parsing import check_file_type, parse_ticks, require_valid
@@ -22,12 +22,14 @@ class TickFiles:
         file_type: "json" for one object per line, or "csv".
         compression: "auto" (by extension), "uncompressed", "gzip", "bzip2" or "deflate".
         source_zone: The IANA zone whose wall clock the times are in.
+        time_pattern: How the times are written, as a Spark datetime pattern without a zone.
     """
 
     pattern: str
     file_type: str = "json"
     compression: str | None = "auto"
     source_zone: str = "UTC"
+    time_pattern: str = TICK_TIME_PATTERN
 
     def __post_init__(self) -> None:
         check_file_type(self.file_type)
@@ -38,7 +40,8 @@ class TickFiles:
     def parse(self, spark: SparkSession, instrument_field: str | None = None) -> DataFrame:
         """Return every line with its typed fields and, if it is invalid, the `reason`."""
         lines = read_lines(spark, self.pattern, self.compression)
-        return parse_ticks(lines, self.file_type, instrument_field, source_zone=self.source_zone)
+        clock = {"source_zone": self.source_zone, "time_pattern": self.time_pattern}
+        return parse_ticks(lines, self.file_type, instrument_field, **clock)
 
     def read(self, spark: SparkSession, instrument_field: str | None = None) -> DataFrame:
         """Return ticks laid out as `FILE_TICKS`. Any invalid line fails the job that uses them."""

@@ -1,5 +1,7 @@
 """Bars from streams of ticks, of tick lines and of bar lines."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +14,6 @@ from tickloom.operators.ohlcv import (
     merge_bars,
     partial_bars,
     partial_schema,
-    with_open_and_close,
 )
 from tickloom.operators.resample import Instrument, instrument_keys, resample_windows
 from tickloom.operators.rollups import rebucket, require_multiple
@@ -21,27 +22,18 @@ from tickloom.operators.ticks import usable_ticks
 from tickloom.plans.workspace import cached
 from tickloom.schemas import BAR_FIELDS, BARS, SERIES_BARS
 from tickloom.session import session_settings
-from tickloom.sinks.table import StoredTable
-from tickloom.sources.lines import LINE_ORDER_SCHEMA, number_lines
+from tickloom.sources.lines import LINE_ORDER_SCHEMA, line_span, read_arrivals
 from tickloom.sources.parsing import check_file_type, parse_bars, parse_ticks
 from tickloom.sources.tick_files import FILE_TICKS
 from tickloom.streaming.job import MergingJob, StreamingJob
 
 _MICROS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800 * times.MICROS_PER_SECOND
+_LINE_GROUPS = ["symbol", "file_name", "block", "rejection"]
 
 
-def merge_batch(table: StoredTable, partials: DataFrame, batch_id: int) -> list[str]:
-    """Merge a batch's partial bars into their days of `table`, once, and return those days."""
-    merged_id = table.progress.get("batch", -1)
-    if batch_id < merged_id:
-        raise ValueError(f"The table is at batch {merged_id}: the stream's progress has been lost")
-    partials = partials.withColumn("day", times.utc_date("timestamp"))
-    days = table.partitions_of(partials)
-    if days and batch_id > merged_id:
-        stored = table.read(days)
-        together = stored.union(partials.select(*stored.columns))
-        table.replace(days, merge_bars(together, ["timestamp", "symbol", "day"]), batch=batch_id)
-    return days
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial bars into one per symbol and window."""
+    return merge_bars(partials, ["timestamp", "symbol"])
 
 
 class ClosedBars(StreamingJob):
@@ -51,9 +43,9 @@ class ClosedBars(StreamingJob):
     that come for it afterwards are dropped. State is one row per open window and instrument.
     Instrument columns are written as text.
 
-    Spark's watermark starts at 1970, which makes all earlier ticks late. With `from_year_one`,
-    times are moved on by whole windows while they pass through it; progress reports then show them
-    so.
+    Spark's watermark starts at 1970, which would make all earlier ticks late. So times are moved
+    on by whole windows while they pass through it, and progress reports show them so. Turn off
+    `from_year_one` for true times in those reports, if no tick is that old.
     """
 
     def __init__(
@@ -64,7 +56,7 @@ class ClosedBars(StreamingJob):
         wait_seconds: float = times.MINUTE,
         instrument: Instrument = "symbol",
         columns: TickColumns = CAPTURED,
-        from_year_one: bool = False,
+        from_year_one: bool = True,
     ):
         super().__init__(spark, folder)
         self._window_seconds, self._wait_seconds = window_seconds, wait_seconds
@@ -96,7 +88,14 @@ class ClosedBars(StreamingJob):
 
 
 class LineJob(MergingJob):
-    """A job on a stream of lines, which sets the invalid ones aside batch by batch."""
+    """A job on the stream of `watch_files`, which sets bad lines and files aside batch by batch."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply_lines(read_arrivals(batch), batch_id)
+
+    @abstractmethod
+    def apply_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Merge the lines of one batch of files."""
 
     def quarantined(self) -> DataFrame:
         """Return the invalid lines of all batches so far."""
@@ -121,27 +120,28 @@ class LiveBars(LineJob):
         super().__init__(spark, folder, window=times.window_micros(window_seconds))
         self._file_type, self._instrument_field = file_type, instrument_field
         self._window_seconds = window_seconds
-        self._bars = self._table("bars", partial_schema(LINE_ORDER_SCHEMA))
+        schema = partial_schema(LINE_ORDER_SCHEMA)
+        self._bars = self._log("bars", schema, F.col("timestamp"), merge_partials)
 
     def read(self) -> DataFrame:
         keys = ["symbol"] if self._instrument_field else []
-        return with_open_and_close(self._bars.read()).select(*BAR_FIELDS, *keys)
+        return self._bars.read().select(*BAR_FIELDS, *keys)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_ticks(number_lines(batch), self._file_type, self._instrument_field)
+    def apply_lines(self, lines: DataFrame, batch_id: int) -> None:
+        parsed = with_rejection(parse_ticks(lines, self._file_type, self._instrument_field))
         if not self._instrument_field:
             parsed = parsed.withColumn("symbol", F.lit(None).cast("string"))
-        keys = ["symbol", "file_name", "rejection"]
-        partials = partial_bars(with_rejection(parsed), self._window_seconds, keys, FILE_TICKS)
+        seconds = self._window_seconds
+        partials = partial_bars(parsed, seconds, _LINE_GROUPS, FILE_TICKS, measures=line_span())
         with cached(partials):
-            merge_batch(self._bars, self._set_aside(partials, batch_id), batch_id)
+            self._bars.append(self._set_aside(partials, batch_id), batch_id)
 
 
 class RebucketedBars(LineJob):
     """Keeps coarse bars current from a stream of fine bar lines that may revise earlier ones.
 
     A revision can lower a high, so the standing fine bars are stored too, each with its place in
-    file order, and the coarse bars of touched days are rolled up from them afresh.
+    file order, and the coarse bars of touched slots are rolled up from them afresh.
     """
 
     def __init__(
@@ -156,23 +156,20 @@ class RebucketedBars(LineJob):
         require_multiple(from_seconds, to_seconds)
         super().__init__(spark, folder, from_seconds=from_seconds, to_seconds=to_seconds)
         self._file_type, self._from_seconds, self._to_seconds = file_type, from_seconds, to_seconds
-        self._fine = self._table("fine", f"{BARS}, {LINE_ORDER_SCHEMA}")
-        self._coarse = self._table("coarse", f"{BARS}, bars bigint")
+        start = times.window_start("timestamp", to_seconds)
+        self._fine = self._log("fine", f"{BARS}, {LINE_ORDER_SCHEMA}", start, latest_revisions)
+        self._coarse = self._revisable("coarse", f"{BARS}, bars bigint", start)
 
     def read(self) -> DataFrame:
         """Return the coarse bars, each with the number of fine `bars` in it."""
-        return self._coarse.read().drop("day")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_bars(number_lines(batch), self._file_type, self._from_seconds)
-        per_file = latest_revisions(with_rejection(parsed), ["symbol", "file_name", "rejection"])
-        day = times.utc_date(times.window_start("timestamp", self._to_seconds))
-        keys = ["symbol", "day"]
-        with cached(per_file):
-            arrived = self._set_aside(per_file, batch_id).withColumn("day", day)
-            days = self._fine.partitions_of(arrived)
-            together = self._fine.read(days).unionByName(arrived)
-            self._fine.replace(days, latest_revisions(together, keys))
-        fine, counted = self._fine.read(days), [F.count("*").alias("bars")]
-        coarse = rebucket(fine, self._from_seconds, self._to_seconds, keys, counted)
-        self._coarse.replace(days, coarse)
+        return self._coarse.read()
+
+    def apply_lines(self, lines: DataFrame, batch_id: int) -> None:
+        parsed = with_rejection(parse_bars(lines, self._file_type, self._from_seconds))
+        with cached(latest_revisions(parsed, _LINE_GROUPS, line_span())) as per_block:
+            arrived = self._set_aside(per_block, batch_id)
+            slots = self._fine.slots_of(arrived)
+            self._fine.append(arrived, batch_id)
+        fine, counted = self._fine.read(slots), [F.count("*").alias("bars")]
+        coarse = rebucket(fine, self._from_seconds, self._to_seconds, "symbol", counted)
+        self._coarse.revise(self._coarse.read(slots), coarse, batch_id)

@@ -1,13 +1,14 @@
 """What the streaming jobs share: their source of ticks, their triggers and their checkpoints."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom import schemas
-from tickloom.sinks.table import StoredTable
 from tickloom.sources.lines import folder_watcher
+from tickloom.streaming.changes import ChangeLog, RevisableRows
 
 
 def watch_ticks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ class StreamingJob(ABC):
 
 
 class MergingJob(StreamingJob):
-    """A job whose state is tables divided by day, which each batch is merged into.
+    """A job whose state is tables divided by day, to which each batch adds its changes.
 
     The tables remember the job's `settings` and refuse to be continued with others.
     """
@@ -57,6 +58,10 @@ class MergingJob(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*self._COLUMNS).writeStream.foreachBatch(self.apply)
 
-    def _table(self, name: str, schema: str) -> StoredTable:
-        root = f"{self._folder}/{name}"
-        return StoredTable(self._spark, root, f"{schema}, day date", settings=self._settings)
+    def _log(
+        self, name: str, schema: str, time: Column, fold: Callable[[DataFrame], DataFrame]
+    ) -> ChangeLog:
+        return ChangeLog(self._spark, f"{self._folder}/{name}", schema, time, self._settings, fold)
+
+    def _revisable(self, name: str, schema: str, time: Column) -> RevisableRows:
+        return RevisableRows(self._spark, f"{self._folder}/{name}", schema, time, self._settings)

@@ -1,20 +1,22 @@
 """Findings about a tick stream that later ticks may take back: quote gaps and breakouts."""
 
-from datetime import date
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators.indicators import breakouts
-from tickloom.operators.ohlcv import partial_bars, partial_schema, with_open_and_close
+from tickloom.operators.ohlcv import partial_bars, partial_schema
 from tickloom.operators.ticks import priced_ticks, usable_ticks
 from tickloom.plans.workspace import cached
-from tickloom.streaming.bars import merge_batch
+from tickloom.streaming.bars import merge_partials
+from tickloom.streaming.changes import SLOT_SECONDS
 from tickloom.streaming.job import MergingJob
 
 # Epoch microseconds that stand for the open ends of the time line.
 _ALWAYS, _FOR_EVER = -(2**61), 2**61
+_LAST_DAY = "9999-12-31 00:00:00Z"
 _ALERT = "timestamp timestamp, symbol string, direction string, close double, level double"
 
 
@@ -23,8 +25,8 @@ class QuoteGaps(MergingJob):
 
     The gaps are their own state. The silences before a symbol's first tick and after its last are
     stored too, so any new tick either falls into a stored silence and splits it, or changes
-    nothing. Silences are filed under the day they end, so a batch leaves alone all days before its
-    first.
+    nothing. Silences are filed under the time they end. A batch reads those that overlap its own
+    span of time, and writes only those that it changes.
     """
 
     _COLUMNS = ("symbol", "ts", "ask")
@@ -32,7 +34,8 @@ class QuoteGaps(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, longest_silence_seconds: float = 1_800):
         super().__init__(spark, folder, silence=times.window_micros(longest_silence_seconds))
         self._seconds = longest_silence_seconds
-        self._silences = self._table("gaps", "symbol string, since bigint, until bigint")
+        end = F.least(F.timestamp_micros("until"), F.lit(_LAST_DAY).cast("timestamp"))
+        self._silences = self._revisable("gaps", "symbol string, since bigint, until bigint", end)
 
     def read(self) -> DataFrame:
         is_between_ticks = (F.col("since") > _ALWAYS) & (F.col("until") < _FOR_EVER)
@@ -50,12 +53,14 @@ class QuoteGaps(MergingJob):
         heard = named.groupBy("symbol", times.window_start("ts", self._seconds)).agg(
             F.unix_micros(F.min("ts")).alias("first"),
             F.unix_micros(F.max("ts")).alias("last"),
-            times.utc_date(F.min("ts")).alias("day"),
         )
         with cached(heard):
-            if touched := self._silences.partitions_of(heard):
-                days = [day for day in self._silences.partitions if day >= touched[0]]
-                self._silences.replace(days, self._split(self._silences.read(days), heard))
+            first, last = heard.agg(F.min("first"), F.max("last")).first()
+            if first is not None:
+                later = self._silences.read_from(first // times.window_micros(SLOT_SECONDS))
+                # A symbol's last silence tells that it has been heard before.
+                near = later.where((F.col("since") < last) | (F.col("until") == _FOR_EVER))
+                self._silences.revise(near, self._split(near, heard), batch_id)
 
     def _split(self, silences: DataFrame, heard: DataFrame) -> DataFrame:
         """Add the stretches between stored silences to the new ones, and find what stays silent.
@@ -71,15 +76,14 @@ class QuoteGaps(MergingJob):
         earlier = Window.partitionBy("symbol").orderBy("first")
         since = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         pauses = stretches.select("symbol", since.alias("since"), F.col("first").alias("until"))
-        day = F.least(times.utc_date(F.timestamp_micros("until")), F.lit(date.max))
         is_long = F.col("until") - F.col("since") > times.window_micros(self._seconds)
-        return pauses.where(is_long).withColumn("day", day)
+        return pauses.where(is_long)
 
 
 class BreakoutAlerts(MergingJob):
     """Keeps a table of the bars that close outside their symbol's range of the time before.
 
-    After each batch, the alerts of every day that a changed bar lies in or looks into are derived
+    After each batch, the alerts of every slot that a changed bar lies in or looks into are derived
     afresh from the stored bars, which also withdraws those that no longer hold.
     """
 
@@ -96,24 +100,19 @@ class BreakoutAlerts(MergingJob):
             raise ValueError("The lookback must be between one window and one day")
         super().__init__(spark, folder, window=window_seconds, lookback=lookback_seconds)
         self._window_seconds, self._lookback_seconds = window_seconds, lookback_seconds
-        self._bars = self._table("bars", partial_schema())
-        self._alerts = self._table("alerts", _ALERT)
+        self._bars = self._log("bars", partial_schema(), F.col("timestamp"), merge_partials)
+        self._alerts = self._revisable("alerts", _ALERT, F.col("timestamp"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("day")
+        return self._alerts.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         partials = partial_bars(priced_ticks(batch), self._window_seconds, ["symbol"])
         with cached(partials):
-            changed = merge_batch(self._bars, partials, batch_id)
-        days = _with_adjacent(changed, 1)
-        bars = with_open_and_close(self._bars.read(_with_adjacent(days, -1)))
+            changed = self._bars.slots_of(partials)
+            self._bars.append(partials, batch_id)
+        reach = range(math.ceil(self._lookback_seconds / SLOT_SECONDS) + 1)
+        slots = {slot + step for slot in changed for step in reach}
+        bars = self._bars.read({slot - step for slot in slots for step in reach})
         alerts = breakouts(bars, self._window_seconds, self._lookback_seconds)
-        alerts = alerts.withColumn("day", times.utc_date("timestamp"))
-        self._alerts.replace(days, alerts.where(F.col("day").cast("string").isin(days)))
-
-
-def _with_adjacent(days: list[str], step: int) -> list[str]:
-    ordinals = {date.fromisoformat(day).toordinal() + step for day in days}
-    adjacent = (date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal())
-    return sorted({*days, *map(str, adjacent)})
+        self._alerts.revise(self._alerts.read(slots), self._alerts.within(alerts, slots), batch_id)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import QUOTE_IDENTITY
 from tickloom.operators.ticks import usable_ticks
-from tickloom.plans.workspace import checkpoint
+from tickloom.plans.workspace import cached
 from tickloom.sinks.table import StoredTable
 from tickloom.streaming.job import MergingJob, StreamingJob
 
@@ -22,29 +21,26 @@ _LATEST = (
 class QuoteArchive(MergingJob):
     """Archives each quote exactly once, however late it comes and however often it is re-sent.
 
-    A batch is checked against the archived days it touches, and only new quotes are appended.
+    A batch is checked against the archived slots it touches, and only new quotes are appended.
     """
 
     _COLUMNS = QUOTE_IDENTITY
 
-    def __init__(self, spark: SparkSession, folder: str, most_appends_per_day: int = 64):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._archive = self._table("quotes", _QUOTE)
-        self._most_appends_per_day = most_appends_per_day
+        self._archive = self._log("quotes", _QUOTE, F.col("ts"), lambda quotes: quotes)
 
     def read(self) -> DataFrame:
-        return self._archive.read().drop("day")
+        return self._archive.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = {"bid": finite_or_null("bid"), "volume": finite_or_null("volume")}
-        quotes = usable_ticks(batch).select(*QUOTE_IDENTITY)
-        quotes = quotes.withColumns({**cleaned, "day": utc_date("ts")})
-        known = self._archive.read(self._archive.partitions_of(quotes))
+        quotes = usable_ticks(batch).select(*QUOTE_IDENTITY).withColumns(cleaned)
+        known = self._archive.read(self._archive.slots_of(quotes))
         marked = quotes.withColumn("is_known", F.lit(False))
         marked = marked.unionByName(known.withColumn("is_known", F.lit(True)))
         sightings = marked.groupBy(*quotes.columns).agg(F.bool_or("is_known").alias("is_known"))
-        self._archive.append(sightings.where("NOT is_known"))
-        self._archive.compact(self._most_appends_per_day)
+        self._archive.append(sightings.where("NOT is_known"), batch_id)
 
 
 class LatestQuotes(StreamingJob):
@@ -74,10 +70,11 @@ class LatestQuotes(StreamingJob):
         rows = latest.select("symbol", "feed", "quote.*", "tick_count", shard)
         return rows.writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(changed)
-        shards = self._quotes.partitions_of(changed)
-        stored = self._quotes.read(shards)
-        is_same = [stored[name].eqNullSafe(changed[name]) for name in ("symbol", "feed")]
-        unchanged = stored.join(changed, is_same, "left_anti")
-        self._quotes.replace(shards, unchanged.unionByName(changed))
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark cannot cache rows that still have the sort order of the aggregate's state.
+        with cached(batch.repartition(self._shards, "shard")) as changed:
+            shards = self._quotes.partitions_of(changed)
+            stored = self._quotes.read(shards)
+            is_same = [stored[name].eqNullSafe(changed[name]) for name in ("symbol", "feed")]
+            unchanged = stored.join(changed, is_same, "left_anti")
+            self._quotes.replace(shards, unchanged.unionByName(changed))
