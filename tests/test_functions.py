@@ -2,13 +2,17 @@
 
 import math
 from datetime import date, datetime
+from functools import partial
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from tickloom.functions import numbers, times
+from tickloom.functions.columns import scan
 from tickloom.functions.symbols import canonical_symbol
+from tickloom.operators.ticks import with_doubles, with_parsed_time
 
 
 def evaluate(spark, expression, value, value_type):
@@ -109,10 +113,37 @@ def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     ],
 )
 def test_epoch_seconds_round_to_the_nearest_microsecond(spark, seconds, micros):
+    converted = F.unix_micros(times.from_epoch_seconds("x", limit=1e10))
+    assert evaluate(spark, converted, seconds, "double") == micros
+
+
+@pytest.mark.parametrize("seconds, micros", [(1.1e10, 11 * 10**15), (-1e300, None)])
+def test_without_a_limit_every_possible_epoch_counts(spark, seconds, micros):
     converted = F.unix_micros(times.from_epoch_seconds("x"))
     assert evaluate(spark, converted, seconds, "double") == micros
 
 
+@pytest.mark.parametrize("text", ["00000301 1139478", "+120240301 1139478", None])
+def test_a_malformed_cast_is_null_or_fails_even_if_unused(spark, text):
+    rows = frame(spark, [("20240301 1139478", "1.5"), (text, text)], "time string, ask string")
+    casts = [
+        (partial(with_parsed_time, rows, "time", times.TICK_TIME_PATTERN, "ts"), "ts"),
+        (partial(with_doubles, rows, "ask"), "ask"),
+    ]
+    for (cast, name), value in zip(casts, [datetime(2024, 3, 1, 11, 39, 47, 800_000), 1.5]):
+        assert rows_of(cast().select(name)) == [(value,), (None,)]
+        with pytest.raises(Exception, match="Malformed"):
+            cast(strict=True).count()
+    assert with_doubles(rows.limit(1), "ask", strict=True).first().ask == 1.5
+
+
+def test_a_scan_gives_every_state_whatever_the_length(spark):
+    lists = [list(range(1, size + 1)) for size in (0, 1, 2, 7, 8, 9, 27, 200_000)]
+    states = scan("x", F.lit(0).cast("long"), lambda total, item: total + item)
+    found = rows_of(frame(spark, [(items,) for items in lists], "x array<long>").select(states))
+    assert found == [([0, *accumulate(items)],) for items in lists]
+
+
 def test_decimals_follow_the_plain_grammar(spark):
     valid = {" +1.5 ": 1.5, "-.5": -0.5, "2.": 2.0, "1E+2": 100.0, "007": 7.0, "1e-999": 0.0}
     invalid = ["", " ", ".", "1e", "nan", "Infinity", "1e999", "1.5d", "0x1p3", "1_0", "\t1", "1\n"]

@@ -6,10 +6,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import data_folder, plan_of
+from tests.helpers import data_folder, frame, plan_of, tick
+from tickloom.operators.ohlcv import TickColumns, partial_bars
+from tickloom.plans.joins import skew_join
 from tickloom.plans.workspace import new_work_folder
-from tickloom.queries import activity, bars, cleaning, labels, lines
+from tickloom.queries import activity, bars, cleaning, labels, lines, markets, quotes
 from tickloom.queries.catalog import all_queries
+from tickloom.session import session_settings
 
 WITH_PYTHON_TASKS = {"range_bars", "thin_ticks", "return_correlations", "garch_volatility_fit"}
 
@@ -26,6 +29,37 @@ def test_ticks_are_pruned_filtered_and_hash_aggregated_before_any_shuffle(spark,
     assert "ReadSchema: struct<seq:bigint,ts:timestamp,ask:double,symbol:string>" in first_stage
 
 
+@pytest.mark.parametrize(
+    "query", [bars.window_bars, bars.window_bars_by_instrument, quotes.best_quote_snapshots]
+)
+def test_ticks_are_not_sorted(spark, folder, query):
+    first_stage = plan_of(query(spark, folder)).split("Exchange")[-1]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
+def test_without_a_sequence_only_the_ticks_at_the_ends_of_bars_are_sorted(spark):
+    ticks = frame(spark, [tick(0, second // 2, 1.0) for second in range(1_200)])
+    assert partial_bars(ticks, 300, ["symbol"], TickColumns(sequence=None)).count() == 2 * (1 + 4)
+
+
+@pytest.mark.parametrize("query", [activity.tick_count_bars, markets.cross_rate_bars])
+def test_after_the_counting_pass_ticks_are_scanned_once(spark, folder, query):
+    assert plan_of(query(spark, folder)).count("FileScan") == 1
+
+
+def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, settings):
+        joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 90_000 and "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("query", [activity.quoted_size_bars, cleaning.spike_filtered_bars])
 def test_both_passes_over_ordered_ticks_share_one_shuffle(spark, folder, query):
     result = query(spark, folder)

@@ -72,3 +72,19 @@ def test_notices_update_insert_and_delete_bars(spark, tmp_path):
     for _ in range(2):
         history.restate(ticks, frame(spark, notices, schemas.CORRECTIONS))
         assert_rows(history.read(), expected)
+
+
+def test_only_the_ticks_of_touched_bars_are_aggregated(spark, tmp_path, monkeypatch):
+    ticks = frame(spark, [tick(seq, 30 * seq, 1.0, "AB"[seq % 2]) for seq in range(500)])
+    history, aggregated = BarHistory(spark, tmp_path), []
+    history.build(ticks)
+
+    def recording(rows, *settings):
+        aggregated.extend(row.seq for row in rows.collect())
+        return resample(rows, *settings)
+
+    monkeypatch.setattr("tickloom.jobs.history.resample", recording)
+    notice = (1, 14, "cancel", None, None, at(0))
+    history.restate(ticks, frame(spark, [notice], schemas.CORRECTIONS))
+    assert sorted(aggregated) == [10, 12, 14, 16, 18]
+    assert_rows(history.read(), resample(ticks.where("seq <> 14"), 300, "symbol"))

@@ -22,7 +22,26 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def scan(items: ColumnOrName, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Fold an array from the left and return every state, starting with `initial`."""
+    """Fold an array from the left and return every state, starting with `initial`.
+
+    Appending a state copies all before it. So only the states between short runs of items are
+    gathered in one array, and each run is then filled in on its own.
+    """
+
+    def by_runs(values: Column) -> Column:
+        length = F.ceil(F.cbrt(F.size(values) + 1))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), length)
+        runs = F.transform(starts, lambda start: F.slice(values, start, length))
+        entering = _states(runs, initial, lambda state, run: F.aggregate(run, state, step))
+        filled = F.zip_with(
+            runs, entering, lambda run, state: F.slice(_states(run, state, step), 2, length)
+        )
+        return F.concat(F.array(initial), F.flatten(F.array_compact(filled)))
+
+    return bind(column(items), by_runs)
+
+
+def _states(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     return F.aggregate(
         items,
         F.array(initial),

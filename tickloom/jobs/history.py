@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.times import DAY, FIVE_MINUTES, add_seconds, utc_date, window_start
 from tickloom.operators.cleaning import with_corrections
-from tickloom.operators.ohlcv import TickColumns, merge_bars, partial_bars
 from tickloom.operators.resample import resample
 from tickloom.operators.ticks import is_late, usable_ticks
+from tickloom.plans.joins import lookup_join
 from tickloom.plans.workspace import checkpoint
-from tickloom.schemas import BAR_FIELDS, BARS
+from tickloom.schemas import BARS
 from tickloom.sinks.table import StoredTable
 
 _SCHEMA = f"{BARS}, day date"
@@ -56,21 +55,19 @@ class BarHistory:
         """Update, insert or delete the bars whose ticks have notices.
 
         `ticks` must cover whole bars, and `corrections` must hold all notices so far about them.
+        The bars are found first, so only their ticks are aggregated.
         """
         ticks = ticks.where(F.col("ts").isNotNull()).select("seq", "ts", "ask", "symbol")
-        partials = partial_bars(
-            with_corrections(ticks, corrections),
-            self._window_seconds,
-            ["symbol"],
-            TickColumns(price=finite_or_null("ask")),
-            totals={"notices": F.col("corrected").cast("int")},
-        )
-        bars = merge_bars(partials, ["timestamp", "symbol"], F.sum("notices").alias("notices"))
-        touched = checkpoint(_dated(bars.where("notices > 0").select(*BAR_FIELDS, "symbol")))
-        days = self._table.partitions_of(touched)
+        start = window_start("ts", self._window_seconds).alias("timestamp")
+        ticks = ticks.withColumns({"bar": F.struct(start, "symbol"), "day": self._day_of_bar()})
+        noticed = lookup_join(ticks, corrections.select("seq").distinct(), ["seq"], "left_semi")
+        touched = checkpoint(noticed.select("bar", "day").distinct())
+        days, touched = self._table.partitions_of(touched), touched.select("bar")
+        theirs = lookup_join(self._on_days(ticks, days), touched, ["bar"], "left_semi")
+        rebuilt = resample(with_corrections(theirs, corrections), self._window_seconds, "symbol")
         stored = self._table.read(days).select("*", _bar_key())
-        untouched = stored.join(touched.select(_bar_key()), "bar", "left_anti").drop("bar")
-        self._table.replace(days, untouched.unionByName(touched.where("volume > 0")))
+        untouched = stored.join(touched, "bar", "left_anti").drop("bar")
+        self._table.replace(days, untouched.unionByName(_dated(rebuilt)))
 
     def _day_of_bar(self) -> Column:
         return utc_date(window_start("ts", self._window_seconds))

@@ -57,7 +57,7 @@ def by_tick_count(
 ) -> DataFrame:
     """Cut each symbol's ticks, copies included, into runs of `ticks_per_bar` numbered from 0."""
     _require_positive(ticks_per_bar)
-    series = tick_series(usable_ticks(ticks), ["ask"], piece_rows=piece_rows)
+    series = tick_series(usable_ticks(ticks), ["ask"], piece_rows=piece_rows, total=F.count("*"))
     return _by_amount(series, F.lit(1), ticks_per_bar).drop("amount")
 
 

@@ -32,9 +32,10 @@ def cross_rates(
     """
     quotes = priced_ticks(ticks).select("symbol", "ts", "seq", "ask")
     rows = lookup_join(quotes, checkpoint(_leg_roles(instruments, home)), ["symbol"])
-    series = balanced_pieces(rows, ["leg_symbol"], ["ts", "is_cross", "seq"], piece_rows=piece_rows)
     own_rate = F.struct("ts", F.bitwise_not("seq").alias("seen_first"), "ask")
-    rated = series.with_running_max("rate", F.when(~F.col("is_cross"), own_rate))
+    rate, order = F.when(~F.col("is_cross"), own_rate), ["ts", "is_cross", "seq"]
+    series = balanced_pieces(rows, ["leg_symbol"], order, piece_rows=piece_rows, total=F.max(rate))
+    rated = series.with_running_max("rate", rate)
 
     is_fresh = times.micros_between("rate.ts", "ts") <= times.window_micros(valid_seconds)
     convertible = rated.where(F.col("is_cross") & is_fresh)

@@ -49,20 +49,14 @@ def best_quotes(
     """
     require_multiple(every_seconds, valid_seconds)
     quotes = priced_ticks(ticks).where(F.col("feed").isNotNull() & is_positive("bid"))
-    quote = F.struct("ts", F.bitwise_not("seq").alias("seen_first"), "bid", "ask")
-    slot = times.bucket_key("ts", every_seconds).alias("quoted")
-    latest = quotes.groupBy(slot, "symbol", "feed").agg(F.max(quote).alias("quote"))
-
+    latest = _latest_quotes(quotes, every_seconds)
     last_slot = F.col("quoted") + round(valid_seconds / every_seconds) - 1
     standing = (
         latest.withColumn("slot", F.explode(F.sequence("quoted", last_slot)))
         .repartition("slot", "symbol")
         .groupBy("slot", "symbol", "feed")
-        .agg(
-            F.max_by("quote.bid", "quoted").alias("bid"),
-            F.max_by("quote.ask", "quoted").alias("ask"),
-            F.max("quoted").alias("quoted"),
-        )
+        .agg(F.max("quote").alias("quote"), F.max("quoted").alias("quoted"))
+        .select("slot", "symbol", "feed", "quote.bid", "quote.ask", "quoted")
     )
     books = standing.groupBy("slot", "symbol").agg(
         F.max("bid").alias("best_bid"),
@@ -76,6 +70,22 @@ def best_quotes(
     return books.where("quoted = slot").select(start, "*").drop("slot", "quoted")
 
 
+def _latest_quotes(quotes: DataFrame, window_seconds: float) -> DataFrame:
+    """Reduce each feed's quotes of a window to a few, of which the greatest `quote` is the latest.
+
+    As in `partial_bars`, time and low bits of `seq` are packed so that this is a hash aggregate.
+    """
+    width = times.window_micros(window_seconds)
+    bits, seen_first = 63 - width.bit_length(), F.bitwise_not("seq")
+    offset = F.pmod(F.unix_micros("ts"), F.lit(width))
+    rank = F.shiftleft(offset, bits) + seen_first.bitwiseAND((1 << bits) - 1)
+    fields = {"ts": "ts", "seen_first": seen_first, "bid": "bid", "ask": "ask"}
+    quote = F.struct(*(F.max_by(field, rank).alias(name) for name, field in fields.items()))
+    window = times.bucket_key("ts", window_seconds).alias("quoted")
+    groups = quotes.groupBy(window, "symbol", "feed", F.shiftright("seq", bits).alias("high_bits"))
+    return groups.agg(quote.alias("quote"))
+
+
 def weighted_prices(
     ticks: DataFrame, window_seconds: float = times.FIVE_MINUTES, piece_rows: int | None = None
 ) -> DataFrame:

@@ -106,10 +106,17 @@ def resample_windows(
     instrument: Instrument = None,
     columns: TickColumns = CAPTURED,
 ) -> DataFrame:
-    """Build the same bars as `resample` in a single windowed aggregate, which a stream can run."""
-    keys = instrument_keys(instrument)
-    window = tumbling_window(columns.time, window_seconds)
-    partials = usable_ticks(ticks, columns).select(window, *keys, *single_tick_bar(columns))
+    """Build the same bars as `resample` from event-time windows, also on a stream.
+
+    A stream needs them in a single aggregate. A table's ticks are hash-aggregated first.
+    """
+    keys, usable = instrument_keys(instrument), usable_ticks(ticks, columns)
+    if ticks.isStreaming:
+        window = tumbling_window(columns.time, window_seconds)
+        partials = usable.select(window, *keys, *single_tick_bar(columns))
+    else:
+        partials = partial_bars(usable, window_seconds, keys, columns)
+        partials = partials.select("*", tumbling_window("timestamp", window_seconds))
     bars = merge_bars(partials, ["window", *keys])
     return bars.select(F.col("window.start").alias("timestamp"), *OHLCV, *keys)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.ticks import priced_ticks
@@ -13,11 +13,15 @@ _ORDER = ("ts", "seq")
 
 
 def tick_series(
-    ticks: DataFrame, values: Sequence[str], distinct: bool = False, piece_rows: int | None = None
+    ticks: DataFrame,
+    values: Sequence[str],
+    distinct: bool = False,
+    piece_rows: int | None = None,
+    total: Column | None = None,
 ) -> Pieces:
     """Order each symbol's ticks by `ts` and `seq` over all time, keeping the columns `values`."""
     rows = ticks.select("symbol", *_ORDER, *values)
-    return balanced_pieces(rows, ["symbol"], _ORDER, distinct, piece_rows)
+    return balanced_pieces(rows, ["symbol"], _ORDER, distinct, piece_rows, total)
 
 
 def daily_series(ticks: DataFrame, piece_rows: int | None = None) -> Pieces:

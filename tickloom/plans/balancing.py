@@ -33,6 +33,7 @@ def balanced_pieces(
     order: Sequence[str],
     distinct: bool = False,
     piece_rows: int | None = None,
+    total: Column | None = None,
 ) -> Pieces:
     """Cut the rows of each `series` into consecutive pieces of at most `piece_rows`.
 
@@ -43,14 +44,17 @@ def balanced_pieces(
     3. What is still crowded, such as a single instant, is sorted across the cluster.
 
     `piece_rows` defaults to half of what a shuffle task gets on average, within fixed bounds.
-    `rows` are read more than once, so checkpoint them if they are costly or random.
+    `rows` are read more than once, so checkpoint them if they are costly or random. `total` is an
+    aggregate, over copies too, that the first counting pass computes for `Pieces.totals`.
     """
     is_timed = isinstance(rows.schema[order[0]].dataType, TimestampType)
     time = F.col(order[0]) if is_timed else F.timestamp_seconds(F.lit(0))
     rows = rows.withColumn("piece", piece_label(series, F.unix_micros(window_start(time, DAY))))
-    census, total, largest = _census(rows, time)
-    limit = piece_rows or _default_piece_rows(total, shuffle_partitions(rows.sparkSession))
+    carried = [] if total is None else [total.alias("total")]
+    census, count, largest = _census(rows, time, *carried)
+    limit = piece_rows or _default_piece_rows(count, shuffle_partitions(rows.sparkSession))
     has_crowds, is_crowded = largest > limit, F.col("size") > limit
+    totals = census.where(~is_crowded).select("piece", "total") if carried else None
 
     setbacks = 0
     while is_timed and largest > limit and setbacks < _MOST_SETBACKS:
@@ -65,18 +69,21 @@ def balanced_pieces(
             for how in ("left_anti", "left_semi")
         )
         rows = light.unionByName(_split(heavy, order, distinct, math.ceil(limit / _OVERCUT)))
-    return Pieces(rows, order, distinct, rows.where(_was_crowded()) if has_crowds else None)
+    split_rows = rows.where(_was_crowded()) if has_crowds else None
+    if carried and has_crowds:
+        totals = totals.union(split_rows.groupBy("piece").agg(*carried))
+    return Pieces(rows, order, distinct, split_rows, totals)
 
 
 def _was_crowded() -> Column:
     return F.col("piece.part") != UNCUT
 
 
-def _census(rows: DataFrame, time: Column) -> tuple[DataFrame, int, int]:
+def _census(rows: DataFrame, time: Column, *more: Column) -> tuple[DataFrame, int, int]:
     """Return each piece's `size`, `start` and `length` in time, and the total and largest size."""
     first, last = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
     measures = F.count("*").alias("size"), first.alias("start"), (last - first + 1).alias("length")
-    census = checkpoint(rows.groupBy("piece").agg(*measures))
+    census = checkpoint(rows.groupBy("piece").agg(*measures, *more))
     total, largest = census.agg(F.sum("size"), F.max("size")).first()
     return census, total or 0, largest or 0
 

@@ -32,12 +32,15 @@ class Pieces:
         order: The columns that order a series.
         distinct: Whether copies count once. Only copies may then be equal in `order`.
         split_rows: The labelled rows of the days that had to be cut further, if there were any.
+        totals: The `total` of each `piece`, if it was computed while cutting. It must be what
+            `with_total_before` or `with_running_max` is then asked to carry.
     """
 
     labelled: DataFrame
     order: Sequence[str]
     distinct: bool = False
     split_rows: DataFrame | None = None
+    totals: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -104,7 +107,7 @@ class Pieces:
         """Add `columns` that use the aggregate of the `_earlier` pieces or `_whole` series."""
         series = Window.partitionBy("piece.series").orderBy("piece")
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        totals = self.rows.groupBy("piece").agg(aggregate(value).alias("total"))
+        totals = self.totals or self.rows.groupBy("piece").agg(aggregate(value).alias("total"))
         total = aggregate(F.col("total"))
         carried = totals.select(
             "piece",
