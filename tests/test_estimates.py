@@ -244,6 +244,22 @@ def test_factors_of_noise_and_of_degenerate_returns(spark, symbols, windows):
     assert_leading_eigenvectors(principal_factors(frame(spark, returns, RETURNS)), returns)
 
 
+def test_factors_have_no_limit_on_symbols(spark):
+    returns = spark.range(60_000 * 3).selectExpr(
+        "string(id div 3) AS symbol", "id % 3 AS slot", "double(id % 3 * (id div 3 + 1)) AS move"
+    )
+    summary = "count(*)", "min(explained_share)", "min(loading)", "max(loading)"
+    found = principal_factors(returns, factors=1).selectExpr(*summary).first()
+    assert tuple(found) == pytest.approx((60_000, 1, 60_000**-0.5, 60_000**-0.5))
+
+
+def test_factors_that_have_not_settled_are_refused(spark):
+    noise = np.random.default_rng(1).normal(size=(80, 90))
+    returns = [(f"S{row}", slot, move) for (row, slot), move in np.ndenumerate(noise)]
+    with pytest.raises(ArithmeticError, match="not settled"):
+        principal_factors(frame(spark, returns, RETURNS), most_passes=1)
+
+
 @pytest.mark.parametrize("bars_per_block", [100, 2_048])
 def test_volatility_fit_is_consistent_and_beats_a_coarse_grid(spark, market, bars_per_block):
     returns = {

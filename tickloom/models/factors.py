@@ -1,57 +1,56 @@
 """The principal components of the instruments' returns."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.workspace import checkpoint
-
-MOST_SYMBOLS = 50_000
+from tickloom.plans.workspace import checkpoint, materialize
 
 _DIRECTIONS_PER_PASS = 48
+_PASSES_REMEMBERED = 8
 _TOLERANCE = 1e-7
-_CELLS_PER_STEP = 4_000_000
+_ROUNDING = 1e-10
+_LEAST_NEW_DIRECTION = 1e-6
 _SCHEMA = "factor int, symbol string, explained_share double, loading double"
 
 
-def principal_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
+def principal_factors(returns: DataFrame, factors: int = 3, most_passes: int = 100) -> DataFrame:
     """Give each symbol's `loading` on the leading eigenvectors of the returns' correlation matrix.
 
     A symbol without a return in a window where others have one counts as 0 there. Symbols that are
-    then constant are left out.
+    then constant are left out. Each vector's largest entry is positive.
 
-    Neither the returns nor the matrix are ever gathered. The cluster multiplies the matrix with a
-    block of vectors per pass, so what is collected and broadcast is a fixed count of numbers per
-    symbol, however long the history. More than `MOST_SYMBOLS` are refused.
+    The matrix is never formed. A restarted block Krylov search keeps its vectors as a table with a
+    row per symbol: the `basis` so far, its `images` under the matrix, and `fresh` directions. Only
+    their inner products are collected, whose number does not depend on the input. If the search has
+    not settled after `most_passes`, `ArithmeticError` is raised.
     """
-    spark, returns = returns.sparkSession, checkpoint(returns)
+    returns = checkpoint(returns.select("symbol", "slot", "move"))
     windows = returns.select("slot").distinct().count()
-    scales = _scales(returns, windows).limit(MOST_SYMBOLS + 1).toArrow().sort_by("symbol")
-    if len(scales) > MOST_SYMBOLS:
-        raise ValueError(f"A factor model takes at most {MOST_SYMBOLS} symbols")
-    if not len(scales):
-        return spark.createDataFrame([], _SCHEMA)
-
-    symbols = scales["symbol"].combine_chunks()
-    means, norms = scales["mean"].to_numpy(), scales["norm"].to_numpy()[:, None]
-    moves = F.collect_list(F.struct("symbol", "move")).alias("moves")
-    rows = checkpoint(returns.groupBy("slot").agg(moves).select("moves"))
-
-    def correlate(vectors: np.ndarray) -> np.ndarray:
-        return _covariance_times(rows, symbols, means, vectors / norms) / norms
-
-    values, vectors = _leading_eigenpairs(correlate, len(symbols), min(factors, len(symbols)))
-    loadings = {
-        "factor": np.repeat(np.arange(1, len(values) + 1, dtype=np.int32), len(symbols)),
-        "symbol": pa.concat_arrays([symbols] * len(values)),
-        "explained_share": np.repeat(values.clip(min=0) / len(symbols), len(symbols)),
-        "loading": vectors.T.ravel(),
-    }
-    return spark.createDataFrame(pa.table(loadings), _SCHEMA)
+    scales = checkpoint(_scales(returns, windows))
+    if not (size := scales.count()):
+        return returns.sparkSession.createDataFrame([], _SCHEMA)
+
+    factors, width = min(factors, size), max(_DIRECTIONS_PER_PASS, 2 * factors)
+    nothing = F.array().cast("array<double>")
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.hash("symbol", n) / 2**31)
+    space = scales.withColumns({"basis": nothing, "images": nothing, "fresh": noise})
+    for _ in range(most_passes):
+        space = checkpoint(_extend(space, returns, windows, width))
+        values, rotation = _best_vectors(*_inner_products(space), _PASSES_REMEMBERED * width)
+        rotate = partial(_rotate, values=values, rotation=rotation, width=width)
+        # A table, as a checkpoint would keep the size estimates that each pass's joins multiply.
+        space = materialize(space.mapInArrow(rotate, space.schema.simpleString()), "factors")
+        errors = F.expr(" + ".join(f"fresh[{n}] * fresh[{n}]" for n in range(factors)))
+        peaks = [f"sign(max_by(basis[{n}], (abs(basis[{n}]), symbol)))" for n in range(factors)]
+        error, *signs = space.agg(F.sqrt(F.sum(errors)), *map(F.expr, peaks)).first()
+        if error <= _TOLERANCE + _ROUNDING * values[0]:
+            return _loadings(space, (values[:factors].clip(min=0) / size).tolist(), signs)
+    raise ArithmeticError(f"The factors have not settled after {most_passes} passes")
 
 
 def _scales(returns: DataFrame, windows: int) -> DataFrame:
@@ -66,56 +65,73 @@ def _scales(returns: DataFrame, windows: int) -> DataFrame:
     return scales.where(F.col("norm") > 0)
 
 
-def _covariance_times(
-    rows: DataFrame, symbols: pa.Array, means: np.ndarray, vectors: np.ndarray
-) -> np.ndarray:
-    """Compute X'X `vectors`, where each of `rows` is one window of the centred returns X."""
-    shared = rows.sparkSession.sparkContext.broadcast((symbols, means, vectors))
-    names = [f"v{place}" for place in range(vectors.shape[1])]
+def _extend(space: DataFrame, returns: DataFrame, windows: int, width: int) -> DataFrame:
+    """Add the fresh directions to the basis, and the matrix times them to the images.
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, means, vectors = shared.value
-        total, step = np.zeros(vectors.shape), max(1, _CELLS_PER_STEP // len(symbols))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                centred = _dense(batch["moves"].slice(start, step), symbols) - means
-                total += centred.T @ (centred @ vectors)
-        yield pa.record_batch([np.arange(len(total)), *total.T], names=["place", *names])
-
-    schema = "place bigint, " + ", ".join(f"{name} double" for name in names)
-    sums = rows.mapInArrow(multiply, schema).groupBy("place").sum(*names).toArrow()
-    shared.unpersist()
-    return np.column_stack([column.to_numpy() for column in sums.sort_by("place").columns[1:]])
-
-
-def _dense(moves: pa.ListArray, symbols: pa.Array) -> np.ndarray:
-    """Lay lists of (symbol, move) out as rows with one column per entry of `symbols`."""
-    names, values = moves.flatten().flatten()
-    columns = pc.index_in(names, symbols).fill_null(len(symbols)).to_numpy()
-    matrix = np.zeros((len(moves), len(symbols) + 1))
-    matrix[pc.list_parent_indices(moves).to_numpy(), columns] = values.to_numpy()
-    return matrix[:, :-1]
-
-
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find the largest eigenpairs of a symmetric matrix by a restarted block Krylov search.
-
-    Each pass extends the search space by the residuals of its best vectors. The sign of a vector is
-    chosen so that its largest entry is positive.
+    With the sparse returns R and their means m, the centred product is R'(R v) - windows m (m'v).
     """
-    width = min(size, max(_DIRECTIONS_PER_PASS, 2 * count))
-    basis, images = np.empty((2, size, 0))
-    directions = np.random.default_rng(0).standard_normal((size, width))
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        values, rotation = values[::-1][: 8 * width], rotation[:, ::-1][:, : 8 * width]
-        basis, images = basis @ rotation, images @ rotation
-        directions = (images - basis * values)[:, :width]
-        if len(rotation) == size or np.linalg.norm(directions[:, :count]) <= _TOLERANCE:
-            vectors = basis[:, :count]
-            signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
-            return values[:count], vectors * signs
+
+    def sums(weight: str, vector: str) -> Column:
+        terms = ", ".join(f"sum({weight} * {vector}[{place}])" for place in range(width))
+        return F.expr(f"array({terms})").alias("sums")
+
+    drifts = F.lit(np.array(space.agg(sums("mean / norm", "fresh")).first()[0]) * windows)
+    directions = returns.join(space.select("symbol", "norm", "fresh"), "symbol")
+    by_window = directions.groupBy("slot").agg(sums("move / norm", "fresh"))
+    by_symbol = returns.join(by_window, "slot").groupBy("symbol").agg(sums("move", "sums"))
+    mean, norm = F.col("mean"), F.col("norm")
+    image = F.zip_with("sums", drifts, lambda raw, drift: (raw - mean * drift) / norm)
+    grown = {"basis": F.concat("basis", "fresh"), "images": F.concat("images", image)}
+    return space.join(by_symbol, "symbol").withColumns(grown).drop("sums")
+
+
+def _inner_products(space: DataFrame) -> list[np.ndarray]:
+    """Return the products of the basis with itself and with its images."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(
+            _matrix(batch["basis"]).T @ np.hstack([_matrix(column) for column in batch.columns])
+            for batch in batches
+        )
+        if np.ndim(total):
+            yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    cells = space.select("basis", "images").mapInArrow(multiply, "cell long, product double")
+    products = cells.groupBy("cell").sum("product").toArrow().sort_by("cell")[1].to_numpy()
+    return np.hsplit(products.reshape(round((len(products) / 2) ** 0.5), -1), 2)
+
+
+def _best_vectors(gram: np.ndarray, projected: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Return the largest eigenvalues within the basis, and the combinations that attain them."""
+    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+    spreads, axes = np.linalg.eigh(gram / lengths / lengths[:, None])
+    is_new = spreads > _LEAST_NEW_DIRECTION
+    orthonormal = axes[:, is_new] / np.sqrt(spreads[is_new]) / lengths[:, None]
+    values, vectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
+    return values[::-1][:most], orthonormal @ vectors[:, ::-1][:, :most]
+
+
+def _rotate(
+    batches: Iterator[pa.RecordBatch], values: np.ndarray, rotation: np.ndarray, width: int
+) -> Iterator[pa.RecordBatch]:
+    """Make the best vectors the basis, and the residuals of the first `width` the fresh ones."""
+    for batch in batches:
+        basis, images = (_matrix(batch[name]) @ rotation for name in ("basis", "images"))
+        fresh = np.pad(images - basis * values, [(0, 0), (0, width)])[:, :width]
+        vectors = {"basis": basis, "images": images, "fresh": fresh}
+        columns = {name: batch[name] for name in batch.schema.names}
+        yield pa.record_batch(columns | {name: list(rows) for name, rows in vectors.items()})
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _loadings(space: DataFrame, shares: list[float], signs: list[float]) -> DataFrame:
+    entries = space.select("symbol", F.posexplode(F.slice("basis", 1, len(shares))))
+    return entries.select(
+        (F.col("pos") + 1).alias("factor"),
+        "symbol",
+        F.get(F.lit(shares), "pos").alias("explained_share"),
+        (F.col("col") * F.get(F.lit(signs), "pos")).alias("loading"),
+    )
