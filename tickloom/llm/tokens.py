@@ -5,8 +5,6 @@ faster than arrays and a training job reads with `numpy.frombuffer`.
 """
 
 import json
-from array import array
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 from os.path import abspath
@@ -27,11 +25,10 @@ ID_TYPE = np.dtype("<u4")
 # How much text to encode at a time. More finds more repeated words and takes more memory.
 CHUNK_BYTES = 4 * MEBIBYTE
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 32
-
-# Byte-level tokenizers always start a new word at these, unless what precedes is of the same kind.
-_WORD_STARTS = b" \n.,"
+# How much each worker remembers of the words it has seen, and the size of its index of them.
+_REMEMBERED_BYTES = 16 * MEBIBYTE
+_SLOT_BITS = 22
+_SCRAMBLE = 0x9E3779B97F4A7C15
 
 # Latin, Greek and Cyrillic letters after an optional space are one word to a byte-level tokenizer.
 _ONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ωА-я]+\z"
@@ -59,9 +56,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        settings = json.loads(definition)
+        self._definition, self._by_word = definition, _encodes_words_alone(settings)
+        added = "".join(token["content"] for token in settings.get("added_tokens") or [])
+        self._in_added_tokens = np.frombuffer(added.encode(), np.uint8)
+        self._words = self._ids = pa.array([b""], pa.binary())
+
+    @cached_property
+    def _index(self) -> np.ndarray:
+        return np.zeros(2**_SLOT_BITS, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -73,37 +76,68 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by `end_id`, and how many each text has."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        words = binary_values(data, cuts).dictionary_encode()
-        encoded, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        cuts = self._word_cuts(data, offsets) if self._by_word else np.unique(offsets)
+        encoded, bounds = flat_bytes(self._look_up(binary_values(data, cuts), _slots(data, cuts)))
         ends = bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return np.insert(encoded.view(ID_TYPE), ends[1:], end_id), np.diff(ends) + 1
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        new_words = distinct.take(pa.array(missing, pa.int64())).cast(pa.string())
-        for place, ids in zip(missing, self._ask_library(new_words)):
-            word, known[place] = words[place], array("I", ids).tobytes()
-            if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                self._remembered[word] = known[place]
-        return pa.array(known, pa.large_binary())
-
-    def _ask_library(self, words: pa.Array) -> Iterator[list[int]]:
+    def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Return the ends of the texts, and places within them that no token can span.
+
+        Those lie between a visible character and white space, and between a letter and a sign.
+        """
+        # The last byte of an ASCII or Latin-1 letter. The signs × and ÷ stand among the latter.
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_visible = data - np.uint8(0x21) < 0x5E
+        is_sign = is_visible & ~is_letter
+        is_letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+        # Of white space beyond ASCII, the byte before the last is 0xC2 or at most 0xA0.
+        is_visible[1:] |= (data[1:] >= 0x80) & (data[:-1] > 0xA0) & (data[:-1] != 0xC2)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        signs = np.flatnonzero(is_letter[:-1] & is_sign[1:]) + 1
+        is_cut[signs] = ~np.isin(data[signs], self._in_added_tokens)
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        """Return each word's ids. A slot of the index belongs to the first word that claims it."""
+        entries = self._index.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        claims = missed[entries[missed] == 0]
+        new = words.take(missed).dictionary_encode()
+        entries[missed] = len(self._words) + new.indices.to_numpy()
+        ids = pa.concat_arrays([self._ids, self._ask_library(new.dictionary.cast(pa.string()))])
+        if self._words.nbytes + new.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new.dictionary]), ids
+            self._index[slots[claims]] = entries[claims]
+        return ids.take(entries)
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
         """Single words go straight to the model, which takes half the time of the whole way."""
         data, offsets = flat_bytes(words)
         characters = np.arange(256, dtype="<u2")
         characters[_UNPRINTABLE] = np.arange(256, 256 + len(_UNPRINTABLE))
         spelled = characters[data].tobytes().decode("utf-16-le")
         is_single = np.asarray(pc.match_substring_regex(words, _ONE_WORD)) & self._by_word
-        tokenize = self._tokenizer.model.tokenize
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
         for single, (start, end) in zip(is_single.tolist(), pairwise(offsets.tolist())):
             if single:
-                yield [token.id for token in tokenize(spelled[start:end])]
+                ids += [token.id for token in tokenize(spelled[start:end])]
             else:
                 text = data[start:end].tobytes().decode()
-                yield self._tokenizer.encode(text, add_special_tokens=False).ids
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binary_values(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
+
+
+def _slots(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Hash each word by its first and its last eight bytes."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    beyond = (64 - 8 * np.minimum(np.diff(cuts), 8)).view(np.uint64)
+    first, last = (eights[at] << beyond for at in (cuts[:-1], np.maximum(cuts[:-1], cuts[1:] - 8)))
+    mixed = (first >> beyond) * _SCRAMBLE + last
+    return ((mixed ^ mixed >> 32) * _SCRAMBLE >> (64 - _SLOT_BITS)).view(np.int64)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -114,24 +148,10 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
-            or set(token["content"].encode()) & set(_WORD_STARTS)
-            for token in definition.get("added_tokens") or []
-        )
+        and not any(map(_depends_on_neighbours, definition.get("added_tokens") or []))
     )
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Return the ends of the texts, and places within them that no token can span."""
-    # The last byte of an ASCII or Latin-1 letter. The signs × and ÷ stand among the latter.
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
-    # Of white space beyond ASCII, the byte before the last is 0xC2 or at most 0xA0.
-    is_visible = data - np.uint8(0x21) < 0x5E
-    is_visible[1:] |= (data[1:] >= 0x80) & (data[:-1] > 0xA0) & (data[:-1] != 0xC2)
-    space, line_feed, stop, comma = (data[1:] == byte for byte in _WORD_STARTS)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (space | line_feed) | is_letter[:-1] & (stop | comma)
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+def _depends_on_neighbours(added_token: dict) -> bool:
+    has_space = any(map(str.isspace, added_token["content"]))
+    return has_space or any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
