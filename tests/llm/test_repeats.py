@@ -63,7 +63,9 @@ def test_later_copies_go_and_the_first_stays(spark):
         (51, f"({hundred})[{hundred[:99]}]"),
         (52, hundred[:50]),
         (53, hundred[50:]),
-        (60, "é" * 3_000),
+        (60, "é" * 300_000),
+        (61, "zzz"),
+        (62, "z" * 101),
         (70, f"à{hundred[::-1]}"),
         (71, f"Ġ{hundred[::-1]}"),
     ]

@@ -35,7 +35,7 @@ from tickloom.plans.workspace import materialize
 type Batches = Iterator[pa.RecordBatch]
 
 _PIECE = ["doc_rank", "piece"]
-_ANCHORS = "doc_rank long, piece long, anchor long, offset long, size long"
+_ANCHORS = "doc_rank long, piece long, anchor long, offset long, size long, occurrences long"
 _RUNS = "doc_rank long, doc_version long, start long, end long, content binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -90,19 +90,25 @@ def _find_anchors(batches: Batches, window: int, size: int, seed: int) -> Batche
         ends = np.minimum(np.append(starts[1:], len(data)) + window - 1, offsets[row + 1])
         is_whole = ends - starts >= window
         starts, ends, row = starts[is_whole], ends[is_whole], row[is_whole]
+        anchors = anchors[np.searchsorted(firsts, starts, "right") - 1]
+        # In periodic text an anchor recurs every few bytes. Such segments travel as longer ones.
+        changes = np.diff([row, anchors, starts // window], prepend=-1)
+        first = np.flatnonzero(changes.any(axis=0))
+        occurrences = np.diff(first, append=len(starts))
         yield pa.record_batch(
             {
-                **{name: chunk[name].take(row) for name in _PIECE},
-                "anchor": anchors[np.searchsorted(firsts, starts, "right") - 1],
-                "offset": starts - offsets[row],
-                "size": ends - starts,
+                **{name: chunk[name].take(row[first]) for name in _PIECE},
+                "anchor": anchors[first],
+                "offset": starts[first] - offsets[row[first]],
+                "size": ends[first + occurrences - 1] - starts[first],
+                "occurrences": occurrences,
             }
         )
 
 
 def _shared_anchors(anchors: DataFrame, group_limit: int) -> DataFrame:
     """List for each piece the segments whose anchor occurs again, and the group each goes to."""
-    counts = anchors.groupBy("anchor").count().where("count > 1")
+    counts = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("count")).where("count > 1")
     salts = F.ceil(F.col("count") / group_limit)
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("piece", "offset", "anchor"), salts))
     segment = F.struct("offset", "size", group.alias("group"), (salts > 1).alias("is_crowded"))
