@@ -33,9 +33,10 @@ def benchmark(spark, items=ITEMS):
 def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, filter_words):
     leaks = {
         20: (ORIGINAL, 1, False),
-        21: (ORIGINAL.upper().replace(" ", " ,\n"), 1, False),
+        21: (ORIGINAL.upper().replace(" ", "$% ,\n"), 1, False),
         22: (ORIGINAL.title(), 1, False),
-        23: (QUESTION.format("Zoë", "2.5 miles", "nine", "Zoë", 4, "Tom", "Zoë", "Tom"), 1, True),
+        23: (QUESTION.format("Zoë", "2.5 €", "nine", "Zoë", 4, "Tom", "Zoë", "Tom"), 1, True),
+        27: (QUESTION.format("Al", "1 mile", 7, "Al", 2, "Jo", "Al", "Jo"), 1, True),
         24: (" ".join(PASSAGE.split()[5:18]), 2, False),
         25: ("which gas do plants breathe out", 3, False),
         26: (ITEMS[-1][1], None, False),

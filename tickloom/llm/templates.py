@@ -8,8 +8,8 @@ from tickloom.functions.columns import bind
 # In a template a placeholder is one of these codes, and any other token is its hash.
 NUMBER, UNIT, NAME = range(3)
 
-# A word, a number with its separators, or the sign of a unit. Other punctuation is ignored.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
+# A word, a number with its separators, or the sign of a unit beside a number. The rest is ignored.
+_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°](?:(?= ?[0-9])|(?<=[0-9] ?.))"
 
 _UNIT_SIGNS = "$ € £ ¥ % °"
 
