@@ -27,8 +27,8 @@ LINE_ORDER = ("file_name", "block", "line_id")
 LINE_ORDER_SCHEMA = "file_name string, block bigint, line_id bigint"
 COMPRESSIONS = ("auto", "uncompressed", *CODEC_BY_EXTENSION.values())
 
-# Spark cannot read a file or folder whose name starts with an underscore or a dot.
-HIDDEN_NAME = r"(?:\A|/)[._][^/]*\Z"
+# The names of files and folders that Spark refuses to read.
+HIDDEN_NAME = r"(?:(?:\A|/)[._][^/]*|\._COPYING_)\Z"
 
 # What Spark, Hadoop and this library leave beside the data that they write.
 _BOOKKEEPING = re.compile(

@@ -32,7 +32,7 @@ class ChangeLog:
         settings: dict,
         fold: Callable[[DataFrame], DataFrame],
     ):
-        schema = f"{schema}, slot bigint, day date"
+        schema, settings = f"{schema}, slot bigint, day date", settings | {"slot": SLOT_SECONDS}
         self._table = StoredTable(spark, folder, schema, settings=settings, sorted_by=["slot"])
         self._time, self._fold = time, fold
 
