@@ -49,6 +49,12 @@ def test_a_line_goes_only_where_many_documents_of_a_host_have_it(spark):
     assert_rows(kept.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_copies_on_different_hosts_stay_copies(spark):
+    rows = [(n, f"{prose(n, 20)}\n{FOOTER}", "en", "a") for n in range(5)]
+    kept = keep_quality(documents(spark, [*rows, (9, rows[0][1], "en", "mirror")]))
+    assert rows_of(kept.where("doc_id IN (0, 9)").select("text")) == [(prose(0, 20),)] * 2
+
+
 def test_a_large_host_is_held_to_the_absolute_limit(spark):
     lines = ["Seven have this"] * 7 + ["Six have that"] * 6 + [""] * 20
     docs = documents(spark, [(n, f"{line}\n{prose(n, 20)}") for n, line in enumerate(lines)])

@@ -26,10 +26,10 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def key_columns(*also: Column) -> list[Column]:
-    """Return the columns of `KEY`. Rows that differ in any of `also` get different keys too."""
+def key_columns() -> list[Column]:
+    """Return the columns of `KEY`."""
     rank = F.coalesce(doc_id(), F.lit(_LAST_RANK))
-    return [rank.alias("doc_rank"), F.xxhash64(doc_id(), whole_text(), *also).alias("doc_version")]
+    return [rank.alias("doc_rank"), F.xxhash64(doc_id(), whole_text()).alias("doc_version")]
 
 
 def words_of(text: Column) -> Column:

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import bind
 from tickloom.llm.documents import (
-    KEY,
     WORD_CHARACTER,
     doc_id,
-    key_columns,
     rows_with_text,
     whole_row,
     whole_text,
@@ -24,6 +22,7 @@ from tickloom.plans.workspace import materialize
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+_TEXT_KEY = ["content", "checksum"]
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
 
@@ -57,8 +56,9 @@ def judge_quality(
     """Measure each text, remove its host's boilerplate lines and decide whether it stays.
 
     Lines are compared by their letters alone, in lower case; those without letters always stay.
-    Documents with equal texts count once, so that a much-copied article is left for deduplication
-    to reduce to one rather than being wiped out here.
+    Documents with equal texts count once, and all lose the lines that any of their hosts would
+    remove. So a much-copied article is not wiped out here, and its copies stay exact copies for
+    deduplication to reduce to one.
 
     Return for each row `doc_id`, the `MEASURES`, `base_failed`, `n_removed_lines`, `depleted`,
     `kept`, `clean_text` and the whole input as `row`. A null text measures as an empty one, and
@@ -66,9 +66,9 @@ def judge_quality(
     """
     site = F.col(host).cast("string")
     measured = docs.select(
-        *key_columns(site), doc_id(), whole_row(), F.inline_outer(F.array(measure(whole_text())))
+        *_text_key(), doc_id(), whole_row(), F.inline_outer(F.array(measure(whole_text())))
     )
-    judged = skew_join(measured, _boilerplate(docs, site, rules), KEY, "left")
+    judged = skew_join(measured, _boilerplate(docs, site, rules), _TEXT_KEY, "left")
     repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent
     base_failed = (F.col("n_words") < rules.min_words) | repeats
     depleted = F.coalesce("depleted", F.lit(False))
@@ -138,7 +138,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFrame:
-    """Return the numbers of the `removed` lines, and `depleted`, for documents that lose any."""
+    """Return the numbers of the `removed` lines, and `depleted`, for texts that lose any."""
     lines = materialize(_hashed_lines(docs, site), "lines")
     sizes = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
@@ -152,13 +152,14 @@ def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFram
     frequent = materialize(frequent.select("host", "line"), "frequent-lines")
 
     removed = lookup_join(lines.where("letters > 0"), frequent, ["host", "line"], "left_semi")
-    losses = removed.groupBy(*KEY, "all_letters").agg(
+    losses = removed.groupBy(*_TEXT_KEY, "all_letters").agg(
         F.collect_set(F.struct("number", "letters")).alias("lines")
     )
     left = F.col("all_letters") - _total(F.col("lines.letters"))
     by_share = F.col("all_letters") * rules.min_kept_share
     depleted = (left < rules.min_kept_letters) | (left < by_share)
-    return losses.select(*KEY, F.col("lines.number").alias("removed"), depleted.alias("depleted"))
+    numbers = F.col("lines.number").alias("removed")
+    return losses.select(*_TEXT_KEY, numbers, depleted.alias("depleted"))
 
 
 def _hashed_lines(docs: DataFrame, site: Column) -> DataFrame:
@@ -167,15 +168,15 @@ def _hashed_lines(docs: DataFrame, site: Column) -> DataFrame:
         normalised,
         lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("letters")),
     )
-    texts = docs.select(
-        *key_columns(site),
-        F.xxhash64(site).alias("host"),
-        F.xxhash64(whole_text()).alias("content"),
-        lines.alias("lines"),
-    )
+    texts = docs.select(*_text_key(), F.xxhash64(site).alias("host"), lines.alias("lines"))
     texts = texts.withColumn("all_letters", _total(F.col("lines.letters")))
     numbered = texts.select("*", F.posexplode_outer("lines").alias("number", "item"))
-    return numbered.select(*KEY, "host", "content", "all_letters", "number", "item.*")
+    return numbered.select(*_TEXT_KEY, "host", "all_letters", "number", "item.*")
+
+
+def _text_key() -> list[Column]:
+    """Two hashes, since among billions of texts some would share a single one."""
+    return [F.xxhash64(whole_text()).alias("content"), F.hash(whole_text()).alias("checksum")]
 
 
 def _total(numbers: Column) -> Column:
