@@ -23,6 +23,7 @@ def normalize_tick_lines(
 
     Invalid lines go to the `quarantine` folder, or fail the run if there is none. The text is read
     once and nothing is shuffled: a delivered file covers few days, so each task writes few files.
+    `line_id` is kept as it is; pass lines of files through `number_lines` for true line numbers.
     """
     spark, day = lines.sparkSession, utc_date("timestamp")
     parsed = parse_ticks(lines, file_type, instrument_field, optional)
