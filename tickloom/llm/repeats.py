@@ -30,6 +30,7 @@ from tickloom.llm.batches import (
 )
 from tickloom.llm.documents import KEY, doc_id, key_columns, whole_text
 from tickloom.llm.suffix_arrays import longest_previous_factors, minimizer_runs, suffix_array
+from tickloom.plans.joins import skew_join
 from tickloom.plans.workspace import materialize
 
 type Batches = Iterator[pa.RecordBatch]
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_limit: int = 1_0
     texts = docs.select(*key_columns(), doc_id(), whole_text().cast("binary").alias("content"))
     matches = _earlier_matches(texts, min_bytes, group_limit)
     spans = matches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, KEY, "left").drop(*KEY).mapInArrow(_cut_out, _RESULT)
+    return skew_join(texts, spans, KEY, "left").drop(*KEY).mapInArrow(_cut_out, _RESULT)
 
 
 def _earlier_matches(texts: DataFrame, min_bytes: int, group_limit: int) -> DataFrame:
@@ -112,7 +113,7 @@ def _shared_anchors(anchors: DataFrame, group_limit: int) -> DataFrame:
     salts = F.ceil(F.col("count") / group_limit)
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("piece", "offset", "anchor"), salts))
     segment = F.struct("offset", "size", group.alias("group"), (salts > 1).alias("is_crowded"))
-    shared = anchors.join(counts.hint("shuffle_hash"), "anchor")
+    shared = skew_join(anchors, counts, ["anchor"])
     listed = shared.groupBy(*_PIECE).agg(F.collect_set(segment).alias("segments"))
     return materialize(listed, "segments")
 
