@@ -11,16 +11,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import binary_values, chunks, offsets_of, ranges
+from tickloom.llm.batches import MEBIBYTE, binary_values, chunks, offsets_of, ranges
 from tickloom.llm.configurations import Configuration, plan_packing
 from tickloom.llm.documents import doc_id, whole_text
 from tickloom.llm.sharing import share
-from tickloom.llm.tokens import CHUNK_BYTES, ID_TYPE, share_encoder
+from tickloom.llm.tokens import ID_TYPE, share_encoder
 from tickloom.plans.workspace import materialize
-from tickloom.session import shuffle_partitions
+from tickloom.session import session_settings, shuffle_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# Encoding takes some twenty times the memory of the text, so texts come in small batches.
+_CHUNK_BYTES = 2 * MEBIBYTE
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES)}
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2_048, keep_ids: bool = True
@@ -37,7 +41,8 @@ def pack_documents(
         raise ValueError("The capacity must be positive")
     pieces = _cut_pieces(docs, tokenizer_file, end_id, capacity)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    pieces = materialize(pieces if keep_ids else pieces.drop("ids"), "pieces")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        pieces = materialize(pieces if keep_ids else pieces.drop("ids"), "pieces")
     histogram = dict(sorted(pieces.groupBy("length").count().collect()))
     slots = share(docs.sparkSession, _slots(plan_packing(histogram, capacity)))
 
@@ -66,7 +71,7 @@ def _cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", CHUNK_BYTES):
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
             ids, sizes = encoder.value.encode(chunk["text"], end_id)
             counts = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(chunk)), counts), ranges(0 * counts, counts)

@@ -22,9 +22,6 @@ from tickloom.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 
-# How much text to encode at a time. More finds more repeated words and takes more memory.
-CHUNK_BYTES = 4 * MEBIBYTE
-
 # How much each worker remembers of the words it has seen, and the size of its index of them.
 _REMEMBERED_BYTES = 16 * MEBIBYTE
 _SLOT_BITS = 22
@@ -75,6 +72,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by `end_id`, and how many each text has."""
+        # Arrow would otherwise keep the outgrown copies of the remembered words for later use.
+        pa.default_memory_pool().release_unused()
         data, offsets = flat_bytes(texts)
         cuts = self._word_cuts(data, offsets) if self._by_word else np.unique(offsets)
         encoded, bounds = flat_bytes(self._look_up(binary_values(data, cuts), _slots(data, cuts)))
