@@ -19,7 +19,10 @@ from tickloom.llm.optimizers import Adam, named_views, sigmoid, zero_vector
 END = 0
 
 _TOKENS_PER_WINDOW = 16_384
+_STATES_AT_A_TIME = 512
 _LEAST_UPDATES = 64
+_SAFE_LOGIT = 60
+_LEAST_PROBABILITY = 1e-37
 
 
 @dataclass(frozen=True)
@@ -118,10 +121,11 @@ class Gru:
             steps.append(memo)
 
         self._predict(weights, outputs.reshape(-1, units + 1), targets.ravel(), gradient)
+        by_output = gradient.outputs.reshape(*inputs.shape, units)
         by_state = np.zeros_like(state)
         by_embedding = np.empty((units, *inputs.shape), vector.dtype)
         for step in reversed(range(len(inputs))):
-            by_state += outputs[step, :, :-1].T
+            by_state += by_output[step].T
             by_gates, by_state = _retreat(weights, gradient, by_state, *steps[step])
             by_state *= goes_on[step]
             gradient.from_input += by_gates @ embedded[step]
@@ -144,39 +148,62 @@ class Gru:
     ) -> np.ndarray:
         """Return the log probability of each target.
 
-        Given a `gradient`, add the output layers' to it and overwrite `outputs` with their own.
+        Given a `gradient`, add the output layers' to it, and set its `outputs` to that of those.
         """
-        classes = self._class_of[targets]
-        order = np.argsort(classes, kind="stable")
-        states, targets = outputs.take(order, axis=0), targets[order]
-        found = np.empty(len(targets), outputs.dtype)
-        for number, (low, high) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
-            if low == high:
-                continue
-            own, members = states[low:high], slice(*self._class_bounds[number : number + 2])
-            wanted = (targets[low:high] - members.start, np.arange(high - low))
-            of_class = _softmax(weights.classes @ own.T)
-            of_token = _softmax(weights.tokens[members] @ own.T)
-            found[low:high] = of_class[number] * of_token[wanted]
-            if gradient:
-                of_class[number] -= 1
-                of_token[wanted] -= 1
-                gradient.classes += of_class @ own
-                gradient.tokens[members] += of_token @ own
-                own[:] = of_class.T @ weights.classes + of_token.T @ weights.tokens[members]
-        places = np.empty_like(order)
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        states, targets, places = outputs.take(order, axis=0), targets[order], np.empty_like(order)
         places[order] = np.arange(len(order))
+        classes = self._class_of.take(targets).astype(np.int64)
+        by_state = np.zeros_like(states[:, :-1]) if gradient else None
+
+        of_class = _Softmax(weights.classes, gradient and gradient.classes, states, by_state)
+        for first in range(0, len(states), _STATES_AT_A_TIME):
+            of_class.choose(slice(None), classes, slice(first, first + _STATES_AT_A_TIME))
+        of_token = _Softmax(weights.tokens, gradient and gradient.tokens, states, by_state)
+        ranks = targets - self._class_bounds[classes]
+        members = pairwise(self._class_bounds.tolist())
+        for (low, high), rows in zip(members, pairwise(offsets_of(np.bincount(classes)).tolist())):
+            if high - low > 1:
+                of_token.choose(slice(low, high), ranks, slice(*rows))
         if gradient:
-            outputs[:] = states.take(places, axis=0)
-        return np.log(np.maximum(found, np.finfo(found.dtype).tiny))[places]
+            gradient.outputs = by_state.take(places, axis=0)
+        return (of_class.log_probabilities() + of_token.log_probabilities())[places]
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+class _Softmax:
+    """One output layer over some states. With a `gradient`, it also adds to that and `by_state`."""
+
+    def __init__(
+        self,
+        weights: np.ndarray,
+        gradient: np.ndarray | None,
+        states: np.ndarray,
+        by_state: np.ndarray | None,
+    ):
+        self._weights, self._gradient = weights, gradient
+        self._states, self._by_state = states, by_state
+        self._chosen, self._totals = np.ones((2, len(states)), states.dtype)
+        self._ones, self._columns = np.ones(len(weights), states.dtype), np.arange(len(states))
+        # No entry of a state exceeds 1 in size, so the weights tell whether `exp` could overflow.
+        self._is_extreme = (np.abs(weights) @ np.ones_like(weights[0])).max() > _SAFE_LOGIT
+
+    def choose(self, options: slice, choices: np.ndarray, rows: slice) -> None:
+        """Let some rows of the states choose among some rows of the weights."""
+        weights, states = self._weights[options], self._states[rows]
+        odds = weights @ states.T
+        if self._is_extreme:
+            odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        chosen = choices[rows], self._columns[: len(states)]
+        self._chosen[rows], self._totals[rows] = odds[chosen], self._ones[options] @ odds
+        if self._gradient is not None:
+            odds *= 1 / self._totals[rows]
+            odds[chosen] -= 1
+            self._gradient[options] += odds @ states
+            self._by_state[rows] += odds.T @ weights[:, :-1]
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(np.maximum(self._chosen / self._totals, _LEAST_PROBABILITY))
 
 
 def _advance(
@@ -184,13 +211,17 @@ def _advance(
 ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """Return the next state, and what `_retreat` needs to go back over this step."""
     units = len(state)
-    given = weights.from_input @ embedded.T + weights.gate_bias
-    recalled = weights.from_state @ state
-    gates = sigmoid(given[: 2 * units] + recalled[: 2 * units])
+    given, recalled = weights.from_input @ embedded.T, weights.from_state @ state
+    given += weights.gate_bias
+    gates, proposal, admitted = given[: 2 * units], given[2 * units :], recalled[2 * units :]
+    gates += recalled[: 2 * units]
+    sigmoid(gates, out=gates)
     keep, reset = gates[:units], gates[units:]
-    admitted = reset * recalled[2 * units :]
-    proposal = np.tanh(given[2 * units :] + admitted)
-    retained = keep * (state - proposal)
+    admitted *= reset
+    proposal += admitted
+    np.tanh(proposal, out=proposal)
+    retained = state - proposal
+    retained *= keep
     return proposal + retained, (state, keep, reset, admitted, proposal, retained)
 
 

@@ -17,8 +17,12 @@ def zero_vector(shapes: Mapping[str, tuple[int, ...]]) -> np.ndarray:
     return np.zeros(sum(prod(shape) for shape in shapes.values()), np.float32)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    out = np.multiply(values, 0.5, out=out)
+    np.tanh(out, out=out)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 class Adam:
