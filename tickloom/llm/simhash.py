@@ -12,24 +12,20 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import (
-    KEY,
-    ascii_lower,
-    doc_id,
-    key_columns,
-    whole_row,
-    whole_text,
-    words_of,
-)
+from tickloom.llm.batches import MEBIBYTE, chunks, flat_bytes, offsets_of, ranges
+from tickloom.llm.documents import KEY, doc_id, key_columns, whole_row, whole_text
 from tickloom.plans.components import connected_components
 from tickloom.plans.joins import lookup_join, skew_join
 from tickloom.plans.workspace import materialize
 
 _SEGMENT_BITS = (32, 16, 8, 4, 2, 1)
-_LOW_HALF = 2**32 - 1
+_SHINGLE_SEED = 42
+_FINGERPRINTS = "doc_rank long, doc_version long, doc_id long, fingerprint long"
 
 
 def near_duplicate_groups(
@@ -84,31 +80,40 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A bit is set if it is in over half the XXH64 hashes (seed 42) of the text's shingles: runs of
     `shingle_words` words, A-Z in lower case, joined by spaces. A shorter text is one shingle.
     """
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        F.when(F.size(words) > 0, starts),
-        lambda start: F.xxhash64(F.array_join(F.slice(words, start, shingle_words), " ")),
-    )
-    lowered = ascii_lower(whole_text())
-    texts = docs.select(*key_columns(), doc_id(), words_of(lowered).alias("words"))
-    shingles = texts.select(*KEY, "doc_id", F.explode_outer(hashes).alias("hash"))
-    # Each sum counts two bits, 32 places apart.
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**32 + 1)) for bit in range(32)]
-    votes = shingles.groupBy(*KEY, "doc_id").agg(
-        F.count("hash").alias("n"), F.array(*sums).alias("votes")
-    )
-    return votes.select(*KEY, "doc_id", _majority(F.col("votes"), F.col("n")).alias("fingerprint"))
 
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", MEBIBYTE // 4):
+            prints = _majority(*_shingle_hashes(chunk["text"], shingle_words))
+            yield chunk.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
-def _majority(paired_votes: Column, voters: Column) -> Column:
-    low = F.transform(paired_votes, lambda pair: pair.bitwiseAND(_LOW_HALF))
-    high = F.transform(paired_votes, lambda pair: F.shiftright(pair, 32))
-    return F.aggregate(
-        F.reverse(F.concat(low, high)),
-        F.lit(0).cast("long"),
-        lambda bits, votes: F.shiftleft(bits, 1) + F.when(votes * 2 > voters, 1).otherwise(0),
-    )
+    texts = docs.select(*key_columns(), doc_id(), whole_text())
+    return texts.mapInArrow(vote, _FINGERPRINTS).distinct()
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all shingles, and how many each text has. A blank text has one: zero.
+
+    With a single space after every word, each shingle is a stretch of the same bytes.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    data, offsets = flat_bytes(pc.binary_join_element_wise(words.flatten(), nothing, space))
+    n_words = words.value_lengths().to_numpy()
+    widths = np.minimum(n_words, shingle_words)
+    counts = n_words - widths + 1
+    first = ranges(offsets_of(n_words)[:-1], counts)
+    starts, ends = offsets[first], offsets[first + np.repeat(widths, counts)] - 1
+    spaced, digest = data.tobytes(), xxhash.xxh64_intdigest
+    hashes = (digest(spaced[at:end], _SHINGLE_SEED) for at, end in zip(starts.data, ends.data))
+    return np.fromiter(hashes, np.uint64, len(first)).view(np.int64) * (ends > starts), counts
+
+
+def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    prints, firsts = np.zeros(len(counts), np.int64), offsets_of(counts)[:-1]
+    for bit in range(64):
+        votes = np.add.reduceat(hashes >> bit & 1, firsts)
+        prints |= (votes * 2 > counts).astype(np.int64) << bit
+    return prints
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
