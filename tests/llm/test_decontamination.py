@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.helpers import assert_rows, frame, plan_of, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
 from tickloom.llm.decontamination import LeakRules, drop_contaminated, flag_contamination
 
 QUESTION = (
@@ -57,6 +57,23 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, filte
     assert_rows(flags.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
 
 
+def test_variants_of_one_question_are_one_item(spark):
+    def variant(name: str, apples: int, last: str = "Bob") -> str:
+        return QUESTION.format(name, "3 km", apples, name, 5, "Bob", name, last)
+
+    names = [word.title() for word in WORDS[:300]]
+    items = [(n, variant(name, 100 + n)) for n, name in enumerate(names)]
+    items += [(None, variant("Eve", 9)), (900, prose(900, 20_000))]
+    rows = [*items[:300], (300, items[7][1].lower()), (301, variant("Zoë", 8)), items[-1]]
+    flags = flag_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [*((n, 1, 0, n > 0) for n in range(302)), (900, 1, 900, False)]
+    assert_rows(flags.select("doc_id", "n_items", "item_id", "reparameterised"), expected)
+
+    other_roles = [items[0], (1, variant(names[0], 100, last="Max"))]
+    flags = flag_contamination(documents(spark, rows[:1]), benchmark(spark, other_roles))
+    assert rows_of(flags.select("n_items")) == [(2,)]
+
+
 def test_only_the_leaky_rows_of_an_id_are_dropped(spark):
     clean = [(1, prose(1, 30)), (1, prose(1, 30)), (None, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, PASSAGE), (None, PASSAGE)])

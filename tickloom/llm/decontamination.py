@@ -49,13 +49,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """Return a row for each document and item of `benchmark` (`item_id`, `text`) leaked into it.
 
     The columns are `KEY`, `item_id`, `coverage` (the share of the item's tokens found) and
-    `reparameterised` (some value differs). Case, spacing and punctuation never matter. Items with
-    equal texts are one item under their least id. Null and empty texts match nothing.
+    `reparameterised` (some value differs). Case, spacing and punctuation never matter. Null and
+    empty texts match nothing.
+
+    Items that are equal, or differ only in their values, are reported as the one with the least id.
+    So a benchmark generated from a few templates is not paired item by item with every leak.
     """
     items = materialize(_item_windows(benchmark, rules), "benchmark-windows")
     widths = [row.width for row in items.select("width").distinct().collect()] or [rules.window]
     texts = docs.select(*key_columns(), whole_text())
-    windows = _windows(texts, KEY, F.lit(sorted(widths)))
+    windows = _windows(_described(texts, KEY), F.lit(sorted(widths)))
     windows = windows.withColumn("hash", _window_hash(rules, _as_template))
     likely = _passing_filter(windows, items, rules.filter_words).select(
         *KEY, "hash", "place", _in_window("tokens").alias("found")
@@ -93,34 +96,52 @@ def drop_contaminated(
     return lookup_join(rows, leaky, KEY, "left_anti").select("row.*")
 
 
-def _windows(texts: DataFrame, carried: list[str], widths: Column) -> DataFrame:
-    """Return a row, with the text's `tokens` and `template`, for each `width` and `place`."""
-    described = texts.select(*carried, F.inline_outer(F.array(tokens_and_template(F.col("text")))))
+def _described(texts: DataFrame, carried: list[str]) -> DataFrame:
+    """Replace each text by its `tokens` and `template`."""
+    return texts.select(*carried, F.inline_outer(F.array(tokens_and_template(F.col("text")))))
+
+
+def _windows(described: DataFrame, widths: Column) -> DataFrame:
+    """Repeat each row for every `width` and `place` of a window in its tokens."""
     sized = described.withColumn("width", F.explode(widths))
     last = F.size("tokens") - F.col("width")
     return sized.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Hash each window in every form it can take in a document.
+    """Hash each window in every form that it, or that of a variant, can take in a document.
 
     A copy in upper or lower case shows no names, and one in title case shows nothing else.
     """
-    items = benchmark.groupBy(whole_text()).agg(F.min("item_id").alias("item_id"))
-    items = items.withColumn("item", F.xxhash64("text"))
-    width = F.least(F.size("tokens"), F.lit(rules.window))
-    windows = _windows(items, ["item", "item_id"], F.array(width))
-    forms = [_window_hash(rules, form) for form in (_as_template, _with_names, _verbatim)]
-    return windows.where(F.size("tokens") >= rules.min_tokens).select(
-        "item",
+    texts = benchmark.groupBy(whole_text()).agg(F.min("item_id").alias("item_id"))
+    rank = F.struct(F.isnull("item_id"), "item_id", F.xxhash64("text"))
+    variants = _described(texts.withColumn("rank", rank), ["rank", "item_id"])
+    variants = variants.where(F.size("tokens") >= rules.min_tokens).withColumn("item", _shape())
+    windows = _windows(variants, F.array(F.least(F.size("tokens"), F.lit(rules.window))))
+    details = F.struct(
         "item_id",
         "width",
         F.size("tokens").alias("item_tokens"),
-        F.col("place").alias("item_place"),
         _in_window("tokens").alias("expected"),
         _in_window("template").alias("codes"),
-        F.explode(F.array_distinct(F.array(*forms))).alias("hash"),
     )
+    forms = F.array(*(_window_hash(rules, form) for form in (_as_template, _with_names, _verbatim)))
+    cut = windows.select("item", "place", "rank", details.alias("details"), forms.alias("forms"))
+    cut = materialize(cut, "variant-windows")
+    firsts = cut.groupBy("item", "place").agg(F.min_by("details", "rank").alias("first"))
+    hashes = cut.select("item", "place", F.explode("forms").alias("hash")).distinct()
+    return skew_join(hashes, firsts, ["item", "place"]).select(
+        "item", "hash", F.col("place").alias("item_place"), "first.*"
+    )
+
+
+def _shape() -> Column:
+    """Hash what the variants of an item share: its template, and which slots have equal values."""
+
+    def first_use(code: Column, token: Column) -> Column:
+        return F.when(is_placeholder(code), F.array_position("tokens", token)).otherwise(0)
+
+    return F.xxhash64("template", F.zip_with("template", "tokens", first_use))
 
 
 def _as_template(code: Column, token: Column) -> Column:
