@@ -81,8 +81,11 @@ def fields(lines: str, file_type: str, keys: Sequence[str] = _TICK_KEYS) -> str:
                 CASE WHEN line_text = '' THEN 'blank'
                      WHEN len(f) <> {len(keys)} THEN 'field_count' END AS misshapen
             FROM {lines})"""
+    # Of repeated keys the last counts, whereas a lookup by name would find the first.
+    from_end = "-list_position(list_reverse(json_keys(document)), wanted)"
     return f"""(
-        SELECT *, json_extract_string(document, {list(keys)}) AS f,
+        SELECT *,
+            [json_extract_string(document, '$.*')[{from_end}] FOR wanted IN {list(keys)}] AS f,
             CASE WHEN line_text = '' THEN 'blank'
                  WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
                  WHEN NOT list_has_all(json_keys(document), {list(keys)}) THEN 'missing_key'
