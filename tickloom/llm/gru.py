@@ -8,6 +8,7 @@ States have a row per unit and a column per sequence, so that each gate is a con
 
 from dataclasses import dataclass
 from itertools import pairwise
+from math import log
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,7 +20,7 @@ from tickloom.llm.optimizers import Adam, named_views, sigmoid, zero_vector
 END = 0
 
 _TOKENS_PER_WINDOW = 16_384
-_STATES_AT_A_TIME = 512
+_STATES_AT_A_TIME = 2_048
 _LEAST_UPDATES = 64
 _SAFE_LOGIT = 60
 _LEAST_PROBABILITY = 1e-37
@@ -180,7 +181,7 @@ class _Softmax:
         states: np.ndarray,
         by_state: np.ndarray | None,
     ):
-        self._weights, self._gradient = weights, gradient
+        self._weights, self._in_bits, self._gradient = weights, weights / log(2), gradient
         self._states, self._by_state = states, by_state
         self._chosen, self._totals = np.ones((2, len(states)), states.dtype)
         self._ones, self._columns = np.ones(len(weights), states.dtype), np.arange(len(states))
@@ -190,15 +191,15 @@ class _Softmax:
     def choose(self, options: slice, choices: np.ndarray, rows: slice) -> None:
         """Let some rows of the states choose among some rows of the weights."""
         weights, states = self._weights[options], self._states[rows]
-        odds = weights @ states.T
+        odds = self._in_bits[options] @ states.T
         if self._is_extreme:
             odds -= odds.max(axis=0)
-        np.exp(odds, out=odds)
-        chosen = choices[rows], self._columns[: len(states)]
-        self._chosen[rows], self._totals[rows] = odds[chosen], self._ones[options] @ odds
+        np.exp2(odds, out=odds)
+        flat, chosen = odds.ravel(), choices[rows] * len(states) + self._columns[: len(states)]
+        self._chosen[rows], self._totals[rows] = flat[chosen], self._ones[options] @ odds
         if self._gradient is not None:
             odds *= 1 / self._totals[rows]
-            odds[chosen] -= 1
+            flat[chosen] -= 1
             self._gradient[options] += odds @ states
             self._by_state[rows] += odds.T @ weights[:, :-1]
 

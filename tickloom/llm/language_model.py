@@ -38,6 +38,9 @@ _LONGEST_COMMON_WORD = 48
 _CHUNK_BYTES = 8 * MEBIBYTE
 _WEIGHT_SLICES = 64
 
+# Texts scored together take as many steps as the longest of them, so larger chunks cost less.
+_SCORED_BYTES = 16 * MEBIBYTE
+
 _PARTIAL_SCORES = """
     doc_id long, n_tokens long, n_known long, n_rare long,
     log_counts double, rare_log_counts double, network double, others array<string>
@@ -104,7 +107,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(docs.sparkSession, (model.network, model.vocabulary, model.common))
 
     def score(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text", _SCORED_BYTES):
             yield _score_chunk(chunk, *shared.value)
 
     partial = docs.select(doc_id(), whole_text()).mapInArrow(score, _PARTIAL_SCORES)
