@@ -10,6 +10,13 @@ from xxhash import xxh64_intdigest
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tickloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tickloom.session import session_settings
+
+# The ceiling leaves room for one memory page, which takes up to 64 MiB however few rows it holds.
+SMALL_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.maxBroadcastTableSize": "96m",
+}
 
 
 def signed(bits: int) -> int:
@@ -64,6 +71,13 @@ def test_no_link_is_lost_however_buckets_are_divided(spark, distance, bucket_lim
     assert groups(prints, links) == groups(prints, near_pairs(prints, distance))
 
 
+def test_many_documents_are_grouped_without_a_large_broadcast(spark):
+    docs = spark.range(100_100).selectExpr("id AS doc_id", "string(id % 100000) AS text")
+    with session_settings(spark, SMALL_BROADCASTS):
+        found = near_duplicate_groups(docs).select("doc_id", "component_id")
+        assert_rows(found, [(number, number % 100_000) for number in range(100_100)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     copies = [(number, prose(1, 50), "en") for number in range(9, 300)]
     rows = [*copies, (9, prose(1, 50), "de"), (None, prose(2, 50), "fr"), (3, None), (4, "")]

@@ -127,7 +127,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_limit: int)
     candidates = []
     for width in _SEGMENT_BITS:
         entries = _enumerate_balls(probes.where("flipped = 0"), width, 0)
-        table = _bucket_lists(entries, bucket_limit)
+        # Spark's size estimates miss that a fingerprint becomes many rows on both sides of this
+        # join, so without the hint it would broadcast a side that is far over its limit.
+        table = _bucket_lists(entries, bucket_limit).hint("merge")
         fetched = skew_join(_enumerate_balls(probes, width, max_distance), table, ["bucket"])
         fetched = materialize(fetched.where("entries <> array(fingerprint)"), "candidates")
         candidates.append(fetched.where("size(entries) > 0").select("fingerprint", "entries"))
