@@ -1,19 +1,21 @@
 """The stages together, and the ready-made queries. The secret is made up for the test."""
 
 import hashlib
+import re
 import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_rows, data_folder, frame, records_of, rows_of
+from tests.helpers import assert_rows, data_folder, frame, plan_of, records_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_repeats import brute_force as without_repeats
-from tests.llm.test_simhash import fingerprint
+from tests.llm.test_simhash import SMALL_BROADCASTS, fingerprint
 from tests.llm.test_tokens import ids_of
 from tickloom.llm import queries
+from tickloom.session import session_settings
 from tickloom.sources.tables import read_table
 
 ITEM = prose(1_000, 30)
@@ -56,6 +58,15 @@ def test_a_corpus_that_the_first_stage_empties_passes_through_the_rest(spark, tm
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, None)]))) == []
 
 
+def test_removing_near_duplicates_broadcasts_neither_buckets_nor_kept_keys(spark, tmp_path):
+    docs = spark.range(100_100).selectExpr("id AS doc_id", "string(id % 100000) AS text", "id")
+    with session_settings(spark, SMALL_BROADCASTS):
+        kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+        assert_rows(kept, [(number, str(number), number) for number in range(100_000)])
+    assert "isFinalPlan=true" in plan_of(kept)
+    assert not re.search("BroadcastHashJoin .* LeftSemi", plan_of(kept))
+
+
 def test_digests_of_repeated_passages(spark, sample):
     expected = [
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())

@@ -71,7 +71,8 @@ def drop_near_duplicates(
     rows = docs.select(*key_columns(), whole_row())
     tie_break = F.to_json(F.col("row").dropFields("text"))
     distinct = rows.groupBy(*KEY).agg(F.min_by("row", tie_break).alias("row"))
-    return distinct.join(firsts, KEY, "left_semi").select("row.*")
+    # Most documents are the first of their group, so a broadcast would gather nearly every key.
+    return distinct.join(firsts.hint("merge"), KEY, "left_semi").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
