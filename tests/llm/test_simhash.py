@@ -1,13 +1,14 @@
 """Fingerprints and their groups, against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tickloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tickloom.session import session_settings
@@ -78,6 +79,14 @@ def test_many_documents_are_grouped_without_a_large_broadcast(spark):
         assert_rows(found, [(number, number % 100_000) for number in range(100_100)])
 
 
+def test_a_lookup_of_many_groups_is_shuffled(spark):
+    docs = spark.range(180_000).selectExpr("id AS doc_id", "string(id % 90000) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_groups(docs).select("doc_id", "component_id", "is_first")
+        assert_rows(found, [(n, n % 90_000, n < 90_000) for n in range(180_000)])
+    assert re.search(r"SortMergeJoin \[root#", plan_of(found))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     copies = [(number, prose(1, 50), "en") for number in range(9, 300)]
     rows = [*copies, (9, prose(1, 50), "de"), (None, prose(2, 50), "fr"), (3, None), (4, "")]

@@ -27,6 +27,10 @@ _SEGMENT_BITS = (32, 16, 8, 4, 2, 1)
 _SHINGLE_SEED = 42
 _FINGERPRINTS = "doc_rank long, doc_version long, doc_id long, fingerprint long"
 
+# The lookups of roots and groups grow with the corpus and are in memory together, each as a hash
+# table of several times its size.
+_LOOKUP_BROADCAST_BYTES = 4 * MEBIBYTE
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_limit: int = 256
@@ -45,13 +49,13 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     links = link_fingerprints(prints.select("fingerprint").distinct(), max_distance, bucket_limit)
     roots = connected_components(links).toDF("fingerprint", "root")
-    members = lookup_join(prints, roots, ["fingerprint"], "left")
+    members = lookup_join(prints, roots, ["fingerprint"], "left", _LOOKUP_BROADCAST_BYTES)
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     member = F.struct(*KEY, "doc_id")
     groups = members.groupBy("root").agg(F.min(member).alias("first"), F.count("*").alias("size"))
     firsts = materialize(groups.where("size > 1").drop("size"), "groups")
     first = F.coalesce("first", member)
-    return lookup_join(members, firsts, ["root"], "left").select(
+    return lookup_join(members, firsts, ["root"], "left", _LOOKUP_BROADCAST_BYTES).select(
         *KEY,
         "doc_id",
         "fingerprint",
