@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts, replays and failures."""
 
 import gzip
+import math
 import os
 import random
 from datetime import datetime
@@ -120,6 +121,35 @@ def test_a_replayed_batch_changes_nothing(spark, odd_market, tmp_path, job_type,
         assert_rows(job.read(), expected(ticks))
 
 
+def test_the_archive_reads_each_batch_from_its_source_once(spark, tmp_path):
+    for number in range(3):
+        rows = [tick(seq, seq, 1.0) for seq in range(5 * number, 5 * number + 10)]
+        pq.write_table(arrow_table(rows, schemas.TICKS), tmp_path / f"{number}.parquet")
+    job = QuoteArchive(spark, tmp_path / "_job")
+    query = job.start(watch_ticks(spark, tmp_path, files_per_batch=1))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [10, 10, 10]
+    assert job.read().count() == 20
+
+
+@pytest.mark.parametrize("earlier", [[], [tick(9, 0, 9.0)]], ids=["empty", "filled"])
+def test_odd_quotes_are_archived_once(spark, tmp_path, earlier):
+    rows = [
+        tick(1, 0, 1.0, None, feed=None, bid=None, volume=math.inf),
+        tick(2, 0, 1.0, None, feed=None, bid=math.nan, volume=None),
+        tick(3, 0, 1.0, "", feed="", bid=None, volume=None),
+        tick(4, 0, -0.0),
+        tick(5, 0, 0.0),
+        tick(6, 0, math.nan),
+        tick(7, None, 1.0),
+    ]
+    job = QuoteArchive(spark, tmp_path)
+    for batch_id, batch in enumerate([earlier, rows * 2, [], rows]):
+        job.apply(frame(spark, batch), batch_id)
+    expected = [(name, name, at(0), 1.0, None, None) for name in (None, "")]
+    assert_rows(job.read(), [*archived(earlier), *expected, ("A", "f", at(0), 0.0, 1.0, 1.0)])
+
+
 def test_a_stream_that_lost_its_progress_is_refused(spark, tmp_path):
     ticks = frame(spark, [tick(1, 0, 1.0)])
     BreakoutAlerts(spark, tmp_path).apply(ticks, batch_id=5)

@@ -5,12 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import session_settings
 
 # Otherwise shuffle files stay on the executors until the plan that made them is garbage collected.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Choosing and applying an encoding for each cached column costs more than a second scan of Parquet.
+_PLAIN_COLUMNS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,6 +47,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but taking no memory, for rows that are as many as the input's."""
+    with session_settings(rows.sparkSession, _PLAIN_COLUMNS):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path inside the cluster's shared folder."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"

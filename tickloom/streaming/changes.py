@@ -36,6 +36,11 @@ class ChangeLog:
         self._table = StoredTable(spark, folder, schema, settings=settings, sorted_by=["slot"])
         self._time, self._fold = time, fold
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no changes are stored. Finding out reads no rows."""
+        return not self._table.partitions
+
     def slots_of(self, rows: DataFrame) -> set[int]:
         """Return the slots that `rows` belong to."""
         return set(rows.agg(F.collect_set(bucket_key(self._time, SLOT_SECONDS))).first()[0])

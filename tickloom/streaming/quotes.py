@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.cleaning import QUOTE_IDENTITY
 from tickloom.operators.ticks import usable_ticks
-from tickloom.plans.workspace import cached
+from tickloom.plans.workspace import cached, cached_on_disk
 from tickloom.sinks.table import StoredTable
 from tickloom.streaming.job import MergingJob, StreamingJob
 
@@ -36,11 +36,19 @@ class QuoteArchive(MergingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = {"bid": finite_or_null("bid"), "volume": finite_or_null("volume")}
         quotes = usable_ticks(batch).select(*QUOTE_IDENTITY).withColumns(cleaned)
+        if self._archive.is_empty:
+            self._archive.append(quotes.distinct(), batch_id)
+        else:
+            with cached_on_disk(quotes):
+                self._archive.append(self._new_quotes(quotes), batch_id)
+
+    def _new_quotes(self, quotes: DataFrame) -> DataFrame:
+        """Return the distinct `quotes` that are not archived yet. This uses `quotes` twice."""
         known = self._archive.read(self._archive.slots_of(quotes))
         marked = quotes.withColumn("is_known", F.lit(False))
         marked = marked.unionByName(known.withColumn("is_known", F.lit(True)))
         sightings = marked.groupBy(*quotes.columns).agg(F.bool_or("is_known").alias("is_known"))
-        self._archive.append(sightings.where("NOT is_known"), batch_id)
+        return sightings.where("NOT is_known").drop("is_known")
 
 
 class LatestQuotes(StreamingJob):
