@@ -1,10 +1,11 @@
 """Hand-worked cases at the edges of single operators."""
 
+import math
 from datetime import date
 
 import pytest
 
-from tests.helpers import assert_rows, at, frame, tick
+from tests.helpers import EPOCH, assert_rows, at, frame, tick
 from tickloom import schemas
 from tickloom.operators import activity_bars, cleaning, indicators, quotes, reports, rollups
 from tickloom.operators.currencies import cross_rates
@@ -65,6 +66,46 @@ def test_a_quote_stands_for_exactly_five_minutes(spark):
     assert_rows(books, [(at(-60), "gone", 1), (at(0), "gone", 2), (at(240), "old", 2)])
 
 
+@pytest.mark.parametrize("valid_minutes", [1, 5, 150])
+def test_quotes_stand_alike_in_every_minute_around_the_epoch(spark, valid_minutes):
+    epoch = (EPOCH - at(0)).total_seconds()
+    steps = {"a": 2, "b": 3, "c": 7, "d": 170}
+    feeds = {feed: range(-200, 200, step) for feed, step in steps.items()}
+    quoted = [(minute, feed) for feed, minutes in feeds.items() for minute in minutes]
+    rows = [
+        tick(seq, epoch + 60 * minute, 500.0 + minute, feed=feed, bid=400.0 + minute)
+        for seq, (minute, feed) in enumerate(quoted)
+    ]
+    expected = []
+    for now in {minute for minute, _ in quoted}:
+        standing = {feed: minute for minute, feed in quoted if now - valid_minutes < minute <= now}
+        newest, oldest = max(standing, key=standing.get), min(standing, key=standing.get)
+        best = 400.0 + standing[newest], newest, 500.0 + standing[oldest], oldest
+        expected.append((at(epoch + 60 * now), "A", *best, len(standing)))
+    assert_rows(quotes.best_quotes(frame(spark, rows), 60, 60 * valid_minutes), expected)
+
+
+def test_odd_and_repeated_ticks_do_not_displace_a_standing_quote(spark):
+    rows = [
+        tick(1, 0, 2.0),
+        tick(2, 1, 3.0, "", feed=""),
+        tick(3, 60, 9.0, feed="g"),
+        tick(4, 61, 1.0, None),
+        tick(5, 62, 1.0, feed=None),
+        tick(6, 63, 1.0, bid=None),
+        tick(7, 64, math.nan),
+        tick(8, 120, 0.0),
+        tick(9, None, 1.0),
+        tick(None, 65, 1.0),
+    ]
+    expected = [
+        (at(0), "", 1.0, "", 3.0, "", 1),
+        (at(0), "A", 1.0, "f", 2.0, "f", 1),
+        (at(60), "A", 1.0, "f", 2.0, "f", 2),
+    ]
+    assert_rows(quotes.best_quotes(frame(spark, rows * 2)), expected)
+
+
 def test_a_rate_converts_from_its_own_instant_for_five_minutes(spark):
     pairs = [("AH", "major", "A", "H", None, None), ("BA", "minor", "B", "A", None, None)]
     crosses = [tick(seq, when, 1.0, "BA") for seq, when in enumerate([-61, -60, 240, 240.000001])]

Repeat standing quotes after the shuffle, not before it

Symptom: best_quote_snapshots shuffled 318 MB for 0.07 GB of ticks.
Evidence: 245 MB of that was one exchange, into which each feed's latest quote of a minute went once for every minute it stands: 1,190,602 rows into the stage, 5,919,535 out.
Fix: best_quotes shuffles quotes by symbol and run of 64 windows, and repeats them inside the task. Only a quote that outlasts its run is sent again. The exchange keeps the session's number of shuffle partitions, so tasks are not merged by their size before they grow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 432 -> 382 s, shuffle 2.55 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1533 -> 1113 s, shuffle 13.68 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 356 -> 325 s, shuffle 2.39 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.functions.numbers import is_positive, midpoint
+from tickloom.functions.numbers import floor_divide, is_positive, midpoint
 from tickloom.operators.resample import price_bars, resample
 from tickloom.operators.rollups import require_multiple
 from tickloom.operators.series import tick_series
@@ -15,6 +15,10 @@ from tickloom.plans.balancing import balanced_pieces
 from tickloom.plans.joins import lookup_join
 from tickloom.plans.pieces import bar_pieces
 from tickloom.plans.workspace import checkpoint
+from tickloom.session import shuffle_partitions
+
+# Long enough that few quotes outlast their piece, short enough to share out a busy symbol.
+_SLOTS_PER_PIECE = 64
 
 
 def with_last_closed_bar(
@@ -50,15 +54,14 @@ def best_quotes(
     require_multiple(every_seconds, valid_seconds)
     quotes = priced_ticks(ticks).where(F.col("feed").isNotNull() & is_positive("bid"))
     latest = _latest_quotes(quotes, every_seconds)
-    last_slot = F.col("quoted") + round(valid_seconds / every_seconds) - 1
+    book, quote = ["slot", "symbol", "piece"], F.struct("ts", "seen_first", "bid", "ask")
     standing = (
-        latest.withColumn("slot", F.explode(F.sequence("quoted", last_slot)))
-        .repartition("slot", "symbol")
-        .groupBy("slot", "symbol", "feed")
-        .agg(F.max("quote").alias("quote"), F.max("quoted").alias("quoted"))
-        .select("slot", "symbol", "feed", "quote.bid", "quote.ask", "quoted")
+        _with_slots(latest, round(valid_seconds / every_seconds))
+        .groupBy(*book, "feed")
+        .agg(F.max(quote).alias("quote"), F.max("quoted").alias("quoted"))
+        .select(*book, "feed", "quote.bid", "quote.ask", "quoted")
     )
-    books = standing.groupBy("slot", "symbol").agg(
+    books = standing.groupBy(*book).agg(
         F.max("bid").alias("best_bid"),
         F.min_by("feed", F.struct(-F.col("bid"), "feed")).alias("bid_feed"),
         F.min("ask").alias("best_ask"),
@@ -67,11 +70,29 @@ def best_quotes(
         F.max("quoted").alias("quoted"),
     )
     start = times.bucket_start("slot", every_seconds).alias("timestamp")
-    return books.where("quoted = slot").select(start, "*").drop("slot", "quoted")
+    return books.where("quoted = slot").select(start, "*").drop("slot", "piece", "quoted")
+
+
+def _with_slots(quotes: DataFrame, valid_slots: int) -> DataFrame:
+    """Repeat each quote for every `slot` it is valid in, partitioned by symbol and `piece`.
+
+    A piece is a run of slots. A quote is shuffled once for each piece that it reaches and only then
+    repeated. The number of partitions is given, or Spark would merge them by their size before
+    they grow.
+    """
+    first, last = F.col("quoted"), F.col("quoted") + valid_slots - 1
+    pieces = F.sequence(floor_divide(first, _SLOTS_PER_PIECE), floor_divide(last, _SLOTS_PER_PIECE))
+    start = F.col("piece") * _SLOTS_PER_PIECE
+    slots = F.sequence(F.greatest(first, start), F.least(last, start + _SLOTS_PER_PIECE - 1))
+    return (
+        quotes.withColumn("piece", F.explode(pieces))
+        .repartition(shuffle_partitions(quotes.sparkSession), "symbol", "piece")
+        .withColumn("slot", F.explode(slots))
+    )
 
 
 def _latest_quotes(quotes: DataFrame, window_seconds: float) -> DataFrame:
-    """Reduce each feed's quotes of a window to a few, of which the greatest `quote` is the latest.
+    """Reduce each feed's quotes of a window to a few, which rank by `ts`, then `seen_first`.
 
     As in `partial_bars`, time and low bits of `seq` are packed so that this is a hash aggregate.
     """
@@ -80,10 +101,10 @@ def _latest_quotes(quotes: DataFrame, window_seconds: float) -> DataFrame:
     offset = F.pmod(F.unix_micros("ts"), F.lit(width))
     rank = F.shiftleft(offset, bits) + seen_first.bitwiseAND((1 << bits) - 1)
     fields = {"ts": "ts", "seen_first": seen_first, "bid": "bid", "ask": "ask"}
-    quote = F.struct(*(F.max_by(field, rank).alias(name) for name, field in fields.items()))
+    latest = [F.max_by(field, rank).alias(name) for name, field in fields.items()]
     window = times.bucket_key("ts", window_seconds).alias("quoted")
     groups = quotes.groupBy(window, "symbol", "feed", F.shiftright("seq", bits).alias("high_bits"))
-    return groups.agg(quote.alias("quote"))
+    return groups.agg(*latest)
 
 
 def weighted_prices(
