@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import combinations
 
 import pytest
 
@@ -85,6 +86,17 @@ def test_quotes_stand_alike_in_every_minute_around_the_epoch(spark, valid_minute
     assert_rows(quotes.best_quotes(frame(spark, rows), 60, 60 * valid_minutes), expected)
 
 
+def test_of_equal_times_the_lowest_sequence_number_is_the_standing_quote(spark):
+    numbers = [-(2**63), -(2**37) - 1, -(2**37), -1, 0, 1, 2**37 - 1, 2**37, 2**63 - 1]
+    rows, expected = [], []
+    for low, high in combinations(numbers, 2):
+        tied, later = f"tied {low} {high}", f"later {low} {high}"
+        rows += [tick(high, 0, 2.0, tied), tick(low, 0, 1.0, tied)]
+        rows += [tick(high, 1, 3.0, later), tick(low, 0, 4.0, later)]
+        expected += [(tied, 1.0), (later, 3.0)]
+    assert_rows(quotes.best_quotes(frame(spark, rows)).select("symbol", "best_ask"), expected)
+
+
 def test_odd_and_repeated_ticks_do_not_displace_a_standing_quote(spark):
     rows = [
         tick(1, 0, 2.0),

@@ -43,6 +43,11 @@ def test_a_standing_quote_is_repeated_only_after_the_last_shuffle(spark, folder)
     assert "REPARTITION_BY_NUM" in before and after.count("Sort [") == 1
 
 
+def test_only_the_time_and_prices_of_a_latest_quote_are_shuffled(spark, folder):
+    first_stage = plan_of(quotes.best_quote_snapshots(spark, folder)).split("Exchange")[-1]
+    assert re.findall(r"partial_\w+\(([^#]+)#", first_stage) == ["ts", "bid", "ask"]
+
+
 def test_without_a_sequence_only_the_ticks_at_the_ends_of_bars_are_sorted(spark):
     ticks = frame(spark, [tick(0, second // 2, 1.0) for second in range(1_200)])
     assert partial_bars(ticks, 300, ["symbol"], TickColumns(sequence=None)).count() == 2 * (1 + 4)

Stop shuffling the sequence number of each latest quote

Symptom: best_quote_snapshots still shuffled 126 MB for 0.07 GB of ticks.
Evidence: Its two exchanges, of 73 and 53 MB, carried each quote's whole sequence number. The quotes left after the first aggregate differ in its high bits, which are already a grouping key.
Fix: best_quotes settles equal times by those high bits and no longer aggregates the number. The quote seen first still wins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 432 -> 382 s, shuffle 2.55 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1533 -> 1113 s, shuffle 13.68 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 356 -> 325 s, shuffle 2.39 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -54,7 +54,7 @@ def best_quotes(
     require_multiple(every_seconds, valid_seconds)
     quotes = priced_ticks(ticks).where(F.col("feed").isNotNull() & is_positive("bid"))
     latest = _latest_quotes(quotes, every_seconds)
-    book, quote = ["slot", "symbol", "piece"], F.struct("ts", "seen_first", "bid", "ask")
+    book, quote = ["slot", "symbol", "piece"], F.struct("ts", "high_bits", "bid", "ask")
     standing = (
         _with_slots(latest, round(valid_seconds / every_seconds))
         .groupBy(*book, "feed")
@@ -92,19 +92,19 @@ def _with_slots(quotes: DataFrame, valid_slots: int) -> DataFrame:
 
 
 def _latest_quotes(quotes: DataFrame, window_seconds: float) -> DataFrame:
-    """Reduce each feed's quotes of a window to a few, which rank by `ts`, then `seen_first`.
+    """Reduce each feed's quotes of a window to a few, which rank by `ts`, then `high_bits`.
 
     As in `partial_bars`, time and low bits of `seq` are packed so that this is a hash aggregate.
+    The quotes that remain differ in the high bits, so those alone tell which was seen first.
     """
     width = times.window_micros(window_seconds)
     bits, seen_first = 63 - width.bit_length(), F.bitwise_not("seq")
     offset = F.pmod(F.unix_micros("ts"), F.lit(width))
     rank = F.shiftleft(offset, bits) + seen_first.bitwiseAND((1 << bits) - 1)
-    fields = {"ts": "ts", "seen_first": seen_first, "bid": "bid", "ask": "ask"}
-    latest = [F.max_by(field, rank).alias(name) for name, field in fields.items()]
+    high_bits = F.shiftright(seen_first, bits).alias("high_bits")
     window = times.bucket_key("ts", window_seconds).alias("quoted")
-    groups = quotes.groupBy(window, "symbol", "feed", F.shiftright("seq", bits).alias("high_bits"))
-    return groups.agg(*latest)
+    groups = quotes.groupBy(window, "symbol", "feed", high_bits)
+    return groups.agg(*(F.max_by(name, rank).alias(name) for name in ("ts", "bid", "ask")))
 
 
 def weighted_prices(
